@@ -13,6 +13,19 @@ def year_to_date(year: Column) -> Column:
     return F.when(year.between(1, 9999), F.make_date(year.try_cast("int"), F.lit(1), F.lit(1)))
 
 
+def parse_timestamp(text: Column, pattern: str | None = None) -> Column:
+    """Read ISO text, or text in a Spark datetime ``pattern``. Bad text fails the job."""
+    parsed = F.to_timestamp_ntz(text, F.lit(pattern)) if pattern else text.try_cast("timestamp_ntz")
+    complaint = F.raise_error(F.format_string("'%s' is no timestamp", text))
+    return F.when(text.isNotNull(), F.coalesce(parsed, complaint))
+
+
+def from_epoch_nanos(nanos: Column) -> Column:
+    """A count of nanoseconds since 1970 as a zone-less timestamp, cut to microseconds."""
+    seconds = (nanos - F.pmod(nanos, F.lit(1000))).cast("decimal(20, 0)") / 10**9
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def midnight(moment: Column) -> Column:
     """The start of a date's or timestamp's day, as a zone-less timestamp."""
     return moment.cast("date").cast("timestamp_ntz")

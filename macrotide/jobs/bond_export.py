@@ -34,7 +34,7 @@ def read_history_envelopes(spark: SparkSession, location: str) -> DataFrame:
     # Unlike one fund among many, a lost envelope would leave a silent hole in a history.
     complaint = F.raise_error(F.format_string("%s is no JSON envelope", "file_name"))
     records = envelope_records(
-        envelopes.where(F.when(F.col("readable"), True).otherwise(complaint)),
+        envelopes.withColumn("data", F.when(F.col("readable"), F.col("data")).otherwise(complaint)),
         "meta.market_id",
         F.coalesce("meta.dataset", F.regexp_replace("file_name", r"\.json\z", "")).alias("dataset"),
         F.coalesce("meta.first_position", F.lit(1)).alias("first_position"),

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from macrotide.functions.text import parse_date
 from macrotide.operators.dedup import distinct_rows, top_rows
 from macrotide.operators.joins import join_lookup, join_nulls_equal
-from macrotide.operators.ordering import SlicedGroups
 from macrotide.plans.bonds.quality import stamped_sources
 from macrotide.plans.bonds.records import HISTORY
 from macrotide.plans.bonds.service import resume_points
@@ -99,5 +98,5 @@ class BondHistory:
         unknown = join_nulls_equal(offered, known, _RECORD, "left_anti")
 
         last_seq = self.records().agg(F.max("seq")).first()[0] or 0
-        numbered = SlicedGroups([], order).number(unknown, "seq")
-        return self._records.append(numbered.withColumn("seq", F.col("seq") + last_seq))
+        seq = F.monotonically_increasing_id() + last_seq + 1
+        return self._records.append(unknown.orderBy(*order).withColumn("seq", seq))

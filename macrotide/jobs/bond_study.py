@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macrotide.concurrency import map_together
 from macrotide.plans.bonds import study
 from macrotide.plans.bonds.records import trades, with_maturity_features
 from macrotide.scratch import materialize
@@ -31,9 +32,9 @@ def study_tables(records: DataFrame) -> dict[str, DataFrame]:
 
 def run_bond_study(records: DataFrame, output: str) -> str:
     """Write the study under ``output``, publish all tables together, and return their folder."""
+    spark, tables = records.sparkSession, study_tables(records)
 
     def write_all(folder: str) -> None:
-        for name, rows in study_tables(records).items():
-            write_batched(rows, f"{folder}/{name}")
+        map_together(spark, lambda name: write_batched(tables[name], f"{folder}/{name}"), tables)
 
-    return Snapshots(records.sparkSession, output).replace_with(write_all)
+    return Snapshots(spark, output).replace_with(write_all)

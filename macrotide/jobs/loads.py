@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macrotide.concurrency import map_together
 from macrotide.functions.dates import midnight, year_to_date
 from macrotide.functions.maturity import maturity_date
 from macrotide.functions.numbers import nan_to_null
@@ -104,44 +105,44 @@ def load_funds(warehouse: Warehouse, path: str, skip_stored: bool = False) -> Lo
     )
 
 
-def _invalid_fields(spec: TableSpec) -> Column:
+def _invalid_fields() -> Column:
     """The names of a bond record's fields that are neither missing nor readable."""
 
     def complaint(name: str) -> Column:
         text = F.col(name)
         missing = ("", "NaN") if name in datasets.BOND_MEASURES else ("",)
-        return F.when(~text.isin(*missing) & FIELD_PARSERS[name](text).isNull(), name)
+        invalid = ~text.isin(*missing) & FIELD_PARSERS[name](text).isNull()
+        if name == "coupon":
+            invalid &= F.col("dataset") == SECURITIES
+        return F.when(invalid, name)
 
-    unused = set(datasets.BOND_MEASURES) - set(spec.schema.names)
-    return F.concat_ws(",", *[complaint(name) for name in FIELD_PARSERS if name not in unused])
+    return F.concat_ws(",", *[complaint(name) for name in FIELD_PARSERS])
 
 
 def load_bonds(warehouse: Warehouse, path: str, skip_stored: bool = False) -> list[LoadReport]:
     """Type the issues and securities in a folder of history envelopes and load their two tables.
 
-    A record with any unreadable field is set aside whole. Repeats and zero yields are loaded.
+    A record with any unreadable field is set aside whole; issues have no coupon, so theirs is
+    ignored. Repeats and zero yields are loaded.
     """
-    invalid = F.coalesce(
-        *[F.when(F.col("dataset") == spec.name, _invalid_fields(spec)) for spec in BOND_TABLES]
-    )
     histories = read_history_envelopes(warehouse.spark, path).drop("source_count")
     wanted = histories.where(F.col("dataset").isin(ISSUES, SECURITIES))
-    checked = materialize(wanted.withColumn("invalid_fields", invalid))
+    checked = materialize(wanted.withColumn("invalid_fields", _invalid_fields()))
     valid = F.col("invalid_fields") == ""
     derived = {
         "tenure": empty_to_null(F.col("tenure")),
         "maturity_date": maturity_date(F.col("maturity_year"), F.col("maturity_month")),
     }
 
-    reports = []
-    for spec in BOND_TABLES:
+    def load(spec: TableSpec) -> LoadReport:
         table = warehouse.ensure(spec)
         records = slice_equal(checked, dataset=spec.name)
         typed = typed_records(records.where(valid)).withColumns(derived).select(*spec.schema.names)
         loaded = _append(table, stage_as_csv(typed, table), skip_stored)
         rejected = _set_aside(warehouse, table, records.where(~valid), skip_stored)
-        reports.append(_report(table, loaded, rows_left_out=rejected))
-    return reports
+        return _report(table, loaded, rows_left_out=rejected)
+
+    return map_together(warehouse.spark, load, BOND_TABLES)
 
 
 def load_items(warehouse: Warehouse, path: str, skip_stored: bool = False) -> LoadReport:

@@ -46,16 +46,15 @@ def _first_prices(rows: DataFrame) -> DataFrame:
     return dedup_first(rows, PRICE_KEY).withColumn("price", nan_to_null(F.col("price")))
 
 
-def unstored_prices(landed: DataFrame, table: Table, mark: datetime | None) -> DataFrame:
+def unstored_prices(landed: DataFrame, table: Table, mark: date | datetime | None) -> DataFrame:
     """The first row of each key, cut to whole seconds, that is later than the mark and not stored.
 
     Only partitions from the mark on are checked for stored keys. They hold none unless an earlier
     attempt stopped before it could move the mark.
     """
-    # The first filter reaches the Parquet scan; the second drops what the cut moved onto the mark.
     cut = after_watermark(landed, "date", mark).withColumn("date", whole_seconds(F.col("date")))
-    fresh = _first_prices(after_watermark(cut, "date", mark)).select(*PRICE_KEY, "price")
-    stored = after_watermark(table.read_since("date", mark and mark.date()), "date", mark)
+    fresh = _first_prices(cut).select(*PRICE_KEY, "price")
+    stored = after_watermark(table.read_since("date", mark), "date", mark)
     return join_nulls_equal(fresh, stored.select(*PRICE_KEY), PRICE_KEY, "left_anti")
 
 
@@ -81,7 +80,7 @@ def ingest_prices(
     if due.missing_months:
         log.warning("no price file has landed for %s", ", ".join(due.missing_months))
     landed = read_deliveries(table.spark, landing, due.landed, SCHEMAS["price_feed"])
-    fresh = unstored_prices(landed, table, mark and datetime.combine(mark, datetime.min.time()))
+    fresh = unstored_prices(landed, table, mark)
     labelled = fresh.withColumns({column: F.lit(value) for column, value in (labels or {}).items()})
     audit = audit_load(table, labelled, "date")
     days = sorted(row.day for row in audit.days.collect())

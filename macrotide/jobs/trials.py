@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrotide import scratch
+from macrotide.concurrency import map_together
 from macrotide.functions.text import parse_date
 from macrotide.jobs import loads
 from macrotide.jobs.bond_export import export_histories, read_history_envelopes
@@ -23,6 +24,7 @@ from macrotide.sinks.partitioning import RangePartitioning, TimePartitioning
 from macrotide.sinks.specs import TableSpec
 from macrotide.sinks.tables import Table, Warehouse
 from macrotide.sources.datasets import TRADE_MEASURES, dataset_path, read_dataset
+from macrotide.sources.responses import read_responses
 
 # The last second before the reporting day begins in the publishers' zone, and its first.
 _AROUND_MIDNIGHT = (
@@ -78,7 +80,7 @@ def refresh_bond_history(spark: SparkSession, data_dir: str, today: date = REPOR
     history.start_from(
         read_dataset(spark, data_dir, "bond_records"), read_dataset(spark, data_dir, "bond_sources")
     )
-    history.refresh(read_dataset(spark, data_dir, "bond_responses"), today)
+    history.refresh(read_responses(spark, data_dir), today)
     return history.records().drop("seq")
 
 
@@ -151,8 +153,11 @@ def write_time_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_dataset(spark, data_dir, "price_feed")
     records = read_dataset(spark, data_dir, "bond_records")
     dated = records.withColumn("day", parse_date(F.col("trading_date")))
-    prices = _store("price_feed", feed, TimePartitioning("date", "MONTH"))
-    bonds = _store("bond_records", dated, TimePartitioning("day", "YEAR"))
+    writes = [
+        ("price_feed", feed, TimePartitioning("date", "MONTH")),
+        ("bond_records", dated, TimePartitioning("day", "YEAR")),
+    ]
+    prices, bonds = map_together(spark, lambda write: _store(*write), writes)
     return contents(prices).unionByName(contents(bonds))
 
 

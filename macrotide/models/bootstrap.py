@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrotide import settings
-from macrotide.operators.ordering import ordered_values
+from macrotide.operators.statistics import count_values
 
 # Up to this many copies per value, drawing single ranks is faster than a multinomial draw.
 _FEW_COPIES = 8
@@ -28,7 +28,7 @@ def bootstrap_mean(
     resamples: int = 1000,
     confidence: float = 0.95,
     seed: int = 0,
-    shard_values: int = 512,
+    shard_ranks: int = 4096,
 ) -> DataFrame:
     """Each group's ``n`` and ``mean``, and the ``low`` and ``high`` percentile of resampled means.
 
@@ -40,13 +40,10 @@ def bootstrap_mean(
         return pd.Series([_resample(shard, resamples) for shard in shards.itertuples()])
 
     value, copies = F.col(column), F.col("copies")
-    counted = rows.where(value.isNotNull()).groupBy(*by, column).agg(F.count("*").alias("copies"))
-    groups = ordered_values(rows, column, by, [column])
-    ranked = groups.running_sums(counted, place=F.lit(1), reached=copies)
+    ranked = count_values(rows.where(value.isNotNull()), column, by).ranked()
     in_order = F.sort_array(F.collect_list(F.struct(value.cast("double").alias("value"), copies)))
     shards = (
-        groups.with_totals(ranked, n=F.sum(copies))
-        .groupBy(*by, "n", F.ceil(F.col("place") / shard_values).alias("shard"))
+        ranked.groupBy(*by, "n", F.ceil(F.col("reached") / shard_ranks).alias("shard"))
         .agg(
             F.min(F.col("reached") - copies).alias("start"),
             in_order["value"].alias("numbers"),

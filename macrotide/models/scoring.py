@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.operators.ordering import ordered_values
+from macrotide.operators.statistics import count_values
 
 
 def roc_auc(cases: DataFrame, outcome: str, scores: Sequence[str]) -> DataFrame:
@@ -15,12 +15,9 @@ def roc_auc(cases: DataFrame, outcome: str, scores: Sequence[str]) -> DataFrame:
     counting half. It is null unless both outcomes occur.
     """
     long = cases.unpivot([outcome], list(scores), "predictor", "score")
-    tied = long.groupBy("predictor", "score").agg(
-        F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives")
-    )
-    ranked = ordered_values(long, "score", ["predictor"], ["score"]).running_sums(
-        tied, negatives_reached=F.col("negatives")
-    )
+    tied, groups = count_values(long, "score", ["predictor"], F.count_if(outcome).alias("positives"))
+    tied = tied.withColumn("negatives", F.col("copies") - F.col("positives"))
+    ranked = groups.running_sums(tied, negatives_reached=F.col("negatives"))
     wins = F.sum(F.col("positives") * (F.col("negatives_reached") - F.col("negatives") / 2))
     positives, negatives = F.sum("positives"), F.sum("negatives")
     return ranked.groupBy("predictor").agg(

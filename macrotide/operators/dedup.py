@@ -4,23 +4,22 @@ Every function reduces a key's rows in the task that read them, before the shuff
 millions of copies costs no more than any other. Null keys equal one another.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macrotide.operators.ordering import ordered_values
-
 
 def _pick(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    pick_by: Callable[[str, str], Column],
-    *extra: Column,
+    rows: DataFrame, keys: Sequence[str], order: str, *extra: Column, lowest: bool
 ) -> DataFrame:
+    extreme, at_extreme = (F.min, F.min_by) if lowest else (F.max, F.max_by)
     # One aggregate per column, rather than one over a struct, keeps numbers in a hash aggregate.
-    picked = [pick_by(name, order).alias(name) for name in rows.columns if name not in keys]
+    picked = [
+        (extreme(name) if name == order else at_extreme(name, order)).alias(name)
+        for name in rows.columns
+        if name not in keys
+    ]
     return rows.groupBy(*keys).agg(*picked, *extra)
 
 
@@ -32,12 +31,12 @@ def dedup_first(
     ``order`` must be non-null and unique within a key.
     """
     copies = [F.count("*").alias(count_as)] if count_as else []
-    return _pick(rows, keys, order, F.min_by, *copies)
+    return _pick(rows, keys, order, *copies, lowest=True)
 
 
 def dedup_last(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
     """The row with the highest ``order`` per key; ``order`` must be non-null and unique in it."""
-    return _pick(rows, keys, order, F.max_by)
+    return _pick(rows, keys, order, lowest=False)
 
 
 def distinct_rows(rows: DataFrame, order: str = "seq") -> DataFrame:
@@ -54,14 +53,3 @@ def top_rows(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
-def distinct_values(
-    rows: DataFrame, column: str, order: str = "seq", by: Sequence[str] = ()
-) -> DataFrame:
-    """Each group's values of ``column``, with their ``position`` in order of first appearance."""
-    first = f"first_{order}"
-    values = rows.groupBy(*by, column).agg(
-        F.min(order).alias(first), F.count("*").alias("row_count")
-    )
-    return ordered_values(rows, column, by, [first]).number(values, "position")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.numbers import is_finite, rounded
-from macrotide.operators.ordering import ordered_values
+from macrotide.operators.statistics import count_values
 
 
 def histogram(rows: DataFrame, column: str, bins: int = 10, by: Sequence[str] = ()) -> DataFrame:
@@ -16,16 +16,14 @@ def histogram(rows: DataFrame, column: str, bins: int = 10, by: Sequence[str] =
     The range of a constant group is widened by 0.5 each way.
     """
     value, low, high = F.col(column), F.col("_low"), F.col("_high")
-    counted = rows.where(is_finite(value)).groupBy(*by, column).agg(F.count("*").alias("_copies"))
+    counted, groups = count_values(rows.where(is_finite(value)), column, by)
     margin = F.when(low == high, 0.5).otherwise(0.0)
-    ranged = (
-        ordered_values(rows, column, by, [column])
-        .with_totals(counted, _low=F.min(value), _high=F.max(value))
-        .withColumns({"_low": low - margin, "_high": high + margin})
+    ranged = groups.with_totals(counted, _low=F.min(value), _high=F.max(value)).withColumns(
+        {"_low": low - margin, "_high": high + margin}
     )
     place = F.floor(rounded(F.try_divide(bins * (value - low), high - low)))
     counts = [
-        F.sum(F.when(F.col("_bin") == number, F.col("_copies")).otherwise(0))
+        F.sum(F.when(F.col("_bin") == number, F.col("copies")).otherwise(0))
         for number in range(bins)
     ]
     binned = (

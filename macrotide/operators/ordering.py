@@ -7,14 +7,14 @@ give the same result, provided that ``order`` leaves no ties within a group.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macrotide import settings
 from macrotide.operators.joins import join_lookup, join_nulls_equal
-from macrotide.operators.sizing import has_many_values, hot_keys
+from macrotide.operators.sizing import hot_keys
 from macrotide.scratch import materialize
 
 Derivation = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -39,10 +39,6 @@ class OrderedGroups:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
-    def within(self, *keys: str) -> "OrderedGroups":
-        """The same groups, divided further by more keys."""
-        return replace(self, keys=[*self.keys, *keys])
-
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's place in its group, from 1, as a 64-bit integer."""
         return rows.withColumn(name, F.row_number().over(self._window).cast("long"))
@@ -147,14 +143,6 @@ def ordered_groups(
     return kind(keys, order)
 
 
-def ordered_values(
-    sized_on: DataFrame, column: str, keys: Sequence[str], order: Sequence[str | Column]
-) -> OrderedGroups:
-    """Like :func:`ordered_groups`, for groups reduced to one row per distinct value of ``column``."""
-    kind = SlicedGroups if has_many_values(sized_on, column) else OrderedGroups
-    return kind(keys, order)
-
-
 def join_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Repeat aggregates of each group on its rows without ever gathering the group."""
     totals = rows.groupBy(*keys).agg(*[total.alias(name) for name, total in aggregates.items()])

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +16,13 @@ _PARSERS = {"date": parse_date, "integer": parse_integer, "number": parse_number
 
 def _is_refused(name: str, kind: str) -> Column:
     text = F.col(name)
-    present = text != "NaN" if kind == "number" else text.isNotNull()
-    return present & _PARSERS[kind](text).isNull()
+    missing = text.isNull() | (text == "NaN") if kind == "number" else text.isNull()
+    return ~missing & _PARSERS[kind](text).isNull()
+
+
+def is_typable(kinds: Mapping[str, str]) -> Column:
+    """Whether :func:`cast_columns` accepts all of a row's text."""
+    return reduce(and_, [~_is_refused(name, kind) for name, kind in kinds.items()])
 
 
 def refused_values(rows: DataFrame, kinds: Mapping[str, str], identifier: str) -> DataFrame:
@@ -70,13 +77,15 @@ def slice_equal(rows: DataFrame, **values: object) -> DataFrame:
 
 
 def is_after(moment: Column, mark: date | datetime | None) -> Column:
-    """Whether a moment is strictly later than a mark, a date meaning its midnight.
+    """Whether a moment, cut to whole seconds, is later than a mark; a date means its midnight.
 
-    Without a mark, every moment that is not null is.
+    Without a mark, every moment that is not null is. The test is a plain lower bound, which Spark
+    passes on to the Parquet reader.
     """
     if mark is None:
         return moment.isNotNull()
-    return moment > F.lit(mark.isoformat()).cast("timestamp_ntz")
+    start = datetime.fromisoformat(mark.isoformat()).replace(microsecond=0)
+    return moment >= F.lit(str(start)).cast("timestamp_ntz") + F.expr("INTERVAL 1 SECOND")
 
 
 def after_watermark(rows: DataFrame, column: str, mark: date | datetime | None) -> DataFrame:

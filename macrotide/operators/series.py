@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macrotide.functions.numbers import rounded
@@ -39,6 +39,29 @@ def first_crossing(
     return top_rows(candidates, [*by, "threshold"], order).drop("place")
 
 
+def trailing_extremes(
+    rows: DataFrame, column: str, day_no: str, days: int, by: Sequence[str]
+) -> DataFrame:
+    """Add the ``low`` and ``high`` of the ``days`` days that end on each row's day.
+
+    A series must have at most one row per day. Spark would scan the whole frame again for every
+    row. Cutting time into blocks of ``days`` makes each frame the tail of one block and the head of
+    the next, so that two running extremes do, whatever the frame's length.
+    """
+    value, lent = F.col(column), F.col("_lent")
+    blocks = rows.withColumn("_lent", F.explode(F.lit([0, 1]))).withColumns(
+        {"_block": F.floor(F.col(day_no) / days) + lent, "_offset": F.pmod(day_no, F.lit(days))}
+    )
+    block = Window.partitionBy(*by, "_block").rowsBetween(Window.unboundedPreceding, 0)
+    head, tail = block.orderBy("_offset"), block.orderBy(F.desc("_offset"), lent)
+    own, earlier = F.when(lent == 0, value), F.when(lent == 1, value)
+    extremes = {
+        "low": F.least(F.min(own).over(head), F.min(earlier).over(tail)),
+        "high": F.greatest(F.max(own).over(head), F.max(earlier).over(tail)),
+    }
+    return blocks.withColumns(extremes).where(lent == 0).drop("_lent", "_block", "_offset")
+
+
 def series_by_group(rows: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
     """The points of a line chart: mean ``value`` and count ``n`` of ``y`` per group and ``x``."""
     complete = rows.dropna(subset=[*by, x, y])

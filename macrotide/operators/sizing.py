@@ -1,6 +1,6 @@
 """Cheap measurements that choose between two plans with the same result.
 
-Each function runs one small Spark job and brings back a bounded answer.
+Each function runs at most one small Spark job and brings back a bounded answer.
 """
 
 from collections.abc import Sequence
@@ -47,6 +47,16 @@ def has_many_values(rows: DataFrame, column: str) -> bool:
     return distinct > settings.max_group_rows(rows.sparkSession)
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share the rows of a plain scan among all cores if it has fewer splits than there are cores.
+
+    JSON compresses so well that one split can hold minutes of parsing. A large table has enough
+    splits and is not shuffled. ``key`` should be unique.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, uncompressed, are small enough to be copied to every executor."""
     width = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)).cast("long")

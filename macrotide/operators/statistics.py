@@ -1,16 +1,62 @@
 """Exact summary statistics and correlations per group."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.operators.ordering import ordered_values
+from macrotide.operators.ordering import OrderedGroups, ordered_groups
+from macrotide.operators.sizing import has_many_values
+from macrotide.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
+class ValueCounts(NamedTuple):
+    """One row per group and distinct value with its ``copies``, and each group in value order."""
+
+    rows: DataFrame
+    groups: OrderedGroups
+
+    def ranked(self, **totals: Column) -> DataFrame:
+        """Add the copies ``reached`` up to each value, the group's count ``n`` and other totals."""
+        reached = self.groups.running_sums(self.rows, reached=F.col("copies"))
+        return self.groups.with_totals(reached, n=F.sum("copies"), **totals)
+
+
+def count_values(
+    rows: DataFrame,
+    column: str,
+    by: Sequence[str],
+    *aggregates: Column,
+    sized_on: DataFrame | None = None,
+) -> ValueCounts:
+    """Reduce each group to its distinct values before any shuffle. Null has no copies.
+
+    That makes most groups small, however many rows they have. To be sure of it, the counts are
+    written out and measured, unless ``sized_on``, a cheap table with at least the same values in
+    ``column``, shows that there are few values altogether.
+    """
+    counted = rows.groupBy(*by, column).agg(F.count(column).alias("copies"), *aggregates)
+    if sized_on is not None and not has_many_values(sized_on, column):
+        return ValueCounts(counted, OrderedGroups(by, [column]))
+    counted = materialize(counted)
+    return ValueCounts(counted, ordered_groups(counted, by, [column]))
+
+
+def distinct_values(
+    rows: DataFrame, column: str, order: str = "seq", by: Sequence[str] = ()
+) -> DataFrame:
+    """Each group's values of ``column``, with their ``position`` in order of first appearance."""
+    first = f"first_{order}"
+    seen = [F.min(order).alias(first), F.count("*").alias("row_count")]
+    values, groups = count_values(rows, column, by, *seen, sized_on=rows)
+    return replace(groups, order=[first]).number(values.drop("copies"), "position")
+
+
 def describe(
     rows: DataFrame,
     column: str,
@@ -21,20 +67,13 @@ def describe(
     """``n``, ``mean``, sample ``std``, ``min``, exact quartiles and ``max`` of the non-null values.
 
     Spark's ``percentile`` holds a group's values in memory and its approximations do not
-    interpolate. Here rows are first counted per distinct value, and the quartiles are read off the
-    running count, which spills to disk and can be sliced.
-
-    ``sized_on`` is a cheaper table with at least the same values in ``column``; it is only
-    measured. The columns in ``also_sum`` are added up per group in the same pass.
+    interpolate. Here the quartiles are read off the running count of :func:`count_values`, which
+    spills to disk and can be sliced. The columns in ``also_sum`` are added up in the same pass.
     """
-    value, copies, n = F.col(column), F.col("_copies"), F.col("n")
+    value, copies, n = F.col(column), F.col("copies"), F.col("n")
     sums = [F.sum(name).alias(name) for name in also_sum]
-    counted = rows.groupBy(*by, column).agg(F.count(column).alias("_copies"), *sums)
-
-    groups = ordered_values(rows if sized_on is None else sized_on, column, by, [column])
-    ranked = groups.with_totals(
-        groups.running_sums(counted, _reached=copies), n=F.sum(copies), _sum=F.sum(value * copies)
-    )
+    counts = count_values(rows, column, by, *sums, sized_on=sized_on)
+    ranked = counts.ranked(_sum=F.sum(value * copies))
     mean = F.try_divide(F.col("_sum"), n)
     squares = F.sum(copies * (value - mean) * (value - mean))
     return ranked.groupBy(*by).agg(
@@ -51,8 +90,8 @@ def describe(
 def _quantile(value: Column, share: float) -> Column:
     """Interpolate linearly at the zero-based position ``share * (n - 1)`` of the sorted values."""
     position = share * (F.col("n") - 1)
-    below = F.min(F.when(F.col("_reached") > F.floor(position), value))
-    above = F.min(F.when(F.col("_reached") > F.ceil(position), value))
+    below = F.min(F.when(F.col("reached") > F.floor(position), value))
+    above = F.min(F.when(F.col("reached") > F.ceil(position), value))
     weight = F.max(position - F.floor(position))
     return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
 

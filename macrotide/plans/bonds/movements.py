@@ -7,6 +7,7 @@ from macrotide.functions.dates import month_of
 from macrotide.functions.numbers import rounded
 from macrotide.models.bootstrap import bootstrap_mean
 from macrotide.operators.rows import slice_equal
+from macrotide.operators.series import trailing_extremes
 from macrotide.plans.bonds.records import QUOTE_KEY, SERIES, priced_records, quotes
 from macrotide.sources.datasets import ISSUES, read_dataset
 
@@ -45,13 +46,12 @@ def shocks(quoted: DataFrame, min_move: float = 0.25, days: int = 7) -> DataFram
 def volatility(quoted: DataFrame, changes: int = 20, year_days: int = 365) -> DataFrame:
     """The deviation of a series' last ``changes`` moves, and its range over the past year."""
     recent = _series().rowsBetween(1 - changes, 0)
-    year = _series().rangeBetween(1 - year_days, 0)
     deviation = rounded(F.stddev_samp("change").over(recent))
-    return with_previous_quote(quoted).select(
-        *QUOTE_KEY,
-        F.when(F.row_number().over(_series()) > changes, deviation).alias("volatility"),
-        F.min("tra_yie_close").over(year).alias("year_low"),
-        F.max("tra_yie_close").over(year).alias("year_high"),
+    measured = with_previous_quote(quoted).withColumn(
+        "volatility", F.when(F.row_number().over(_series()) > changes, deviation)
+    )
+    return trailing_extremes(measured, "tra_yie_close", "day_no", year_days, SERIES).select(
+        *QUOTE_KEY, "volatility", F.col("low").alias("year_low"), F.col("high").alias("year_high")
     )
 
 

@@ -2,15 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrotide.functions.documents import stamp_provenance
 from macrotide.functions.numbers import rounded
 from macrotide.functions.text import parse_number
-from macrotide.operators.dedup import distinct_values
 from macrotide.operators.joins import join_lookup
-from macrotide.operators.rows import refused_values
+from macrotide.operators.ordering import ordered_groups
+from macrotide.operators.rows import cast_columns, is_typable, refused_values
+from macrotide.operators.statistics import distinct_values
 from macrotide.plans.bonds.movements import with_previous_quote
 from macrotide.plans.bonds.records import HISTORY, QUOTE_KEY, quotes
 from macrotide.settings import REPORTING_DAY
@@ -36,13 +37,43 @@ def untypable_fields(records: DataFrame, strict: bool = False) -> DataFrame:
     return findings
 
 
+def strictly_typed(records: DataFrame) -> DataFrame:
+    """The records in which strict typing refuses nothing, typed. No value is silently nulled."""
+    return cast_columns(records.where(is_typable(FIELD_KINDS)), FIELD_KINDS)
+
+
+def coverage_gaps(records: DataFrame, min_weekdays: int = 3) -> DataFrame:
+    """Stretches inside a history with at least ``min_weekdays`` weekdays in a row and no record.
+
+    A refresh only asks for days from the resume date on, so it never fills these by itself.
+    Shorter stretches are usually holidays.
+    """
+
+    def weekdays_before(day: Column) -> Column:
+        since_monday = F.datediff(day, F.lit(date(1970, 1, 5)))
+        return 5 * F.floor(since_monday / 7) + F.least(F.weekday(day), F.lit(5))
+
+    days = records.select(*HISTORY, parse_date(F.col("trading_date")).alias("day")).dropna().distinct()
+    day_before = F.lag("day").over(Window.partitionBy(*HISTORY).orderBy("day"))
+    missed = weekdays_before(F.col("day")) - weekdays_before(F.col("first_day"))
+    return (
+        days.withColumns({"first_day": F.date_add(day_before, 1), "last_day": F.date_sub("day", 1)})
+        .withColumn("weekdays", missed.cast("int"))
+        .where(F.col("weekdays") >= min_weekdays)
+        .drop("day")
+    )
+
+
 def revisions(records: DataFrame) -> DataFrame:
     """Quotes stored more than once: merely ``repeated``, ``respelled``, or really ``revised``."""
     content = [name for name in BOND_FIELDS if name not in QUOTE_KEY]
+    keyed = records.where(F.col("tenure").isNotNull() & F.col("trading_date").isNotNull())
+    # Most quotes are stored once; dropping those first spares parsing and comparing their text.
+    counted = ordered_groups(keyed, QUOTE_KEY, ["seq"]).with_totals(keyed, row_count=F.count("*"))
     versions = (
-        records.where(F.col("tenure").isNotNull() & F.col("trading_date").isNotNull())
-        .groupBy(*QUOTE_KEY, *content)
-        .agg(F.count("*").alias("copies"), F.min("seq").alias("first"), F.max("seq").alias("last"))
+        counted.where(F.col("row_count") > 1)
+        .groupBy(*QUOTE_KEY, "row_count", *content)
+        .agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
     )
 
     def by_value(text: Column) -> Column:
@@ -57,15 +88,13 @@ def revisions(records: DataFrame) -> DataFrame:
     )
     return (
         versions.withColumn("meaning", meaning)
-        .groupBy(*QUOTE_KEY)
+        .groupBy(*QUOTE_KEY, "row_count")
         .agg(
-            F.sum("copies").alias("row_count"),
             F.count("*").alias("versions"),
             kind.alias("kind"),
             F.min_by("tra_yie_close", "first").alias("first_close"),
             F.max_by("tra_yie_close", "last").alias("last_close"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 
@@ -96,6 +125,16 @@ def validate_bond_text(spark: SparkSession, data_dir: str, strict: bool = False)
     return untypable_fields(read_dataset(spark, data_dir, "bond_records"), strict)
 
 
+def strictly_typed_bonds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all bond datasets that pass strict typing, with dates and numbers typed."""
+    return strictly_typed(read_dataset(spark, data_dir, "bond_records"))
+
+
+def bond_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of weekdays that are missing inside each bond history, so they can be fetched again."""
+    return coverage_gaps(read_dataset(spark, data_dir, "bond_records"))
+
+
 def bond_quote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes that the history holds more than once, and whether their values really changed."""
     return revisions(read_dataset(spark, data_dir, "bond_records"))

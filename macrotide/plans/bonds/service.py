@@ -16,6 +16,7 @@ from macrotide.sources.responses import (
     decode_responses,
     drop_empty_responses,
     explode_datasets,
+    read_responses,
     response_day,
     securities_list,
 )
@@ -140,19 +141,19 @@ def bond_days_due(spark: SparkSession, data_dir: str, today: date = REPORTING_DA
 
 def decode_bond_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed bond response decoded, with failed and malformed ones kept visible."""
-    return response_summary(read_dataset(spark, data_dir, "bond_responses"))
+    return response_summary(read_responses(spark, data_dir))
 
 
 def order_bond_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses that hold securities, in the order in which they are folded into history."""
-    return sort_responses(read_dataset(spark, data_dir, "bond_responses"))
+    return sort_responses(read_responses(spark, data_dir))
 
 
 def flatten_bond_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per field of every record in the responses, whatever fields the source sends."""
-    return response_fields(read_dataset(spark, data_dir, "bond_responses"))
+    return response_fields(read_responses(spark, data_dir))
 
 
 def bond_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: which datasets and fields the bond service sends, how often and since when."""
-    return field_drift(read_dataset(spark, data_dir, "bond_responses"))
+    return field_drift(read_responses(spark, data_dir))

@@ -171,6 +171,25 @@ WHERE CASE expected WHEN 'date' THEN {day("value")} IS NULL
                     ELSE {number("value")} IS NULL AND value <> 'NaN' END
 """
 
+STRICTLY_TYPED = f"""
+SELECT seq, market_id, dataset, {day("trading_date")} AS trading_date, tenure,
+       {integer("maturity_month")} AS maturity_month, {integer("maturity_year")} AS maturity_year,
+       {TYPED_MEASURES}
+FROM bond_records WHERE seq NOT IN (SELECT seq FROM ({UNTYPABLE_FIELDS}))
+"""
+
+HISTORY_GAPS = f"""
+WITH {TYPED}, stretches AS (
+    SELECT market_id, dataset, lag(trading_date) OVER history + 1 AS first_day,
+           trading_date - 1 AS last_day
+    FROM typed WINDOW history AS (PARTITION BY market_id, dataset ORDER BY trading_date)
+)
+SELECT *, len([
+           d FOR d IN generate_series(first_day, last_day, INTERVAL 1 DAY) IF isodow(d) <= 5
+       ])::INT AS weekdays
+FROM stretches WHERE weekdays >= 3
+"""
+
 _CONTENT = BOND_FIELDS[2:]
 _BY_VALUE = ", ".join(f"coalesce(({number(name)} + 0.0)::VARCHAR, '#' || {name})" for name in _CONTENT)
 

@@ -6,12 +6,17 @@ from pyspark.sql import functions as F
 from macrotide.functions.numbers import is_positive, percent_change, rounded
 from macrotide.operators.dedup import dedup_last
 from macrotide.operators.joins import join_lookup
-from macrotide.operators.ordering import ordered_values
 from macrotide.operators.rows import slice_equal
+from macrotide.operators.statistics import count_values
 from macrotide.plans.bonds.records import priced_records
 from macrotide.scratch import materialize
-from macrotide.sources.datasets import DIVIDEND_RECORD, SECURITIES, read_dataset
-from macrotide.sources.envelopes import envelope_records, explode_sources, parse_envelopes
+from macrotide.sources.datasets import DIVIDEND_RECORD, SECURITIES, dataset_path, read_dataset
+from macrotide.sources.envelopes import (
+    envelope_records,
+    explode_sources,
+    parse_envelopes,
+    read_documents,
+)
 
 _YEARS = (1, 9999)
 
@@ -30,10 +35,8 @@ def yearly_rates(documents: DataFrame) -> DataFrame:
 
 def _year_ranks(rates: DataFrame) -> DataFrame:
     """The rank of each distinct rate in its year, so that no task has to sort a year's funds."""
-    tied = rates.groupBy("year", "rate").count()
-    from_the_top = ordered_values(rates, "rate", ["year"], [F.desc("rate")])
-    reached = from_the_top.running_sums(tied, reached=F.col("count"))
-    return reached.select("year", "rate", (F.col("reached") - F.col("count") + 1).alias("year_rank"))
+    ranked = count_values(rates, "rate", ["year"], sized_on=rates).ranked()
+    return ranked.select("year", "rate", (F.col("n") - F.col("reached") + 1).alias("year_rank"))
 
 
 def compound_growth(rates: DataFrame) -> DataFrame:
@@ -132,25 +135,29 @@ def provenance(documents: DataFrame) -> DataFrame:
     )
 
 
+def _read_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_documents(spark, dataset_path(data_dir, "fund_files"))
+
+
 def read_envelope_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each fund file's data came from."""
-    return provenance(read_dataset(spark, data_dir, "fund_files"))
+    return provenance(_read_funds(spark, data_dir))
 
 
 def fund_compound_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's payouts compounded over the years, and its rank within each year."""
-    return compound_growth(yearly_rates(read_dataset(spark, data_dir, "fund_files")))
+    return compound_growth(yearly_rates(_read_funds(spark, data_dir)))
 
 
 def fund_savings_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constant yearly return that equals saving the same amount in a fund every year."""
-    return savings_return(yearly_rates(read_dataset(spark, data_dir, "fund_files")))
+    return savings_return(yearly_rates(_read_funds(spark, data_dir)))
 
 
 def fund_real_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's yearly payout against retail inflation and the ten-year government yield."""
     return real_returns(
-        yearly_rates(read_dataset(spark, data_dir, "fund_files")),
+        yearly_rates(_read_funds(spark, data_dir)),
         read_dataset(spark, data_dir, "price_feed"),
         read_dataset(spark, data_dir, "bond_records"),
     )

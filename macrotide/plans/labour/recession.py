@@ -18,7 +18,8 @@ from macrotide.operators.series import (
     rolling_mean,
     sahm_indicator,
 )
-from macrotide.sources.datasets import LABOUR_MEASURES, dataset_path, read_dataset, read_parquet
+from macrotide.sources.datasets import LABOUR_MEASURES, SCHEMAS, dataset_path, read_dataset
+from macrotide.sources.landing import read_dated
 
 # A rise of half a percentage point in the unemployment indicator signals a recession.
 THRESHOLD = 0.5
@@ -74,8 +75,8 @@ def signal(labour: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def signal_from_file(spark: SparkSession, path: str) -> DataFrame:
-    """:func:`signal` for the labour statistics in a Parquet file or folder."""
-    return signal(read_parquet(spark, path, "labour_force"))
+    """:func:`signal` for a Parquet file or folder. A file without ``area_id`` is a single series."""
+    return signal(read_dated(spark, [path], SCHEMAS["labour_force"]))
 
 
 def crossings(labour: DataFrame, thresholds: Sequence[float] = (THRESHOLD, 1.0)) -> DataFrame:

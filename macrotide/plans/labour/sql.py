@@ -117,6 +117,18 @@ headcounts AS (
     WHERE isfinite(lf) AND lf > 0 AND isfinite(lf_unemployed)
 )"""
 
+NATIONAL_SIGNAL = f"""
+WITH {_HEADCOUNTS}, country AS (
+    SELECT month, count(*) AS areas, 100 * sum(lf_unemployed) / sum(lf) AS rate
+    FROM headcounts GROUP BY month
+), indicators AS (
+    SELECT month, areas, round(rate, 9) AS u_rate, {indicator("rate")} AS indicator
+    FROM country WINDOW area AS (ORDER BY month)
+)
+SELECT *, (SELECT min(month) FROM indicators WHERE indicator >= 0.5) AS recession_start
+FROM indicators
+"""
+
 STATE_OVERVIEW = f"""
 WITH {MONTHLY_MEANS}, {PLACES}, {_HEADCOUNTS}, jobless AS (
     SELECT state, month, count(*) AS areas, 100 * sum(lf_unemployed) / sum(lf) AS rate

@@ -1,12 +1,14 @@
-"""Each state's economy month by month: unemployment beside shop prices."""
+"""The economy of each state and of the whole country, month by month."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrotide.functions.dates import month_of
 from macrotide.functions.numbers import is_finite, is_positive, percent_change, rounded
 from macrotide.operators.dedup import dedup_last
 from macrotide.operators.joins import join_lookup
+from macrotide.operators.series import sahm_indicator
+from macrotide.plans.labour.recession import THRESHOLD
 from macrotide.plans.prices.inflation import ratio_to_earlier, with_month_numbers
 from macrotide.plans.prices.observations import SERIES, monthly_means, one_row_per_code
 from macrotide.sources.datasets import read_dataset
@@ -25,6 +27,22 @@ def pooled_rates(headcounts: DataFrame, *by: str) -> DataFrame:
     return headcounts.groupBy(*by).agg(F.count("*").alias("areas"), rate.alias("u_rate"))
 
 
+def national_signal(labour: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The recession indicator of the whole country's unemployment rate, and when it first fired.
+
+    The areas are pooled first, so the one unkeyed window runs over a single row per month.
+    """
+    months = Window.orderBy("month")
+    whole = months.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    fired = F.when(F.col("indicator") >= threshold, F.col("month"))
+    return (
+        pooled_rates(area_headcounts(labour), "month")
+        .withColumn("indicator", sahm_indicator(F.col("u_rate"), months))
+        .withColumn("u_rate", rounded(F.col("u_rate")))
+        .withColumn("recession_start", F.min(fired).over(whole))
+    )
+
+
 def state_inflation(feed: DataFrame, premises: DataFrame) -> DataFrame:
     """Year-on-year price change per state and month, over the series priced in both months."""
     log_ratio = F.log(ratio_to_earlier("mean_price", 12, *SERIES)).alias("log_ratio")
@@ -54,6 +72,11 @@ def overview(labour: DataFrame, feed: DataFrame, premises: DataFrame) -> DataFra
     )
 
 
+def national_recession_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country's monthly unemployment rate, its recession indicator and the first signal."""
+    return national_signal(read_dataset(spark, data_dir, "labour_force"))
+
+
 def state_monthly_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's unemployment, shop price change and misery index, month by month."""
     return overview(

@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from macrotide.operators.ordering import number_runs, ordered_groups
+from macrotide.functions.numbers import percent_change, rounded
+from macrotide.operators.ordering import number_runs
 from macrotide.operators.spines import month_spine
-from macrotide.plans.prices.observations import SERIES, keyed_prices, observations
+from macrotide.plans.prices.observations import SERIES, series_observations
 from macrotide.settings import REPORTING_DAY
 from macrotide.sources.datasets import read_dataset
 
@@ -18,8 +19,8 @@ def spells(feed: DataFrame) -> DataFrame:
     A spell lasts from ``valid_from`` until ``valid_to``, the start of the next one, and was
     confirmed for the last time at ``last_seen``.
     """
-    series = ordered_groups(keyed_prices(feed), SERIES, ["date"])
-    seen = observations(feed).select(*SERIES, "date", "price")
+    seen, series = series_observations(feed)
+    seen = seen.select(*SERIES, "date", "price")
     runs = number_runs(seen, series, F.col("price"), peek=["date"])
     return (
         runs.groupBy(*SERIES, "run_no")
@@ -44,8 +45,8 @@ def month_end_panel(feed: DataFrame, today: date, max_age_days: int = 90) -> Dat
     def add_next_day(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("next_day", F.lead("date").over(window).cast("date"))
 
-    series = ordered_groups(keyed_prices(feed), SERIES, ["date"])
-    seen = observations(feed).select(*SERIES, "date", "price")
+    seen, series = series_observations(feed)
+    seen = seen.select(*SERIES, "date", "price")
     day = F.col("date").cast("date")
     last_valid = F.least(F.date_sub("next_day", 1), F.date_add(day, max_age_days), F.lit(today))
     lasting = (
@@ -60,6 +61,35 @@ def month_end_panel(feed: DataFrame, today: date, max_age_days: int = 90) -> Dat
     )
 
 
+def change_frequency(feed: DataFrame) -> DataFrame:
+    """Per item and month, how often a revisited shop had raised or cut its price, and by how much.
+
+    Inflation can come from more frequent rises or from larger ones; this tells the two apart.
+    """
+
+    def add_ratio(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumn("ratio", F.col("price") / F.lag("price").over(window))
+
+    def mean_change(moved: Column) -> Column:
+        return rounded(percent_change(F.avg(F.when(moved, F.col("ratio")))))
+
+    seen, series = series_observations(feed)
+    revisits = series.with_neighbours(seen.drop("seq"), add_ratio, before=1).dropna(subset=["ratio"])
+    rose, fell = F.col("ratio") > 1, F.col("ratio") < 1
+    return revisits.groupBy("item_code", "month").agg(
+        F.count("*").alias("revisits"),
+        F.count_if(rose).alias("rises"),
+        F.count_if(fell).alias("cuts"),
+        mean_change(rose).alias("mean_rise_pct"),
+        mean_change(fell).alias("mean_cut_pct"),
+    )
+
+
+def price_change_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sticky each item's prices are: the rises and cuts among each month's shop revisits."""
+    return change_frequency(read_dataset(spark, data_dir, "price_feed"))
+
+
 def price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's price history per item, compressed into periods of unchanged price."""
     return spells(read_dataset(spark, data_dir, "price_feed"))

@@ -1,12 +1,13 @@
 """The cleaned views of prices and lookups that the price analyses start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrotide.functions.dates import month_of
 from macrotide.functions.numbers import is_positive, nan_to_null
 from macrotide.operators.dedup import dedup_first
 from macrotide.operators.joins import join_lookup
+from macrotide.operators.ordering import OrderedGroups, SlicedGroups, ordered_groups
 from macrotide.operators.statistics import describe
 from macrotide.sources.datasets import PRICE_KEY, read_dataset
 
@@ -26,18 +27,38 @@ def usable_prices(feed: DataFrame) -> DataFrame:
     return keyed_prices(feed).where(is_positive(F.col("price"))).select("seq", *PRICE_KEY, "price")
 
 
+def _observed(first_rows: DataFrame) -> DataFrame:
+    priced = first_rows.where(is_positive(F.col("price")))
+    return priced.select("seq", *PRICE_KEY, "price", month_of(F.col("date")).alias("month"))
+
+
 def observations(feed: DataFrame) -> DataFrame:
     """The first row of each key, with its ``month``, provided that its price is usable.
 
     A later copy never stands in for an unusable first row, just as in the stored table.
     """
-    first = dedup_first(keyed_prices(feed).select("seq", *PRICE_KEY, "price"), PRICE_KEY)
-    return first.where(is_positive(F.col("price"))).withColumn("month", month_of(F.col("date")))
+    return _observed(dedup_first(keyed_prices(feed), PRICE_KEY))
+
+
+def series_observations(feed: DataFrame) -> tuple[DataFrame, OrderedGroups]:
+    """:func:`observations` for work that goes on series by series, and each series in date order.
+
+    The rows are deduplicated after a shuffle by series, which all later windows and aggregates
+    within a series reuse. If a series is too large for that, its copies are removed first instead.
+    """
+    keyed = keyed_prices(feed)
+    series = ordered_groups(keyed, SERIES, ["date"])
+    if isinstance(series, SlicedGroups):
+        return observations(feed), series
+    date_before = F.lag("date").over(Window.partitionBy(*SERIES).orderBy("date", "seq"))
+    marked = keyed.withColumn("repeat", F.col("date").eqNullSafe(date_before))
+    return _observed(marked.where(~F.col("repeat"))), series
 
 
 def monthly_means(feed: DataFrame) -> DataFrame:
     """Each series' ``mean_price`` per month."""
-    return observations(feed).groupBy(*SERIES, "month").agg(F.avg("price").alias("mean_price"))
+    seen, _ = series_observations(feed)
+    return seen.groupBy(*SERIES, "month").agg(F.avg("price").alias("mean_price"))
 
 
 def monthly_medians(feed: DataFrame) -> DataFrame:

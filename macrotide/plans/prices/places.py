@@ -1,19 +1,17 @@
 """Prices by district, state and country."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from macrotide.functions.numbers import rounded
 from macrotide.operators.dedup import top_rows
 from macrotide.operators.joins import join_lookup
-from macrotide.operators.ordering import ordered_groups
 from macrotide.operators.statistics import describe
 from macrotide.plans.prices.observations import (
     SERIES,
-    keyed_prices,
     monthly_means,
-    observations,
     one_row_per_code,
+    series_observations,
 )
 from macrotide.sources.datasets import read_dataset
 
@@ -21,6 +19,11 @@ _PLACE = ("state", "district")
 _LEVELS = {"district": _PLACE, "state": ("state",), "country": ()}
 
 
+def _count_first_visits(seen: DataFrame, series: WindowSpec) -> DataFrame:
+    new_month = ~F.col("month").eqNullSafe(F.lag("month").over(series))
+    return seen.withColumn("premises", new_month.cast("long"))
+
+
 def rollup_by_place(feed: DataFrame, premises: DataFrame) -> DataFrame:
     """Monthly statistics per item for each district, each state and the whole country.
 
@@ -29,9 +32,8 @@ def rollup_by_place(feed: DataFrame, premises: DataFrame) -> DataFrame:
     """
     # A shop lies in one place per level. Counting its first visit of the month therefore counts
     # distinct shops on every level, in the same pass as the medians.
-    visits = ordered_groups(keyed_prices(feed), SERIES, ["date"]).within("month")
-    seen = visits.number(observations(feed).drop("seq"), "visit_no")
-    seen = seen.withColumn("premises", (F.col("visit_no") == 1).cast("long"))
+    seen, series = series_observations(feed)
+    seen = series.with_neighbours(seen.drop("seq"), _count_first_visits, before=1)
 
     places = one_row_per_code(premises, "premise_code", *_PLACE)
     levels = [

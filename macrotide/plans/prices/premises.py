@@ -9,7 +9,7 @@ from macrotide.models.clustering import k_means
 from macrotide.models.effects import ridge_effects
 from macrotide.operators.components import link_by_traits
 from macrotide.operators.ordering import join_totals, ordered_groups
-from macrotide.plans.prices.observations import observations
+from macrotide.plans.prices.observations import observations, series_observations
 from macrotide.scratch import materialize
 from macrotide.sources.datasets import read_dataset
 
@@ -17,8 +17,8 @@ from macrotide.sources.datasets import read_dataset
 _BASKET = ("item_code", "month")
 
 
-def _log_prices(feed: DataFrame) -> DataFrame:
-    return observations(feed).select("premise_code", *_BASKET, F.log("price").alias("log_price"))
+def _log_prices(seen: DataFrame) -> DataFrame:
+    return seen.select("premise_code", *_BASKET, F.log("price").alias("log_price"))
 
 
 def price_levels(feed: DataFrame) -> DataFrame:
@@ -27,7 +27,8 @@ def price_levels(feed: DataFrame) -> DataFrame:
     Log prices are fitted as a shop effect plus an item-month effect. Shop effects are shrunk as if
     each shop had one more observation at the going price, which steadies rarely visited shops.
     """
-    effects = ridge_effects(_log_prices(feed), "log_price", "premise_code", _BASKET)
+    seen, _ = series_observations(feed)
+    effects = ridge_effects(_log_prices(seen), "log_price", "premise_code", _BASKET)
     return effects.select(
         "premise_code",
         F.col("n").alias("observations"),
@@ -37,7 +38,8 @@ def price_levels(feed: DataFrame) -> DataFrame:
 
 def segments(feed: DataFrame, count: int = 4) -> DataFrame:
     """Cluster shops by the mean (``level``) and ``spread`` of their log prices around the norm."""
-    against_norm = join_totals(materialize(_log_prices(feed)), _BASKET, norm=F.avg("log_price"))
+    log_prices = materialize(_log_prices(observations(feed)))
+    against_norm = join_totals(log_prices, _BASKET, norm=F.avg("log_price"))
     deviation = F.col("log_price") - F.col("norm")
     profiles = against_norm.groupBy("premise_code").agg(
         rounded(F.avg(deviation)).alias("level"), rounded(F.stddev_pop(deviation)).alias("spread")

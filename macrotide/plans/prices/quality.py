@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrotide.functions.dates import format_period, month_of, whole_seconds
+from macrotide.functions.dates import format_period, month_of
 from macrotide.functions.numbers import is_positive, nan_to_null
 from macrotide.functions.text import parse_date
 from macrotide.operators.dedup import dedup_first
@@ -73,7 +73,7 @@ def months_due(feed: DataFrame, mark: date | None, today: date) -> DataFrame:
     """
     per_file = feed.groupBy("source_file").agg(
         F.count("*").alias("row_count"),
-        F.count_if(is_after(whole_seconds(F.col("date")), mark)).alias("new_rows"),
+        F.count_if(is_after(F.col("date"), mark)).alias("new_rows"),
     )
     label = F.regexp_extract("source_file", rf"\A{MONTHLY_PRICE_FILE}\z", 1)
     landed = per_file.withColumn("month", parse_date(F.concat(label, F.lit("-01"))))

@@ -153,6 +153,17 @@ FROM reached WHERE month_end <= DATE '2025-06-20' AND month_end - date::DATE <=
 QUALIFY row_number() OVER (PARTITION BY premise_code, item_code, month_end ORDER BY date DESC) = 1
 """
 
+CHANGE_FREQUENCY = f"""
+WITH {OBSERVATIONS}, revisits AS (
+    SELECT *, 100 * (price / lag(price) OVER series - 1) AS pct FROM observations
+    WINDOW series AS (PARTITION BY premise_code, item_code ORDER BY date)
+)
+SELECT item_code, month, count(*) AS revisits, count(*) FILTER (pct > 0) AS rises,
+       count(*) FILTER (pct < 0) AS cuts, round(avg(pct) FILTER (pct > 0), 9) AS mean_rise_pct,
+       round(avg(pct) FILTER (pct < 0), 9) AS mean_cut_pct
+FROM revisits WHERE pct IS NOT NULL GROUP BY ALL
+"""
+
 HISTOGRAM = """
 WITH prices AS (
     SELECT item_code, price FROM price_feed WHERE item_code IS NOT NULL AND isfinite(price)

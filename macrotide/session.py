@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Lets the readers take the nanosecond timestamps that pandas writes.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

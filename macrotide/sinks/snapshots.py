@@ -21,6 +21,7 @@ from macrotide.sinks.partitioning import Partitioning
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_CHANGE = re.compile(r"v([0-9]+)-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,17 @@ class Snapshots:
         """The full paths of the current folders."""
         return [f"{self.location}/{folder}" for folder in self.current().folders]
 
+    def superseded(self) -> list[str]:
+        """The paths of earlier changes that no current folder lies in, for a retention policy."""
+        current = self.current()
+        in_use = {folder.partition("/")[0] for folder in current.folders}
+        changes = map(_CHANGE.fullmatch, files.list_names(self.spark, self.location))
+        return [
+            f"{self.location}/{change[0]}"
+            for change in changes
+            if change and int(change[1]) <= current.number and change[0] not in in_use
+        ]
+
     def includes_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch has been applied already, so that a replay must be skipped."""
         latest = self.current().batch_id

@@ -59,6 +59,7 @@ class Table:
         """Rows dated on or after a day, skipping partitions where possible; all if day is None."""
         if day is None:
             return self.read()
+        day = date.fromordinal(day.toordinal())
         if self.spec.partitioning and self.spec.partitioning.field == column:
             return self.read_between(day, date.max)
         return self.read().where(F.col(column) >= day)

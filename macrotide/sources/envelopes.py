@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from macrotide.functions.documents import parse_document
-from macrotide.sources.datasets import DATA_SOURCES, schema_of
+from macrotide.operators.sizing import spread
+from macrotide.sources.datasets import DATA_SOURCES, read_parquet, schema_of
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -15,7 +16,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     which is the cheaper way to keep very many small files.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(schema_of(file_name="string", body="string")).parquet(path)
+        return spread(read_parquet(spark, path, "fund_files"), "file_name")
     texts = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
     # Spark reports the name as part of a URI, in which a plus sign is not a space.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

@@ -10,9 +10,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from macrotide import files
+from macrotide.functions.dates import from_epoch_nanos, parse_timestamp
+from macrotide.sources.datasets import schema_of
 
 MONTHLY_PRICE_FILE = r"prices_((?!0000)[0-9]{4}-(?:0[1-9]|1[0-2]))\.parquet"
 ANNUAL_PRICE_PREFIX = "prices_annual"
@@ -55,6 +57,29 @@ def find_months(
     )
 
 
+def read_dated(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Read Parquet files with a declared schema, however their writer chose to store ``date``.
+
+    Publishers store it as text, as a date or as a timestamp; the last file shows which, for all.
+    Nanosecond timestamps, as pandas writes them, need ``spark.sql.legacy.parquet.nanosAsLong``.
+    """
+    declared = schema["date"].dataType
+    stored = spark.read.parquet(paths[-1]).schema["date"].dataType
+    as_stored = schema_of(**{**{field.name: field.dataType for field in schema}, "date": stored})
+    rows = spark.read.schema(as_stored).parquet(*paths)
+    if stored == declared:
+        return rows
+
+    moment = F.col("date")
+    if stored == StringType():
+        moment = parse_timestamp(moment)
+    elif stored == LongType():
+        moment = from_epoch_nanos(moment)
+    if declared == StringType():
+        moment = moment.cast("date")
+    return rows.withColumn("date", moment.cast(declared))
+
+
 def read_deliveries(
     spark: SparkSession, landing: str, names: Sequence[str], schema: StructType
 ) -> DataFrame:
@@ -72,7 +97,7 @@ def read_deliveries(
         "seq": F.coalesce("seq", file_start + F.col("_metadata.row_index")),
         "source_file": F.coalesce("source_file", file_name),
     }
-    return spark.read.schema(schema).parquet(*paths).withColumns(origin)
+    return read_dated(spark, paths, schema).withColumns(origin)
 
 
 def read_prefixed(spark: SparkSession, landing: str, prefix: str, schema: StructType) -> DataFrame:

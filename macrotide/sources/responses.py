@@ -1,18 +1,25 @@
 """Landed answers of the daily bond service.
 
 A good body is ``{"data": {dataset: [record, ...]}, "meta": {"last_updated": ...}}``, and a record
-maps field names to text. Everything here works row by row, without a shuffle.
+maps field names to text. Decoding works row by row, without a shuffle.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from macrotide.functions.documents import last_wins, parse_document, trim_record
-from macrotide.sources.datasets import BOND_DATASETS, BOND_FIELDS, SECURITIES, schema_of
+from macrotide.operators.sizing import spread
+from macrotide.sources.datasets import (
+    BOND_DATASETS,
+    BOND_FIELDS,
+    SECURITIES,
+    read_dataset,
+    schema_of,
+)
 
 # The earliest day that the service has quotes for.
 FIRST_TRADING_DAY = date(2006, 9, 29)
@@ -24,6 +31,11 @@ _RECORDS = ArrayType(MapType(StringType(), StringType()))
 _BODY = schema_of(data=MapType(StringType(), _RECORDS), meta=schema_of(last_updated="string"))
 
 
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's responses, in enough pieces for all cores to decode them."""
+    return spread(read_dataset(spark, data_dir, "bond_responses"), "response_id")
+
+
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by ``is_json``, ``last_updated`` and ``data``, keeping every response."""
     # Spark would copy a plain projection into each later filter, and so parse the body repeatedly.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from macrotide.operators.dedup import top_rows
+from macrotide.operators.sizing import spread
 from macrotide.plans.bonds.records import QUOTE_KEY, typed_records
 from macrotide.sinks.partitioning import TimePartitioning
 from macrotide.sinks.snapshots import SnapshotTable
@@ -53,7 +54,7 @@ def start_bond_quotes(
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         if table.includes_batch(batch_id):
             return
-        quotes = sent_quotes(batch).persist()
+        quotes = sent_quotes(spread(batch, "response_id")).persist()
         try:
             table.merge(quotes, _most_recent, batch_id)
         finally:

@@ -1,12 +1,11 @@
 """The price load as a stream."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from macrotide.functions.dates import whole_seconds
 from macrotide.jobs.prices import unstored_prices
 from macrotide.sinks.snapshots import SnapshotTable
 from macrotide.sinks.tables import Table
@@ -31,11 +30,10 @@ def start_price_ingest(
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         if watermark.includes_batch(batch_id):
             return
-        earlier = watermark.read()
-        latest: datetime | None = earlier.agg(F.max("date")).first()[0]
+        latest = watermark.read().agg(F.max("date")).first()[0]
         table.append(unstored_prices(batch, table, latest and latest - delay))
-        seen = earlier.unionByName(batch.select("date"))
-        watermark.replace(seen.agg(whole_seconds(F.max("date")).alias("date")), batch_id)
+        stored = table.read_since("date", latest)
+        watermark.replace(stored.agg(F.max("date").alias("date")), batch_id)
 
     feed = watch(table.spark, landing, "price_feed", pace)
     return start(feed.writeStream.foreachBatch(append_batch), table.location, pace)

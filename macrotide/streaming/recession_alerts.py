@@ -19,20 +19,22 @@ _STATE = "last_day int, recent_rates array<double>, alerts int"
 _FOUND = "area_id long, alert_no int, seq long, day int, indicator double"
 _ALERTS = "area_id long, alert_no int, seq long, date date, indicator double"
 
+_FIGURE = np.dtype([("seq", np.int64), ("day", np.int32), ("u_rate", np.float64)])
 _NO_DAY = int(np.iinfo(np.int32).min)
 
 
-def _advancing(chunks: Iterable[pd.DataFrame], last_day: int) -> pd.DataFrame:
+def _advancing(chunks: Iterable[pd.DataFrame], last_day: int) -> np.ndarray:
     """The rows dated later than everything that arrived before them, in order of arrival.
 
     A row that fails this test among some rows fails it among all, so chunks are thinned out as they
     come. What is held has one row per day at most, however many rows the area sends.
     """
-    kept = None
+    kept = np.empty(0, _FIGURE)
     for chunk in chunks:
-        rows = (chunk if kept is None else pd.concat([kept, chunk])).sort_values("seq")
-        days = rows["day"].to_numpy()
-        kept = rows[days > np.maximum.accumulate(np.append(last_day, days))[:-1]]
+        arrived = np.rec.fromarrays([chunk[name] for name in _FIGURE.names], dtype=_FIGURE)
+        rows = np.concatenate([kept, arrived])
+        rows = rows[np.argsort(rows["seq"])]
+        kept = rows[rows["day"] > np.maximum.accumulate(np.append(last_day, rows["day"]))[:-1]]
     return kept
 
 
@@ -41,24 +43,24 @@ def _update_area(
 ) -> Iterator[pd.DataFrame]:
     last_day, recent, alerts = state.getOption or (_NO_DAY, [np.nan] * LONG_ROWS, 0)
     rows = _advancing(chunks, last_day)
-    if rows.empty:
+    if not len(rows):
         return
 
     # The first window is the remembered one, and gives the indicator before this batch.
-    rates = np.append(recent, rows["u_rate"].to_numpy(dtype=float))
+    rates = np.append(recent, rows["u_rate"])
     windows = np.lib.stride_tricks.sliding_window_view(rates, LONG_ROWS)
     indicators = (windows[:, -SHORT_ROWS:].mean(axis=1) - windows.mean(axis=1)).round(DECIMALS)
     signal = indicators >= THRESHOLD
     switched = np.flatnonzero(signal[1:] & ~signal[:-1])
 
-    state.update((int(rows["day"].iloc[-1]), rates[-LONG_ROWS:].tolist(), alerts + len(switched)))
+    state.update((int(rows["day"][-1]), rates[-LONG_ROWS:].tolist(), alerts + len(switched)))
     if len(switched):
         yield pd.DataFrame(
             {
                 "area_id": key[0],
                 "alert_no": alerts + 1 + np.arange(len(switched)),
-                "seq": rows["seq"].to_numpy()[switched],
-                "day": rows["day"].to_numpy()[switched],
+                "seq": rows["seq"][switched],
+                "day": rows["day"][switched],
                 "indicator": indicators[1:][switched],
             }
         )

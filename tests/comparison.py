@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -48,13 +49,30 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             )
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result equals that of ``sql`` over the raw tables in ``data_dir``."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The result equals that of ``sql`` over the raw tables in ``data_dir``; returns its size."""
     with connect(data_dir) as connection:
-        assert_same_table(result.toArrow(), connection.sql(sql).to_arrow_table())
+        expected = connection.sql(sql).to_arrow_table()
+    assert_same_table(result.toArrow(), expected)
+    return expected.num_rows
+
+
+def query(sql: str, data_dir: str) -> pd.DataFrame:
+    """The result of ``sql`` over the raw tables, with dates as they come from :func:`to_pandas`."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).to_arrow_table().to_pandas()
+
+
+def to_pandas(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples of some or all columns, sorted with nulls first."""
     chosen = result.select(*columns) if columns else result
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
+
+
+def data_files(location: str) -> set[Path]:
+    """The Parquet files under a folder, to tell which ones a job has added."""
+    return set(Path(location).rglob("*.parquet"))
