@@ -57,7 +57,7 @@ def write_note(spark: SparkSession, path: str, content: dict) -> None:
 
 
 def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a uniquely named folder in ``parent``; that new folder goes when the application ends."""
+    """Make a uniquely named folder in ``parent`` that lasts until the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
     file_system, target = _locate(spark, folder)
     file_system.mkdirs(target)

@@ -33,7 +33,7 @@ _RECORD = (*HISTORY, *BOND_FIELDS)
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """``gaps`` lists the ``market_id`` and ``dataset`` of each history that was empty or missing."""
+    """``gaps`` has the ``market_id`` and ``dataset`` of each history that was empty or missing."""
 
     records_added: int
     gaps: DataFrame
@@ -72,16 +72,17 @@ class BondHistory:
         """Add the new records in the responses from each market's resume date through today.
 
         Stored records are never rewritten, and only the years that the responses touch are
-        searched for repeats. A stop at any point leaves a readable history, and a rerun adds nothing.
+        searched for repeats. A stop leaves a readable history, and a rerun adds nothing.
         """
         resume = materialize(resume_points(self.records(), responses))
         gaps = resume.select("market_id", F.explode("empty_datasets").alias("dataset"))
         if gap_count := gaps.count():
-            log.warning("%d bond histories are empty or missing; their markets start over", gap_count)
+            log.warning("%d histories are empty or missing; their markets start over", gap_count)
 
         dated = join_lookup(responses, resume.drop("empty_datasets"), ["market_id"], "inner")
         due = dated.where(F.col("request_date").between(F.col("resume_date"), today))
-        trading_days = drop_empty_responses(decode_responses(due)).withColumn("about", response_day())
+        decoded = decode_responses(due)
+        trading_days = drop_empty_responses(decoded).withColumn("about", response_day())
         sent = declared_fields(explode_datasets(trading_days))
 
         added = self._append_new(_with_day(sent))
@@ -90,7 +91,7 @@ class BondHistory:
         return RefreshReport(added, gaps)
 
     def _append_new(self, sent: DataFrame) -> int:
-        """Append unknown records, numbered so that a later update of a quote gets a higher ``seq``."""
+        """Append unknown records, so that a later update of a quote gets a higher ``seq``."""
         arrival = ["about", "last_updated", "response_id", "record_no"]
         order = [F.asc_nulls_last(name) for name in (*arrival, "dataset")]
         offered = materialize(top_rows(sent.select(*_RECORD, "day", *arrival), _RECORD, order))

@@ -69,7 +69,8 @@ def _run_once(
     """Run a load unless its note says that it finished; complete it if it had only started."""
     spark = warehouse.spark
     started, finished = (
-        f"{warehouse.location}/_initial_load/{step}.{state}.json" for state in ("started", "finished")
+        f"{warehouse.location}/_initial_load/{step}.{state}.json"
+        for state in ("started", "finished")
     )
     if files.exists(spark, finished):
         log.info("the %s were loaded by an earlier run", step)
@@ -84,8 +85,10 @@ def _run_once(
     return reports
 
 
-def load_warehouse(specs: DataFrame, inputs: InitialFiles, warehouse: Warehouse) -> list[TableAccount]:
-    """Create and fill the warehouse, and account for every record. Safe to run again at any point."""
+def load_warehouse(
+    specs: DataFrame, inputs: InitialFiles, warehouse: Warehouse
+) -> list[TableAccount]:
+    """Create and fill the warehouse, and account for every record. Always safe to run again."""
     create_tables(specs, warehouse, amend=_fitting)
     steps = (
         ("funds", loads.load_funds, inputs.funds),

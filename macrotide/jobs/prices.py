@@ -126,6 +126,8 @@ def _newest(rows: DataFrame) -> DataFrame:
     return top_rows(rows, SERIES, [F.desc("date"), "seq"]).drop("place")
 
 
-def merge_latest_prices(table: SnapshotTable, batch: DataFrame, batch_id: int | None = None) -> None:
+def merge_latest_prices(
+    table: SnapshotTable, batch: DataFrame, batch_id: int | None = None
+) -> None:
     """Keep each shop's newest usable price per item; late rows and replays change nothing."""
     table.merge(usable_prices(batch), _newest, batch_id)

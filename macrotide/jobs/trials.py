@@ -49,7 +49,8 @@ def create_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     specs, warehouse = read_dataset(spark, data_dir, "table_specs"), scratch_warehouse(spark)
     statuses = [(run, *status) for run in (1, 2) for status in create_tables(specs, warehouse)]
     return spark.createDataFrame(
-        statuses, "run int, table_name string, status string, column_count int, partitioned_by string"
+        statuses,
+        "run int, table_name string, status string, column_count int, partitioned_by string",
     )
 
 
@@ -74,7 +75,9 @@ def load_premise_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.open(report.table_name).read()
 
 
-def refresh_bond_history(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+def refresh_bond_history(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
     """The bond histories after the landed responses have been folded in."""
     history = BondHistory(spark, scratch.new_folder(spark, "history"))
     history.start_from(

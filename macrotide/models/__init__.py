@@ -1 +1 @@
-"""Statistical models. Spark does the work that grows with the data; NumPy finishes bounded pieces."""
+"""Statistical models. Spark does whatever grows with the data; NumPy finishes bounded pieces."""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrotide import settings
-from macrotide.operators.statistics import count_values
+from macrotide.operators.statistics import count_values, rank_values
 
 # Up to this many copies per value, drawing single ranks is faster than a multinomial draw.
 _FEW_COPIES = 8
@@ -40,18 +40,15 @@ def bootstrap_mean(
         return pd.Series([_resample(shard, resamples) for shard in shards.itertuples()])
 
     value, copies = F.col(column), F.col("copies")
-    ranked = count_values(rows.where(value.isNotNull()), column, by).ranked()
+    ranked = rank_values(count_values(rows.where(value.isNotNull()), column, by))
     in_order = F.sort_array(F.collect_list(F.struct(value.cast("double").alias("value"), copies)))
-    shards = (
-        ranked.groupBy(*by, "n", F.ceil(F.col("reached") / shard_ranks).alias("shard"))
-        .agg(
-            F.min(F.col("reached") - copies).alias("start"),
-            in_order["value"].alias("numbers"),
-            in_order["copies"].alias("copies"),
-            F.sum(value * copies).alias("total"),
-        )
-        .repartition(settings.shuffle_partitions(rows.sparkSession), *by, "shard")
-    )
+    shards = ranked.aggregate(
+        F.min(F.col("reached") - copies).alias("start"),
+        in_order["value"].alias("numbers"),
+        in_order["copies"].alias("copies"),
+        F.sum(value * copies).alias("total"),
+        per=["n", F.ceil(F.col("reached") / shard_ranks).alias("shard")],
+    ).repartition(settings.shuffle_partitions(rows.sparkSession), *by, "shard")
     group_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by), 1).alias("seed")
     sums = resampled_sums(F.struct(group_seed, "n", "start", "numbers", "copies"))
     combined = (

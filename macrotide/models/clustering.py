@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from macrotide.operators.ordering import ordered_groups
+from macrotide.operators.ordering import OrderedGroups
 from macrotide.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ def k_means(
     """
     points = materialize(points)
     total = points.count()
-    ranked = ordered_groups(points, [], [features[0], identifier]).number(points, "_place")
+    ranked = OrderedGroups.measured(points, [], [features[0], identifier]).number("_place").rows()
     start = _summarise(ranked, features, _equal_groups(F.col("_place") - 1, total, count))
     if not start:
         return points.withColumn("cluster", F.lit(0))

@@ -16,7 +16,7 @@ _CELLS = "a long, b long, n int, r double"
 def correlate_series(
     points: DataFrame, series: str, period: str, value: str, min_common: int, block_size: int = 128
 ) -> DataFrame:
-    """Pearson's ``r`` of series ``a`` < ``b`` over their ``n`` common periods; null if one is constant.
+    """Pearson's ``r`` of series ``a`` < ``b`` over ``n`` common periods; null if one is constant.
 
     ``points`` has one finite value per integer series id and calendar period. Series are hashed
     into blocks, and each tile of the matrix is one small task, so only whole series are shuffled:
@@ -57,7 +57,7 @@ def _correlate_tile(tile: pd.DataFrame) -> pd.DataFrame:
 
 
 def _centred(lines: np.ndarray, counted: np.ndarray) -> np.ndarray:
-    """Each line's counted values less their mean; exactly zero elsewhere and for a constant line."""
+    """Each line's counted values less their mean; exactly zero elsewhere and if it is constant."""
     least = lines.min(axis=1, where=counted, initial=np.inf, keepdims=True)
     shifted = np.where(counted, lines - least, 0.0)
     mean = shifted.sum(axis=1, keepdims=True) / counted.sum(axis=1, keepdims=True).clip(1)

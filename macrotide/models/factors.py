@@ -1,4 +1,4 @@
-"""Principal components per group: Spark computes covariances, NumPy decomposes the small matrices."""
+"""Principal components per group: covariances in Spark, their small eigenproblems in NumPy."""
 
 from collections.abc import Sequence
 from itertools import product

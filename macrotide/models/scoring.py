@@ -15,13 +15,11 @@ def roc_auc(cases: DataFrame, outcome: str, scores: Sequence[str]) -> DataFrame:
     counting half. It is null unless both outcomes occur.
     """
     long = cases.unpivot([outcome], list(scores), "predictor", "score")
-    tied, groups = count_values(long, "score", ["predictor"], F.count_if(outcome).alias("positives"))
-    tied = tied.withColumn("negatives", F.col("copies") - F.col("positives"))
-    ranked = groups.running_sums(tied, negatives_reached=F.col("negatives"))
-    wins = F.sum(F.col("positives") * (F.col("negatives_reached") - F.col("negatives") / 2))
-    positives, negatives = F.sum("positives"), F.sum("negatives")
-    return ranked.groupBy("predictor").agg(
-        (positives + negatives).alias("cases"),
-        positives.alias("positives"),
-        F.try_divide(F.try_divide(wins, positives), negatives).alias("auc"),
+    tied = count_values(long, "score", ["predictor"], F.count_if(outcome).alias("hits"))
+    misses = F.col("copies") - F.col("hits")
+    wins = F.sum(F.col("hits") * (F.col("misses_reached") - misses / 2))
+    return tied.running_sums(misses_reached=misses).aggregate(
+        F.sum("copies").alias("cases"),
+        F.sum("hits").alias("positives"),
+        F.try_divide(F.try_divide(wins, F.sum("hits")), F.sum(misses)).alias("auc"),
     )

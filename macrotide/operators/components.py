@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.operators.ordering import ordered_groups
+from macrotide.operators.ordering import OrderedGroups
 from macrotide.scratch import materialize
 
 
 def _with_least(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    return ordered_groups(rows, keys, [column]).with_totals(rows, least=F.min(column))
+    return OrderedGroups.measured(rows, keys, [column]).with_totals(least=F.min(column)).rows()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Counts per bin. Bins hold their lower edge, the last one also its upper; empty bins are listed."""
+"""Counts per bin, empty ones included. A bin holds its lower edge, the last one also its upper."""
 
 from collections.abc import Sequence
 from itertools import product
@@ -16,20 +16,22 @@ def histogram(rows: DataFrame, column: str, bins: int = 10, by: Sequence[str] =
     The range of a constant group is widened by 0.5 each way.
     """
     value, low, high = F.col(column), F.col("_low"), F.col("_high")
-    counted, groups = count_values(rows.where(is_finite(value)), column, by)
     margin = F.when(low == high, 0.5).otherwise(0.0)
-    ranged = groups.with_totals(counted, _low=F.min(value), _high=F.max(value)).withColumns(
-        {"_low": low - margin, "_high": high + margin}
-    )
     place = F.floor(rounded(F.try_divide(bins * (value - low), high - low)))
+
+    def assign_bins(values: DataFrame) -> DataFrame:
+        widened = values.withColumns({"_low": low - margin, "_high": high + margin})
+        return widened.withColumn("_bin", F.least(place, F.lit(bins - 1)))
+
     counts = [
         F.sum(F.when(F.col("_bin") == number, F.col("copies")).otherwise(0))
         for number in range(bins)
     ]
     binned = (
-        ranged.withColumn("_bin", F.least(place, F.lit(bins - 1)))
-        .groupBy(*by, low, high)
-        .agg(F.array(*counts).alias("_counts"))
+        count_values(rows.where(is_finite(value)), column, by)
+        .with_totals(_low=F.min(value), _high=F.max(value))
+        .transform(assign_bins)
+        .aggregate(F.array(*counts).alias("_counts"), per=[low, high])
         .select("*", F.posexplode("_counts").alias("bin", "n"))
     )
 

@@ -1,4 +1,4 @@
-"""Load marks: the latest day that each stored table holds, kept as (tablename, latest_date) text."""
+"""Load marks: the latest day that each stored table holds, as (tablename, latest_date) text."""
 
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -29,7 +29,7 @@ def get_watermark(marks: DataFrame, table: str) -> date | None:
 
 
 def high_water_mark(rows: DataFrame, moment: Column, table: Column) -> DataFrame:
-    """A mark for each ``table`` at the day of its latest ``moment``; none if it has no dated row."""
+    """A mark for each ``table`` at the day of its latest ``moment``, if it has a dated row."""
     latest = rows.groupBy(table.alias("tablename")).agg(F.max(moment).alias("latest"))
     label = format_period(F.col("latest"), "DAY")
     return latest.dropna().select("tablename", label.alias("latest_date"))
@@ -44,7 +44,7 @@ def set_watermark(marks: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def staleness(marks: DataFrame, instants: Sequence[datetime], zone: str = LOCAL_ZONE) -> DataFrame:
-    """Per instant and table, whether it is ``stale``: without a mark, or marked before ``today``."""
+    """Per instant and table, whether it is ``stale``: unmarked, or marked before ``today``."""
     tables = marks.dropna(subset=["tablename"]).groupBy("tablename")
     days = F.array(*[F.lit(local_day(instant, zone)) for instant in instants])
     checks = tables.agg(_greatest_mark().alias("mark")).select(F.explode(days).alias("today"), "*")

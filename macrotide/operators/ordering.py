@@ -1,172 +1,142 @@
 """Row numbers, running totals and moving windows for groups of any size.
 
-A Spark window sends each group to one task. That is right for series that the calendar bounds,
-such as one quote per day, and :class:`OrderedGroups` does just that. Where nothing bounds a group,
-:func:`ordered_groups` measures the input and switches to :class:`SlicedGroups` if it has to. Both
-give the same result, provided that ``order`` leaves no ties within a group.
+A Spark window sends each group to one task, which is the cheapest plan until one group is huge.
+:class:`OrderedGroups` keeps the ordinary groups on that plan and spreads only the huge ones over
+many tasks. The result is the same either way, provided that the order leaves no ties in a group.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from macrotide import settings
-from macrotide.operators.joins import join_lookup, join_nulls_equal
-from macrotide.operators.sizing import hot_keys
-from macrotide.scratch import materialize
+from macrotide.operators.joins import join_totals
+from macrotide.operators.sizing import MOST_HOT_KEYS, hot_keys, key_hash
+from macrotide.operators.slicing import Derivation, Slices, before_row, through_row
 
-Derivation = Callable[[DataFrame, WindowSpec], DataFrame]
-
-
-def _through_row(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _before_row(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """The rows of each ``keys`` group in ``order``, one task per group."""
+    """A table's rows, grouped by ``keys`` and in ``order`` within each group.
+
+    Start with :meth:`measured` or :meth:`bounded`, chain calculations, and end with :meth:`rows` or
+    :meth:`aggregate`. Ordinary groups are shuffled once for the whole chain.
+    """
 
     keys: Sequence[str]
     order: Sequence[str | Column]
+    ordinary: DataFrame | None = None
+    large: DataFrame | None = None
+
+    @classmethod
+    def bounded(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> Self:
+        """Groups that are known to be small, such as series with at most one row per day."""
+        return cls(keys, order, ordinary=rows)
+
+    @classmethod
+    def measured(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str | Column],
+        sized_on: DataFrame | None = None,
+    ) -> Self:
+        """Groups of unknown size; a small Spark job finds the large ones.
+
+        If ``rows`` are costly, name a cheaper table with the same large groups as ``sized_on``.
+        """
+        hot = hot_keys(rows if sized_on is None else sized_on, keys)
+        if not hot:
+            return cls(keys, order, ordinary=rows)
+        if not keys or len(hot) == MOST_HOT_KEYS:
+            return cls(keys, order, large=rows)
+        is_hot = key_hash(keys).isin(hot)
+        return cls(keys, order, ordinary=rows.where(~is_hot), large=rows.where(is_hot))
+
+    def transform(self, step: Step, if_large: Step | None = None) -> Self:
+        """Apply a step that treats each group by itself; large groups may get their own form."""
+        return replace(
+            self,
+            ordinary=None if self.ordinary is None else step(self.ordinary),
+            large=None if self.large is None else (if_large or step)(self.large),
+        )
 
-    @property
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(*self.order)
+    def where(self, condition: Column) -> Self:
+        """Keep the rows that meet a condition."""
+        return self.transform(lambda rows: rows.where(condition))
 
-    def number(self, rows: DataFrame, name: str) -> DataFrame:
+    def number(self, name: str) -> Self:
         """Add each row's place in its group, from 1, as a 64-bit integer."""
-        return rows.withColumn(name, F.row_number().over(self._window).cast("long"))
+        place = F.row_number().over(self._window).cast("long")
+        return self._add({name: place}, lambda rows: self._slices.number(rows, name))
 
-    def running_sums(self, rows: DataFrame, **terms: Column) -> DataFrame:
+    def running_sums(self, **terms: Column) -> Self:
         """Add the sums of non-null ``terms`` from the group's first row through each row."""
-        frame = _through_row(self._window)
-        return rows.withColumns({name: F.sum(term).over(frame) for name, term in terms.items()})
+        sums = {name: F.sum(term).over(through_row(self._window)) for name, term in terms.items()}
+        return self._add(sums, lambda rows: self._slices.running_sums(rows, terms))
 
-    def max_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+    def max_before(self, name: str, value: Column) -> Self:
         """Add the greatest ``value`` among the group's earlier rows; null on the first."""
-        return rows.withColumn(name, F.max(value).over(_before_row(self._window)))
+        greatest = F.max(value).over(before_row(self._window))
+        return self._add({name: greatest}, lambda rows: self._slices.max_before(rows, name, value))
 
-    def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+    def with_totals(self, **aggregates: Column) -> Self:
         """Repeat aggregates of the whole group on each of its rows."""
         group = self._window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumns({name: total.over(group) for name, total in aggregates.items()})
+        totals = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
+        return self._add(totals, lambda rows: join_totals(rows, self.keys, **aggregates))
 
-    def with_neighbours(
-        self, rows: DataFrame, derive: Derivation, before: int = 0, after: int = 0
-    ) -> DataFrame:
+    def with_neighbours(self, derive: Derivation, before: int = 0, after: int = 0) -> Self:
         """Let ``derive(rows, window)`` add columns that depend on nearby rows.
 
         It may look at most ``before`` rows back and ``after`` rows ahead, and must pass on the
         columns that it does not know.
         """
-        return derive(rows, self._window)
-
-
-class SlicedGroups(OrderedGroups):
-    """The same calculations with every large group cut into consecutive slices."""
-
-    def number(self, rows: DataFrame, name: str) -> DataFrame:
-        return self.running_sums(rows, **{name: F.lit(1)})
-
-    def running_sums(self, rows: DataFrame, **terms: Column) -> DataFrame:
-        sliced, window = self._slice(rows, F.sum, terms)
-        sums = {
-            name: F.sum(term).over(_through_row(window)) + F.coalesce(f"_carry.{name}", F.lit(0))
-            for name, term in terms.items()
-        }
-        return sliced.withColumns(sums).drop("_slice", "_carry")
-
-    def max_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        sliced, window = self._slice(rows, F.max, {name: value})
-        greatest = F.greatest(F.max(value).over(_before_row(window)), f"_carry.{name}")
-        return sliced.withColumn(name, greatest).drop("_slice", "_carry")
+        return self.transform(
+            lambda rows: derive(rows, self._window),
+            lambda rows: self._slices.with_neighbours(rows, derive, before, after),
+        )
 
-    def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        return join_totals(rows, self.keys, **aggregates)
+    def number_runs(self, value: Column, peek: Sequence[str] = ()) -> Self:
+        """Add ``run_no``, which counts a group's runs of consecutive rows with equal ``value``.
 
-    def with_neighbours(
-        self, rows: DataFrame, derive: Derivation, before: int = 0, after: int = 0
-    ) -> DataFrame:
-        # Rows near the edge of a block are lent to the adjacent block, and dropped there again.
-        block_rows = max(settings.max_group_rows(rows.sparkSession) // 10, before, after, 1)
+        Rows whose value is null end a run and are dropped. For each column in ``peek``, its value
+        on the group's next row, dropped or not, is added as ``next_<column>``.
+        """
 
-        def block_at(offset: int) -> Column:
-            return F.floor((F.col("_place") + offset) / block_rows)
+        def mark_starts(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            following = {f"next_{name}": F.lead(name).over(window) for name in peek}
+            starts = ~value.eqNullSafe(F.lag(value).over(window))
+            return rows.withColumns({"_starts": starts.cast("int"), **following})
 
-        blocks = self.number(rows, "_place").withColumn(
-            "_block", F.explode(F.sequence(block_at(-after), block_at(before)))
+        return (
+            self.with_neighbours(mark_starts, before=1, after=1)
+            .where(value.isNotNull())
+            .running_sums(run_no=F.col("_starts"))
+            .transform(lambda rows: rows.drop("_starts"))
         )
-        derived = derive(blocks, Window.partitionBy(*self.keys, "_block").orderBy("_place"))
-        return derived.where(F.col("_block") == block_at(0)).drop("_place", "_block")
-
-    def _slice(
-        self, rows: DataFrame, combine: Callable[[Column], Column], values: dict[str, Column]
-    ) -> tuple[DataFrame, WindowSpec]:
-        """Add ``_slice``, and ``_carry`` with ``values`` combined over the group's earlier slices."""
-        slices = 2 * settings.shuffle_partitions(rows.sparkSession)
-        ranges = rows.repartitionByRange(slices, *self.keys, *self.order)
-        # Spark picks new range bounds on every evaluation; writing the rows out pins them.
-        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-
-        totals = sliced.groupBy(*self.keys, "_slice").agg(
-            *[combine(value).alias(name) for name, value in values.items()]
-        )
-        in_order = Window.partitionBy(*self.keys).orderBy("_slice")
-        earlier = [combine(F.col(name)).over(_before_row(in_order)).alias(name) for name in values]
-        carries = totals.select(
-            *self.keys,
-            "_slice",
-            F.when(F.row_number().over(in_order) > 1, F.struct(*earlier)).alias("_carry"),
-        ).where(F.col("_carry").isNotNull())
-
-        # Only one group can cross each bound, so there are fewer carries than slices.
-        slice_key = [*self.keys, "_slice"]
-        carried = join_nulls_equal(sliced, F.broadcast(carries), slice_key, "left")
-        return carried, Window.partitionBy(*slice_key).orderBy(*self.order)
-
-
-def ordered_groups(
-    sized_on: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
-) -> OrderedGroups:
-    """Choose whole or sliced groups by the largest group in ``sized_on``.
-
-    Pass the cheapest table whose groups are at least as large as those to be processed, usually
-    the raw input.
-    """
-    kind = SlicedGroups if hot_keys(sized_on, keys) else OrderedGroups
-    return kind(keys, order)
-
 
-def join_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Repeat aggregates of each group on its rows without ever gathering the group."""
-    totals = rows.groupBy(*keys).agg(*[total.alias(name) for name, total in aggregates.items()])
-    if keys:
-        return join_lookup(rows, materialize(totals), keys, "inner", nulls_equal=True)
-    overall = totals.first()
-    return rows.withColumns(
-        {field.name: F.lit(overall[field.name]).cast(field.dataType) for field in totals.schema}
-    )
+    def rows(self) -> DataFrame:
+        """The rows of all groups."""
+        parts = [part for part in (self.ordinary, self.large) if part is not None]
+        return reduce(DataFrame.unionByName, parts)
 
+    def aggregate(self, *aggregates: Column, per: Sequence[str | Column] = ()) -> DataFrame:
+        """One row for each group, or for each value of ``per`` within a group."""
+        return self.transform(lambda rows: rows.groupBy(*self.keys, *per).agg(*aggregates)).rows()
 
-def number_runs(
-    rows: DataFrame, groups: OrderedGroups, value: Column, peek: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``run_no``, which counts each group's runs of consecutive rows with equal ``value``.
-
-    Rows whose value is null end a run and are dropped. For each column in ``peek``, its value on
-    the group's next row, dropped or not, is added as ``next_<column>``.
-    """
+    @property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
-    def mark_starts(nearby: DataFrame, window: WindowSpec) -> DataFrame:
-        following = {f"next_{name}": F.lead(name).over(window) for name in peek}
-        starts = ~value.eqNullSafe(F.lag(value).over(window))
-        return nearby.withColumns({"_starts": starts.cast("int"), **following})
+    @property
+    def _slices(self) -> Slices:
+        return Slices(self.keys, self.order)
 
-    marked = groups.with_neighbours(rows, mark_starts, before=1, after=1).where(value.isNotNull())
-    return groups.running_sums(marked, run_no=F.col("_starts")).drop("_starts")
+    def _add(self, columns: dict[str, Column], if_large: Step) -> Self:
+        return self.transform(lambda rows: rows.withColumns(columns), if_large)

@@ -66,7 +66,8 @@ def clean_lookup(rows: DataFrame, key: str) -> DataFrame:
         return keyed
     code = F.col(key).try_cast("long")
     complaint = F.format_string("%s is no whole number: %s", F.lit(key), key)
-    return keyed.withColumn(key, F.when(code == F.col(key), code).otherwise(F.raise_error(complaint)))
+    whole = F.when(code == F.col(key), code).otherwise(F.raise_error(complaint))
+    return keyed.withColumn(key, whole)
 
 
 def slice_equal(rows: DataFrame, **values: object) -> DataFrame:

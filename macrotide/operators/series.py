@@ -13,7 +13,7 @@ LONG_ROWS = 12
 
 
 def rolling_mean(value: Column, window: WindowSpec, length: int) -> Column:
-    """The mean of the last ``length`` rows, the current one included; null unless all have a value."""
+    """The mean of the last ``length`` rows, this one included; null unless all have a value."""
     frame = window.rowsBetween(1 - length, 0)
     return F.when(F.count(value).over(frame) == length, F.sum(value).over(frame) / length)
 
@@ -21,7 +21,7 @@ def rolling_mean(value: Column, window: WindowSpec, length: int) -> Column:
 def sahm_indicator(
     value: Column, window: WindowSpec, short: int = SHORT_ROWS, long: int = LONG_ROWS
 ) -> Column:
-    """The short moving average minus the long one: how far a series has just risen above its past."""
+    """The short moving average minus the long one: how far a series has risen above its past."""
     return rounded(rolling_mean(value, window, short) - rolling_mean(value, window, long))
 
 

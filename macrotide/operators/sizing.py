@@ -16,7 +16,7 @@ from macrotide import settings
 _PROBE_HITS = 1000
 
 # Any key outside the largest thousand holds less than a thousandth of the rows.
-_MOST_HOT_KEYS = 1000
+MOST_HOT_KEYS = 1000
 
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
@@ -37,7 +37,7 @@ def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The :func:`key_hash` of the largest groups that are too large for one task."""
-    largest = _large_groups(rows, keys).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    largest = _large_groups(rows, keys).orderBy(F.desc("count")).take(MOST_HOT_KEYS)
     return [group.key for group in largest]
 
 

@@ -17,5 +17,5 @@ def day_spine(rows: DataFrame, start: Column, end: Column) -> DataFrame:
 
 
 def month_spine(rows: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Repeat each row for every ``month`` (its first day) from that of start through that of end."""
+    """Repeat each row for the first day of every ``month`` from start's through end's."""
     return _spine(rows, "month", month_of(start), month_of(end), "MONTH")

@@ -3,38 +3,25 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import combinations_with_replacement
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.operators.ordering import OrderedGroups, ordered_groups
+from macrotide.operators.ordering import OrderedGroups
 from macrotide.operators.sizing import has_many_values
 from macrotide.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-class ValueCounts(NamedTuple):
-    """One row per group and distinct value with its ``copies``, and each group in value order."""
-
-    rows: DataFrame
-    groups: OrderedGroups
-
-    def ranked(self, **totals: Column) -> DataFrame:
-        """Add the copies ``reached`` up to each value, the group's count ``n`` and other totals."""
-        reached = self.groups.running_sums(self.rows, reached=F.col("copies"))
-        return self.groups.with_totals(reached, n=F.sum("copies"), **totals)
-
-
 def count_values(
     rows: DataFrame,
     column: str,
     by: Sequence[str],
     *aggregates: Column,
     sized_on: DataFrame | None = None,
-) -> ValueCounts:
-    """Reduce each group to its distinct values before any shuffle. Null has no copies.
+) -> OrderedGroups:
+    """Each group's distinct values in order, with their ``copies``; null has none.
 
     That makes most groups small, however many rows they have. To be sure of it, the counts are
     written out and measured, unless ``sized_on``, a cheap table with at least the same values in
@@ -42,9 +29,13 @@ def count_values(
     """
     counted = rows.groupBy(*by, column).agg(F.count(column).alias("copies"), *aggregates)
     if sized_on is not None and not has_many_values(sized_on, column):
-        return ValueCounts(counted, OrderedGroups(by, [column]))
-    counted = materialize(counted)
-    return ValueCounts(counted, ordered_groups(counted, by, [column]))
+        return OrderedGroups.bounded(counted, by, [column])
+    return OrderedGroups.measured(materialize(counted), by, [column])
+
+
+def rank_values(counts: OrderedGroups, **totals: Column) -> OrderedGroups:
+    """Add the copies ``reached`` up to each value, the group's count ``n`` and further totals."""
+    return counts.running_sums(reached=F.col("copies")).with_totals(n=F.sum("copies"), **totals)
 
 
 def distinct_values(
@@ -53,8 +44,8 @@ def distinct_values(
     """Each group's values of ``column``, with their ``position`` in order of first appearance."""
     first = f"first_{order}"
     seen = [F.min(order).alias(first), F.count("*").alias("row_count")]
-    values, groups = count_values(rows, column, by, *seen, sized_on=rows)
-    return replace(groups, order=[first]).number(values.drop("copies"), "position")
+    values = count_values(rows, column, by, *seen, sized_on=rows)
+    return replace(values, order=[first]).number("position").rows().drop("copies")
 
 
 def describe(
@@ -73,10 +64,10 @@ def describe(
     value, copies, n = F.col(column), F.col("copies"), F.col("n")
     sums = [F.sum(name).alias(name) for name in also_sum]
     counts = count_values(rows, column, by, *sums, sized_on=sized_on)
-    ranked = counts.ranked(_sum=F.sum(value * copies))
+    ranked = rank_values(counts, _sum=F.sum(value * copies))
     mean = F.try_divide(F.col("_sum"), n)
     squares = F.sum(copies * (value - mean) * (value - mean))
-    return ranked.groupBy(*by).agg(
+    return ranked.aggregate(
         F.coalesce(F.max(n), F.lit(0)).alias("n"),
         F.max(mean).alias("mean"),
         F.sqrt(F.try_divide(squares, F.max(n) - 1)).alias("std"),

@@ -10,7 +10,7 @@ from macrotide.functions.numbers import rounded
 from macrotide.models.factors import principal_components
 from macrotide.operators.dedup import dedup_last
 from macrotide.operators.joins import aligned_difference
-from macrotide.operators.ordering import OrderedGroups, number_runs
+from macrotide.operators.ordering import OrderedGroups
 from macrotide.operators.rows import slice_equal
 from macrotide.plans.bonds.records import HISTORY, priced_records, quotes
 from macrotide.sources.datasets import ISSUES, SECURITIES, TRADE_MEASURES, read_dataset
@@ -44,21 +44,19 @@ def with_slope(points: DataFrame) -> DataFrame:
 
 
 def inversions(records: DataFrame) -> DataFrame:
-    """Runs of days with an inverted curve. Days that lack either yield neither count nor break one."""
+    """Runs of days with an inverted curve. A day lacking either yield is passed over."""
     days = with_slope(curve_points(records, (3, 10))).where(F.col("slope").isNotNull())
-    runs = number_runs(days, OrderedGroups(HISTORY, ["trading_date"]), F.col("inverted"))
-    return (
-        runs.where("inverted")
-        .groupBy(*HISTORY, "run_no")
-        .agg(
-            F.min("trading_date").alias("start_date"),
-            F.max("trading_date").alias("end_date"),
-            F.count("*").cast("int").alias("days"),
-            F.min("slope").alias("min_slope"),
-            F.min(F.struct("slope", "trading_date"))["trading_date"].alias("trough_date"),
-        )
-        .drop("run_no")
-    )
+    inverted = F.col("inverted")
+    histories = OrderedGroups.bounded(days, HISTORY, ["trading_date"])
+    runs = histories.number_runs(inverted).where(inverted)
+    return runs.aggregate(
+        F.min("trading_date").alias("start_date"),
+        F.max("trading_date").alias("end_date"),
+        F.count("*").cast("int").alias("days"),
+        F.min("slope").alias("min_slope"),
+        F.min(F.struct("slope", "trading_date"))["trading_date"].alias("trough_date"),
+        per=["run_no"],
+    ).drop("run_no")
 
 
 def nelson_siegel(records: DataFrame, min_quotes: int = 4) -> DataFrame:

@@ -17,7 +17,7 @@ def _series() -> WindowSpec:
 
 
 def with_previous_quote(quoted: DataFrame) -> DataFrame:
-    """Add ``day_no``, the ``previous_date`` of the series and the ``change`` in yield since then."""
+    """Add ``day_no``, the series' ``previous_date`` and the ``change`` in yield since then."""
     close = F.col("tra_yie_close")
     return quoted.withColumn("day_no", F.unix_date("trading_date")).withColumns(
         {

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from macrotide.functions.documents import stamp_provenance
 from macrotide.functions.numbers import rounded
-from macrotide.functions.text import parse_number
+from macrotide.functions.text import parse_date, parse_number
 from macrotide.operators.joins import join_lookup
-from macrotide.operators.ordering import ordered_groups
+from macrotide.operators.ordering import OrderedGroups
 from macrotide.operators.rows import cast_columns, is_typable, refused_values
 from macrotide.operators.statistics import distinct_values
 from macrotide.plans.bonds.movements import with_previous_quote
@@ -53,7 +53,8 @@ def coverage_gaps(records: DataFrame, min_weekdays: int = 3) -> DataFrame:
         since_monday = F.datediff(day, F.lit(date(1970, 1, 5)))
         return 5 * F.floor(since_monday / 7) + F.least(F.weekday(day), F.lit(5))
 
-    days = records.select(*HISTORY, parse_date(F.col("trading_date")).alias("day")).dropna().distinct()
+    dated = records.select(*HISTORY, parse_date(F.col("trading_date")).alias("day"))
+    days = dated.dropna().distinct()
     day_before = F.lag("day").over(Window.partitionBy(*HISTORY).orderBy("day"))
     missed = weekdays_before(F.col("day")) - weekdays_before(F.col("first_day"))
     return (
@@ -67,33 +68,34 @@ def coverage_gaps(records: DataFrame, min_weekdays: int = 3) -> DataFrame:
 def revisions(records: DataFrame) -> DataFrame:
     """Quotes stored more than once: merely ``repeated``, ``respelled``, or really ``revised``."""
     content = [name for name in BOND_FIELDS if name not in QUOTE_KEY]
-    keyed = records.where(F.col("tenure").isNotNull() & F.col("trading_date").isNotNull())
-    # Most quotes are stored once; dropping those first spares parsing and comparing their text.
-    counted = ordered_groups(keyed, QUOTE_KEY, ["seq"]).with_totals(keyed, row_count=F.count("*"))
-    versions = (
-        counted.where(F.col("row_count") > 1)
-        .groupBy(*QUOTE_KEY, "row_count", *content)
-        .agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
-    )
 
     def by_value(text: Column) -> Column:
         number = parse_number(text)
         return F.struct(number.alias("number"), F.when(number.isNull(), text).alias("text"))
 
-    meaning = F.array(*[by_value(F.col(name)) for name in content])
+    def versions(rows: DataFrame) -> DataFrame:
+        spelled_alike = rows.groupBy(*QUOTE_KEY, "row_count", *content)
+        distinct = spelled_alike.agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+        return distinct.withColumn("meaning", F.array(*[by_value(F.col(name)) for name in content]))
+
     kind = (
         F.when(F.count("*") == 1, "repeated")
         .when(F.min("meaning") == F.max("meaning"), "respelled")
         .otherwise("revised")
     )
+    keyed = records.where(F.col("tenure").isNotNull() & F.col("trading_date").isNotNull())
+    # Most quotes are stored once; dropping those first spares parsing and comparing their text.
     return (
-        versions.withColumn("meaning", meaning)
-        .groupBy(*QUOTE_KEY, "row_count")
-        .agg(
+        OrderedGroups.measured(keyed, QUOTE_KEY, ["seq"])
+        .with_totals(row_count=F.count("*"))
+        .where(F.col("row_count") > 1)
+        .transform(versions)
+        .aggregate(
             F.count("*").alias("versions"),
             kind.alias("kind"),
             F.min_by("tra_yie_close", "first").alias("first_close"),
             F.max_by("tra_yie_close", "last").alias("last_close"),
+            per=["row_count"],
         )
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrotide.functions.numbers import rounded
-from macrotide.operators.ordering import OrderedGroups, number_runs
+from macrotide.operators.ordering import OrderedGroups
 from macrotide.plans.bonds.records import SERIES, quotes
 from macrotide.sources.datasets import read_dataset
 
@@ -51,16 +51,17 @@ def regimes(days: DataFrame, stressed_from: float = 3.0, calm_up_to: float = 1.2
         .when(F.last(clearly_stressed, ignorenulls=True).over(so_far), "recovering")
         .otherwise("calm")
     )
-    markets = OrderedGroups(["market_id"], ["trading_date"])
-    periods = number_runs(days.withColumn("regime", regime), markets, F.col("regime"))
+    labelled = days.withColumn("regime", regime)
+    markets = OrderedGroups.bounded(labelled, ["market_id"], ["trading_date"])
     peak = F.when(stress.isNotNull(), F.struct(-stress, "trading_date"))
-    return periods.groupBy("market_id", F.col("run_no").cast("int").alias("period_no"), "regime").agg(
+    return markets.number_runs(F.col("regime")).aggregate(
         F.min("trading_date").alias("start_date"),
         F.max("trading_date").alias("end_date"),
         F.count("*").cast("int").alias("days"),
         rounded(F.avg("shift")).alias("mean_shift"),
         F.max(stress).alias("peak_stress"),
         F.min_by("trading_date", peak).alias("peak_date"),
+        per=[F.col("run_no").cast("int").alias("period_no"), "regime"],
     )
 
 

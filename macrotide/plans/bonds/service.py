@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrotide.functions.text import parse_date
-from macrotide.operators.ordering import ordered_groups
+from macrotide.operators.ordering import OrderedGroups
 from macrotide.operators.spines import day_spine
 from macrotide.scratch import materialize
 from macrotide.settings import REPORTING_DAY
@@ -45,7 +45,7 @@ def resume_points(records: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def days_due(records: DataFrame, responses: DataFrame, today: date) -> DataFrame:
-    """Every day from each market's resume date through today, with the good answers landed for it."""
+    """Every day from each market's resume date through today, with its good answers so far."""
     answers = (
         responses.where(F.col("status") == _OK)
         .groupBy("market_id", F.col("request_date").alias("day"))
@@ -87,8 +87,8 @@ def sort_responses(responses: DataFrame) -> DataFrame:
         "response_id", "market_id", response_day().alias("trading_date"), "last_updated"
     )
     order = [F.asc_nulls_last("trading_date"), F.asc_nulls_last("last_updated"), "response_id"]
-    numbered = ordered_groups(responses, ["market_id"], order).number(kept, "position")
-    return numbered.select(*kept.columns, "position")
+    markets = OrderedGroups.measured(kept, ["market_id"], order, sized_on=responses)
+    return markets.number("position").rows()
 
 
 def response_fields(responses: DataFrame) -> DataFrame:
@@ -113,9 +113,10 @@ def field_drift(responses: DataFrame) -> DataFrame:
             F.max("request_date").alias("last_seen"),
         )
     )
-    datasets = ordered_groups(fields, ["dataset"], ["field"])
     return (
-        datasets.with_totals(fields, all_records=F.sum("records_opened"))
+        OrderedGroups.measured(fields, ["dataset"], ["field"])
+        .with_totals(all_records=F.sum("records_opened"))
+        .rows()
         .where(F.col("field").isNotNull())
         .select(
             "dataset",

@@ -119,7 +119,8 @@ WITH {_DECODED}
 SELECT response_id, coalesce(status, 400) AS status,
        coalesce(json_type(document) = 'OBJECT', false) AS is_json, last_updated,
        len(json_keys(data))::INT AS dataset_count,
-       CASE WHEN data IS NOT NULL THEN coalesce(list_sum(json_array_length(data, '$.*')), 0) END::INT
+       CASE WHEN data IS NOT NULL
+            THEN coalesce(list_sum(json_array_length(data, '$.*')), 0) END::INT
            AS record_count,
        securities_count
 FROM decoded
@@ -191,7 +192,9 @@ FROM stretches WHERE weekdays >= 3
 """
 
 _CONTENT = BOND_FIELDS[2:]
-_BY_VALUE = ", ".join(f"coalesce(({number(name)} + 0.0)::VARCHAR, '#' || {name})" for name in _CONTENT)
+_BY_VALUE = ", ".join(
+    f"coalesce(({number(name)} + 0.0)::VARCHAR, '#' || {name})" for name in _CONTENT
+)
 
 QUOTE_REVISIONS = f"""
 SELECT market_id, dataset, tenure, trading_date, count(*) AS row_count,
@@ -223,7 +226,8 @@ FROM bond_records GROUP BY market_id, dataset, tenure
 STAMPED_PROVENANCE = """
 SELECT market_id, dataset, source_no::INT AS source_no, source.name AS name, source.url AS url,
        CASE source_no WHEN 1 THEN '2025-06-20' ELSE source.date_collected END AS date_collected,
-       CASE source_no WHEN 1 THEN 'Data from 2006-09-29 to 2025-06-20' ELSE source.notes END AS notes
+       CASE source_no WHEN 1 THEN 'Data from 2006-09-29 to 2025-06-20'
+            ELSE source.notes END AS notes
 FROM (SELECT DISTINCT market_id, dataset FROM bond_records)
 JOIN (
     SELECT dataset, unnest(data_sources) AS source,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from macrotide.functions.dates import quarter_number, quarter_of
 from macrotide.functions.numbers import log_volume, rounded
 from macrotide.operators.histograms import histogram_2d
-from macrotide.operators.ordering import ordered_groups
+from macrotide.operators.ordering import OrderedGroups
 from macrotide.operators.rows import event_window, slice_equal
 from macrotide.operators.series import series_by_group
 from macrotide.operators.statistics import QUARTILES, correlation_matrix, describe_columns
@@ -38,7 +38,7 @@ def traded_issues(records: DataFrame) -> DataFrame:
 def number_by_date_and_tenure(featured: DataFrame, sized_on: DataFrame) -> DataFrame:
     """Add each trade's ``position`` in its dataset, over all markets, with unknown values last."""
     order = [F.asc_nulls_last(name) for name in TRADING_ORDER]
-    return ordered_groups(sized_on, ["dataset"], order).number(featured, "position")
+    return OrderedGroups.measured(featured, ["dataset"], order, sized_on).number("position").rows()
 
 
 def around_event(
@@ -88,10 +88,10 @@ def _quarterly_totals(issues: DataFrame) -> DataFrame:
 
 
 def quarterly_volume(issues: DataFrame, sized_on: DataFrame) -> DataFrame:
-    """Volume per market, tenure and quarter, with its ``position`` by numeric tenure and quarter."""
+    """Volume per market, tenure and quarter, with its ``position`` in tenure and quarter order."""
     order = [F.asc_nulls_last("tenure_years"), "quarter", "tenure"]
-    markets = ordered_groups(sized_on, ["market_id"], order)
-    return markets.number(_quarterly_totals(issues), "position")
+    markets = OrderedGroups.measured(_quarterly_totals(issues), ["market_id"], order, sized_on)
+    return markets.number("position").rows()
 
 
 def volume_trend(issues: DataFrame, min_quarters: int = 3) -> DataFrame:
@@ -168,7 +168,7 @@ def quarterly_bond_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long-run growth of quarterly volume per tenure, and how much of the variation it explains."""
+    """The long-run growth of quarterly volume per tenure, and how much variation it explains."""
     return volume_trend(_read_issues(spark, data_dir))
 
 

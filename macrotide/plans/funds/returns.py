@@ -7,7 +7,7 @@ from macrotide.functions.numbers import is_positive, percent_change, rounded
 from macrotide.operators.dedup import dedup_last
 from macrotide.operators.joins import join_lookup
 from macrotide.operators.rows import slice_equal
-from macrotide.operators.statistics import count_values
+from macrotide.operators.statistics import count_values, rank_values
 from macrotide.plans.bonds.records import priced_records
 from macrotide.scratch import materialize
 from macrotide.sources.datasets import DIVIDEND_RECORD, SECURITIES, dataset_path, read_dataset
@@ -25,7 +25,7 @@ _BISECTIONS = 64
 
 
 def yearly_rates(documents: DataFrame) -> DataFrame:
-    """Each file's ``rate`` per ``year``: dividend plus bonus in percent, from its last valid record."""
+    """Each file's ``rate`` per ``year``: dividend plus bonus of its last valid record."""
     records = envelope_records(parse_envelopes(documents, DIVIDEND_RECORD), "file_name")
     valid = records.where(F.col("year").between(*_YEARS) & F.col("dividend").isNotNull())
     rate = (F.col("dividend") + F.coalesce("bonus", F.lit(0.0))).alias("rate")
@@ -35,7 +35,7 @@ def yearly_rates(documents: DataFrame) -> DataFrame:
 
 def _year_ranks(rates: DataFrame) -> DataFrame:
     """The rank of each distinct rate in its year, so that no task has to sort a year's funds."""
-    ranked = count_values(rates, "rate", ["year"], sized_on=rates).ranked()
+    ranked = rank_values(count_values(rates, "rate", ["year"], sized_on=rates)).rows()
     return ranked.select("year", "rate", (F.col("n") - F.col("reached") + 1).alias("year_rank"))
 
 
@@ -79,7 +79,7 @@ def _equivalent_factor(balance: Column, years: Column) -> Column:
 
 
 def savings_return(rates: DataFrame) -> DataFrame:
-    """The ``balance`` from depositing 1 in every year, and the constant factor that gives the same."""
+    """The ``balance`` from depositing 1 every year, and the constant factor that gives the same."""
     in_order = F.sort_array(F.collect_list(F.struct("year", "rate")))
     balance = F.aggregate(
         in_order, F.lit(0.0), lambda saved, year: (saved + 1) * (1 + year["rate"] / 100)

@@ -53,9 +53,8 @@ def onset_cases(labour: DataFrame) -> DataFrame:
             }
         )
 
-    rows, areas = area_series(labour, ["u_rate"])
-    described = areas.with_neighbours(rows, derive, before=LONG_ROWS - 1, after=LOOK_AHEAD)
-    return described.where((F.col("indicator") < THRESHOLD) & F.col("settled_on").isNotNull())
+    areas = area_series(labour).with_neighbours(derive, before=LONG_ROWS - 1, after=LOOK_AHEAD)
+    return areas.rows().where((F.col("indicator") < THRESHOLD) & F.col("settled_on").isNotNull())
 
 
 def _log_odds(training: DataFrame) -> Column:
@@ -86,7 +85,7 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
 
 
 def predict_recession_onset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that an area's signal fires within three months; the held-out quality is logged."""
+    """The chance that an area's signal fires within three months; held-out quality is logged."""
     scored = onset_probabilities(read_dataset(spark, data_dir, "labour_force"))
     for quality in held_out_quality(scored).collect():
         log.info("held-out quality of the recession warning: %s", quality)

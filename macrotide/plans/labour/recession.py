@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from macrotide.functions.numbers import finite, rounded
-from macrotide.operators.ordering import OrderedGroups, number_runs, ordered_groups
+from macrotide.operators.ordering import OrderedGroups
 from macrotide.operators.series import (
     LONG_ROWS,
     SHORT_ROWS,
@@ -27,19 +27,18 @@ THRESHOLD = 0.5
 ROW = ("seq", "area_id", "date")
 
 
-def area_series(labour: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, OrderedGroups]:
-    """The dated rows with non-finite measures as null, and each area's rows in time order."""
+def area_series(labour: DataFrame, measures: Sequence[str] = ("u_rate",)) -> OrderedGroups:
+    """Each area's dated rows in time order, with non-finite measures as null."""
     dated = labour.where(F.col("date").isNotNull())
     rows = dated.select(*ROW, *[finite(F.col(name)).alias(name) for name in measures])
-    return rows, ordered_groups(rows, ["area_id"], ["date", "seq"])
+    return OrderedGroups.measured(rows, ["area_id"], ["date", "seq"])
 
 
-def _with_indicator(labour: DataFrame) -> tuple[DataFrame, OrderedGroups]:
+def _with_indicator(labour: DataFrame) -> OrderedGroups:
     def derive(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("indicator", sahm_indicator(F.col("u_rate"), window))
 
-    rows, areas = area_series(labour, ["u_rate"])
-    return areas.with_neighbours(rows, derive, before=LONG_ROWS - 1), areas
+    return area_series(labour).with_neighbours(derive, before=LONG_ROWS - 1)
 
 
 def moving_averages(labour: DataFrame) -> DataFrame:
@@ -56,8 +55,8 @@ def moving_averages(labour: DataFrame) -> DataFrame:
         ]
         return rows.withColumn("means", F.array(*means))
 
-    rows, areas = area_series(labour, LABOUR_MEASURES)
-    long = areas.with_neighbours(rows, derive, before=LONG_ROWS - 1).select(*ROW, F.inline("means"))
+    areas = area_series(labour, LABOUR_MEASURES).with_neighbours(derive, before=LONG_ROWS - 1)
+    long = areas.rows().select(*ROW, F.inline("means"))
     return long.select("seq", "measure", "area_id", "date", "mean_3", "mean_12")
 
 
@@ -65,38 +64,39 @@ def signal(labour: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Every measure replaced by its indicator, and the area's first day of recession, if any."""
 
     def derive(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumns({name: sahm_indicator(F.col(name), window) for name in LABOUR_MEASURES})
+        indicators = {name: sahm_indicator(F.col(name), window) for name in LABOUR_MEASURES}
+        return rows.withColumns(indicators)
 
-    rows, areas = area_series(labour, LABOUR_MEASURES)
-    indicators = areas.with_neighbours(rows, derive, before=LONG_ROWS - 1)
+    areas = area_series(labour, LABOUR_MEASURES).with_neighbours(derive, before=LONG_ROWS - 1)
     start = F.min(F.when(F.col("u_rate") >= threshold, F.col("date")))
-    dated = areas.with_totals(indicators, recession_start=start)
+    dated = areas.with_totals(recession_start=start).rows()
     return dated.select(*ROW, *LABOUR_MEASURES, "recession_start")
 
 
 def signal_from_file(spark: SparkSession, path: str) -> DataFrame:
-    """:func:`signal` for a Parquet file or folder. A file without ``area_id`` is a single series."""
+    """:func:`signal` for a Parquet file or folder. A file without ``area_id`` is one series."""
     return signal(read_dated(spark, [path], SCHEMAS["labour_force"]))
 
 
 def crossings(labour: DataFrame, thresholds: Sequence[float] = (THRESHOLD, 1.0)) -> DataFrame:
     """When each area's indicator first reached each threshold; no row if it never did."""
-    rows, areas = _with_indicator(labour)
-    first = first_crossing(rows, "indicator", areas.order, thresholds, by=areas.keys)
+    areas = _with_indicator(labour)
+    first = first_crossing(areas.rows(), "indicator", areas.order, thresholds, by=areas.keys)
     return first.select("area_id", "threshold", "date", "indicator")
 
 
 def episodes(labour: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each area's runs of rows with the signal on; a lower or unknown indicator ends a run."""
-    rows, areas = _with_indicator(labour)
-    runs = number_runs(rows, areas, F.when(F.col("indicator") >= threshold, True), peek=["seq"])
-    return runs.groupBy("area_id", F.col("run_no").cast("int").alias("episode_no")).agg(
+    signal_on = F.when(F.col("indicator") >= threshold, True)
+    runs = _with_indicator(labour).number_runs(signal_on, peek=["seq"])
+    return runs.aggregate(
         F.min("date").alias("start_date"),
         F.max("date").alias("end_date"),
         F.count("*").cast("int").alias("row_count"),
         F.max("indicator").alias("peak"),
         F.min_by("date", F.struct(-F.col("indicator"), "date")).alias("peak_date"),
         F.bool_or(F.isnull("next_seq")).alias("ongoing"),
+        per=[F.col("run_no").cast("int").alias("episode_no")],
     )
 
 
@@ -109,17 +109,18 @@ def textbook_rule(labour: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         averaged = rows.withColumn("mean_3", rolling_mean(F.col("u_rate"), window, SHORT_ROWS))
         return averaged.withColumn("prior_low", low)
 
-    rows, areas = area_series(labour, ["u_rate"])
     gap = rounded(F.col("mean_3") - F.col("prior_low"))
     return (
-        areas.with_neighbours(rows, derive, before=LONG_ROWS + SHORT_ROWS - 1)
+        area_series(labour)
+        .with_neighbours(derive, before=LONG_ROWS + SHORT_ROWS - 1)
+        .rows()
         .select(*ROW, "mean_3", "prior_low", gap.alias("gap"))
         .withColumn("triggered", F.coalesce(F.col("gap") >= threshold, F.lit(False)))
     )
 
 
 def recession_signal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The short-minus-long average of every labour measure, and each area's first recession signal."""
+    """The short-minus-long average of every labour measure, and each area's first signal."""
     return signal_from_file(spark, dataset_path(data_dir, "labour_force"))
 
 

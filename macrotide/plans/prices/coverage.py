@@ -51,6 +51,7 @@ def approx_premise_coverage(
 
     The monthly sketches are kept at ``sketch_location``, by default a scratch folder.
     """
-    stored = SnapshotTable(spark, sketch_location or scratch.new_folder(spark, "sketches"), SKETCHES)
+    location = sketch_location or scratch.new_folder(spark, "sketches")
+    stored = SnapshotTable(spark, location, SKETCHES)
     stored.replace(monthly_sketches(read_dataset(spark, data_dir, "price_feed")))
     return coverage(stored.read())

@@ -37,7 +37,7 @@ def outliers(feed: DataFrame, reach: float = 3.0, min_observations: int = 8) ->
 
 
 def estimated_quartiles(feed: DataFrame, accuracy: int = 5000) -> DataFrame:
-    """Yearly quartiles per item from mergeable sketches, about ``n / accuracy`` ranks from exact."""
+    """Yearly quartiles per item from mergeable sketches, within about ``n / accuracy`` ranks."""
     usable = feed.where(
         F.col("date").isNotNull() & F.col("item_code").isNotNull() & is_positive(F.col("price"))
     )

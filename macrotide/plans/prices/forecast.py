@@ -35,7 +35,7 @@ def forecasts(
     items = medians.groupBy("item_code").agg(
         F.sort_array(F.collect_list(past)).alias("points"),
         F.max_by(price, F.when(period < 0, period)).alias("last_known"),
-        F.array(*[F.max(F.when(period == ahead, price)) for ahead in range(horizon)]).alias("later"),
+        F.array(*[F.max(F.when(period == step, price)) for step in range(horizon)]).alias("later"),
     )
     items = materialize(items.where(F.size("points") >= min_months))
 

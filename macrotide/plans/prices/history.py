@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from macrotide.functions.numbers import percent_change, rounded
-from macrotide.operators.ordering import number_runs
 from macrotide.operators.spines import month_spine
 from macrotide.plans.prices.observations import SERIES, series_observations
 from macrotide.settings import REPORTING_DAY
@@ -19,20 +18,15 @@ def spells(feed: DataFrame) -> DataFrame:
     A spell lasts from ``valid_from`` until ``valid_to``, the start of the next one, and was
     confirmed for the last time at ``last_seen``.
     """
-    seen, series = series_observations(feed)
-    seen = seen.select(*SERIES, "date", "price")
-    runs = number_runs(seen, series, F.col("price"), peek=["date"])
-    return (
-        runs.groupBy(*SERIES, "run_no")
-        .agg(
-            F.min("date").alias("valid_from"),
-            F.max_by("next_date", "date").alias("valid_to"),
-            F.max("date").alias("last_seen"),
-            F.min("price").alias("price"),
-            F.count("*").alias("observations"),
-        )
-        .drop("run_no")
-    )
+    runs = series_observations(feed).number_runs(F.col("price"), peek=["date"])
+    return runs.aggregate(
+        F.min("date").alias("valid_from"),
+        F.max_by("next_date", "date").alias("valid_to"),
+        F.max("date").alias("last_seen"),
+        F.min("price").alias("price"),
+        F.count("*").alias("observations"),
+        per=["run_no"],
+    ).drop("run_no")
 
 
 def month_end_panel(feed: DataFrame, today: date, max_age_days: int = 90) -> DataFrame:
@@ -45,12 +39,12 @@ def month_end_panel(feed: DataFrame, today: date, max_age_days: int = 90) -> Dat
     def add_next_day(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("next_day", F.lead("date").over(window).cast("date"))
 
-    seen, series = series_observations(feed)
-    seen = seen.select(*SERIES, "date", "price")
     day = F.col("date").cast("date")
     last_valid = F.least(F.date_sub("next_day", 1), F.date_add(day, max_age_days), F.lit(today))
     lasting = (
-        series.with_neighbours(seen, add_next_day, after=1)
+        series_observations(feed)
+        .with_neighbours(add_next_day, after=1)
+        .rows()
         .withColumn("last_valid", last_valid)
         .where(F.last_day(day) <= F.col("last_valid"))
     )
@@ -73,8 +67,7 @@ def change_frequency(feed: DataFrame) -> DataFrame:
     def mean_change(moved: Column) -> Column:
         return rounded(percent_change(F.avg(F.when(moved, F.col("ratio")))))
 
-    seen, series = series_observations(feed)
-    revisits = series.with_neighbours(seen.drop("seq"), add_ratio, before=1).dropna(subset=["ratio"])
+    revisits = series_observations(feed).with_neighbours(add_ratio, before=1).rows().dropna()
     rose, fell = F.col("ratio") > 1, F.col("ratio") < 1
     return revisits.groupBy("item_code", "month").agg(
         F.count("*").alias("revisits"),

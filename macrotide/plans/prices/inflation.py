@@ -40,7 +40,7 @@ def price_changes(medians: DataFrame) -> DataFrame:
 
 
 def momentum(medians: DataFrame, surge_pct: float = 5.0) -> DataFrame:
-    """How far each item's short moving average lies above its long one, and when it first surged."""
+    """How far each item's short moving average lies above its long one, and its first surge."""
     item = Window.partitionBy("item_code")
     price, in_order = F.col("median_price"), item.orderBy("month")
     ratio = rolling_mean(price, in_order, SHORT_ROWS) / rolling_mean(price, in_order, LONG_ROWS)

@@ -7,7 +7,7 @@ from macrotide.functions.dates import month_of
 from macrotide.functions.numbers import is_positive, nan_to_null
 from macrotide.operators.dedup import dedup_first
 from macrotide.operators.joins import join_lookup
-from macrotide.operators.ordering import OrderedGroups, SlicedGroups, ordered_groups
+from macrotide.operators.ordering import OrderedGroups
 from macrotide.operators.statistics import describe
 from macrotide.sources.datasets import PRICE_KEY, read_dataset
 
@@ -40,31 +40,37 @@ def observations(feed: DataFrame) -> DataFrame:
     return _observed(dedup_first(keyed_prices(feed), PRICE_KEY))
 
 
-def series_observations(feed: DataFrame) -> tuple[DataFrame, OrderedGroups]:
-    """:func:`observations` for work that goes on series by series, and each series in date order.
+def series_observations(feed: DataFrame) -> OrderedGroups:
+    """:func:`observations` as series in date order, for work that goes on series by series.
 
-    The rows are deduplicated after a shuffle by series, which all later windows and aggregates
-    within a series reuse. If a series is too large for that, its copies are removed first instead.
+    An ordinary series is deduplicated after the one shuffle that all later steps share. A large one
+    loses its copies before it is shuffled at all.
     """
-    keyed = keyed_prices(feed)
-    series = ordered_groups(keyed, SERIES, ["date"])
-    if isinstance(series, SlicedGroups):
-        return observations(feed), series
-    date_before = F.lag("date").over(Window.partitionBy(*SERIES).orderBy("date", "seq"))
-    marked = keyed.withColumn("repeat", F.col("date").eqNullSafe(date_before))
-    return _observed(marked.where(~F.col("repeat"))), series
+
+    def first_of_each_date(rows: DataFrame) -> DataFrame:
+        date_before = F.lag("date").over(Window.partitionBy(*SERIES).orderBy("date", "seq"))
+        marked = rows.withColumn("repeat", F.col("date").eqNullSafe(date_before))
+        return _observed(marked.where(~F.col("repeat")))
+
+    return (
+        OrderedGroups.measured(keyed_prices(feed), SERIES, ["date"])
+        .transform(first_of_each_date, if_large=observations)
+        .transform(lambda rows: rows.drop("seq"))
+    )
 
 
 def monthly_means(feed: DataFrame) -> DataFrame:
     """Each series' ``mean_price`` per month."""
-    seen, _ = series_observations(feed)
-    return seen.groupBy(*SERIES, "month").agg(F.avg("price").alias("mean_price"))
+    return series_observations(feed).aggregate(F.avg("price").alias("mean_price"), per=["month"])
 
 
 def monthly_medians(feed: DataFrame) -> DataFrame:
-    """Each item's exact ``median_price`` per month, and the number of ``observations`` behind it."""
+    """Each item's exact ``median_price`` per month, and the ``observations`` behind it."""
     return describe(observations(feed), "price", ["item_code", "month"], sized_on=feed).select(
-        "item_code", "month", F.col("n").alias("observations"), F.col("median").alias("median_price")
+        "item_code",
+        "month",
+        F.col("n").alias("observations"),
+        F.col("median").alias("median_price"),
     )
 
 

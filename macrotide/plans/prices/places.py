@@ -7,12 +7,7 @@ from macrotide.functions.numbers import rounded
 from macrotide.operators.dedup import top_rows
 from macrotide.operators.joins import join_lookup
 from macrotide.operators.statistics import describe
-from macrotide.plans.prices.observations import (
-    SERIES,
-    monthly_means,
-    one_row_per_code,
-    series_observations,
-)
+from macrotide.plans.prices.observations import monthly_means, one_row_per_code, series_observations
 from macrotide.sources.datasets import read_dataset
 
 _PLACE = ("state", "district")
@@ -32,8 +27,7 @@ def rollup_by_place(feed: DataFrame, premises: DataFrame) -> DataFrame:
     """
     # A shop lies in one place per level. Counting its first visit of the month therefore counts
     # distinct shops on every level, in the same pass as the medians.
-    seen, series = series_observations(feed)
-    seen = series.with_neighbours(seen.drop("seq"), _count_first_visits, before=1)
+    seen = series_observations(feed).with_neighbours(_count_first_visits, before=1).rows()
 
     places = one_row_per_code(premises, "premise_code", *_PLACE)
     levels = [

@@ -8,7 +8,8 @@ from macrotide.functions.text import normalise_label
 from macrotide.models.clustering import k_means
 from macrotide.models.effects import ridge_effects
 from macrotide.operators.components import link_by_traits
-from macrotide.operators.ordering import join_totals, ordered_groups
+from macrotide.operators.joins import join_totals
+from macrotide.operators.ordering import OrderedGroups
 from macrotide.plans.prices.observations import observations, series_observations
 from macrotide.scratch import materialize
 from macrotide.sources.datasets import read_dataset
@@ -27,7 +28,7 @@ def price_levels(feed: DataFrame) -> DataFrame:
     Log prices are fitted as a shop effect plus an item-month effect. Shop effects are shrunk as if
     each shop had one more observation at the going price, which steadies rarely visited shops.
     """
-    seen, _ = series_observations(feed)
+    seen = series_observations(feed).rows()
     effects = ridge_effects(_log_prices(seen), "log_price", "premise_code", _BASKET)
     return effects.select(
         "premise_code",
@@ -64,8 +65,8 @@ def duplicate_groups(premises: DataFrame) -> DataFrame:
         .join(links, "premise_code", "left")
         .select("premise_code", F.coalesce("root", "premise_code").alias("root"))
     )
-    groups = ordered_groups(links, ["root"], ["premise_code"])
-    sized = groups.with_totals(members, group_size=F.count("*"))
+    groups = OrderedGroups.measured(members, ["root"], ["premise_code"], sized_on=links)
+    sized = groups.with_totals(group_size=F.count("*")).rows()
     return sized.select("premise_code", F.col("root").alias("group_code"), "group_size")
 
 

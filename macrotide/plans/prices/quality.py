@@ -11,7 +11,7 @@ from macrotide.functions.text import parse_date
 from macrotide.operators.dedup import dedup_first
 from macrotide.operators.joins import join_lookup
 from macrotide.operators.marks import get_watermark
-from macrotide.operators.ordering import ordered_groups
+from macrotide.operators.ordering import OrderedGroups
 from macrotide.operators.rows import is_after
 from macrotide.operators.spines import month_spine
 from macrotide.plans.prices.observations import SERIES, keyed_prices
@@ -28,9 +28,8 @@ def with_file_marks(feed: DataFrame) -> DataFrame:
     """
     last_day = F.max("date").cast("date").alias("last_day")
     per_file = materialize(feed.groupBy("source_file").agg(last_day))
-    marks = ordered_groups(per_file, [], ["source_file"]).max_before(
-        per_file, "file_mark", F.col("last_day")
-    )
+    in_name_order = OrderedGroups.measured(per_file, [], ["source_file"])
+    marks = in_name_order.max_before("file_mark", F.col("last_day")).rows()
     return join_lookup(feed, marks.drop("last_day"), ["source_file"])
 
 
@@ -41,7 +40,8 @@ def file_quality(feed: DataFrame, items: DataFrame, premises: DataFrame) -> Data
 
     # Only the few keys that occur more than once are joined back to the rows.
     firsts = dedup_first(keyed_prices(rows), PRICE_KEY, count_as="copies").where("copies > 1")
-    repeated = firsts.select(*PRICE_KEY, F.col("seq").alias("first_seq"), price.alias("first_price"))
+    first_row = [F.col("seq").alias("first_seq"), price.alias("first_price")]
+    repeated = firsts.select(*PRICE_KEY, *first_row)
     rows = join_lookup(with_file_marks(rows), materialize(repeated), PRICE_KEY, sized_on=feed)
     for lookup, code in ((items, "item_code"), (premises, "premise_code")):
         listed = lookup.select(code).distinct().withColumn(f"listed_{code}", F.lit(True))
@@ -123,7 +123,7 @@ def disagreements(archive: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def price_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landed price file, the rows that are incomplete, repeated, conflicting, late or unlisted."""
+    """Per price file, the rows that are incomplete, repeated, conflicting, late or unlisted."""
     return file_quality(
         read_dataset(spark, data_dir, "price_feed"),
         read_dataset(spark, data_dir, "item_lookup"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.operators.joins import join_lookup
-from macrotide.operators.ordering import ordered_groups
+from macrotide.operators.ordering import OrderedGroups
 from macrotide.sinks.snapshots import Snapshots
 
 MAX_ENVELOPE_BYTES = 2 * 1024 * 1024
@@ -34,17 +34,17 @@ def write_envelopes(
         (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in fields),
         F.lit(sum(len(name) + 6 for name in fields)),
     )
-    placed = ordered_groups(rows, keys, [order]).running_sums(
-        rows.select(*keys, order, *fields), _position=F.lit(1), _bytes=size
-    )
-    parts = placed.groupBy(*keys, F.ceil(F.col("_bytes") / max_bytes)).agg(
+    groups = OrderedGroups.measured(rows.select(*keys, order, *fields), keys, [order])
+    parts = groups.running_sums(_position=F.lit(1), _bytes=size).aggregate(
         F.min("_position").alias("first_position"),
         F.sort_array(F.collect_list(F.struct("_position", record.alias("record")))).alias("placed"),
+        per=[F.ceil(F.col("_bytes") / max_bytes).alias("part")],
     )
     shared_keys = [key for key in keys if key in provenance.columns]
     sources = F.coalesce("data_sources", F.array()).alias("data_sources")
     envelopes = join_lookup(parts, provenance, shared_keys).select(
-        F.col("placed.record").alias("data"), F.struct(*keys, "first_position", sources).alias("meta")
+        F.col("placed.record").alias("data"),
+        F.struct(*keys, "first_position", sources).alias("meta"),
     )
     writer = envelopes.write.option("maxRecordsPerFile", 1).option("ignoreNullFields", False)
     return Snapshots(rows.sparkSession, location).replace_with(writer.json)

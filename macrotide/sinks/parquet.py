@@ -14,9 +14,9 @@ def write_batched(
     partition_column: str | None = None,
     max_rows: int = MAX_FILE_ROWS,
 ) -> int:
-    """Add rows to a Parquet folder in files of at most ``max_rows``; return how many were written."""
+    """Add rows to a Parquet folder in files of at most ``max_rows``, and return their number."""
     if partition_column:
-        # Rebalancing gives a small partition one file and still spreads a large one over many tasks.
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         rows = rows.hint("rebalance", partition_column)
     written = Observation()
     writer = (

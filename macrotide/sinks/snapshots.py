@@ -86,7 +86,8 @@ class Snapshots:
             "folders": sorted(folders),
             "batch_id": base.batch_id if batch_id is None else batch_id,
         }
-        files.write_note(self.spark, f"{self.location}/_snapshots/{base.number + 1:010d}.json", note)
+        path = f"{self.location}/_snapshots/{base.number + 1:010d}.json"
+        files.write_note(self.spark, path, note)
 
 
 @dataclass(frozen=True)

@@ -59,7 +59,7 @@ class TableSpec:
 
     @classmethod
     def from_declaration(cls, name: str, declaration: Mapping) -> "TableSpec":
-        """Read a row of the ``table_specs`` table. An unknown partition type means no partitions."""
+        """Read a row of ``table_specs``. An unknown partition type means no partitions."""
         fields = [_declared_field(column or {}) for column in declaration["column_specs"] or []]
         return cls(name, T.StructType(fields), _declared_partitioning(declaration))
 

@@ -65,7 +65,7 @@ class Table:
         return self.read().where(F.col(column) >= day)
 
     def without_stored_keys(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Those of ``rows`` whose key the table lacks, checking only the partitions they fall in."""
+        """Those of ``rows`` whose key the table lacks, checking only their own partitions."""
         stored = self.scan()
         if self.spec.partitioning and self.spec.partitioning.field in keys:
             touched = [row[0] for row in rows.select(self._partition_key()).distinct().collect()]

@@ -1,4 +1,4 @@
-"""JSON envelopes: files of the form ``{"data": [record, ...], "meta": {"data_sources": [...]}}``."""
+"""JSON envelope files: ``{"data": [record, ...], "meta": {"data_sources": [...]}}``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ def parse_envelopes(documents: DataFrame, record: StructType, **meta_fields: str
 
 
 def envelope_records(envelopes: DataFrame, *keep: str | Column) -> DataFrame:
-    """One row per element of ``data``: the ``keep`` columns, ``record_no`` from 1 and its fields."""
+    """One row per element of ``data``: the ``keep`` columns, ``record_no`` from 1, its fields."""
     elements = envelopes.select("*", F.posexplode("data").alias("_index", "_record"))
     return elements.select(*keep, (F.col("_index") + 1).alias("record_no"), "_record.*")
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from macrotide.functions.numbers import percent_change, rounded
 from macrotide.jobs.prices import latest_price_table, merge_latest_prices
-from macrotide.operators.ordering import ordered_groups
+from macrotide.operators.ordering import OrderedGroups
 from macrotide.plans.prices.observations import SERIES, usable_prices
 from macrotide.sinks.snapshots import SnapshotTable
 from macrotide.sources.datasets import schema_of
@@ -43,10 +43,11 @@ def price_jumps(batch: DataFrame, last_prices: DataFrame, min_change_pct: float)
         last_prices.withColumn("fresh", F.lit(False))
     )
     recency = F.struct("date", F.bitwise_not("seq").alias("earliness"), "price")
-    series = ordered_groups(fresh, SERIES, ["fresh", "seq"])
+    series = OrderedGroups.measured(rows, SERIES, ["fresh", "seq"], sized_on=fresh)
     change = rounded(percent_change(F.col("price") / F.col("previous.price")))
     return (
-        series.max_before(rows, "previous", recency)
+        series.max_before("previous", recency)
+        .rows()
         .where(F.col("date") > F.col("previous.date"))
         .withColumns(
             {

@@ -20,7 +20,7 @@ def start_price_ingest(
 
     A row is late unless it is after the greatest date of all earlier batches, less ``delay``.
 
-    Spark's streaming ``dropDuplicates`` would keep an arbitrary row of a key and hold every key of a
+    Spark's ``dropDuplicates`` would keep an arbitrary row of a key and hold every key of a
     batch as state. Here the only state is one date, and the table itself says which keys it has.
     """
     watermark = SnapshotTable(

@@ -1,4 +1,4 @@
-"""An alert whenever an area's recession signal switches on, from a few numbers of state per area."""
+"""An alert whenever an area's recession signal switches on, from a little state per area."""
 
 from collections.abc import Iterable, Iterator
 
@@ -77,7 +77,10 @@ def start_recession_alerts(
         watch(spark, landing, "labour_force", pace)
         .where(F.col("date").isNotNull())
         .select(
-            "area_id", "seq", F.unix_date("date").alias("day"), finite(F.col("u_rate")).alias("u_rate")
+            "area_id",
+            "seq",
+            F.unix_date("date").alias("day"),
+            finite(F.col("u_rate")).alias("u_rate"),
         )
     )
     found = figures.groupBy("area_id").applyInPandasWithState(

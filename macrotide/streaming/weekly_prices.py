@@ -1,7 +1,7 @@
 """Weekly price statistics per state and item, kept current as price files arrive.
 
 Rows may be late by any amount, so no watermark could ever release a streaming aggregate's state.
-The stored table serves as the state instead: each batch's sums are merged into the years it touches.
+The stored table is the state instead: each batch's sums are merged into the years it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,4 +1,4 @@
-"""A small data folder full of odd rows. Everything in it, corrupt text included, is made up for tests.
+"""A small data folder of odd rows. All of it, corrupt text included, is made up for the tests.
 
 Ordinary rows give every analysis something to find; one key of each large table holds about a third
 of its rows; and the rest probes nulls, extremes, odd spellings and malformed documents.
@@ -17,7 +17,8 @@ from macrotide.sources.datasets import BOND_DATASETS, BOND_FIELDS, SCHEMAS, data
 
 AWKWARD_TEXTS = ["", " ", ' a,"b" ', "x\ny", "x\r\ny", "x\r", "\\N", "back\\", "#1", "é😀", "\x00z"]
 ODD_NUMBERS = [None, "", "-", "NaN", "nan", "1,250.00", "0", "-0.00", " 3.5", "1e2", "1e999", "3\n"]
-ODD_DAYS = [None, "", "2019-02-30", "0000-01-01", "17/05/2016", "2020-1-5", "2020-01-05 ", "1582-10-10"]
+ODD_DAYS = [None, "", "2019-02-30", "0000-01-01", "17/05/2016", "2020-1-5", "2020-01-05 "]
+ODD_DAYS.append("1582-10-10")  # Real, although the change of calendars skipped it.
 ODD_FLOATS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -2.5]
 ODD_FIELDS = {
     "trading_date": ODD_DAYS,
@@ -58,7 +59,8 @@ def _price_feed(random: Random) -> list[tuple]:
             rows.append((f"prices_{landed:%Y-%m}.parquet", *key, 7.0 if item == 0 else price))
     rows = [row for row in rows if "2024-08" not in row[0]]
     hot_key = (datetime(2024, 4, 2), 1, 99)
-    rows += [("prices_2024-04.parquet", *hot_key, random.choice([5.0, 6.0, None])) for _ in range(1000)]
+    hot_prices = [random.choice([5.0, 6.0, None]) for _ in range(1000)]
+    rows += [("prices_2024-04.parquet", *hot_key, price) for price in hot_prices]
     rows += [
         ("prices_2024-03.parquet", datetime(2024, 3, 10, 0, 0, 0, 500_000), 1, 99, 1.0),
         ("prices_2024-03.parquet", datetime(2024, 3, 10, 2, 30, 0, 500_000), 1, 99, 2.0),
@@ -112,7 +114,8 @@ def _bond_records(random: Random) -> list[tuple]:
                 records = [_bond_record(random, day, years, level) for years in tenures]
                 rows += [(market, dataset, *record.values()) for record in records]
     quote = ("2013-05-09", "3Y", "5", "2015", None, "3.4", "3.6")
-    rows += [(1, BOND_DATASETS[0], *quote, random.choice(["3.5", "3.50"]), "1", "0") for _ in range(550)]
+    spellings = [random.choice(["3.5", "3.50"]) for _ in range(550)]
+    rows += [(1, BOND_DATASETS[0], *quote, close, "1", "0") for close in spellings]
     rows += [(3, BOND_DATASETS[0], *quote, "3.3", "-", change) for change in ("0", "-0.0", "0e5")]
     rows += [(4, BOND_DATASETS[1], "9999-12-31", text, *[None] * 8) for text in AWKWARD_TEXTS]
     return _in_arrival_order(random, rows + random.sample(rows, 40))
@@ -134,7 +137,8 @@ def _bond_responses(random: Random) -> list[tuple]:
         meta = _sometimes(random, {"last_updated": f"{day} 17:00:00"}, [None, {}], 0.2)
         return json.dumps({"data": data, "meta": meta}, ensure_ascii=random.random() < 0.5)
 
-    good = '[{"trading_date": "2024-01-02", "tenure": "5Y", " tenure": "3Y", "": "", "new": null}, {}]'
+    colliding = {"trading_date": "2024-01-02", "tenure": "5Y", " tenure": "3Y", "": "", "new": None}
+    good = json.dumps([colliding, {}])
     odd_bodies = [
         *(None, "", " ", "null", "[]", "{}", "7", "<html>Busy</html>", '{"data": null}'),
         *('{"data": {}}', '{"data": [1]}', "{'data': {}}", '[{"data": {}}]', '{"data": {}} {}'),
@@ -143,11 +147,18 @@ def _bond_responses(random: Random) -> list[tuple]:
         f'{{"data": {{"government_securities": {good}}}}} trailing',
         f'{{"data": {{"government_securities": {good}}}, "meta": {{"last_upd',
     ]
-    days = [date(2015, 8, 12), date(2015, 8, 13), date(2024, 12, 31), date(2025, 6, 20), date(2025, 6, 21)]
+    days = [date(2015, 8, 12), date(2015, 8, 13), date(2024, 12, 31)]
+    days += [date(2025, 6, 20), date(2025, 6, 21)]
     asked = [(market, day, body(day)) for market in (1, -2, 9) for day in days for _ in range(4)]
     asked += [(1, date(2024, 1, 2), text) for text in odd_bodies]
     rows = [
-        (market, day, datetime(2025, 6, random.randint(1, 3)), random.choice([200, 200, 500, None]), text)
+        (
+            market,
+            day,
+            datetime(2025, 6, random.randint(1, 3)),
+            random.choice([200, 200, 500, None]),
+            text,
+        )
         for market, day, text in random.sample(asked, len(asked))
     ]
     return _in_arrival_order(random, rows)
@@ -157,7 +168,9 @@ def _fund_files(random: Random) -> list[tuple]:
     def record(year: int) -> dict:
         odd_rates = [None, "pending", "4.5", "NaN", "", True, [1], -100, -250.0, 7]
         return {
-            "year": _sometimes(random, year, [None, "2001", 2001.0, 0, 10000, 10**30, 1, 2003], 0.15),
+            "year": _sometimes(
+                random, year, [None, "2001", 2001.0, 0, 10000, 10**30, 1, 2003], 0.15
+            ),
             "dividend": _sometimes(random, random.randint(8, 16) / 2, odd_rates, 0.15),
             "bonus": _sometimes(random, 0.25, odd_rates, 0.15),
         }
@@ -176,7 +189,8 @@ def _fund_files(random: Random) -> list[tuple]:
 def _labour_force(random: Random) -> list[tuple]:
     def row(area: int, month: int) -> tuple:
         rate = round(4 + 1.5 * (month % 29 > 22 - area) + random.random() / 2, 1)
-        day = _sometimes(random, date(2015 + month // 12, month % 12 + 1, random.choice([1, 15])), [None], 0.01)
+        day = date(2015 + month // 12, month % 12 + 1, random.choice([1, 15]))
+        day = _sometimes(random, day, [None], 0.01)
         measures = [100.0 + area, 100 - rate, rate, 50.0, 66.6, 63.3, rate]
         state = _sometimes(random, "North" if area % 2 else "south", [None, ""])
         return (area, state, day, *[_sometimes(random, it, ODD_FLOATS, 0.005) for it in measures])
@@ -188,7 +202,9 @@ def _labour_force(random: Random) -> list[tuple]:
 
 
 def _premise_lookup() -> list[tuple]:
-    chain = [(100 + n, f"Shop {n // 2}", f"Lot {(n + 1) // 2}", None, "North", "A") for n in range(12)]
+    chain = [
+        (100 + n, f"Shop {n // 2}", f"Lot {(n + 1) // 2}", None, "North", "A") for n in range(12)
+    ]
     return [
         (1, "Ace  Mart", "Lot 1,\r\nHill Road", "Grocer", "North", "A"),
         (1, "Ace", None, None, "south", None),

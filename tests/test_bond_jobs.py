@@ -31,18 +31,22 @@ def history(spark, tmp_path):
     ]
     sources = [(SECURITIES, [("main", None, "old", "old"), ("second", None, "old", "old")])]
     stored = BondHistory(spark, str(tmp_path / "history"))
-    stored.start_from(table_of(spark, "bond_records", records), table_of(spark, "bond_sources", sources))
+    stored.start_from(
+        table_of(spark, "bond_records", records), table_of(spark, "bond_sources", sources)
+    )
     return stored
 
 
 @pytest.fixture
 def responses(spark):
+    padded_and_respelled = [quote("2023-12-29", close) for close in ("3.5 ", "3.50")]
+    bills = [quote("2024-01-03", "1")]
     answers = [
         response(1, "2023-12-28", government_securities=[quote("2023-12-28", "1.0")]),
-        response(2, "2023-12-29", government_securities=[quote("2023-12-29", c) for c in ("3.5 ", "3.50")]),
+        response(2, "2023-12-29", government_securities=padded_and_respelled),
         response(4, "2024-01-02", government_securities=[quote("2024-01-02", "3.6")]),
         response(3, "2024-01-02", government_securities=[quote("2024-01-02", "3.7")]),
-        response(5, "2024-01-03", government_securities=[], short_term_bills=[quote("2024-01-03", "1")]),
+        response(5, "2024-01-03", government_securities=[], short_term_bills=bills),
         response(6, "2025-06-21", government_securities=[quote("2025-06-21", "1.0")]),
         response(7, "2010-01-04", market=2, government_securities=[quote("2010-01-04", "2.0")]),
     ]
@@ -71,7 +75,8 @@ def test_a_stop_while_saving_leaves_the_previous_history(history, responses, mon
 
 
 def test_an_export_is_bounded_and_replaces_the_last_one(spark, odd_dir, tmp_path):
-    records, sources = (read_dataset(spark, odd_dir, name) for name in ("bond_records", "bond_sources"))
+    records = read_dataset(spark, odd_dir, "bond_records")
+    sources = read_dataset(spark, odd_dir, "bond_sources")
     export_histories(records, sources, str(tmp_path))
     folder = export_histories(records, sources, str(tmp_path), max_bytes=20_000)
     assert_matches_sql(read_history_envelopes(spark, str(tmp_path)), EXPORTED_HISTORIES, odd_dir)

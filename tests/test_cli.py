@@ -27,12 +27,14 @@ def test_every_report_is_listed_with_its_purpose(run):
 
 def test_a_report_is_written_for_the_day_asked(spark, run, sample_dir, tmp_path):
     run("report", "price_months_due", data=sample_dir, today="2024-04-01", output=tmp_path / "due")
-    assert rows_of(spark.read.parquet(str(tmp_path / "due")), "month") == [("2024-03",), ("2024-04",)]
+    written = spark.read.parquet(str(tmp_path / "due"))
+    assert rows_of(written, "month") == [("2024-03",), ("2024-04",)]
 
 
 def test_failed_declarations_show_in_the_exit_status(run, sample_dir, tmp_path):
     specs, items = (dataset_path(sample_dir, name) for name in ("table_specs", "item_lookup"))
-    assert "item_catalog: successful" in run("create-tables", specs=specs, warehouse=tmp_path, status=1)
+    statuses = run("create-tables", specs=specs, warehouse=tmp_path, status=1)
+    assert "item_catalog: successful" in statuses
     assert "rows_loaded=" in run("load", "items", items, warehouse=tmp_path)
 
 

@@ -40,7 +40,7 @@ def test_estimated_quartiles_are_prices_near_the_true_rank(spark, data_dir):
 def test_estimates_stay_within_bounds_on_one_large_group(spark):
     size = 200_000
     feed = spark.range(size).select(
-        (F.lit("2024-01-31").cast("timestamp_ntz") + F.make_dt_interval(F.col("id") % 2)).alias("date"),
+        F.expr("TIMESTAMP_NTZ '2024-01-31' + make_dt_interval(id % 2)").alias("date"),
         F.floor(F.col("id") / 2).alias("premise_code"),
         F.lit(1).alias("item_code"),
         (F.col("id") * 7919 % size + 1.0).alias("price"),
@@ -204,9 +204,13 @@ def test_regimes_divide_each_markets_quoted_days(spark, data_dir):
 
 def test_a_planted_shock_is_stressed_and_then_recovers(spark):
     start, shock = date(2020, 1, 1).toordinal(), date(2020, 5, 1)
+
+    def close_on(day):
+        return 3 + 0.02 * (day % 2) + (day >= shock.toordinal())
+
     quoted = spark.createDataFrame(
         [
-            (1, "bonds", "3Y", date.fromordinal(day), 3 + 0.02 * (day % 2) + (day >= shock.toordinal()))
+            (1, "bonds", "3Y", date.fromordinal(day), close_on(day))
             for day in range(start, start + 300)
         ],
         "market_id long, dataset string, tenure string, trading_date date, tra_yie_close double",
@@ -277,7 +281,8 @@ def test_savings_factor_reproduces_the_balance(spark, data_dir):
 
 
 def test_a_constant_rate_is_its_own_savings_factor(spark):
-    rows = [(str(rate), year, rate) for rate in (5.0, 0.0, -50.0, -100.0) for year in (1990, 1992, 1991)]
+    years = (1990, 1992, 1991)
+    rows = [(str(rate), year, rate) for rate in (5.0, 0.0, -50.0, -100.0) for year in years]
     rates = spark.createDataFrame(rows, "file_name string, year int, rate double")
     factors = dict(rows_of(returns.savings_return(rates), "file_name", "yearly_factor"))
     assert factors == pytest.approx({"5.0": 1.05, "0.0": 1.0, "-50.0": 0.5, "-100.0": None})

@@ -33,11 +33,13 @@ def nulls(*inputs):
 def test_text_is_parsed_strictly(check, configure, ansi):
     configure("spark.sql.ansi.enabled", ansi)
     days = {"2024-02-29": date(2024, 2, 29), "0001-01-01": date.min}
-    bad_days = nulls(None, "", "2023-02-29", "0000-01-01", "2024-1-5", "2024-01-05\n", "2024-01-05 x")
+    bad_days = nulls(None, "", "2023-02-29", "0000-01-01", "2024-1-5")
+    bad_days |= nulls("2024-01-05\n", "2024-01-05 x")
     check(text.parse_date, "string", days | bad_days)
     bad_numbers = nulls("", "-", "NaN", "Infinity", "1e999", " 1", "1d", "1,250.00", ".5", "٣")
     check(text.parse_number, "string", {"3.50": 3.5, "+7": 7.0, "-1E-2": -0.01} | bad_numbers)
-    check(text.parse_integer, "string", {"-07": -7, str(2**63 - 1): 2**63 - 1} | nulls("3.0", str(2**63)))
+    integers = {"-07": -7, str(2**63 - 1): 2**63 - 1}
+    check(text.parse_integer, "string", integers | nulls("3.0", str(2**63)))
     check(text.parse_month, "string", {"+03": 3, "12": 12} | nulls("0", "13", "-1"))
     check(text.parse_year, "string", {"1": 1, "09999": 9999} | nulls("0", "10000"))
 
@@ -58,7 +60,8 @@ def test_labels_fold_only_ascii_case_and_plain_spaces(check):
 def test_non_finite_numbers(check):
     check(numbers.finite, "double", {-1.5: -1.5} | nulls(None, math.nan, math.inf, -math.inf))
     check(numbers.nan_to_null, "double", {math.inf: math.inf, math.nan: None})
-    check(numbers.is_positive, "double", {1e-300: True, 0.0: False, math.nan: False, math.inf: False})
+    not_positive = dict.fromkeys([0.0, math.nan, math.inf], False)
+    check(numbers.is_positive, "double", {1e-300: True} | not_positive)
     check(numbers.log_volume, "double", {100.0: 2.0} | nulls(0.0, -1.0))
     check(numbers.rounded, "double", {0.49999999999: 0.5, -2.5e-9: -3e-9})
 
@@ -118,10 +121,13 @@ def test_only_one_complete_json_object_is_a_document(check):
     readable = {
         "{}": (None,),
         ' {"data":\n[{"n": 1, "x": 2, "other": []}]}\n': ([(1, 2.0)],),
-        '{"data": [{"n": 1.0, "x": 2}, 5, {"n": 3, "x": "4"}]}': ([(None, 2.0), (None, None), (3, None)],),
+        '{"data": [{"n": 1.0, "x": 2}, 5, {"n": 3, "x": "4"}]}': (
+            [(None, 2.0), (None, None), (3, None)],
+        ),
         '{"data": 7}': (None,),
     }
-    unreadable = nulls(None, "", "null", "[{}]", "{}x", "{}}", "{},{}", "{'data': []}", '{"data": [{}')
+    unreadable = nulls(None, "", "null", "[{}]", "{}x", "{}}", "{},{}")
+    unreadable |= nulls("{'data': []}", '{"data": [{}')
     check(lambda body: documents.parse_document(body, schema), "string", readable | unreadable)
 
 
@@ -132,7 +138,7 @@ def test_of_colliding_record_keys_the_last_wins(check):
         "{}": {},
         None: None,
     }
-    check(lambda body: documents.trim_record(F.from_json(body, "map<string, string>")), "string", cases)
+    check(lambda it: documents.trim_record(F.from_json(it, "map<string, string>")), "string", cases)
 
 
 def test_only_the_first_source_is_stamped(check):

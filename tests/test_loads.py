@@ -1,4 +1,4 @@
-"""The setup and the bulk loads, from real files. The bad values in them are made up for the tests."""
+"""The setup and the bulk loads, from real files. Their bad values are made up for the tests."""
 
 import json
 import math
@@ -34,10 +34,12 @@ def inputs(tmp_path):
     pq.write_table(pa.table({"unit": ["", None], "item_code": [1, None]}), tmp_path / "items")
     premises = {"state": [None, "a", "b"], "premise_code": [7.0, math.nan, None]}
     pq.write_table(pa.table(premises), tmp_path / "premises")
-    rows = [{"date": day, "price": math.nan} for day in ("2020-01-31", "2020-01-31", None, "", "1/2/20")]
+    days = ("2020-01-31", "2020-01-31", None, "", "1/2/20")
+    rows = [{"date": day, "price": math.nan} for day in days]
     land(tmp_path / "annual/prices_annual_2020.parquet", "price_archive", rows)
     land(tmp_path / "annual/Prices_Annual_copy.parquet", "price_archive", rows)
-    return InitialFiles(*[str(tmp_path / it) for it in ("funds", "bonds", "items", "premises", "annual")])
+    names = ("funds", "bonds", "items", "premises", "annual")
+    return InitialFiles(*[str(tmp_path / name) for name in names])
 
 
 def declared(spark, **specs):
@@ -66,7 +68,8 @@ def test_rejected_bond_records_are_kept_with_their_reason(warehouse, inputs):
 
 
 def test_a_backfill_keeps_repeats_and_sets_bad_dates_aside(warehouse, inputs):
-    assert loads.load_annual_prices(warehouse, inputs.annual_prices) == LoadReport("price_history", 3, 2)
+    report = loads.load_annual_prices(warehouse, inputs.annual_prices)
+    assert report == LoadReport("price_history", 3, 2)
     stored = rows_of(warehouse.open("price_history").read(), "date", "price")
     assert stored == [(None, None), *[(datetime(2020, 1, 31), None)] * 2]
     assert rows_of(warehouse.open("price_history_rejected").read(), "date") == [("",), ("1/2/20",)]
@@ -84,10 +87,11 @@ def test_the_setup_leaves_existing_tables_and_rows_alone(spark, warehouse, input
     loads.load_items(warehouse, inputs.items)
     specs = declared(spark, broken={}, item_catalog=loads.FUND_DIVIDENDS.to_declaration())
     assert [table.status for table in create_tables(specs, warehouse)] == ["failed", "exists"]
-    assert rows_of(warehouse.open("item_catalog").read(), "item_code", "unit") == [(None, None), (1, "")]
+    items = warehouse.open("item_catalog").read()
+    assert rows_of(items, "item_code", "unit") == [(None, None), (1, "")]
 
 
-def test_the_initial_load_resumes_without_loading_anything_twice(spark, warehouse, inputs, monkeypatch):
+def test_the_initial_load_resumes_and_repeats_nothing(spark, warehouse, inputs, monkeypatch):
     by_year = {"partition_type": "TIME", "partition_field": "year", "partition_range": "YEAR"}
     funds = loads.FUND_DIVIDENDS.to_declaration() | by_year
     specs = declared(spark, fund_dividends=funds, item_catalog=funds)

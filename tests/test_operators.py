@@ -7,16 +7,17 @@ from random import Random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from macrotide import settings
 from macrotide.operators import dedup, histograms, joins, marks, rows, series, spines, statistics
 from macrotide.operators.components import link_by_traits
-from macrotide.operators.ordering import OrderedGroups, SlicedGroups, number_runs, ordered_groups
+from macrotide.operators.ordering import OrderedGroups
 from macrotide.operators.sizing import fits_broadcast, spread
 from tests.comparison import rows_of
 
-either_plan = pytest.mark.parametrize("kind", [OrderedGroups, SlicedGroups])
+either_plan = pytest.mark.parametrize("kind", ["ordinary", "large"])
 
 
 def numbered(spark, values, kind="double"):
@@ -32,16 +33,22 @@ def values_of(result, column):
 @pytest.mark.usefixtures("everything_is_large")
 def test_ordered_calculations_equal_plain_python(spark, kind, keys):
     random = Random(0)
-    data = [(seq, random.choice([None, None, "a", "b"]), random.randint(-9, 9)) for seq in range(90)]
+    data = [(n, random.choice([None, None, "a", "b"]), random.randint(-9, 9)) for n in range(90)]
 
     def neighbours(nearby, window):
-        return nearby.withColumns({"back": F.lag("x", 3).over(window), "on": F.lead("x").over(window)})
-
-    groups = kind(keys, ["seq"])
-    result = groups.number(spark.createDataFrame(data, "seq long, key string, x long"), "place")
-    result = groups.max_before(groups.running_sums(result, sum=F.col("x")), "high", F.col("x"))
-    result = groups.with_neighbours(result, neighbours, before=3, after=1)
-    result = groups.with_totals(result, total=F.sum("x"))
+        back, on = F.lag("x", 3).over(window), F.lead("x").over(window)
+        return nearby.withColumns({"back": back, "on": on})
+
+    table = spark.createDataFrame(data, "seq long, key string, x long")
+    result = (
+        OrderedGroups(keys, ["seq"], **{kind: table})
+        .number("place")
+        .running_sums(sum=F.col("x"))
+        .max_before("high", F.col("x"))
+        .with_neighbours(neighbours, before=3, after=1)
+        .with_totals(total=F.sum("x"))
+        .rows()
+    )
 
     expected = []
     for key in {row[1] for row in data} if keys else [None]:
@@ -56,7 +63,7 @@ def test_ordered_calculations_equal_plain_python(spark, kind, keys):
 @either_plan
 def test_a_null_ends_a_run(spark, kind):
     table = numbered(spark, [1.0, 1.0, None, 1.0, 2.0, 2.0, 1.0])
-    runs = number_runs(table, kind([], ["seq"]), F.col("x"), peek=["seq"])
+    runs = OrderedGroups([], ["seq"], **{kind: table}).number_runs(F.col("x"), ["seq"]).rows()
     assert values_of(runs, "run_no") == [1, 1, 2, 3, 3, 4]
     assert values_of(runs, "next_seq") == [1, 2, 4, 5, 6, None]
 
@@ -75,10 +82,15 @@ def tasks_holding_the_hot_key(result):
     return len({row.task for row in located if row.key == 0})
 
 
-def test_a_hot_group_is_noticed_and_spread_over_tasks(skewed):
-    assert type(ordered_groups(skewed.where("key > 0"), ["key"], ["id"])) is OrderedGroups
-    assert tasks_holding_the_hot_key(OrderedGroups(["key"], ["id"]).number(skewed, "v")) == 1
-    assert tasks_holding_the_hot_key(ordered_groups(skewed, ["key"], ["id"]).number(skewed, "v")) > 2
+def test_only_a_hot_group_is_spread_over_tasks(skewed):
+    assert OrderedGroups.measured(skewed.where("key > 0"), ["key"], ["id"]).large is None
+    groups = OrderedGroups.measured(skewed, ["key"], ["id"])
+    assert (groups.ordinary.count(), groups.large.count()) == (60_000, 30_000)
+
+    whole = OrderedGroups.bounded(skewed, ["key"], ["id"]).number("v").rows()
+    sliced = groups.number("v").rows()
+    assert tasks_holding_the_hot_key(whole) == 1 and tasks_holding_the_hot_key(sliced) > 1
+    assert rows_of(sliced) == rows_of(whole)
 
 
 def test_a_large_lookup_is_salted_instead_of_broadcast(spark, skewed, configure):
@@ -105,7 +117,7 @@ def test_only_a_scan_with_few_splits_is_spread(spark):
 
 
 def test_a_difference_keeps_keys_of_either_side(spark):
-    left, right = numbered(spark, [5.0, None, 1.0]).where("seq < 2"), numbered(spark, [3.0, 1.0, 1.0])
+    left, right = numbered(spark, [5.0, None]), numbered(spark, [3.0, 1.0, 1.0])
     assert rows_of(joins.aligned_difference(left, right, ["seq"], ["x"])) == [
         (0, True, True, 2.0),
         (1, True, True, None),
@@ -126,7 +138,8 @@ def test_distinct_rows_and_values_compare_exact_text(spark):
     table = numbered(spark, ["3.50", None, "3.5", "3.50", None], "string")
     assert values_of(dedup.distinct_rows(table), "x") == ["3.50", None, "3.5"]
     values = statistics.distinct_values(table, "x")
-    assert rows_of(values, "position", "x", "row_count") == [(1, "3.50", 2), (2, None, 2), (3, "3.5", 1)]
+    in_order = rows_of(values, "position", "x", "row_count")
+    assert in_order == [(1, "3.50", 2), (2, None, 2), (3, "3.5", 1)]
 
 
 def test_strict_casts_fail_on_exactly_the_refused_text(spark):
@@ -163,12 +176,12 @@ def test_spines_include_both_ends_and_are_empty_backwards(spark):
     months = rows_of(spines.month_spine(one, start, end), "month")
     assert months == [(date(2024, month, 1),) for month in (1, 2, 3)]
     assert spines.day_spine(one, start, end).count() == 31
-    assert spines.month_spine(one, end, start).isEmpty() and spines.day_spine(one, end, start).isEmpty()
+    assert spines.month_spine(one, end, start).isEmpty()
+    assert spines.day_spine(one, end, start).isEmpty()
 
 
 def over_series(table, expression):
-    groups = OrderedGroups([], ["seq"])
-    return groups.with_neighbours(table, lambda it, window: it.withColumn("y", expression(window)))
+    return table.withColumn("y", expression(Window.orderBy("seq")))
 
 
 def test_a_rolling_mean_needs_every_value(spark):
@@ -192,7 +205,8 @@ def test_trailing_extremes_equal_a_scan_of_each_frame(spark, length):
     data = {day: random.random() for day in range(-40, 40) if random.random() < 0.6}
     table = spark.createDataFrame(data.items(), "day int, x double")
     frames = {end: [x for day, x in data.items() if end - length < day <= end] for end in data}
-    assert rows_of(series.trailing_extremes(table, "x", "day", length, []), "day", "low", "high") == [
+    extremes = series.trailing_extremes(table, "x", "day", length, [])
+    assert rows_of(extremes, "day", "low", "high") == [
         (day, min(frame), max(frame)) for day, frame in frames.items()
     ]
 
@@ -207,7 +221,8 @@ def test_quartiles_interpolate_and_skip_nulls(spark):
 def test_correlation_is_pairwise_and_null_for_a_constant(spark):
     data = [(1, 2), (2, 4), (3, 7), (None, 100), (9, None)]
     table = spark.createDataFrame(data, "a int, b int").withColumn("flat", F.lit(0.1))
-    cells = {row[:2]: row[2:] for row in rows_of(statistics.correlation_matrix(table, table.columns))}
+    matrix = statistics.correlation_matrix(table, table.columns)
+    cells = {row[:2]: row[2:] for row in rows_of(matrix)}
     assert len(cells) == 9
     assert cells["a", "b"] == cells["b", "a"] == (3, pytest.approx(0.993399))
     assert cells["a", "flat"] == (4, None)
@@ -231,7 +246,8 @@ def test_a_long_shuffled_chain_and_a_hub_are_two_components(spark):
     chain = Random(3).sample(range(200), 200)
     traits = [(node, f"link {at + step}") for at, node in enumerate(chain) for step in (0, 1)]
     traits += [(node, "hub") for node in range(1000, 1300)] + [(5000, "alone")]
-    roots = link_by_traits(spark.createDataFrame(traits, "node long, trait string"), "node", ["trait"])
+    table = spark.createDataFrame(traits, "node long, trait string")
+    roots = link_by_traits(table, "node", ["trait"])
     expected = [(node, 0) for node in range(1, 200)] + [(node, 1000) for node in range(1001, 1300)]
     assert rows_of(roots) == expected
 

@@ -45,7 +45,8 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("bond_event_window")
     assert "EqualTo(dataset,investment_issues)" in plan and "EqualTo(tenure,3Y)" in plan
     assert "maturity_year" not in plan
-    assert "struct<seq:bigint,area_id:bigint,date:date,u_rate:double>" in plan_of("classic_sahm_rule")
+    four_of_eleven_columns = "struct<seq:bigint,area_id:bigint,date:date,u_rate:double>"
+    assert four_of_eleven_columns in plan_of("classic_sahm_rule")
 
 
 def test_copies_of_a_price_are_combined_before_the_shuffle(plan_of):

@@ -65,13 +65,15 @@ def test_only_the_files_due_are_read_and_the_mark_advances(landing, table, marks
 def test_with_nothing_new_nothing_is_written(landing, table, marks, tmp_path):
     prices.ingest_prices(str(landing), table, marks, NOW)
     written = data_files(tmp_path)
-    assert prices.ingest_prices(str(landing), table, marks, NOW) == prices.IngestReport(date(2024, 5, 2))
+    rerun = prices.ingest_prices(str(landing), table, marks, NOW)
+    assert rerun == prices.IngestReport(date(2024, 5, 2))
     assert data_files(tmp_path) == written
 
 
 def test_a_mark_of_the_local_today_loads_nothing(landing, table, marks):
     before_midnight = datetime(2024, 3, 10, 15, 59, tzinfo=UTC)
-    assert prices.ingest_prices(str(landing), table, marks, before_midnight) == prices.IngestReport(MARK)
+    report = prices.ingest_prices(str(landing), table, marks, before_midnight)
+    assert report == prices.IngestReport(MARK)
 
 
 def test_without_a_mark_everything_dated_is_loaded(spark, landing, table, tmp_path):
@@ -114,7 +116,8 @@ def test_late_rows_are_added_once_and_change_no_stored_file(spark, table):
     assert rows_of(prices.merge_late_prices(table, late), "price", "days_late") == [(3.0, 2)]
     assert prices.merge_late_prices(table, late).isEmpty()
     assert rows_of(table.read(), "price") == [(1.0,), (2.0,), (3.0,), (4.0,)]
-    assert [path.parent.name for path in data_files(table.location) ^ before] == ["date_month=2024-02"]
+    changed = data_files(table.location) ^ before
+    assert [path.parent.name for path in changed] == ["date_month=2024-02"]
 
 
 @pytest.mark.parametrize("order", ["aba", "ba"])

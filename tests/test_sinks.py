@@ -97,7 +97,8 @@ def test_modes_and_descriptions_are_kept_and_enforced(spark, warehouse):
 
     table.register("default")
     assert rows_of(spark.table("codes")) == [(7, 5)]
-    listed = [(it.name, it.description, it.isPartition) for it in spark.catalog.listColumns("codes")]
+    columns = spark.catalog.listColumns("codes")
+    listed = [(column.name, column.description, column.isPartition) for column in columns]
     assert listed == [("code", "It's 1", False), ("code_range", None, True)]
 
 

@@ -50,7 +50,8 @@ def test_plain_files_are_ordered_by_name_and_then_by_row(spark, tmp_path):
     ],
 )
 def test_dates_are_read_however_they_were_stored(spark, tmp_path, stored, moment, text):
-    pq.write_table(pa.table({"date": stored, "item_code": pa.array([7], pa.int32())}), tmp_path / "f")
+    columns = {"date": stored, "item_code": pa.array([7], pa.int32())}
+    pq.write_table(pa.table(columns), tmp_path / "f")
     feed, archive = (
         rows_of(read_deliveries(spark, str(tmp_path), ["f"], SCHEMAS[name]), "date", "item_code")
         for name in ("price_feed", "price_archive")
@@ -71,7 +72,8 @@ def test_envelope_files_keep_their_names_and_fail_alone(spark, tmp_path):
     for name, text in (("a+b é 5%.json", body), ("cut.json", body[:-5]), ("notes.txt", body)):
         (tmp_path / name).write_text(text)
     envelopes = parse_envelopes(read_documents(spark, str(tmp_path)), DIVIDEND_RECORD)
-    assert rows_of(envelopes, "file_name", "readable") == [("a+b é 5%.json", True), ("cut.json", False)]
+    readable = rows_of(envelopes, "file_name", "readable")
+    assert readable == [("a+b é 5%.json", True), ("cut.json", False)]
     assert rows_of(envelope_records(envelopes)) == [(1, 2020, 4.5, None), (2, 2019, None, None)]
 
 

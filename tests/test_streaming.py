@@ -51,7 +51,7 @@ def deliver(landing):
 
 @pytest.fixture
 def run_with_a_stop(monkeypatch):
-    """Run a job that dies just before or after it first publishes something, and then restart it."""
+    """Run a job that dies just before or after it first publishes something, and restart it."""
     write_note = files.write_note
 
     def run(start, published):
@@ -69,7 +69,8 @@ def run_with_a_stop(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("delay", "expected"), [(timedelta(0), [1.0, 3.0, 6.0]), (timedelta(days=3), [1.0, 3.0, 4.0, 6.0])]
+    ("delay", "expected"),
+    [(timedelta(0), [1.0, 3.0, 6.0]), (timedelta(days=3), [1.0, 3.0, 4.0, 6.0])],
 )
 def test_prices_are_stored_once_and_late_ones_dropped(
     warehouse, landing, deliver, run_with_a_stop, delay, expected
@@ -93,7 +94,8 @@ def test_late_rows_update_their_week_and_a_replay_does_not(
     spark, landing, location, deliver, run_with_a_stop
 ):
     premises = table_of(spark, "premise_lookup", [{"premise_code": 1, "state": it} for it in "ba"])
-    deliver("price_feed", [price(1, "2023-12-31 23:59", 1.0), price(2, "2024-01-01", 9.0, shop=None)])
+    sunday, monday = price(1, "2023-12-31 23:59", 1.0), price(2, "2024-01-01", 9.0, shop=None)
+    deliver("price_feed", [sunday, monday])
     start_weekly_prices(landing, premises, location).awaitTermination()
     deliver("price_feed", [price(3, "2023-12-25", 4.0), price(4, "2023-12-25", -1.0)])
     run_with_a_stop(lambda: start_weekly_prices(landing, premises, location), published=True)
@@ -122,7 +124,8 @@ def test_price_alerts_survive_a_stop_between_alerts_and_state(
     deliver("price_feed", JUMPY[2:])
     file_by_file = Pace(max_files=1)
     run_with_a_stop(lambda: start_price_alerts(spark, landing, location, pace=file_by_file), True)
-    assert rows_of(read_price_alerts(spark, location), "seq", "previous_price", "change_pct") == JUMPS
+    alerts = read_price_alerts(spark, location)
+    assert rows_of(alerts, "seq", "previous_price", "change_pct") == JUMPS
 
 
 @pytest.mark.usefixtures("everything_is_large")
