@@ -2,6 +2,7 @@
 
 import json
 import re
+from contextlib import ExitStack
 from typing import Any
 from uuid import uuid4
 
@@ -56,10 +57,18 @@ def write_note(spark: SparkSession, path: str, content: dict) -> None:
         raise FileExistsError(path)
 
 
-def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a uniquely named folder in ``parent`` that lasts until the application ends."""
+def make_transient_folder(
+    spark: SparkSession, parent: str, prefix: str, lifetime: ExitStack | None = None
+) -> str:
+    """Make a uniquely named folder that lasts until ``lifetime`` or the application ends.
+
+    This new folder is the only kind of path that the package ever removes.
+    """
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    file_system, target = _locate(spark, folder)
-    file_system.mkdirs(target)
-    file_system.deleteOnExit(target)
+    file_system, created = _locate(spark, folder)
+    file_system.mkdirs(created)
+    if lifetime is None:
+        file_system.deleteOnExit(created)
+    else:
+        lifetime.callback(file_system.delete, created, True)
     return folder

@@ -1,15 +1,23 @@
 """The stored load marks."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, time, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrotide.functions.text import parse_date
-from macrotide.operators.marks import get_watermark, high_water_mark, set_watermark
+from macrotide.operators.marks import get_watermark, high_water_mark, set_watermark, staleness
+from macrotide.settings import LOCAL_ZONE, REPORTING_DAY
 from macrotide.sinks.snapshots import SnapshotTable
-from macrotide.sources.datasets import BOND_DATASETS, PRICE_TABLE, SCHEMAS
+from macrotide.sources.datasets import (
+    BOND_DATASETS,
+    PRICE_TABLE,
+    SCHEMAS,
+    local_table,
+    read_dataset,
+)
 
 LABOUR_TABLE = "labour_monthly"
 
@@ -43,8 +51,7 @@ class MarkStore:
 
     def set(self, table_name: str, day: date) -> None:
         """Set one table's mark."""
-        mark = {"tablename": F.lit(table_name), "latest_date": F.lit(day.isoformat())}
-        self.upsert(self.spark.range(1, numPartitions=1).withColumns(mark).drop("id"))
+        self.upsert(local_table(self.spark, [(table_name, day.isoformat())], SCHEMAS["load_marks"]))
 
 
 def source_marks(feed: DataFrame, records: DataFrame, labour: DataFrame) -> DataFrame:
@@ -55,3 +62,10 @@ def source_marks(feed: DataFrame, records: DataFrame, labour: DataFrame) -> Data
         .unionByName(high_water_mark(bonds, parse_date(F.col("trading_date")), F.col("dataset")))
         .unionByName(high_water_mark(labour, F.col("date"), F.lit(LABOUR_TABLE)))
     )
+
+
+def stale_tables(spark: SparkSession, data_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+    """Which tables need loading one second before the local day begins, and once it has."""
+    midnight = datetime.combine(today, time.min, ZoneInfo(LOCAL_ZONE))
+    instants = [midnight - timedelta(seconds=1), midnight]
+    return staleness(read_dataset(spark, data_dir, "load_marks"), instants)

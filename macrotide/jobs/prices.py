@@ -12,11 +12,11 @@ from macrotide.functions.dates import midnight, whole_seconds
 from macrotide.functions.numbers import nan_to_null
 from macrotide.jobs.marks import MarkStore
 from macrotide.operators.dedup import dedup_first, top_rows
-from macrotide.operators.joins import join_nulls_equal
+from macrotide.operators.joins import join_lookup, join_nulls_equal
 from macrotide.operators.marks import local_day
 from macrotide.operators.rows import after_watermark
 from macrotide.plans.prices.observations import SERIES, keyed_prices, usable_prices
-from macrotide.plans.prices.quality import with_file_marks
+from macrotide.plans.prices.quality import file_marks
 from macrotide.scratch import materialize
 from macrotide.sinks.audit import audit_load
 from macrotide.sinks.partitioning import HashPartitioning
@@ -98,7 +98,8 @@ def split_by_lateness(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A row is late if it is not after the mark that the earlier files leave behind.
     """
-    marked = with_file_marks(keyed_prices(feed))
+    keyed = keyed_prices(feed)
+    marked = join_lookup(keyed, file_marks(keyed), ["source_file"])
     is_late = F.coalesce(F.col("date") <= midnight(F.col("file_mark")), F.lit(False))
     days_late = F.datediff("file_mark", F.col("date").cast("date")).alias("days_late")
     return (

@@ -3,7 +3,7 @@
 Each writes to a fresh scratch folder, so a delivery can be tried without touching the warehouse.
 """
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +18,18 @@ from macrotide.jobs.bond_study import run_bond_study
 from macrotide.jobs.marks import MarkStore, source_marks
 from macrotide.jobs.prices import merge_late_prices, split_by_lateness
 from macrotide.jobs.setup import create_tables
-from macrotide.operators.marks import staleness
 from macrotide.settings import REPORTING_DAY
 from macrotide.sinks.partitioning import RangePartitioning, TimePartitioning
 from macrotide.sinks.specs import TableSpec
 from macrotide.sinks.tables import Table, Warehouse
-from macrotide.sources.datasets import TRADE_MEASURES, dataset_path, read_dataset
-from macrotide.sources.responses import read_responses
-
-# The last second before the reporting day begins in the publishers' zone, and its first.
-_AROUND_MIDNIGHT = (
-    datetime(2025, 6, 19, 15, 59, 59, tzinfo=UTC),
-    datetime(2025, 6, 19, 16, 0, 0, tzinfo=UTC),
+from macrotide.sources.datasets import (
+    TRADE_MEASURES,
+    dataset_path,
+    local_table,
+    read_dataset,
+    schema_of,
 )
+from macrotide.sources.responses import read_responses
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -48,10 +47,14 @@ def create_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each declared table's status after a first run of the setup, and after a second."""
     specs, warehouse = read_dataset(spark, data_dir, "table_specs"), scratch_warehouse(spark)
     statuses = [(run, *status) for run in (1, 2) for status in create_tables(specs, warehouse)]
-    return spark.createDataFrame(
-        statuses,
-        "run int, table_name string, status string, column_count int, partitioned_by string",
+    schema = schema_of(
+        run="integer",
+        table_name="string",
+        status="string",
+        column_count="integer",
+        partitioned_by="string",
     )
+    return local_table(spark, statuses, schema)
 
 
 def load_fund_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,11 +127,6 @@ def advance_load_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return marks.read()
 
 
-def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which tables need loading just before the reporting day begins, and once it has."""
-    return staleness(read_dataset(spark, data_dir, "load_marks"), _AROUND_MIDNIGHT)
-
-
 def recover_late_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late price rows that a merge adds to a table holding the on-time ones."""
     table = scratch_warehouse(spark).ensure(loads.PRICE_HISTORY)

@@ -1,6 +1,6 @@
 """Calm, stressed and recovering periods of each market."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrotide.functions.numbers import rounded
@@ -36,22 +36,29 @@ def daily_stress(quoted: DataFrame, memory_days: int = 30, smoothing_days: int =
     )
 
 
-def regimes(days: DataFrame, stressed_from: float = 3.0, calm_up_to: float = 1.25) -> DataFrame:
+def regimes(
+    days: DataFrame, stressed_from: float = 3.0, easing_at: float = 2.0, settling_days: int = 10
+) -> DataFrame:
     """Cut each market's :func:`daily_stress` into consecutive periods of one ``regime``.
 
-    A market is stressed while its stress is at least ``stressed_from``. It is then recovering until
-    stress has fallen to ``calm_up_to``, and calm from there on. The gap between the two levels
-    keeps the label from flickering.
+    A market becomes stressed when its stress reaches ``stressed_from``. It is recovering once
+    stress has fallen to ``easing_at``, and calm again when it has stayed there for
+    ``settling_days`` trading days. The gap between the two levels keeps the label from flickering.
     """
     stress = F.col("stress")
-    clearly_stressed = F.when(stress >= stressed_from, True).when(stress <= calm_up_to, False)
     so_far = Window.partitionBy("market_id").orderBy("trading_date")
+    recent_peak = F.max(stress).over(so_far.rowsBetween(1 - settling_days, 0))
+
+    def not_yet_eased(measure: Column) -> Column:
+        turn = F.when(stress >= stressed_from, True).when(measure <= easing_at, False)
+        return F.last(turn, ignorenulls=True).over(so_far)
+
     regime = (
-        F.when(clearly_stressed, "stressed")
-        .when(F.last(clearly_stressed, ignorenulls=True).over(so_far), "recovering")
+        F.when(not_yet_eased(stress), "stressed")
+        .when(not_yet_eased(F.col("recent_peak")), "recovering")
         .otherwise("calm")
     )
-    labelled = days.withColumn("regime", regime)
+    labelled = days.withColumn("recent_peak", recent_peak).withColumn("regime", regime)
     markets = OrderedGroups.bounded(labelled, ["market_id"], ["trading_date"])
     peak = F.when(stress.isNotNull(), F.struct(-stress, "trading_date"))
     return markets.number_runs(F.col("regime")).aggregate(

@@ -3,7 +3,7 @@
 The functions that take ``issues`` expect the output of :func:`traded_issues`.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from macrotide.sources.datasets import ISSUES, SECURITIES, TRADE_MEASURES, read_
 # Three-year yields dipped around this day, shortly after a general election.
 EVENT_DAY = date(2013, 5, 8)
 EVENT_TENURE = "3Y"
+EVENT_REACH = 7
 
 # By numeric tenure within a day, so that 3Y comes before 10Y.
 TRADING_ORDER = ("trading_date", "tenure_years", "seq")
@@ -42,7 +43,7 @@ def number_by_date_and_tenure(featured: DataFrame, sized_on: DataFrame) -> DataF
 
 
 def around_event(
-    issues: DataFrame, day: date = EVENT_DAY, tenure: str = EVENT_TENURE, days: int = 7
+    issues: DataFrame, day: date = EVENT_DAY, tenure: str = EVENT_TENURE, days: int = EVENT_REACH
 ) -> DataFrame:
     """The trades of one tenure within ``days`` of an event."""
     near = event_window(slice_equal(issues, tenure=tenure), "trading_date", day, days)
@@ -148,7 +149,10 @@ def sort_clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bond_event_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-year investment issues in the week either side of the yield dip of May 2013."""
-    return around_event(_read_issues(spark, data_dir))
+    # Real days sort like their text, so the Parquet reader can skip by a range of text.
+    first, last = (str(EVENT_DAY + timedelta(days)) for days in (-EVENT_REACH, EVENT_REACH))
+    records = read_dataset(spark, data_dir, "bond_records")
+    return around_event(traded_issues(records.where(F.col("trading_date").between(first, last))))
 
 
 def bonds_two_payments_left(spark: SparkSession, data_dir: str) -> DataFrame:

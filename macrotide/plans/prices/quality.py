@@ -5,44 +5,39 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrotide.functions.dates import format_period, month_of
+from macrotide.functions.dates import format_period, midnight, month_of
 from macrotide.functions.numbers import is_positive, nan_to_null
 from macrotide.functions.text import parse_date
-from macrotide.operators.dedup import dedup_first
 from macrotide.operators.joins import join_lookup
 from macrotide.operators.marks import get_watermark
 from macrotide.operators.ordering import OrderedGroups
 from macrotide.operators.rows import is_after
 from macrotide.operators.spines import month_spine
-from macrotide.plans.prices.observations import SERIES, keyed_prices
+from macrotide.plans.prices.observations import SERIES
 from macrotide.scratch import materialize
 from macrotide.settings import REPORTING_DAY
 from macrotide.sources.datasets import PRICE_KEY, PRICE_TABLE, read_dataset
 from macrotide.sources.landing import ANNUAL_PRICE_PREFIX, MONTHLY_PRICE_FILE
 
 
-def with_file_marks(feed: DataFrame) -> DataFrame:
-    """Add ``file_mark``: the latest day in all files whose names sort before the row's own.
+def file_marks(feed: DataFrame) -> DataFrame:
+    """Each ``source_file`` with its ``file_mark``: the latest day in all files that sort before it.
 
-    That is where a mark-based load would stand when the row's file arrives.
+    That is where a mark-based load would stand when the file arrives.
     """
     last_day = F.max("date").cast("date").alias("last_day")
     per_file = materialize(feed.groupBy("source_file").agg(last_day))
     in_name_order = OrderedGroups.measured(per_file, [], ["source_file"])
-    marks = in_name_order.max_before("file_mark", F.col("last_day")).rows()
-    return join_lookup(feed, marks.drop("last_day"), ["source_file"])
+    return in_name_order.max_before("file_mark", F.col("last_day")).rows().drop("last_day")
 
 
 def file_quality(feed: DataFrame, items: DataFrame, premises: DataFrame) -> DataFrame:
     """Count each file's rows with each kind of defect; a row may have several."""
     price = F.col("price")
-    rows = feed.withColumn("price", nan_to_null(price))
-
-    # Only the few keys that occur more than once are joined back to the rows.
-    firsts = dedup_first(keyed_prices(rows), PRICE_KEY, count_as="copies").where("copies > 1")
-    first_row = [F.col("seq").alias("first_seq"), price.alias("first_price")]
-    repeated = firsts.select(*PRICE_KEY, *first_row)
-    rows = join_lookup(with_file_marks(rows), materialize(repeated), PRICE_KEY, sized_on=feed)
+    comparable = feed.withColumn("price", nan_to_null(price))
+    copies = OrderedGroups.measured(comparable, PRICE_KEY, ["seq"])
+    rows = copies.with_totals(first_seq=F.min("seq"), first_price=F.min_by(price, "seq")).rows()
+    rows = join_lookup(rows, file_marks(feed), ["source_file"], sized_on=feed)
     for lookup, code in ((items, "item_code"), (premises, "premise_code")):
         listed = lookup.select(code).distinct().withColumn(f"listed_{code}", F.lit(True))
         rows = join_lookup(rows, listed, [code], sized_on=feed)
@@ -50,9 +45,10 @@ def file_quality(feed: DataFrame, items: DataFrame, premises: DataFrame) -> Data
     def unlisted(code: str) -> Column:
         return F.col(code).isNotNull() & F.col(f"listed_{code}").isNull()
 
-    repeat = F.col("seq") > F.col("first_seq")
+    null_key = F.isnull("date") | F.isnull("premise_code") | F.isnull("item_code")
+    repeat = ~null_key & (F.col("seq") > F.col("first_seq"))
     defects = {
-        "null_keys": F.isnull("date") | F.isnull("premise_code") | F.isnull("item_code"),
+        "null_keys": null_key,
         "bad_prices": price.isNull() | ~is_positive(price),
         "repeats": repeat,
         "conflicts": repeat & ~price.eqNullSafe(F.col("first_price")),
@@ -99,10 +95,15 @@ def disagreements(archive: DataFrame, feed: DataFrame) -> DataFrame:
         labelled = rows.select(day.alias("day"), *SERIES, F.col("seq").alias(name), "price")
         return labelled.dropna(subset=key).withColumn("month", month_of(F.col("day")))
 
-    annual = archive.where(F.col("source_file").startswith(ANNUAL_PRICE_PREFIX))
-    both = side(annual, parse_date(F.col("date")), "archive").unionByName(
-        side(feed, F.col("date").cast("date"), "feed"), allowMissingColumns=True
-    )
+    annual_files = archive.where(F.col("source_file").startswith(ANNUAL_PRICE_PREFIX))
+    annual = side(annual_files, parse_date(F.col("date")), "archive")
+    # Plain bounds let the Parquet reader skip most of the feed, which is by far the larger side.
+    first, last = (F.lit(month) for month in annual.agg(F.min("month"), F.max("month")).first())
+    start, end = midnight(first), midnight(F.add_months(last, 1))
+    in_reach = (F.col("date") >= start) & (F.col("date") < end)
+    monthly = side(feed.where(in_reach), F.col("date").cast("date"), "feed")
+
+    both = annual.unionByName(monthly, allowMissingColumns=True)
     present = [(F.count(name) > 0).alias(f"in_{name}") for name in ("archive", "feed")]
     shared_months = both.groupBy("month").agg(*present).where("in_archive AND in_feed")
 

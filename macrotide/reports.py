@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from macrotide.jobs import trials
+from macrotide.jobs import marks, trials
 from macrotide.plans.bonds import curves, movements, regimes, service, study
 from macrotide.plans.bonds import quality as bond_quality
 from macrotide.plans.funds import returns
@@ -101,7 +101,7 @@ _ALL = (
     trials.analyse_bond_yields,
     trials.export_bond_envelopes,
     trials.advance_load_marks,
-    trials.stale_tables,
+    marks.stale_tables,
     trials.recover_late_prices,
     trials.write_time_partitioned,
     trials.write_range_partitioned,

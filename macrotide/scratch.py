@@ -5,11 +5,16 @@ have to start over when machines are lost.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macrotide import files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,8 +28,17 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An empty shared folder that lasts until the application ends."""
-    return files.make_transient_folder(spark, _shared_folder(spark), f"macrotide-{purpose}")
+    """An empty shared folder that lasts until the application, or an enclosing scope, ends."""
+    parent = _shared_folder(spark)
+    return files.make_transient_folder(spark, parent, f"macrotide-{purpose}", _scope.get())
+
+
+@contextmanager
+def scope() -> Iterator[None]:
+    """Give up the scratch folders made inside a block when it ends, as an endless job has to."""
+    with ExitStack() as lifetime:
+        lifetime.callback(_scope.reset, _scope.set(lifetime))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from macrotide import files
 from macrotide.sinks.parquet import write_batched
 from macrotide.sinks.partitioning import Partitioning
+from macrotide.sources.datasets import local_table
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -135,7 +136,7 @@ class SnapshotTable(Snapshots):
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.location}/{folder}" for folder in folders]
         if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _touched(self, base: Snapshot, rows: DataFrame) -> list[str]:

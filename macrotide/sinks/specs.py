@@ -49,11 +49,11 @@ class TableSpec:
         for name in (self.name, *names):
             if not _NAME.fullmatch(name):
                 raise ValueError(f"the name {name!r} is not made of a-z, 0-9 and underscores")
-        kinds = {field.name: _TYPE_NAMES.get(field.dataType) for field in self.schema}
-        if None in kinds.values():
+        if not all(_type_name(field) for field in self.schema):
             raise ValueError(f"columns must be of the types {', '.join(FIELD_TYPES)}")
         if rule := self.partitioning:
             wanted = _PARTITION_FIELD_TYPES[type(rule)]
+            kinds = {field.name: _TYPE_NAMES.get(field.dataType) for field in self.schema}
             if kinds.get(rule.field) not in wanted:
                 raise ValueError(f"{rule.field!r} is no declared {' or '.join(wanted)} column")
 
@@ -68,8 +68,8 @@ class TableSpec:
         columns = [
             {
                 "name": field.name,
-                "field_type": _TYPE_NAMES[field.dataType],
-                "mode": "NULLABLE" if field.nullable else "REQUIRED",
+                "field_type": _type_name(field),
+                "mode": _mode(field),
                 "description": field.metadata.get("comment"),
             }
             for field in self.schema
@@ -122,6 +122,17 @@ class TableSpec:
         return rows.select(*[bind(field) for field in self.schema])
 
 
+def _mode(field: T.StructField) -> str:
+    if isinstance(field.dataType, T.ArrayType):
+        return "REPEATED"
+    return "NULLABLE" if field.nullable else "REQUIRED"
+
+
+def _type_name(field: T.StructField) -> str | None:
+    kind = field.dataType
+    return _TYPE_NAMES.get(kind.elementType if _mode(field) == "REPEATED" else kind)
+
+
 def _takes(declared: T.DataType, offered: T.DataType) -> bool:
     narrower = (T.NullType, *_WIDENS_FROM.get(declared, ()))
     return offered == declared or isinstance(offered, narrower)
@@ -131,10 +142,11 @@ def _declared_field(column: Mapping) -> T.StructField:
     kind, description = column.get("field_type"), column.get("description")
     if kind not in FIELD_TYPES:
         raise ValueError(f"the field type {kind!r} is none of {', '.join(FIELD_TYPES)}")
+    mode = column.get("mode")
     return T.StructField(
         column.get("name") or "",
-        FIELD_TYPES[kind],
-        nullable=column.get("mode") != "REQUIRED",
+        T.ArrayType(FIELD_TYPES[kind]) if mode == "REPEATED" else FIELD_TYPES[kind],
+        nullable=mode != "REQUIRED",
         metadata={"comment": description} if description else {},
     )
 

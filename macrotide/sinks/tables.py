@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macrotide import files
-from macrotide.operators.joins import join_nulls_equal
+from macrotide.operators.joins import join_lookup, join_nulls_equal
 from macrotide.sinks.parquet import MAX_FILE_ROWS, write_batched
 from macrotide.sinks.specs import TableSpec
 
@@ -71,7 +71,9 @@ class Table:
             touched = [row[0] for row in rows.select(self._partition_key()).distinct().collect()]
             folder = F.col(self.spec.partition_column)
             stored = stored.where(folder.isin(touched) | (folder.isNull() & F.lit(None in touched)))
-        return join_nulls_equal(rows, stored.select(*keys), keys, "left_anti")
+        # The table is by far the larger side, so it is first narrowed to the offered keys.
+        found = join_lookup(stored, rows.select(*keys), keys, "left_semi", nulls_equal=True)
+        return join_nulls_equal(rows, found.select(*keys).distinct(), keys, "left_anti")
 
     def append(self, rows: DataFrame, max_file_rows: int = MAX_FILE_ROWS) -> int:
         """Append rows, binding columns by name, and return how many were written.

@@ -1,6 +1,10 @@
 """The raw tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder)."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 ISSUES = "investment_issues"
@@ -94,6 +98,12 @@ SCHEMAS = {
 }
 
 
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """A few rows, or none, as a table that Spark reads without starting Python workers."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def dataset_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps one of its raw tables."""
     return f"{data_dir}/{name}.parquet"

@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from macrotide import files
 from macrotide.functions.dates import from_epoch_nanos, parse_timestamp
-from macrotide.sources.datasets import schema_of
+from macrotide.sources.datasets import local_table, schema_of
 
 MONTHLY_PRICE_FILE = r"prices_((?!0000)[0-9]{4}-(?:0[1-9]|1[0-2]))\.parquet"
 ANNUAL_PRICE_PREFIX = "prices_annual"
@@ -89,7 +89,7 @@ def read_deliveries(
     the rows in each file. A folder of parts has no order of its own and must bring its ``seq``.
     """
     if not names:
-        return spark.createDataFrame([], schema)
+        return local_table(spark, [], schema)
     paths = [files.literal_path(f"{landing}/{name}") for name in names]
     file_name = F.col("_metadata.file_name")
     file_start = F.array_position(F.lit(list(names)), file_name) * _ROWS_PER_FILE

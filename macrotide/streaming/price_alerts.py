@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from macrotide import scratch
 from macrotide.functions.numbers import percent_change, rounded
 from macrotide.jobs.prices import latest_price_table, merge_latest_prices
 from macrotide.operators.ordering import OrderedGroups
@@ -75,7 +76,8 @@ def start_price_alerts(
     def check_batch(batch: DataFrame, batch_id: int) -> None:
         # Alerts go first: after a stop in between, they need the last prices as they were.
         if not alerts.includes_batch(batch_id):
-            alerts.append(price_jumps(batch, last_prices.read(), min_change_pct), batch_id)
+            with scratch.scope():
+                alerts.append(price_jumps(batch, last_prices.read(), min_change_pct), batch_id)
         if not last_prices.includes_batch(batch_id):
             merge_latest_prices(last_prices, batch, batch_id)
 

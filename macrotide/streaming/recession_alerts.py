@@ -23,6 +23,14 @@ _FIGURE = np.dtype([("seq", np.int64), ("day", np.int32), ("u_rate", np.float64)
 _NO_DAY = int(np.iinfo(np.int32).min)
 
 
+def _thin(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop late and repeated months where they are read, so that no area can flood one task."""
+    for chunk in chunks:
+        rows = chunk.sort_values("seq")
+        latest = rows.groupby("area_id")["day"].cummax()
+        yield rows[rows["day"] > latest.groupby(rows["area_id"]).shift(fill_value=_NO_DAY)]
+
+
 def _advancing(chunks: Iterable[pd.DataFrame], last_day: int) -> np.ndarray:
     """The rows dated later than everything that arrived before them, in order of arrival.
 
@@ -83,7 +91,8 @@ def start_recession_alerts(
             finite(F.col("u_rate")).alias("u_rate"),
         )
     )
-    found = figures.groupBy("area_id").applyInPandasWithState(
+    areas = figures.mapInPandas(_thin, figures.schema).groupBy("area_id")
+    found = areas.applyInPandasWithState(
         _update_area, _FOUND, _STATE, "append", GroupStateTimeout.NoTimeout
     )
     day = F.date_from_unix_date("day").alias("date")

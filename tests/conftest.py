@@ -5,9 +5,9 @@ import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
-from macrotide import settings
 from macrotide.session import build_session
 from macrotide.sinks.tables import Warehouse
+from tests.inputs import TIGHT_LIMITS
 from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -82,9 +82,8 @@ def configure(spark) -> Iterator:
 
 @pytest.fixture
 def everything_is_large(configure) -> None:
-    """Limits so low that small tables take the plans meant for hot keys and large lookups."""
-    configure(settings.MAX_GROUP_ROWS, 2)
-    configure(settings.MAX_BROADCAST_BYTES, 0)
+    for key, value in TIGHT_LIMITS.items():
+        configure(key, value)
 
 
 @pytest.fixture

@@ -9,8 +9,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from macrotide import settings
 from macrotide.sources.datasets import SCHEMAS
 
+# So low that small tables take the plans meant for hot keys and large lookups.
+TIGHT_LIMITS = {settings.MAX_GROUP_ROWS: 2, settings.MAX_BROADCAST_BYTES: 0}
+
 
 def table_of(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """Rows of a raw table; columns that a row leaves out are null."""

@@ -1,5 +1,7 @@
 """Every report that SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from macrotide.jobs import sql as job_sql
@@ -9,6 +11,7 @@ from macrotide.plans.labour import sql as labour_sql
 from macrotide.plans.prices import sql as price_sql
 from macrotide.reports import REPORTS
 from tests.comparison import assert_matches_sql
+from tests.inputs import TIGHT_LIMITS
 
 STATEMENTS = {
     "dedup_prices_first": price_sql.FIRST_PRICES,
@@ -110,18 +113,36 @@ SIZE_DEPENDENT = [
     "tenures_first_seen",
 ]
 
+CASES = [
+    *[("sample", name) for name in STATEMENTS],
+    *[("odd", name) for name in STATEMENTS],
+    *[("odd-and-large", name) for name in SIZE_DEPENDENT],
+]
+
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(REPORTS[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir):
+    """The selected comparisons, run side by side since one small query leaves most cores idle."""
+    tight = spark.newSession()
+    for key, value in TIGHT_LIMITS.items():
+        tight.conf.set(key, value)
+    inputs = {
+        "sample": (spark, sample_dir),
+        "odd": (spark, odd_dir),
+        "odd-and-large": (tight, odd_dir),
+    }
 
+    def compare(tables, name):
+        session, data_dir = inputs[tables]
+        return assert_matches_sql(REPORTS[name](session, data_dir), STATEMENTS[name], data_dir)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert assert_matches_sql(REPORTS[name](spark, odd_dir), STATEMENTS[name], odd_dir) > 0
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("everything_is_large")
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_with_sliced_groups_and_salted_joins(spark, odd_dir, name):
-    assert_matches_sql(REPORTS[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_the_report_equals_its_sql(request, comparisons, tables, name):
+    rows_compared = comparisons[request.node.name].result()
+    assert rows_compared > 0 or tables == "sample"

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from macrotide import files, scratch
 from macrotide.sinks.audit import audit_load
@@ -102,6 +103,14 @@ def test_modes_and_descriptions_are_kept_and_enforced(spark, warehouse):
     assert listed == [("code", "It's 1", False), ("code_range", None, True)]
 
 
+def test_a_repeated_column_holds_lists(spark, warehouse):
+    warehouse.ensure(TableSpec("baskets", schema_of(codes=ArrayType(LongType()))))
+    table = warehouse.open("baskets")
+    assert table.spec.to_declaration()["column_specs"][0]["mode"] == "REPEATED"
+    table.append(spark.createDataFrame([([1, 2],)], "codes array<long>"))
+    assert rows_of(table.read()) == [([1, 2],)]
+
+
 def test_an_append_does_not_commit_the_tasks_of_a_crashed_one(warehouse, events):
     table = warehouse.ensure(TableSpec("events", EVENTS))
     leftover = Path(table.location, "_temporary/0/task_202401010000_0001_m_000000")
@@ -190,6 +199,14 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     assert all(shared.rpartition(":")[2] in path for path in staged.inputFiles())
 
 
+def test_a_scope_gives_up_only_its_own_scratch_folders(spark):
+    before = scratch.new_folder(spark, "before")
+    with scratch.scope():
+        inside = scratch.new_folder(spark, "inside")
+    after = scratch.new_folder(spark, "after")
+    assert [files.exists(spark, it) for it in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -177,7 +177,8 @@ def test_recession_alerts_remember_each_area_across_a_restart(spark, landing, lo
 @given(st.lists(st.integers(0, 20), min_size=1, max_size=30), st.randoms())
 def test_thinning_chunk_by_chunk_accepts_the_same_rows_as_one_pass(days, random):
     expected = [seq for seq, day in enumerate(days) if day > max([3, *days[:seq]])]
-    shuffled = random.sample([(seq, day, np.nan) for seq, day in enumerate(days)], len(days))
-    figures = pd.DataFrame(shuffled, columns=["seq", "day", "u_rate"])
+    shuffled = random.sample([(seq, day, np.nan, 1) for seq, day in enumerate(days)], len(days))
+    figures = pd.DataFrame(shuffled, columns=["seq", "day", "u_rate", "area_id"])
     chunks = [figures[start : start + 4] for start in range(0, len(days), 4)]
-    assert list(recession_alerts._advancing(chunks, last_day=3)["seq"]) == expected
+    thinned = recession_alerts._thin(chunks)
+    assert list(recession_alerts._advancing(thinned, last_day=3)["seq"]) == expected
