@@ -18,7 +18,6 @@ from macrotide.operators.rows import after_watermark
 from macrotide.plans.prices.observations import SERIES, keyed_prices, usable_prices
 from macrotide.plans.prices.quality import file_marks
 from macrotide.scratch import materialize
-from macrotide.sinks.audit import audit_load
 from macrotide.sinks.partitioning import HashPartitioning
 from macrotide.sinks.snapshots import SnapshotTable
 from macrotide.sinks.tables import Table
@@ -82,15 +81,15 @@ def ingest_prices(
     landed = read_deliveries(table.spark, landing, due.landed, SCHEMAS["price_feed"])
     fresh = unstored_prices(landed, table, mark)
     labelled = fresh.withColumns({column: F.lit(value) for column, value in (labels or {}).items()})
-    audit = audit_load(table, labelled, "date")
-    days = sorted(row.day for row in audit.days.collect())
+    loaded, written = table.append_and_read_back(labelled)
+    days = sorted(day for (day,) in written.select(F.col("date").cast("date")).distinct().collect())
 
     # The table decides the mark, so that a rerun also accounts for the rows of a stopped run.
     latest = table.read_since("date", mark).agg(F.max("date").cast("date")).first()[0] or mark
     if latest != mark:
         marks.set(name, latest)
-    log.info("%s: %d rows of %d days loaded, mark %s", name, audit.rows_loaded, len(days), latest)
-    return IngestReport(latest, audit.rows_loaded, days, due.missing_months)
+    log.info("%s: %d rows of %d days loaded, mark %s", name, loaded, len(days), latest)
+    return IngestReport(latest, loaded, days, due.missing_months)
 
 
 def split_by_lateness(feed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -28,7 +28,7 @@ def bootstrap_mean(
     resamples: int = 1000,
     confidence: float = 0.95,
     seed: int = 0,
-    shard_ranks: int = 4096,
+    shard_ranks: int = 2048,
 ) -> DataFrame:
     """Each group's ``n`` and ``mean``, and the ``low`` and ``high`` percentile of resampled means.
 

@@ -1,36 +1,20 @@
 """Appends that are described from the files they left behind."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.sinks.tables import Table
 
 
-@dataclass(frozen=True)
-class LoadAudit:
-    """The table ``before`` an append, and the ``day_rows`` added per ``day`` (null if undated)."""
-
-    before: DataFrame
-    rows_loaded: int
-    days: DataFrame
-
-    def report(self) -> DataFrame:
-        """``days``, with the table's earlier row count and the load's own on every row."""
-        counts = {"rows_before": self.before.count(), "rows_loaded": self.rows_loaded}
-        return self.days.withColumns({name: F.lit(n).cast("long") for name, n in counts.items()})
-
+def audit_load(table: Table, rows: DataFrame, date_column: str) -> DataFrame:
+    """Append rows, and report the ``day_rows`` written per ``day``, undated ones under null.
 
-def audit_load(table: Table, rows: DataFrame, date_column: str) -> LoadAudit:
-    """Append rows, and audit them by reading back only the files that the append added."""
-    # A frame keeps the list of files that it was created with.
-    before = table.scan()
-    earlier_files = set(before.inputFiles())
-    rows_loaded = table.append(rows)
-    after = table.scan()
-    added = sorted({path.rsplit("/", 1)[1] for path in set(after.inputFiles()) - earlier_files})
-    # File names carry the id of their write, and Spark applies this filter while listing files.
-    new_rows = after.where(F.col("_metadata.file_name").isin(added))
-    day = F.col(date_column).cast("date").alias("day")
-    return LoadAudit(before, rows_loaded, new_rows.groupBy(day).agg(F.count("*").alias("day_rows")))
+    Every row of the report also has the table's ``rows_before`` and the append's ``rows_loaded``.
+    """
+    rows_before = table.read().count()
+    rows_loaded, written = table.append_and_read_back(rows)
+    return written.groupBy(F.col(date_column).cast("date").alias("day")).agg(
+        F.count("*").alias("day_rows"),
+        F.lit(rows_before).cast("long").alias("rows_before"),
+        F.lit(rows_loaded).cast("long").alias("rows_loaded"),
+    )

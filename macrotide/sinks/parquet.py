@@ -1,30 +1,60 @@
-"""The one way in which stored Parquet data is written."""
+"""The one way in which stored Parquet data is written and read back."""
 
-import secrets
+from collections.abc import Sequence
+from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from macrotide.sinks.partitioning import folder_key
+from macrotide.sources.datasets import local_table
 
 MAX_FILE_ROWS = 1_000_000
 
 
+@dataclass(frozen=True)
+class Written:
+    """What one write added: how many rows, to which partitions, in files named how."""
+
+    rows: int
+    partition_keys: list[str]
+    file_prefix: str
+
+
 def write_batched(
     rows: DataFrame,
     folder: str,
     partition_column: str | None = None,
     max_rows: int = MAX_FILE_ROWS,
-) -> int:
-    """Add rows to a Parquet folder in files of at most ``max_rows``, and return their number."""
+) -> Written:
+    """Add rows to a Parquet folder, in files of at most ``max_rows``."""
+    measures = [F.count("*").alias("rows")]
     if partition_column:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         rows = rows.hint("rebalance", partition_column)
-    written = Observation()
+        measures.append(F.collect_set(folder_key(F.col(partition_column))).alias("keys"))
+
+    write_id, seen = uuid4(), Observation()
+    prefix = f"part-{write_id.hex[:12]}"
     writer = (
-        rows.observe(written, F.count("*").alias("rows"))
+        rows.observe(seen, *measures)
         .write.mode("append")
         .option("maxRecordsPerFile", max_rows)
+        .option("mapreduce.output.basename", prefix)
         # With a working folder of its own, a commit cannot pick up the tasks of a crashed write.
-        .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        .option("mapreduce.job.application.attempt.id", write_id.int % 2**31)
     )
     writer.parquet(folder, partitionBy=partition_column)
-    return written.get["rows"]
+    measured = seen.get
+    return Written(measured["rows"], list(measured.get("keys", ())), prefix)
+
+
+def read_folders(
+    spark: SparkSession, folders: Sequence[str], schema: StructType, file_prefix: str = ""
+) -> DataFrame:
+    """The Parquet files in any number of folders, or only those whose names start in one way."""
+    if not folders:
+        return local_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*sorted(folders), pathGlobFilter=f"{file_prefix}*")

@@ -3,11 +3,14 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.dates import GRAINS, format_period
 
+# What Spark calls the folder of a null partition key.
+NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class TimePartitioning:
@@ -25,13 +28,17 @@ class TimePartitioning:
     def name(self) -> str:
         return f"{self.field}_{self.grain.lower()}"
 
-    def key(self, value: Column) -> Column:
-        return format_period(value, self.grain)
+    def key(self) -> Column:
+        return format_period(F.col(self.field), self.grain)
+
+    def between(self, first: date, last: date) -> Column:
+        """Whether a row falls on one of the days from ``first`` through ``last``."""
+        return F.col(self.field).cast("date").between(first, last)
 
-    def bounds(self, first: date, last: date) -> tuple[Column, Column]:
-        """The first and last moment of a range of whole days."""
-        moments = (f"{first} 00:00:00", f"{last} 23:59:59.999999")
-        return tuple(F.lit(moment).cast("timestamp_ntz") for moment in moments)
+    def overlaps(self, key: str, first: date, last: date) -> bool:
+        """Whether the partition of this key can hold any of those days."""
+        period = key.partition("T")[0]
+        return str(first)[: len(period)] <= period <= str(last)[: len(period)]
 
 
 @dataclass(frozen=True)
@@ -50,12 +57,16 @@ class RangePartitioning:
     def name(self) -> str:
         return f"{self.field}_range"
 
-    def key(self, value: Column) -> Column:
-        number = value.cast("long")
-        return number - F.pmod(number, F.lit(self.interval))
+    def key(self) -> Column:
+        return F.col(self.field) - F.pmod(self.field, F.lit(self.interval))
 
-    def bounds(self, first: int, last: int) -> tuple[Column, Column]:
-        return F.lit(first), F.lit(last)
+    def between(self, first: int, last: int) -> Column:
+        """Whether a row's number is from ``first`` through ``last``."""
+        return F.col(self.field).between(first, last)
+
+    def overlaps(self, key: str, first: int, last: int) -> bool:
+        """Whether the partition of this key can hold any of those numbers."""
+        return first - self.interval < int(key) <= last
 
 
 @dataclass(frozen=True)
@@ -64,14 +75,23 @@ class HashPartitioning:
 
     field: str
     buckets: int
-    key_type = "long"
 
     @property
     def name(self) -> str:
         return f"{self.field}_bucket"
 
-    def key(self, value: Column) -> Column:
-        return F.pmod(F.xxhash64(value), F.lit(self.buckets))
+    def key(self) -> Column:
+        return F.pmod(F.xxhash64(self.field), F.lit(self.buckets))
 
 
 Partitioning = TimePartitioning | RangePartitioning | HashPartitioning
+
+
+def folder_key(key: Column) -> Column:
+    """A partition key as it is spelled in the name of its folder."""
+    return F.coalesce(key.cast("string"), F.lit(NULL_KEY))
+
+
+def keys_of(rows: DataFrame, rule: Partitioning) -> set[str]:
+    """The :func:`folder_key` of each partition that some rows fall in."""
+    return {row[0] for row in rows.select(folder_key(rule.key())).distinct().collect()}

@@ -16,12 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macrotide import files
-from macrotide.sinks.parquet import write_batched
-from macrotide.sinks.partitioning import Partitioning
-from macrotide.sources.datasets import local_table
+from macrotide.sinks.parquet import read_folders, write_batched
+from macrotide.sinks.partitioning import Partitioning, keys_of
 
-# The folder name that Spark gives to a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _CHANGE = re.compile(r"v([0-9]+)-[0-9a-f]+")
 
 
@@ -135,17 +132,14 @@ class SnapshotTable(Snapshots):
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.location}/{folder}" for folder in folders]
-        if not paths:
-            return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return read_folders(self.spark, paths, self.schema)
 
     def _touched(self, base: Snapshot, rows: DataFrame) -> list[str]:
-        rule = self.partitioning
-        if rule is None or not base.folders:
+        if self.partitioning is None or not base.folders:
             return list(base.folders)
-        key = F.coalesce(rule.key(F.col(rule.field)).cast("string"), F.lit(_NULL_PARTITION))
-        names = {f"{rule.name}={row[0]}" for row in rows.select(key).distinct().collect()}
-        return [folder for folder in base.folders if folder.rpartition("/")[2] in names]
+        field = self.schema[self.partitioning.field]
+        keys = keys_of(rows.select(F.col(field.name).cast(field.dataType)), self.partitioning)
+        return [folder for folder in base.folders if folder.rpartition("=")[2] in keys]
 
     def _change(
         self, base: Snapshot, kept: Iterable[str], rows: DataFrame, batch_id: int | None
@@ -154,12 +148,10 @@ class SnapshotTable(Snapshots):
         path = f"{self.location}/{folder}"
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         if rule := self.partitioning:
-            keyed = rows.withColumn(rule.name, rule.key(F.col(rule.field)))
-            count = write_batched(keyed, path, rule.name)
-            names = files.list_names(self.spark, path)
-            written = [f"{folder}/{name}" for name in names if name.startswith(f"{rule.name}=")]
+            written = write_batched(rows.withColumn(rule.name, rule.key()), path, rule.name)
+            added = [f"{folder}/{rule.name}={key}" for key in written.partition_keys]
         else:
-            count = write_batched(rows, path)
-            written = [folder] if count else []
-        self._publish(base, [*kept, *written], batch_id)
-        return count
+            written = write_batched(rows, path)
+            added = [folder] if written.rows else []
+        self._publish(base, [*kept, *added], batch_id)
+        return written.rows

@@ -1,15 +1,17 @@
 """Append-only tables: a Parquet folder with its declaration stored beside the data."""
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macrotide import files
 from macrotide.operators.joins import join_lookup, join_nulls_equal
-from macrotide.sinks.parquet import MAX_FILE_ROWS, write_batched
+from macrotide.sinks.parquet import MAX_FILE_ROWS, Written, read_folders, write_batched
+from macrotide.sinks.partitioning import NULL_KEY, keys_of
 from macrotide.sinks.specs import TableSpec
 
 _DECLARATION = "_table.json"
@@ -30,10 +32,6 @@ class Table:
             schema.add(self.spec.partition_column, self.spec.partitioning.key_type)
         return schema
 
-    def _partition_key(self) -> Column:
-        rule = self.spec.partitioning
-        return rule.key(F.col(rule.field))
-
     def scan(self) -> DataFrame:
         """All rows, with the partition column if there is one."""
         return self.spark.read.schema(self._stored_schema).parquet(self.location)
@@ -45,32 +43,31 @@ class Table:
     def read_between(self, first: date | int, last: date | int) -> DataFrame:
         """Rows whose partition field lies in a range of days or numbers, ends included.
 
-        Only the partitions that overlap the range are opened.
+        Partitions outside the range are not even listed, which on a large table takes longer than
+        reading a few of them.
         """
         rule = self.spec.partitioning
         if rule is None:
             raise ValueError(f"table {self.spec.name} is not partitioned")
-        low, high = rule.bounds(first, last)
-        overlapping = F.col(self.spec.partition_column).between(rule.key(low), rule.key(high))
-        in_range = self.scan().where(overlapping & F.col(rule.field).between(low, high))
-        return in_range.select(*self.spec.schema.names)
-
-    def read_since(self, column: str, day: date | None) -> DataFrame:
-        """Rows dated on or after a day, skipping partitions where possible; all if day is None."""
-        if day is None:
+        keys = [key for key in self._stored_keys() - {NULL_KEY} if rule.overlaps(key, first, last)]
+        return self._read_partitions(keys).where(rule.between(first, last))
+
+    def read_since(self, column: str, start: date | datetime | None) -> DataFrame:
+        """Rows from the day of ``start`` on, skipping partitions where possible; or all."""
+        if start is None:
             return self.read()
-        day = date.fromordinal(day.toordinal())
+        day = start.date() if isinstance(start, datetime) else start
         if self.spec.partitioning and self.spec.partitioning.field == column:
             return self.read_between(day, date.max)
         return self.read().where(F.col(column) >= day)
 
-    def without_stored_keys(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+    def without_stored_keys(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key the table lacks, checking only their own partitions."""
-        stored = self.scan()
-        if self.spec.partitioning and self.spec.partitioning.field in keys:
-            touched = [row[0] for row in rows.select(self._partition_key()).distinct().collect()]
-            folder = F.col(self.spec.partition_column)
-            stored = stored.where(folder.isin(touched) | (folder.isNull() & F.lit(None in touched)))
+        rule = self.spec.partitioning
+        if rule and rule.field in keys:
+            stored = self._read_partitions(self._stored_keys() & keys_of(rows, rule))
+        else:
+            stored = self.read()
         # The table is by far the larger side, so it is first narrowed to the offered keys.
         found = join_lookup(stored, rows.select(*keys), keys, "left_semi", nulls_equal=True)
         return join_nulls_equal(rows, found.select(*keys).distinct(), keys, "left_anti")
@@ -80,10 +77,12 @@ class Table:
 
         Rows that do not fit the declaration are refused before anything is written.
         """
-        bound = self.spec.conform(rows)
-        if self.spec.partitioning:
-            bound = bound.withColumn(self.spec.partition_column, self._partition_key())
-        return write_batched(bound, self.location, self.spec.partition_column, max_file_rows)
+        return self._write(rows, max_file_rows).rows
+
+    def append_and_read_back(self, rows: DataFrame) -> tuple[int, DataFrame]:
+        """Like :meth:`append`, but also return a scan of just the files that were added."""
+        written = self._write(rows, MAX_FILE_ROWS)
+        return written.rows, self._read_partitions(written.partition_keys, written.file_prefix)
 
     def register(self, database: str) -> None:
         """Make the table and its current partitions available to Spark SQL in ``database``."""
@@ -100,6 +99,21 @@ class Table:
             self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)
 
+    def _write(self, rows: DataFrame, max_file_rows: int) -> Written:
+        bound = self.spec.conform(rows)
+        if self.spec.partitioning:
+            bound = bound.withColumn(self.spec.partition_column, self.spec.partitioning.key())
+        return write_batched(bound, self.location, self.spec.partition_column, max_file_rows)
+
+    def _stored_keys(self) -> set[str]:
+        entries = (name.partition("=") for name in files.list_names(self.spark, self.location))
+        return {key for column, _, key in entries if column == self.spec.partition_column}
+
+    def _read_partitions(self, keys: Iterable[str], file_prefix: str = "") -> DataFrame:
+        column = self.spec.partition_column
+        folders = [f"{self.location}/{column}={key}" for key in keys] if column else [self.location]
+        return read_folders(self.spark, folders, self.spec.schema, file_prefix)
+
 
 @dataclass(frozen=True)
 class Warehouse:

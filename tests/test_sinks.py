@@ -124,7 +124,7 @@ def test_an_audit_describes_only_its_own_append(warehouse, events):
     table = warehouse.ensure(TableSpec("events", EVENTS, BY_MONTH))
     batches = [events((MARCH, 1)), events((MARCH, 1), (MARCH, 2), (None, 3)), events()]
     audits = [audit_load(table, batch, "moment") for batch in batches]
-    assert [rows_of(audit.report()) for audit in audits] == [
+    assert [rows_of(audit) for audit in audits] == [
         [(MARCH.date(), 1, 0, 1)],
         [(None, 1, 1, 3), (MARCH.date(), 2, 1, 3)],
         [],
