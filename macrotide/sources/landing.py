@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
@@ -57,6 +57,11 @@ def find_months(
     )
 
 
+def seq_by_position(file_number: Column) -> Column:
+    """A ``seq`` for a scan of files that have none: by file, and then by row within the file."""
+    return file_number.cast("long") * _ROWS_PER_FILE + F.col("_metadata.row_index")
+
+
 def read_dated(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """Read Parquet files with a declared schema, however their writer chose to store ``date``.
 
@@ -92,9 +97,8 @@ def read_deliveries(
         return local_table(spark, [], schema)
     paths = [files.literal_path(f"{landing}/{name}") for name in names]
     file_name = F.col("_metadata.file_name")
-    file_start = F.array_position(F.lit(list(names)), file_name) * _ROWS_PER_FILE
     origin = {
-        "seq": F.coalesce("seq", file_start + F.col("_metadata.row_index")),
+        "seq": F.coalesce("seq", seq_by_position(F.array_position(F.lit(list(names)), file_name))),
         "source_file": F.coalesce("source_file", file_name),
     }
     return read_dated(spark, paths, schema).withColumns(origin)

@@ -3,9 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from macrotide.sources.datasets import SCHEMAS
+from macrotide.sources.landing import seq_by_position
 
 
 @dataclass(frozen=True)
@@ -23,11 +25,22 @@ CATCH_UP = Pace()
 
 
 def watch(spark: SparkSession, landing: str, dataset: str, pace: Pace) -> DataFrame:
-    """Stream the Parquet files in a folder and its subfolders, with a raw table's schema."""
+    """Stream the Parquet files in a folder and its subfolders, with a raw table's schema.
+
+    Files that lack the table's ``seq`` are ordered by the ``yyyy-MM`` or ``yyyy-MM-dd`` in their
+    names. A file with neither fails the stream, since nothing says which of its rows came first.
+    """
     reader = spark.readStream.schema(SCHEMAS[dataset]).option("recursiveFileLookup", True)
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
-    return reader.parquet(landing)
+    rows = reader.parquet(landing)
+    if "seq" not in rows.columns:
+        return rows
+
+    name = F.col("_metadata.file_name")
+    day = F.regexp_substr(name, F.lit("[0-9]{4}-[0-9]{2}(-[0-9]{2})?")).try_cast("date")
+    complaint = F.raise_error(F.format_string("%s has neither seq nor a date in its name", name))
+    return rows.withColumn("seq", F.coalesce("seq", seq_by_position(F.unix_date(day)), complaint))
 
 
 def start(writer: DataStreamWriter, location: str, pace: Pace) -> StreamingQuery:

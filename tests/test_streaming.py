@@ -90,6 +90,19 @@ def test_prices_are_stored_once_and_late_ones_dropped(
     assert [amount for (amount,) in rows_of(table.read(), "price")] == expected
 
 
+def test_files_without_seq_are_ordered_by_their_names_or_refused(warehouse, landing):
+    table = warehouse.ensure(PRICE_HISTORY)
+    for month, amounts in (("2024-02", [3.0]), ("2024-01", [2.0, 1.0])):
+        rows = [price(None, "2024-01-02", amount) for amount in amounts]
+        land(Path(landing, f"prices_{month}.parquet"), "price_feed", rows)
+    start_price_ingest(landing, table).awaitTermination()
+    assert rows_of(table.read(), "price") == [(2.0,)]
+
+    land(Path(landing, "undated.parquet"), "price_feed", [price(None, "2024-03-01", 4.0)])
+    with pytest.raises(StreamingQueryException, match="undated.parquet has neither seq"):
+        start_price_ingest(landing, table).awaitTermination()
+
+
 def test_late_rows_update_their_week_and_a_replay_does_not(
     spark, landing, location, deliver, run_with_a_stop
 ):
