@@ -1,5 +1,7 @@
 """Calendar arithmetic on dates and zone-less timestamps, independent of the session's zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,11 @@ _LABEL_PARTS = {"DAY": 3, "MONTH": 2, "YEAR": 1}
 GRAINS = ("HOUR", *_LABEL_PARTS)
 
 
+def day_literal(day: date | None) -> Column:
+    """A day as a constant. ``lit`` fails on years below 1000, which dirty data can hold."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def year_to_date(year: Column) -> Column:
     """1 January of a year from 1 to 9999; null for any other number."""
     return F.when(year.between(1, 9999), F.make_date(year.try_cast("int"), F.lit(1), F.lit(1)))

@@ -391,3 +391,25 @@ SELECT market_id, dataset, tenure, date_trunc('month', trading_date)::DATE AS mo
        sum(tot_vol * tra_yie_close) FILTER (tot_vol > 0) / volume AS weighted_close
 FROM quotes GROUP BY 1, 2, 3, 4
 """
+
+VALUATIONS = f"""
+WITH {QUOTES}, securities AS (FROM quotes WHERE dataset = 'government_securities'), timed AS (
+    SELECT *,
+           (12 * (maturity_year - year(trading_date)) + maturity_month - month(trading_date))::INT
+               AS remaining_months
+    FROM securities
+), payments AS (
+    SELECT seq, months / 12 AS years,
+           (coupon + 100 * (months = remaining_months)::INT)
+           / pow(1 + tra_yie_close / 100, months / 12) AS present_value
+    FROM (
+        SELECT *, unnest(generate_series(remaining_months, 0, -12)) AS months FROM timed
+        WHERE coupon >= 0 AND tra_yie_close > 0 AND remaining_months <= 1200
+    )
+)
+SELECT market_id, tenure, trading_date, coupon, tra_yie_close, remaining_months,
+       round(sum(present_value) - coupon * (1 - min(years)), 9) AS clean_price,
+       round(sum(years * present_value) / sum(present_value) / (1 + tra_yie_close / 100), 9)
+           AS modified_duration
+FROM timed LEFT JOIN payments USING (seq) GROUP BY 1, 2, 3, 4, 5, 6
+"""

@@ -8,7 +8,7 @@ from macrotide.functions.text import normalise_label
 from macrotide.models.clustering import k_means
 from macrotide.models.effects import ridge_effects
 from macrotide.operators.components import link_by_traits
-from macrotide.operators.joins import join_totals
+from macrotide.operators.joins import join_lookup, join_totals
 from macrotide.operators.ordering import OrderedGroups
 from macrotide.plans.prices.observations import observations, series_observations
 from macrotide.scratch import materialize
@@ -70,6 +70,20 @@ def duplicate_groups(premises: DataFrame) -> DataFrame:
     return sized.select("premise_code", F.col("root").alias("group_code"), "group_size")
 
 
+def merged_histories(feed: DataFrame, premises: DataFrame) -> DataFrame:
+    """Monthly prices per item of each shop that has several codes, under its ``group_code``.
+
+    Few shops do, so the feed is narrowed to them before it is shuffled. A visit that was recorded
+    under two of a shop's codes counts once.
+    """
+    linked = materialize(duplicate_groups(premises).where(F.col("group_size") > 1))
+    visits = join_lookup(feed, linked.drop("group_size"), ["premise_code"], "inner")
+    seen = observations(visits.withColumn("premise_code", F.col("group_code")))
+    return seen.groupBy(F.col("premise_code").alias("group_code"), *_BASKET).agg(
+        F.count("*").alias("observations"), F.avg("price").alias("mean_price")
+    )
+
+
 def premise_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How dear each shop is, allowing for which items it sells and when it was visited."""
     return price_levels(read_dataset(spark, data_dir, "price_feed"))
@@ -83,3 +97,10 @@ def segment_premises(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_duplicate_premises(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of codes that belong to one shop, so that its price history can be followed."""
     return duplicate_groups(read_dataset(spark, data_dir, "premise_lookup"))
+
+
+def merged_premise_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One unbroken monthly price history for each shop that was registered more than once."""
+    return merged_histories(
+        read_dataset(spark, data_dir, "price_feed"), read_dataset(spark, data_dir, "premise_lookup")
+    )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrotide.functions.dates import format_period, midnight, month_of
+from macrotide.functions.dates import day_literal, format_period, midnight, month_of
 from macrotide.functions.numbers import is_positive, nan_to_null
 from macrotide.functions.text import parse_date
 from macrotide.operators.joins import join_lookup
@@ -67,6 +67,8 @@ def months_due(feed: DataFrame, mark: date | None, today: date) -> DataFrame:
 
     Without a mark the list starts at the earliest monthly file.
     """
+    if mark:
+        feed = feed.where(F.col("source_file") >= f"prices_{mark.isoformat()[:7]}")
     per_file = feed.groupBy("source_file").agg(
         F.count("*").alias("row_count"),
         F.count_if(is_after(F.col("date"), mark)).alias("new_rows"),
@@ -74,8 +76,9 @@ def months_due(feed: DataFrame, mark: date | None, today: date) -> DataFrame:
     label = F.regexp_extract("source_file", rf"\A{MONTHLY_PRICE_FILE}\z", 1)
     landed = per_file.withColumn("month", parse_date(F.concat(label, F.lit("-01"))))
 
-    start = F.coalesce(F.lit(mark), F.min("month")).alias("start")
-    due = month_spine(landed.agg(start), F.col("start"), F.lit(today))
+    start = mark or landed.agg(F.min("month")).first()[0]
+    one_row = feed.sparkSession.range(1, numPartitions=1)
+    due = month_spine(one_row, day_literal(start), day_literal(today))
     return due.join(landed, "month", "left").select(
         format_period(F.col("month"), "MONTH").alias("month"),
         F.coalesce("row_count", F.lit(0)).alias("row_count"),
@@ -98,7 +101,7 @@ def disagreements(archive: DataFrame, feed: DataFrame) -> DataFrame:
     annual_files = archive.where(F.col("source_file").startswith(ANNUAL_PRICE_PREFIX))
     annual = side(annual_files, parse_date(F.col("date")), "archive")
     # Plain bounds let the Parquet reader skip most of the feed, which is by far the larger side.
-    first, last = (F.lit(month) for month in annual.agg(F.min("month"), F.max("month")).first())
+    first, last = map(day_literal, annual.agg(F.min("month"), F.max("month")).first())
     start, end = midnight(first), midnight(F.add_months(last, 1))
     in_reach = (F.col("date") >= start) & (F.col("date") < end)
     monthly = side(feed.where(in_reach), F.col("date").cast("date"), "feed")

@@ -300,3 +300,14 @@ WITH RECURSIVE shops AS (
 )
 SELECT premise_code, min(reached) AS group_code, count(*) AS group_size FROM reach GROUP BY ALL
 """
+
+MERGED_HISTORIES = f"""
+SELECT group_code, item_code, date_trunc('month', date)::DATE AS month, count(*) AS observations,
+       avg(price) AS mean_price
+FROM (
+    FROM price_feed JOIN ({DUPLICATE_PREMISES}) USING (premise_code)
+    WHERE group_size > 1 AND {KEYED}
+    QUALIFY seq = min(seq) OVER (PARTITION BY date, group_code, item_code)
+)
+WHERE {USABLE_PRICE} GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from macrotide.jobs import marks, trials
-from macrotide.plans.bonds import curves, movements, regimes, service, study
+from macrotide.plans.bonds import curves, movements, regimes, service, study, valuation
 from macrotide.plans.bonds import quality as bond_quality
 from macrotide.plans.funds import returns
 from macrotide.plans.labour import onset, recession, states, trends
@@ -45,6 +45,7 @@ _ALL = (
     premises.premise_price_levels,
     premises.segment_premises,
     premises.link_duplicate_premises,
+    premises.merged_premise_prices,
     forecast.forecast_item_prices,
     forecast.price_forecast_errors,
     service.decode_bond_responses,
@@ -78,6 +79,7 @@ _ALL = (
     movements.monthly_yield_bars,
     movements.yield_series_bands,
     regimes.detect_yield_regimes,
+    valuation.bond_clean_prices,
     recession.recession_signal,
     recession.labour_rolling_means,
     recession.first_recession_crossing,

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.functions.dates import GRAINS, format_period
+from macrotide.functions.dates import GRAINS, day_literal, format_period
 
 # What Spark calls the folder of a null partition key.
 NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
@@ -33,7 +33,7 @@ class TimePartitioning:
 
     def between(self, first: date, last: date) -> Column:
         """Whether a row falls on one of the days from ``first`` through ``last``."""
-        return F.col(self.field).cast("date").between(first, last)
+        return F.col(self.field).cast("date").between(day_literal(first), day_literal(last))
 
     def overlaps(self, key: str, first: date, last: date) -> bool:
         """Whether the partition of this key can hold any of those days."""

@@ -1,5 +1,7 @@
 """JSON envelope files: ``{"data": [record, ...], "meta": {"data_sources": [...]}}``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -36,13 +38,19 @@ def parse_envelopes(documents: DataFrame, record: StructType, **meta_fields: str
     return parsed.select("file_name", F.col("envelope").isNotNull().alias("readable"), "envelope.*")
 
 
+def _one_row_each(
+    rows: DataFrame, structs: Column, number: str, keep: Sequence[str | Column]
+) -> DataFrame:
+    kept = rows.select(*keep, structs.alias("_list"))
+    elements = kept.select("*", F.posexplode("_list").alias("_index", "_element"))
+    return elements.select(*kept.columns[:-1], (F.col("_index") + 1).alias(number), "_element.*")
+
+
 def envelope_records(envelopes: DataFrame, *keep: str | Column) -> DataFrame:
     """One row per element of ``data``: the ``keep`` columns, ``record_no`` from 1, its fields."""
-    elements = envelopes.select("*", F.posexplode("data").alias("_index", "_record"))
-    return elements.select(*keep, (F.col("_index") + 1).alias("record_no"), "_record.*")
+    return _one_row_each(envelopes, F.col("data"), "record_no", keep)
 
 
 def explode_sources(rows: DataFrame, sources: Column, *keep: str | Column) -> DataFrame:
     """One row per source in a list: the ``keep`` columns, ``source_no`` from 1 and its fields."""
-    elements = rows.select("*", F.posexplode(sources).alias("_index", "_source"))
-    return elements.select(*keep, (F.col("_index") + 1).alias("source_no"), "_source.*")
+    return _one_row_each(rows, sources, "source_no", keep)

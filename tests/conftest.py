@@ -46,7 +46,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    """A sample with enough rows to judge a statistical model by."""
+    """A sample with enough rows to assess a statistical model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -88,7 +88,8 @@ def _price_archive(random: Random, feed: list[tuple]) -> list[tuple]:
         for _, _, moment, shop, item, price in feed
         if moment and moment < datetime(2022, 4, 1)
     ]
-    return _in_arrival_order(random, [*rows, *rows[:9], (names[0], "2022-01-03", 55, 55, 1.0)])
+    unmatched = [(names[0], day, 55, 55, 1.0) for day in ("2022-01-03", "0001-01-01", "9999-12-31")]
+    return _in_arrival_order(random, [*rows, *rows[:9], *unmatched])
 
 
 def _bond_record(random: Random, day: date, years: int, level: float) -> dict:

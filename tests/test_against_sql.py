@@ -32,6 +32,7 @@ STATEMENTS = {
     "chained_price_index": price_sql.CHAINED_INDEX,
     "item_price_correlation": price_sql.CHANGE_CORRELATIONS,
     "link_duplicate_premises": price_sql.DUPLICATE_PREMISES,
+    "merged_premise_prices": price_sql.MERGED_HISTORIES,
     "decode_bond_responses": bond_sql.DECODED_RESPONSES,
     "order_bond_responses": bond_sql.ORDERED_RESPONSES,
     "flatten_bond_responses": bond_sql.RESPONSE_FIELDS,
@@ -59,6 +60,7 @@ STATEMENTS = {
     "yield_shock_windows": bond_sql.SHOCKS,
     "rolling_yield_volatility": bond_sql.VOLATILITY,
     "monthly_yield_bars": bond_sql.MONTHLY_BARS,
+    "bond_clean_prices": bond_sql.VALUATIONS,
     "recession_signal": labour_sql.SIGNAL,
     "labour_rolling_means": labour_sql.MOVING_AVERAGES,
     "first_recession_crossing": labour_sql.CROSSINGS,
