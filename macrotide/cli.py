@@ -187,6 +187,12 @@ def _refresh_bonds(spark: SparkSession, options: Namespace) -> None:
     print(f"{done.records_added} records added")
 
 
+@_command("compact-bonds", "--history")
+def _compact_bonds(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small folders that daily refreshes leave in the stored bond histories."""
+    BondHistory(spark, options.history).compact()
+
+
 @_command("export-bonds", "--history", "--output")
 def _export_bonds(spark: SparkSession, options: Namespace) -> None:
     """Publish the stored bond histories as JSON envelopes, and print their folder."""

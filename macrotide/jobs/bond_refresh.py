@@ -90,6 +90,10 @@ class BondHistory:
         log.info("%d bond records added", added)
         return RefreshReport(added, gaps)
 
+    def compact(self) -> None:
+        """Rewrite the records as one folder per year; every refresh adds small ones."""
+        self._records.replace(self._records.read())
+
     def _append_new(self, sent: DataFrame) -> int:
         """Append unknown records, so that a later update of a quote gets a higher ``seq``."""
         arrival = ["about", "last_updated", "response_id", "record_no"]

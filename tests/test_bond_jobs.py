@@ -66,6 +66,14 @@ def test_a_refresh_appends_new_text_in_order_and_only_once(history, responses):
     assert history.records().count() == 9
 
 
+def test_compaction_keeps_every_record_in_fewer_files(history, responses):
+    history.refresh(responses, TODAY)
+    before = history.records()
+    history.compact()
+    assert rows_of(history.records()) == rows_of(before)
+    assert len(history.records().inputFiles()) < len(before.inputFiles())
+
+
 def test_a_stop_while_saving_leaves_the_previous_history(history, responses, monkeypatch):
     before = rows_of(history.records())
     monkeypatch.setattr(files, "write_note", lambda *_: 1 / 0)

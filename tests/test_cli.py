@@ -3,6 +3,7 @@
 import pytest
 
 from macrotide.cli import main
+from macrotide.jobs.loads import FUND_DIVIDENDS
 from macrotide.reports import REPORTS
 from macrotide.sources.datasets import dataset_path
 from tests.comparison import data_files, rows_of
@@ -62,6 +63,39 @@ def test_bonds_go_from_import_to_typed_tables(run, sample_dir, tmp_path):
     )
     run("import-bonds", records=records, sources=sources, history=history)
     assert int(run("refresh-bonds", responses=responses, history=history).split()[0]) > 0
+    run("compact-bonds", history=history)
     run("export-bonds", history=history, output=tmp_path / "export")
     run("load", "bonds", tmp_path / "export", warehouse=tmp_path / "warehouse")
     assert data_files(tmp_path / "warehouse/government_securities/trading_date_year=2024")
+    study = run("bond-study", history=history, output=tmp_path / "study").strip()
+    assert data_files(f"{study}/quarterly_volume")
+
+
+def test_the_signal_of_one_file_is_shown(run, sample_dir):
+    assert "recession_start" in run("recession-signal", dataset_path(sample_dir, "labour_force"))
+
+
+def test_csv_rows_reach_a_registered_table(spark, run, warehouse, tmp_path):
+    warehouse.ensure(FUND_DIVIDENDS)
+    table = {"table": FUND_DIVIDENDS.name, "warehouse": f"file://{warehouse.location}"}
+    (tmp_path / "more.csv").write_text("a,b,c,d\nsteady,2020-01-01,4.5,\n")
+    assert run("append-csv", tmp_path / "more.csv", **table) == "1 rows loaded\n"
+    run("register", **table, database="default")
+    assert rows_of(spark.table(FUND_DIVIDENDS.name), "fund", "dividend") == [("steady", 4.5)]
+
+
+@pytest.mark.parametrize(
+    ("command", "dataset", "target"),
+    [
+        ("stream-prices", "price_feed", "warehouse"),
+        ("stream-weekly-prices", "price_feed", "output"),
+        ("stream-bond-quotes", "bond_responses", "output"),
+        ("stream-recession-alerts", "labour_force", "output"),
+    ],
+)
+def test_a_stream_catches_up_and_stops(run, sample_dir, tmp_path, command, dataset, target):
+    flags = {"landing": f"{dataset_path(sample_dir, dataset)}*", target: tmp_path}
+    if command == "stream-weekly-prices":
+        flags["premises"] = dataset_path(sample_dir, "premise_lookup")
+    run(command, **flags)
+    assert data_files(tmp_path)
