@@ -2,7 +2,6 @@
 
 import json
 import re
-from contextlib import ExitStack
 from typing import Any
 from uuid import uuid4
 
@@ -57,18 +56,19 @@ def write_note(spark: SparkSession, path: str, content: dict) -> None:
         raise FileExistsError(path)
 
 
-def make_transient_folder(
-    spark: SparkSession, parent: str, prefix: str, lifetime: ExitStack | None = None
-) -> str:
-    """Make a uniquely named folder that lasts until ``lifetime`` or the application ends.
+class TransientFolder:
+    """A new, uniquely named folder that lasts until it is removed or the application ends.
 
-    This new folder is the only kind of path that the package ever removes.
+    Such a folder is the only kind of path that the package ever removes.
     """
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    file_system, created = _locate(spark, folder)
-    file_system.mkdirs(created)
-    if lifetime is None:
-        file_system.deleteOnExit(created)
-    else:
-        lifetime.callback(file_system.delete, created, True)
-    return folder
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._file_system, self._created = _locate(spark, self.path)
+        self._file_system.mkdirs(self._created)
+        self._file_system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        """Remove the folder now. Doing so twice is harmless."""
+        self._file_system.delete(self._created, True)
+        self._file_system.cancelDeleteOnExit(self._created)

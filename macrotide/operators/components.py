@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.operators.ordering import OrderedGroups
-from macrotide.scratch import materialize
+from macrotide.scratch import Slot
 
 
 def _with_least(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -46,6 +46,21 @@ def _only_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 
+def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
+    """Connect the nodes at the two ends of each link, through chains of any length.
+
+    Returns ``node`` and ``root``, the least node of its component, for every node that is not
+    itself a root.
+    """
+    proper = links.where(F.col(first) != F.col(second))
+    ends = [F.greatest(first, second).alias("high"), F.least(first, second).alias("low")]
+    slot = Slot()
+    edges = slot.replace(proper.select(*ends).distinct())
+    while not _only_stars(edges):
+        edges = slot.replace(_small_star(slot.replace(_large_star(edges))))
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
 def link_by_traits(traits: DataFrame, node: str, trait: Sequence[str]) -> DataFrame:
     """Connect nodes that share a trait, through chains of any length.
 
@@ -53,9 +68,5 @@ def link_by_traits(traits: DataFrame, node: str, trait: Sequence[str]) -> DataFr
     itself a root. The holders of a trait are tied to their least member rather than to each other,
     so a common trait gives as many edges as it has holders.
     """
-    holders = _with_least(traits, trait, node).where(F.col(node) != F.col("least"))
-    ties = holders.select(F.col(node).alias("high"), F.col("least").alias("low"))
-    edges = materialize(ties.distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.select(F.col("high").alias(node), F.col("low").alias("root"))
+    ties = _with_least(traits, trait, node)
+    return connected_components(ties, node, "least").withColumnRenamed("node", node)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrotide import settings
-from macrotide.operators.sizing import fits_broadcast, hot_keys, key_hash
+from macrotide.operators.sizing import MOST_HOT_KEYS, fits_broadcast, hot_keys, key_hash
 from macrotide.scratch import materialize
 
 
@@ -24,6 +24,7 @@ class LookupJoin:
 
     A lookup that was measured to be small is broadcast. Otherwise both sides are shuffled, and the
     facts of each hot key are salted over all tasks, each of which gets a copy of its lookup row.
+    If there are more hot keys than can be listed, every key is salted.
     """
 
     keys: Sequence[str]
@@ -46,7 +47,8 @@ class LookupJoin:
             lookup = F.broadcast(lookup)
         elif self.hot:
             tasks = settings.shuffle_partitions(facts.sparkSession)
-            salts = F.when(key_hash(keys).isin(*self.hot), tasks).otherwise(1)
+            is_hot = F.lit(len(self.hot) >= MOST_HOT_KEYS) | key_hash(keys).isin(*self.hot)
+            salts = F.when(is_hot, tasks).otherwise(1)
             facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
             lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
             keys.append("_salt")

@@ -52,10 +52,10 @@ class Slices:
 
     def running_sums(self, rows: DataFrame, terms: dict[str, Column]) -> DataFrame:
         sliced, window = self._with_carry(rows, F.sum, terms)
-        sums = {
-            name: F.sum(term).over(through_row(window)) + F.coalesce(f"_carry.{name}", F.lit(0))
-            for name, term in terms.items()
-        }
+        sums = {}
+        for name, term in terms.items():
+            own, carry = F.sum(term).over(through_row(window)), F.col(f"_carry.{name}")
+            sums[name] = F.coalesce(own + carry, own, carry)
         return sliced.withColumns(sums).drop("_slice", "_carry")
 
     def max_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:

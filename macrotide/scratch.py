@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,14 +24,21 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="macrotide-"))
+    local = files.TransientFolder(spark, Path(tempfile.gettempdir()).as_uri(), "macrotide")
+    context.setCheckpointDir(local.path)
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> files.TransientFolder:
+    folder = files.TransientFolder(spark, _shared_folder(spark), f"macrotide-{purpose}")
+    if (lifetime := _scope.get()) is not None:
+        lifetime.callback(folder.remove)
+    return folder
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An empty shared folder that lasts until the application, or an enclosing scope, ends."""
-    parent = _shared_folder(spark)
-    return files.make_transient_folder(spark, parent, f"macrotide-{purpose}", _scope.get())
+    return _new_folder(spark, purpose).path
 
 
 @contextmanager
@@ -41,9 +49,26 @@ def scope() -> Iterator[None]:
         yield
 
 
+def _write_and_scan(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of a written table, without lineage."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_scan(rows, new_folder(rows.sparkSession, "stage"))
+
+
+class Slot:
+    """The place of a table that an iterative job replaces at every step."""
+
+    def __init__(self) -> None:
+        self._folder: files.TransientFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, which may derive from the slot's table, and give that table up."""
+        previous, self._folder = self._folder, _new_folder(rows.sparkSession, "step")
+        table = _write_and_scan(rows, self._folder.path)
+        if previous is not None:
+            previous.remove()
+        return table

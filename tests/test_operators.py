@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from macrotide import settings
 from macrotide.operators import dedup, histograms, joins, marks, rows, series, spines, statistics
-from macrotide.operators.components import link_by_traits
+from macrotide.operators.components import connected_components, link_by_traits
 from macrotide.operators.ordering import OrderedGroups
-from macrotide.operators.sizing import fits_broadcast, spread
+from macrotide.operators.sizing import MOST_HOT_KEYS, fits_broadcast, spread
 from tests.comparison import rows_of
 
 either_plan = pytest.mark.parametrize("kind", ["ordinary", "large"])
@@ -68,6 +68,13 @@ def test_a_null_ends_a_run(spark, kind):
     assert values_of(runs, "next_seq") == [1, 2, 4, 5, 6, None]
 
 
+@either_plan
+def test_running_sums_pass_over_null_terms(spark, kind):
+    table = numbered(spark, [None, 2, *[None] * 30, 3, *[None] * 7], "long")
+    sums = OrderedGroups([], ["seq"], **{kind: table}).running_sums(sum=F.col("x")).rows()
+    assert values_of(sums, "sum") == [None, *[2] * 31, *[5] * 8]
+
+
 @pytest.fixture
 def skewed(spark, configure):
     """90,000 rows, a third of them under one key, which is above the limit for a group."""
@@ -102,6 +109,21 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(spark, skewed, configure)
     assert rows_of(salted) == rows_of(skewed.join(lookup, "key", "left"))
 
 
+def test_hot_keys_beyond_the_listed_ones_are_salted_too(spark, skewed):
+    lookup = spark.range(2000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("v"))
+    overflowing = joins.LookupJoin(["key"], broadcast=False, hot=range(MOST_HOT_KEYS))
+    salted = overflowing.apply(skewed, lookup)
+    assert tasks_holding_the_hot_key(salted) > 2 and salted.count() == 90_000
+
+
+def test_an_iterative_job_keeps_only_its_latest_table(spark, configure, tmp_path):
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    configure("spark.checkpoint.dir", tmp_path)
+    chain = spark.range(20).withColumn("next", F.col("id") + 1)
+    assert rows_of(connected_components(chain, "id", "next")) == [(n, 0) for n in range(1, 21)]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_long_text_counts_towards_the_broadcast_limit(spark, configure):
     configure(settings.MAX_BROADCAST_BYTES, 1000)
     assert fits_broadcast(numbered(spark, ["short", None], "string"))
