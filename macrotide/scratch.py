@@ -29,16 +29,18 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> files.TransientFolder:
+def _new_folder(
+    spark: SparkSession, purpose: str, lifetime: ExitStack | None
+) -> files.TransientFolder:
     folder = files.TransientFolder(spark, _shared_folder(spark), f"macrotide-{purpose}")
-    if (lifetime := _scope.get()) is not None:
+    if lifetime is not None:
         lifetime.callback(folder.remove)
     return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An empty shared folder that lasts until the application, or an enclosing scope, ends."""
-    return _new_folder(spark, purpose).path
+    return _new_folder(spark, purpose, _scope.get()).path
 
 
 @contextmanager
@@ -60,14 +62,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Slot:
-    """The place of a table that an iterative job replaces at every step."""
+    """The place of a table that a job replaces at every step, in the scope where it is made."""
 
     def __init__(self) -> None:
+        self._lifetime = _scope.get()
         self._folder: files.TransientFolder | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Materialize ``rows``, which may derive from the slot's table, and give that table up."""
-        previous, self._folder = self._folder, _new_folder(rows.sparkSession, "step")
+        previous = self._folder
+        self._folder = _new_folder(rows.sparkSession, "step", self._lifetime)
         table = _write_and_scan(rows, self._folder.path)
         if previous is not None:
             previous.remove()
