@@ -1,6 +1,6 @@
 """Array helpers for tasks that work on a whole Arrow batch of texts at once."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -100,3 +101,35 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
     lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
     return lists.flatten(), pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
+
+
+def letters_only(texts: pa.Array, keep_digits: bool = False) -> pa.Array:
+    """The texts with a space for every ASCII character that is no letter. Null becomes empty."""
+    is_kept = str.isalnum if keep_digits else str.isalpha
+    table = bytes(byte if byte > 127 or is_kept(chr(byte)) else ord(" ") for byte in range(256))
+    data, offsets = flat_bytes(texts)
+    spaced = np.frombuffer(data.tobytes().translate(table), np.uint8)
+    return binary_array(spaced, offsets).view(pa.string())
+
+
+def character_grams(
+    values: pa.Array, sizes: Sequence[int], bits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The byte n-grams of each value with a space on either side, value by value.
+
+    Returns, as unsigned 32-bit integers, the number of each n-gram's value and a hash of ``bits``.
+    """
+    data, offsets = flat_bytes(values)
+    data = np.insert(data, np.repeat(offsets, 2)[1:-1], ord(" "))
+    lengths = np.diff(offsets) + 2
+    grams = np.empty((len(data), len(sizes)), np.uint32)
+    inside = np.ones(grams.shape, bool)
+    hashes = np.ones(len(data), np.uint32)
+    for size in range(1, max(sizes) + 1):
+        hashes = ((hashes ^ (hashes >> 15)) + np.roll(data, 1 - size)) * _ODD_MULTIPLIER
+        if size in sizes:
+            cut_off = np.minimum(lengths, size - 1)
+            inside[ranges(np.cumsum(lengths) - cut_off, cut_off), sizes.index(size)] = False
+            grams[:, sizes.index(size)] = hashes >> (32 - bits)
+    counts = sum(np.maximum(lengths - size + 1, 0) for size in sizes)
+    return np.repeat(np.arange(len(values), dtype=np.uint32), counts), grams[inside]

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrotide.llm.grams import grams_of, scan_for_grams, words_of
+from macrotide.llm.spans import merge_spans
 from macrotide.llm.tables import DOCUMENT_KEY, without
 from macrotide.operators.joins import join_lookup
-from macrotide.operators.slicing import before_row, through_row
 from macrotide.scratch import materialize
 
 
@@ -61,21 +61,6 @@ def _occurrences(hits: DataFrame, prefixes: DataFrame, containment: float) -> Da
     )
 
 
-def _merged_spans(occurrences: DataFrame) -> DataFrame:
-    in_text = Window.partitionBy("row").orderBy("start", "end")
-    reach = F.coalesce(F.max("end").over(before_row(in_text)), F.lit(-1))
-    numbered = occurrences.withColumn("opens", (F.col("start") > reach).cast("int")).withColumn(
-        "span_no", F.sum("opens").over(through_row(in_text))
-    )
-    spans = numbered.groupBy("row", "span_no").agg(
-        F.min("start").alias("start"), F.max("end").alias("end")
-    )
-    return spans.groupBy("row").agg(
-        F.sum(F.col("end") - F.col("start")).alias("n_hit"),
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-    )
-
-
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -104,11 +89,11 @@ def find_contamination(
 
     of_items = join_lookup(occurrences, windows, ["passage"], "inner")
     items = of_items.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    findings = _merged_spans(occurrences).join(items, "row")
+    findings = merge_spans(occurrences, ["row"]).join(items, "row")
     return scan.documents.join(findings, "row", "left").select(
         *DOCUMENT_KEY,
         "n_words",
-        F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        F.coalesce("covered", F.lit(0)).alias("n_hit"),
         F.coalesce("spans", F.array()).alias("spans"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
     )

@@ -34,12 +34,15 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), text)
 
 
+def keyed_rows(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash`` and the whole row as ``document``, where no name can clash."""
+    whole = F.struct("*").alias("document")
+    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), whole)
+
+
 def _joined_to(documents: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
-    packed = documents.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("document")
-    )
     keys = materialize(verdicts.select(*DOCUMENT_KEY).distinct())
-    return join_lookup(packed, keys, DOCUMENT_KEY, how, nulls_equal=True)
+    return join_lookup(keyed_rows(documents), keys, DOCUMENT_KEY, how, nulls_equal=True)
 
 
 def without(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
