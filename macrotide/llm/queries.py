@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from macrotide.llm.decontamination import find_contamination
 from macrotide.llm.hamming_search import nearest_codes, sign_code
 from macrotide.llm.html_text import extract_main_text
+from macrotide.llm.language_id import identify_languages, train_language_classifier
 from macrotide.llm.license_templates import BASE_PHRASES
 from macrotide.llm.licenses import scan_licenses
+from macrotide.llm.lm_scoring import score_documents
+from macrotide.llm.near_duplicates import near_duplicate_groups
 from macrotide.llm.packing import pack_pieces
-from macrotide.llm.tables import read_documents, read_table
+from macrotide.llm.sentence_dedup import remove_repeated_spans
+from macrotide.llm.shingles import Resemblance
+from macrotide.llm.tables import in_fold, read_documents, read_table
 from macrotide.llm.tokenizing import token_pieces
+from macrotide.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
 from macrotide.operators.sizing import spread
 
 
@@ -25,6 +31,49 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.drop("ids"), documents.count())
 
 
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of sentences that the corpus has had before."""
+    documents = read_documents(spark, data_dir)
+    measured = documents.select("doc_id", "text", F.length("text").alias("before"))
+    removed = F.coalesce(F.col("before") - F.length("text"), F.lit(0)).cast("long")
+    return remove_repeated_spans(measured).select(
+        "doc_id", "text", removed.alias("n_removed_chars"), (removed > 0).alias("changed")
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by 80 % overlap of two-word shingles."""
+    documents = read_documents(spark, data_dir)
+    return near_duplicate_groups(documents, Resemblance(shingle_words=2)).drop("text_hash")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labels. A third of them is held out, so that it can be assessed."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(3, 1))
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, and whether its label was held out of training."""
+    scores = score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", in_fold(3, 1).alias("held_out"), "score", predicted)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a classifier from which a quarter of them is held out."""
+    training = read_table(spark, data_dir, "documents").where(~in_fold(4, 2))
+    classifier = train_language_classifier(training)
+    return identify_languages(read_documents(spark, data_dir), classifier).select(
+        "doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score"
+    )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model from which a seventh of them is held out."""
+    return score_documents(read_documents(spark, data_dir), held_out=in_fold(7, 2))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and of which."""
     documents = read_documents(spark, data_dir)
