@@ -2,11 +2,15 @@
 
 import json
 import re
+from collections.abc import Iterator
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A top-level field of a printed Parquet schema: its physical type, its name and its logical type.
+_PARQUET_FIELD = re.compile(r"^  \w+ (\S+) (.+?)(?: \((.+)\))?(?: = \d+)?(?:;| \{)$", re.MULTILINE)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves ``path``, and the path as it wants it."""
@@ -28,6 +32,43 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def _visible_files(file_system: Any, statuses: Any) -> Iterator[str]:
+    for status in statuses:
+        path = status.getPath()
+        if status.isFile():
+            yield path.toString()
+        else:
+            inside = file_system.listStatus(path)
+            shown = (entry for entry in inside if entry.getPath().getName()[0] not in "._")
+            yield from _visible_files(file_system, shown)
+
+
+def data_files(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The files that a Spark reader would open for a path or glob, listed as they are asked for."""
+    file_system, target = _locate(spark, pattern)
+    return _visible_files(file_system, file_system.globStatus(target) or ())
+
+
+def parquet_columns(spark: SparkSession, path: str) -> dict[str, str]:
+    """The columns in one file's footer, each with its logical or else its physical Parquet type."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    _, target = _locate(spark, path)
+    source = parquet.util.HadoopInputFile.fromPath(target, spark._jsc.hadoopConfiguration())
+    reader = parquet.ParquetFileReader.open(source)
+    try:
+        fields = _PARQUET_FIELD.findall(reader.getFileMetaData().getSchema().toString())
+    finally:
+        reader.close()
+    return {name.lower(): logical or physical for physical, name, logical in fields}
+
+
+def version_of(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file is rewritten, or a folder gets other parts."""
+    file_system, target = _locate(spark, path)
+    size = file_system.getContentSummary(target).getLength()
+    return f"{size}@{file_system.getFileStatus(target).getModificationTime()}"
+
+
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take parts of it for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

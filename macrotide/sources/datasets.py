@@ -1,12 +1,14 @@
 """The raw tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder)."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+from macrotide import files
+
 ISSUES = "investment_issues"
 SECURITIES = "government_securities"
 BILLS = "short_term_bills"
@@ -89,6 +91,7 @@ SCHEMAS = {
         date="date",
         **dict.fromkeys(LABOUR_MEASURES, "double"),
     ),
+    "market_areas": schema_of(market_id="long", area_id="long", state="string"),
     "load_marks": schema_of(**_texts("tablename", "latest_date")),
     "table_specs": schema_of(
         file_name="string",
@@ -110,10 +113,25 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read Parquet data at any path with the declared schema of the raw table ``name``."""
+    """Read Parquet data at any path with the declared schema of the raw table ``name``.
+
+    Spark would read an absent column as nulls, and analyses would then quietly find nothing, so
+    data without a declared column is refused.
+    """
+    if first := next(files.data_files(spark, path), None):
+        stored = files.parquet_columns(spark, first)
+        absent = [it for it in SCHEMAS[name].names if it not in stored and f"/{it}=" not in first]
+        if absent:
+            raise ValueError(f"{path} is no {name} table: it lacks {', '.join(absent)}")
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table of a data folder."""
-    return read_parquet(spark, dataset_path(data_dir, name), name)
+def read_dataset(
+    spark: SparkSession, data_dir: str | Mapping[str, DataFrame], name: str
+) -> DataFrame:
+    """Read one raw table of a data folder. The tables themselves, by name, may stand in for it."""
+    if not isinstance(data_dir, Mapping):
+        return read_parquet(spark, dataset_path(data_dir, name), name)
+    if name not in data_dir:
+        raise ValueError(f"{name} is needed, and is not among the tables {sorted(data_dir)}")
+    return data_dir[name].select(*SCHEMAS[name].names)

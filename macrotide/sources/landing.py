@@ -4,15 +4,18 @@ A delivery is one Parquet file, or a folder of parts under the same kind of name
 """
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from macrotide import files
+from macrotide.concurrency import map_together
 from macrotide.functions.dates import from_epoch_nanos, parse_timestamp
 from macrotide.sources.datasets import local_table, schema_of
 
@@ -21,6 +24,21 @@ ANNUAL_PRICE_PREFIX = "prices_annual"
 
 _ROWS_PER_FILE = 2**40
 
+# The Parquet types in which publishers store ``date``, and the Spark type that reads each. Spark
+# has no type for the nanoseconds that pandas writes, and reads them as plain numbers.
+_NANOSECONDS = "long"
+_DATE_TYPES = {
+    "STRING": "string",
+    "DATE": "date",
+    "TIMESTAMP(MILLIS,false)": "timestamp_ntz",
+    "TIMESTAMP(MICROS,false)": "timestamp_ntz",
+    "TIMESTAMP(NANOS,false)": _NANOSECONDS,
+    "TIMESTAMP(MILLIS,true)": "timestamp",
+    "TIMESTAMP(MICROS,true)": "timestamp",
+    "TIMESTAMP(NANOS,true)": _NANOSECONDS,
+    "int96": "timestamp",
+}
+
 
 @dataclass(frozen=True)
 class MonthlyFiles:
@@ -62,33 +80,62 @@ def seq_by_position(file_number: Column) -> Column:
     return file_number.cast("long") * _ROWS_PER_FILE + F.col("_metadata.row_index")
 
 
-def read_dated(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """Read Parquet files with a declared schema, however their writer chose to store ``date``.
+def _date_type(spark: SparkSession, file: str) -> str:
+    stored = files.parquet_columns(spark, file).get("date", "nothing")
+    if stored not in _DATE_TYPES:
+        raise ValueError(f"{file} stores date as {stored}, not as text, days or timestamps")
+    return _DATE_TYPES[stored]
 
-    Publishers store it as text, as a date or as a timestamp; the last file shows which, for all.
-    Nanosecond timestamps, as pandas writes them, need ``spark.sql.legacy.parquet.nanosAsLong``.
-    """
-    declared = schema["date"].dataType
-    stored = spark.read.parquet(paths[-1]).schema["date"].dataType
-    as_stored = schema_of(**{**{field.name: field.dataType for field in schema}, "date": stored})
-    rows = spark.read.schema(as_stored).parquet(*paths)
-    if stored == declared:
-        return rows
-
-    moment = F.col("date")
-    if stored == StringType():
-        moment = parse_timestamp(moment)
-    elif stored == LongType():
+
+def _typed_paths(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """The paths by which to read one delivery, each with the Spark type of its ``date``."""
+    parts = files.data_files(spark, path)
+    if (first := next(parts, None)) is None:
+        raise FileNotFoundError(f"{path} holds no Parquet file")
+    if (kind := _date_type(spark, first)) != _NANOSECONDS:
+        return [(path, kind)]
+    # Spark refuses parts of another type, except when it reads numbers. So each is looked at.
+    return [(files.literal_path(part), _date_type(spark, part)) for part in (first, *parts)]
+
+
+def _converted_date(stored: str, schema: StructType) -> Column:
+    moment, declared = F.col("date"), schema["date"].dataType
+    if stored == _NANOSECONDS:
         moment = from_epoch_nanos(moment)
     if declared == StringType():
-        moment = moment.cast("date")
-    return rows.withColumn("date", moment.cast(declared))
+        return moment if stored == "string" else moment.cast("date").cast(declared)
+    return (parse_timestamp(moment) if stored == "string" else moment).cast(declared)
+
+
+def read_dated(
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType,
+    origin: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Read Parquet deliveries with a declared schema, however each one stores ``date``.
+
+    There is one scan for each stored type, and a file with an unknown type is refused by name.
+    ``origin`` sets columns from a row's ``_metadata``, which is gone once the scans are united.
+    """
+    by_type = defaultdict(list)
+    for delivery in map_together(spark, lambda path: _typed_paths(spark, path), paths):
+        for path, stored in delivery:
+            by_type[stored].append(path)
+    declared = {field.name: field.dataType for field in schema}
+    scans = [
+        spark.read.schema(schema_of(**declared | {"date": stored}))
+        .parquet(*alike)
+        .withColumns({"date": _converted_date(stored, schema), **(origin or {})})
+        for stored, alike in by_type.items()
+    ]
+    return reduce(DataFrame.union, scans) if scans else local_table(spark, [], schema)
 
 
 def read_deliveries(
     spark: SparkSession, landing: str, names: Sequence[str], schema: StructType
 ) -> DataFrame:
-    """Read the named deliveries in one scan, with a schema that has ``seq`` and ``source_file``.
+    """Read the named deliveries, with a schema that has ``seq`` and ``source_file``.
 
     Plain files need not carry those two columns: ``seq`` then follows the order of ``names`` and of
     the rows in each file. A folder of parts has no order of its own and must bring its ``seq``.
@@ -101,7 +148,7 @@ def read_deliveries(
         "seq": F.coalesce("seq", seq_by_position(F.array_position(F.lit(list(names)), file_name))),
         "source_file": F.coalesce("source_file", file_name),
     }
-    return read_dated(spark, paths, schema).withColumns(origin)
+    return read_dated(spark, paths, schema, origin)
 
 
 def read_prefixed(spark: SparkSession, landing: str, prefix: str, schema: StructType) -> DataFrame:

@@ -27,6 +27,17 @@ def land(path: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), path)
 
 
+def land_in_every_date_type(folder: Path, name: str, step: int = 1) -> list[tuple]:
+    """One price for each of four months, in files of four date types; the dates and prices."""
+    folder.mkdir(exist_ok=True)
+    kinds = [pa.string(), pa.date32(), pa.timestamp("us"), pa.timestamp("ns")][::step]
+    for month, kind in enumerate(kinds, start=1):
+        seen = pa.array([date(2024, month, 15)]).cast(kind)
+        columns = {"date": seen, "premise_code": [1], "item_code": [1], "price": [float(month)]}
+        pq.write_table(pa.table(columns), folder / name.format(month))
+    return [(datetime(2024, month, 15), float(month)) for month in range(1, 5)]
+
+
 def price(seq: int | None, moment: str | None, amount: float | None, shop: int | None = 1) -> dict:
     """A price of item 1."""
     seen = moment and datetime.fromisoformat(moment)

@@ -270,6 +270,10 @@ def write_odd_tables(data_dir: str, seed: int = 0) -> None:
         "bond_sources": list(zip(BOND_DATASETS, ([source, source], None, []))),
         "fund_files": _fund_files(random),
         "labour_force": _labour_force(random),
+        "market_areas": [
+            *[(1, area, "North") for area in (-1, 0, 0, 1, 9, 77, None)],
+            *[(market, 2, None) for market in (1, -2, 55, None)],
+        ],
         "load_marks": [
             *[("price_history", mark) for mark in marks],
             *[(name, "2025-06-19") for name in (None, "", "Price_History", "price_history ")],

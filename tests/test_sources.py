@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from macrotide.plans.labour.recession import signal_from_file
-from macrotide.sources.datasets import DIVIDEND_RECORD, SCHEMAS
+from macrotide.sources.datasets import DIVIDEND_RECORD, SCHEMAS, read_dataset
 from macrotide.sources.envelopes import envelope_records, parse_envelopes, read_documents
 from macrotide.sources.landing import MonthlyFiles, find_months, read_deliveries, read_prefixed
 from macrotide.sources.specs import read_specs
@@ -59,6 +59,21 @@ def test_dates_are_read_however_they_were_stored(spark, tmp_path, stored, moment
     assert (feed, archive) == ([(moment, 7)], [(text, 7)])
 
 
+@pytest.mark.parametrize("columns", [{"date": [20240301]}, {"day": [NOON]}])
+def test_a_file_without_a_known_date_type_is_refused_by_name(spark, tmp_path, columns):
+    pq.write_table(pa.table(columns), tmp_path / "odd")
+    pq.write_table(pa.table({"date": [NOON]}), tmp_path / "usual")
+    with pytest.raises(ValueError, match="odd stores date as"):
+        read_deliveries(spark, str(tmp_path), ["odd", "usual"], SCHEMAS["price_feed"])
+
+
+def test_a_raw_table_without_a_declared_column_is_refused(spark, tmp_path):
+    columns = {"date": [NOON], "premise_code": [1], "item_code": [1], "price": [1.0]}
+    pq.write_table(pa.table(columns), tmp_path / "price_feed.parquet")
+    with pytest.raises(ValueError, match="lacks seq, source_file"):
+        read_dataset(spark, str(tmp_path), "price_feed")
+
+
 def test_a_national_file_without_areas_is_one_series(spark, tmp_path):
     months = [datetime(2020 + number // 12, number % 12 + 1, 1) for number in range(15)]
     figures = {"date": pa.array(months, pa.timestamp("ns")), "u_rate": [3.0] * 12 + [4.5, 4.5, 6.0]}
