@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,14 @@ from macrotide.functions.text import strip_white_space
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NESTED = (StructType, ArrayType, MapType)
 
+# A key that no document can know, and so cannot use to pretend that it has ended.
+_END = f"end_{uuid4().hex}"
+
+# Read as text, the string "[]" cannot be told from the list []. So before a document is decoded
+# level by level, a letter is put at the start of each of its strings, with which no JSON begins.
+_MARK = "s"
+_STRING_REST = r'((?:[^"\\]++|\\.)*+")'
+
 
 def parse_document(text: Column, schema: StructType) -> Column:
     """Decode one complete JSON object; null for anything else, such as HTML or a cut-off body.
@@ -20,8 +29,9 @@ def parse_document(text: Column, schema: StructType) -> Column:
     discard the whole list around it, so documents that do not fit ``schema`` at the first attempt
     are decoded again level by level.
     """
+    marked = F.regexp_replace(text, f'"{_STRING_REST}', f'"{_MARK}$1')
     by_level = _bind(
-        _parse_exactly(text, _top_level(schema)), lambda top: _decode_fields(top, schema)
+        _parse_exactly(marked, _top_level(schema)), lambda top: _decode_fields(top, schema)
     )
     return F.coalesce(_parse_exactly(text, schema), by_level)
 
@@ -29,30 +39,29 @@ def parse_document(text: Column, schema: StructType) -> Column:
 def _parse_exactly(text: Column, schema: StructType) -> Column:
     # from_json stops after the first value. Framing the text makes it read on to the end, so that
     # anything trailing the object counts as an error too.
-    frame = (
-        StructType().add("values", ArrayType(schema)).add("end", "boolean").add("error", "string")
-    )
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"end":true}'))
+    ended = StructType(list(schema)).add(_END, "boolean")
+    frame = StructType().add(_END, ArrayType(ended)).add("error", "string")
+    framed = F.concat(F.lit(f'{{"{_END}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
     parsed = F.from_json(framed, frame, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "error"})
-    return _bind(
-        parsed,
-        lambda it: F.when(
-            it["end"] & it["error"].isNull() & (F.size(it["values"]) == 1), F.get(it["values"], 0)
-        ),
-    )
+
+    def only_value(it: Column) -> Column:
+        is_whole = F.get(it[_END], 1)[_END] & it["error"].isNull()
+        return F.when(is_whole, F.get(it[_END], 0).dropFields(_END))
+
+    return _bind(parsed, only_value)
 
 
 def _top_level(schema: StructType) -> StructType:
-    """``schema`` with its nested fields left as JSON text."""
+    """``schema`` for marked text, with its nested fields left as JSON."""
     shallow = StructType()
     for field in schema:
         nested = isinstance(field.dataType, _NESTED)
-        shallow.add(field.name, StringType() if nested else field.dataType)
+        shallow.add(_MARK + field.name, StringType() if nested else field.dataType)
     return shallow
 
 
 def _decode_fields(top: Column, schema: StructType) -> Column:
-    fields = [_decode(top[field.name], field.dataType).alias(field.name) for field in schema]
+    fields = [_decode(top[_MARK + it.name], it.dataType).alias(it.name) for it in schema]
     return F.when(top.isNotNull(), F.struct(*fields))
 
 
@@ -65,8 +74,19 @@ def _decode(value: Column, kind: DataType) -> Column:
         return F.transform(elements, lambda element: _decode(element, kind.elementType))
     if isinstance(kind, MapType):
         entries = F.from_json(value, "map<string, string>", _STANDARD_JSON)
-        return F.transform_values(entries, lambda _, entry: _decode(entry, kind.valueType))
-    return value.try_cast(kind)
+        return _bind(entries, lambda it: _decode_entries(it, kind.valueType))
+    return _unmarked(value) if isinstance(kind, StringType) else value.try_cast(kind)
+
+
+def _decode_entries(entries: Column, kind: DataType) -> Column:
+    values = F.transform(F.map_values(entries), lambda value: _decode(value, kind))
+    return last_wins(F.transform(F.map_keys(entries), _unmarked), values)
+
+
+def _unmarked(text: Column) -> Column:
+    """A string as it was, or any other value as its JSON."""
+    as_json = F.regexp_replace(text, f'"{_MARK}{_STRING_REST}', '"$1')
+    return F.when(text.startswith(_MARK), F.substr(text, F.lit(2))).otherwise(as_json)
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -81,7 +101,7 @@ def last_wins(keys: Column, values: Column) -> Column:
         entries = F.arrays_zip(backwards.alias("key"), F.reverse(values).alias("value"))
         return F.filter(entries, lambda it, at: F.array_position(backwards, it["key"]) == at + 1)
 
-    return F.map_from_entries(_bind(F.reverse(keys), keep_first_of))
+    return F.map_from_entries(F.reverse(_bind(F.reverse(keys), keep_first_of)))
 
 
 def trim_record(record: Column) -> Column:
@@ -96,8 +116,12 @@ def stamp_provenance(sources: Column, today: date, since: date) -> Column:
     """Note the collection date and the period covered on the first, main source of a list."""
 
     def stamp(source: Column, place: Column) -> Column:
-        collected = source.withField("date_collected", F.lit(today.isoformat()))
-        stamped = collected.withField("notes", F.lit(f"Data from {since} to {today}"))
+        stamped = F.struct(
+            source["name"].alias("name"),
+            source["url"].alias("url"),
+            F.lit(today.isoformat()).alias("date_collected"),
+            F.lit(f"Data from {since} to {today}").alias("notes"),
+        )
         return F.when(place == 0, stamped).otherwise(source)
 
     return F.transform(sources, stamp)

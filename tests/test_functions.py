@@ -125,12 +125,21 @@ def test_only_one_complete_json_object_is_a_document(check):
             [(None, 2.0), (None, None), (3, None)],
         ),
         '{"data": 7}': (None,),
+        '{"data": "[{\\"n\\": 1}]"}': (None,),
+        '{"data": ["{\\"n\\": 1}", {"n": 2}]}': ([(None, None), (2, None)],),
     }
     unreadable = nulls(None, "", "null", "[{}]", "{}x", "{}}", "{},{}")
-    unreadable |= nulls("{'data': []}", '{"data": [{}')
+    unreadable |= nulls("{'data': []}", '{"data": [{}', '{}],"end":true} junk', '{}],"x":[{}')
     check(lambda body: documents.parse_document(body, schema), "string", readable | unreadable)
 
 
+def test_text_beside_a_misfit_is_decoded_once(check):
+    schema = schema_of(data=ArrayType(schema_of(text="string")))
+    body = r'{"data": [{"text": "s\"\\\u0041"}, {"text": {"s": ["s"]}}, {"text": 1}, true]}'
+    texts = [('s"\\A',), ('{"s":["s"]}',), ("1",), (None,)]
+    check(lambda it: documents.parse_document(it, schema), "string", {body: (texts,)})
+
+
 def test_of_colliding_record_keys_the_last_wins(check):
     cases = {
         '{"a": "1", "a": "2", " b": " x y ", "B": null}': {"a": "2", "b": "x y", "B": None},
@@ -147,5 +156,10 @@ def test_only_the_first_source_is_stamped(check):
     check(
         lambda sources: documents.stamp_provenance(sources, date(2025, 1, 2), date(2006, 9, 29)),
         DATA_SOURCES.simpleString(),
-        {(source, source): [stamped, source], (): [], None: None},
+        {
+            (source, source): [stamped, source],
+            (None, None): [(None, *stamped[1:]), None],
+            (): [],
+            None: None,
+        },
     )
