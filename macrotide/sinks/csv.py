@@ -18,15 +18,20 @@ _DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Read CSV files by position, ignoring the names in the header. A bad row fails the job."""
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = False, **options: str
+) -> DataFrame:
+    """Read CSV files by position, ignoring the names in the header. A bad row fails the job.
+
+    Values may hold line breaks only with ``multiline``, and then one task has to read a whole file.
+    """
     reader = spark.read.schema(schema).options(**_DIALECT, **options)
-    return reader.csv(path, multiLine=True, enforceSchema=True, mode="FAILFAST")
+    return reader.csv(path, multiLine=multiline, enforceSchema=True, mode="FAILFAST")
 
 
-def append_csv(table: Table, path: str) -> int:
+def append_csv(table: Table, path: str, multiline: bool = False) -> int:
     """Append CSV files whose columns are in the table's order; return the rows written."""
-    return table.append(read_csv(table.spark, path, table.spec.schema))
+    return table.append(read_csv(table.spark, path, table.spec.schema, multiline))
 
 
 def stage_as_csv(rows: DataFrame, table: Table) -> DataFrame:
@@ -36,4 +41,4 @@ def stage_as_csv(rows: DataFrame, table: Table) -> DataFrame:
     options = {"nullValue": f"~{uuid4().hex[:12]}", "lineSep": "\n"}
     writer = table.spec.conform(rows).write.mode("append").options(**_DIALECT, **options)
     writer.option("maxRecordsPerFile", MAX_FILE_ROWS).csv(folder)
-    return read_csv(table.spark, folder, table.spec.schema, **options)
+    return read_csv(table.spark, folder, table.spec.schema, multiline=True, **options)

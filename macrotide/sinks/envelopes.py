@@ -26,7 +26,7 @@ def write_envelopes(
     An envelope has to be parsed whole, so a group is cut into consecutive envelopes whose records
     take about ``max_bytes``. Each file's ``meta`` holds the keys, the ``data_sources`` that
     ``provenance`` lists for them, and the ``first_position`` of its records within the group.
-    Returns the folder that holds the files.
+    Provenance without any rows gets an empty envelope. Returns the folder that holds the files.
     """
     record = F.struct(*fields)
     # A field takes its name and value, four quotes, a colon and a comma.
@@ -42,8 +42,10 @@ def write_envelopes(
     )
     shared_keys = [key for key in keys if key in provenance.columns]
     sources = F.coalesce("data_sources", F.array()).alias("data_sources")
-    envelopes = join_lookup(parts, provenance, shared_keys).select(
-        F.col("placed.record").alias("data"),
+    unused = provenance.join(rows.select(*shared_keys).distinct(), shared_keys, "anti")
+    filled = join_lookup(parts, provenance, shared_keys)
+    envelopes = filled.unionByName(unused, allowMissingColumns=True).select(
+        F.coalesce("placed.record", F.array()).alias("data"),
         F.struct(*keys, "first_position", sources).alias("meta"),
     )
     writer = envelopes.write.option("maxRecordsPerFile", 1).option("ignoreNullFields", False)

@@ -1,10 +1,10 @@
 """The one way in which stored Parquet data is written and read back."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ class Written:
     rows: int
     partition_keys: list[str]
     file_prefix: str
+    noted: list = field(default_factory=list)
 
 
 def write_batched(
@@ -28,13 +29,34 @@ def write_batched(
     folder: str,
     partition_column: str | None = None,
     max_rows: int = MAX_FILE_ROWS,
+    note: Column | None = None,
 ) -> Written:
-    """Add rows to a Parquet folder, in files of at most ``max_rows``."""
-    measures = [F.count("*").alias("rows")]
+    """Add rows to a Parquet folder, in files of at least one row and at most ``max_rows``.
+
+    The distinct values of ``note``, which must be few, are gathered during the write.
+    """
     if partition_column:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         rows = rows.hint("rebalance", partition_column)
+    elif rows.isEmpty():
+        # Outside partition folders, Spark would write a file for no rows.
+        return Written(0, [], f"none-{uuid4().hex}")
+    return write_as_dealt(rows, folder, partition_column, max_rows, note)
+
+
+def write_as_dealt(
+    rows: DataFrame,
+    folder: str,
+    partition_column: str | None = None,
+    max_rows: int = MAX_FILE_ROWS,
+    note: Column | None = None,
+) -> Written:
+    """Like :func:`write_batched`, but each task writes just the rows that it has, if any."""
+    measures = [F.count("*").alias("rows")]
+    if partition_column:
         measures.append(F.collect_set(folder_key(F.col(partition_column))).alias("keys"))
+    if note is not None:
+        measures.append(F.collect_set(note).alias("noted"))
 
     write_id, seen = uuid4(), Observation()
     prefix = f"part-{write_id.hex[:12]}"
@@ -48,7 +70,14 @@ def write_batched(
     )
     writer.parquet(folder, partitionBy=partition_column)
     measured = seen.get
-    return Written(measured["rows"], list(measured.get("keys", ())), prefix)
+    keys, noted = (list(measured.get(name, ())) for name in ("keys", "noted"))
+    return Written(measured["rows"], keys, prefix, noted)
+
+
+def write_of(file_path: Column) -> Column:
+    """What all files that one write put into one folder have in common: folder and name prefix."""
+    in_folder = F.substring_index(file_path, "/", -2)
+    return F.regexp_replace(in_folder, "(/part-[0-9a-f]{12})-.*", "$1")
 
 
 def read_folders(

@@ -69,22 +69,7 @@ class RangePartitioning:
         return first - self.interval < int(key) <= last
 
 
-@dataclass(frozen=True)
-class HashPartitioning:
-    """A fixed number of folders, for a table that is updated by key and has no useful ranges."""
-
-    field: str
-    buckets: int
-
-    @property
-    def name(self) -> str:
-        return f"{self.field}_bucket"
-
-    def key(self) -> Column:
-        return F.pmod(F.xxhash64(self.field), F.lit(self.buckets))
-
-
-Partitioning = TimePartitioning | RangePartitioning | HashPartitioning
+Partitioning = TimePartitioning | RangePartitioning
 
 
 def folder_key(key: Column) -> Column:

@@ -7,8 +7,9 @@ folders are left for the operator's retention policy.
 """
 
 import re
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +17,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macrotide import files
-from macrotide.sinks.parquet import read_folders, write_batched
+from macrotide.sinks.parquet import read_folders, write_as_dealt, write_batched
 from macrotide.sinks.partitioning import Partitioning, keys_of
 
 _CHANGE = re.compile(r"v([0-9]+)-[0-9a-f]+")
 
+# How many appends are gathered into one folder, how many of those into the next, and so on.
+_TIDY_EVERY = 16
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The current ``folders`` under a location, and the last stream batch that they include."""
+    """The current ``folders`` under a location, and the last stream batch that they include.
+
+    ``companions`` name the folders of small tables that describe this very state of the data.
+    """
 
     number: int = 0
     folders: tuple[str, ...] = ()
     batch_id: int | None = None
+    companions: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -40,13 +48,11 @@ class Snapshots:
 
     def current(self) -> Snapshot:
         """The newest published state; an empty one if nothing has been published."""
-        notes = f"{self.location}/_snapshots"
-        names = files.list_names(self.spark, notes) if files.exists(self.spark, notes) else []
-        newest = max((name for name in names if re.fullmatch(r"\d+\.json", name)), default=None)
-        if newest is None:
+        number = self._newest_number()
+        if not number:
             return Snapshot()
-        note = files.read_note(self.spark, f"{notes}/{newest}")
-        return Snapshot(int(newest.removesuffix(".json")), tuple(note["folders"]), note["batch_id"])
+        note = files.read_note(self.spark, self._note_path(number))
+        return Snapshot(number, tuple(note["folders"]), note["batch_id"], note.get("companions", {}))
 
     def paths(self) -> list[str]:
         """The full paths of the current folders."""
@@ -55,7 +61,8 @@ class Snapshots:
     def superseded(self) -> list[str]:
         """The paths of earlier changes that no current folder lies in, for a retention policy."""
         current = self.current()
-        in_use = {folder.partition("/")[0] for folder in current.folders}
+        folders = (*current.folders, *current.companions.values())
+        in_use = {folder.partition("/")[0] for folder in folders}
         changes = map(_CHANGE.fullmatch, files.list_names(self.spark, self.location))
         return [
             f"{self.location}/{change[0]}"
@@ -71,21 +78,44 @@ class Snapshots:
     def replace_with(self, write: Callable[[str], object]) -> str:
         """Let ``write`` fill a new folder, make that the only current one, and return its path."""
         base = self.current()
-        folder = self._new_folder(base)
+        folder = self.new_folder(base)
         write(f"{self.location}/{folder}")
-        self._publish(base, [folder])
+        self.publish(base, [folder])
         return f"{self.location}/{folder}"
 
-    def _new_folder(self, base: Snapshot) -> str:
+    def new_folder(self, base: Snapshot) -> str:
+        """A name for a folder of the change that follows ``base``."""
         return f"v{base.number + 1:010d}-{uuid4().hex[:8]}"
 
-    def _publish(self, base: Snapshot, folders: Iterable[str], batch_id: int | None = None) -> None:
+    def publish(
+        self, base: Snapshot, folders: Iterable[str], batch_id: int | None = None, **companions: str
+    ) -> None:
+        """Make written folders current. This fails if ``base`` is no longer the current state."""
         note = {
             "folders": sorted(folders),
             "batch_id": base.batch_id if batch_id is None else batch_id,
+            "companions": {**base.companions, **companions},
         }
-        path = f"{self.location}/_snapshots/{base.number + 1:010d}.json"
-        files.write_note(self.spark, path, note)
+        files.write_note(self.spark, self._note_path(base.number + 1), note)
+
+    def _note_path(self, number: int) -> str:
+        return f"{self.location}/_snapshots/{number:010d}.json"
+
+    def _newest_number(self) -> int:
+        """Notes are numbered without gaps, so doubling and halving finds the last in a few looks."""
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(self.spark, self._note_path(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        if beyond > 1:
+            return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+        # Either nothing has been published, or only recent notes are retained.
+        notes = f"{self.location}/_snapshots"
+        names = files.list_names(self.spark, notes) if files.exists(self.spark, notes) else []
+        return max((int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)), default=0)
 
 
 @dataclass(frozen=True)
@@ -106,14 +136,40 @@ class SnapshotTable(Snapshots):
         """The current rows of just those partitions that ``rows`` fall in."""
         return self._read(self._touched(self.current(), rows))
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._change(self.current(), (), rows, batch_id)
+    def read_companion(self, name: str, schema: StructType) -> DataFrame:
+        """The small table of that name that was last published together with the rows."""
+        folder = self.current().companions.get(name)
+        return read_folders(self.spark, [f"{self.location}/{folder}"] if folder else [], schema)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
-        """Add rows without rewriting any, and return how many."""
+    def replace(
+        self, rows: DataFrame, batch_id: int | None = None, **companions: DataFrame
+    ) -> None:
+        """Make ``rows`` the whole table, and replace the named ``companions`` in the same step."""
+        self._change(self.current(), (), rows, batch_id, companions)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None, **companions: DataFrame) -> int:
+        """Add rows without rewriting any, and return how many; ``companions`` are replaced."""
         base = self.current()
-        return self._change(base, base.folders, rows, batch_id)
+        return self._change(base, base.folders, rows, batch_id, companions)
+
+    def append_and_tidy(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add rows, and now and then gather recent folders into one as ``resolve`` of their rows.
+
+        Every 16th change gathers the last 16, every 256th the last 256, and so on. Both the number
+        of folders and the rewrites of a row grow only with the logarithm of the number of changes.
+        """
+        base, reach = self.current(), 1
+        while (base.number + 1) % (reach * _TIDY_EVERY) == 0:
+            reach *= _TIDY_EVERY
+        recent = {it for it in base.folders if int(_CHANGE.match(it)[1]) > base.number + 1 - reach}
+        if recent:
+            rows = resolve(self._read(recent).unionByName(rows)).hint("rebalance")
+        self._change(base, set(base.folders) - recent, rows, batch_id)
 
     def merge(
         self,
@@ -137,21 +193,29 @@ class SnapshotTable(Snapshots):
     def _touched(self, base: Snapshot, rows: DataFrame) -> list[str]:
         if self.partitioning is None or not base.folders:
             return list(base.folders)
-        field = self.schema[self.partitioning.field]
-        keys = keys_of(rows.select(F.col(field.name).cast(field.dataType)), self.partitioning)
+        column = self.schema[self.partitioning.field]
+        keys = keys_of(rows.select(F.col(column.name).cast(column.dataType)), self.partitioning)
         return [folder for folder in base.folders if folder.rpartition("=")[2] in keys]
 
     def _change(
-        self, base: Snapshot, kept: Iterable[str], rows: DataFrame, batch_id: int | None
+        self,
+        base: Snapshot,
+        kept: Iterable[str],
+        rows: DataFrame,
+        batch_id: int | None,
+        companions: Mapping[str, DataFrame] | None = None,
     ) -> int:
-        folder = self._new_folder(base)
+        folder = self.new_folder(base)
         path = f"{self.location}/{folder}"
-        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        rows = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
         if rule := self.partitioning:
             written = write_batched(rows.withColumn(rule.name, rule.key()), path, rule.name)
             added = [f"{folder}/{rule.name}={key}" for key in written.partition_keys]
         else:
-            written = write_batched(rows, path)
+            written = write_as_dealt(rows, path)
             added = [folder] if written.rows else []
-        self._publish(base, [*kept, *added], batch_id)
+        beside = {name: self.new_folder(base) for name in companions or ()}
+        for name, own_folder in beside.items():
+            write_as_dealt(companions[name], f"{self.location}/{own_folder}")
+        self.publish(base, [*kept, *added], batch_id, **beside)
         return written.rows

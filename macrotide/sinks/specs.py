@@ -27,7 +27,8 @@ _WIDENS_FROM = {
     T.TimestampNTZType(): (T.DateType,),
 }
 _PARTITION_FIELD_TYPES = {TimePartitioning: ("DATE", "TIMESTAMP"), RangePartitioning: ("INTEGER",)}
-_NAME = re.compile(r"[a-z0-9_]+")
+
+NAME_PATTERN = "[a-z0-9_]+"
 
 
 class SchemaMismatch(ValueError):
@@ -47,7 +48,7 @@ class TableSpec:
         if not names or len(set(names)) < len(names):
             raise ValueError("a table needs at least one column, and no column twice")
         for name in (self.name, *names):
-            if not _NAME.fullmatch(name):
+            if not re.fullmatch(NAME_PATTERN, name):
                 raise ValueError(f"the name {name!r} is not made of a-z, 0-9 and underscores")
         if not all(_type_name(field) for field in self.schema):
             raise ValueError(f"columns must be of the types {', '.join(FIELD_TYPES)}")

@@ -1,21 +1,36 @@
-"""Append-only tables: a Parquet folder with its declaration stored beside the data."""
+"""Append-only tables: a Parquet folder with its declaration stored beside the data.
+
+No stored file is ever changed or removed. A partition that is rewritten gets a new folder under
+``_rewritten``, and one note both makes that folder current and retires the appends that it replaces.
+"""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macrotide import files
 from macrotide.operators.joins import join_lookup, join_nulls_equal
-from macrotide.sinks.parquet import MAX_FILE_ROWS, Written, read_folders, write_batched
+from macrotide.sinks.parquet import (
+    MAX_FILE_ROWS,
+    Written,
+    read_folders,
+    write_as_dealt,
+    write_batched,
+    write_of,
+)
 from macrotide.sinks.partitioning import NULL_KEY, keys_of
+from macrotide.sinks.snapshots import Snapshot, Snapshots
 from macrotide.sinks.specs import TableSpec
 
 _DECLARATION = "_table.json"
 
+# No declared column can have these names.
+FILE_COLUMN, ROW_COLUMN = "stored file", "stored row"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -34,8 +49,29 @@ class Table:
 
     def scan(self) -> DataFrame:
         """All rows, with the partition column if there is one."""
+        if self._rewrites.current().number:
+            return self._with_partition_column(self._read_partitions(self._stored_keys()))
         return self.spark.read.schema(self._stored_schema).parquet(self.location)
 
+    def read_with_files(self, keys: Iterable[str] | None = None) -> DataFrame:
+        """The rows of some or all partitions, with their ``FILE_COLUMN`` and ``ROW_COLUMN``."""
+
+        def located(folders: list[str]) -> DataFrame:
+            rows = read_folders(self.spark, folders, self.spec.schema)
+            if not folders:
+                return rows.withColumns({FILE_COLUMN: F.lit(""), ROW_COLUMN: F.lit(0)})
+            where = F.col("_metadata")
+            return rows.withColumns({FILE_COLUMN: where.file_path, ROW_COLUMN: where.row_index})
+
+        keys = self._stored_keys() if keys is None else set(keys)
+        appended, state = located(self._folders(keys)), self._rewrites.current()
+        if not state.number:
+            return appended
+        # Spark applies a filter on the path while it lists files, so retired ones are not opened.
+        current = appended.where(~write_of(F.col(FILE_COLUMN)).isin(self._retired(state)))
+        rewritten = [folder for folder in state.folders if _key_of(folder) in keys]
+        return current.union(located([f"{self._rewrites.location}/{it}" for it in rewritten]))
+
     def read(self) -> DataFrame:
         """All rows in the declared columns."""
         return self.scan().select(*self.spec.schema.names)
@@ -79,13 +115,43 @@ class Table:
         """
         return self._write(rows, max_file_rows).rows
 
+    def append_as_dealt(self, rows: DataFrame) -> int:
+        """Like :meth:`append` without a shuffle: rows of different tasks never share a file."""
+        bound = self._with_partition_column(self.spec.conform(rows))
+        return write_as_dealt(bound, self.location, self.spec.partition_column).rows
+
     def append_and_read_back(self, rows: DataFrame) -> tuple[int, DataFrame]:
         """Like :meth:`append`, but also return a scan of just the files that were added."""
         written = self._write(rows, MAX_FILE_ROWS)
-        return written.rows, self._read_partitions(written.partition_keys, written.file_prefix)
+        folders = self._folders(written.partition_keys)
+        added = read_folders(self.spark, folders, self.spec.schema, written.file_prefix)
+        return written.rows, added
+
+    def append_noting(self, rows: DataFrame, note: Column) -> tuple[int, list]:
+        """Like :meth:`append`, but also return the few distinct values of ``note``, in order."""
+        written = self._write(rows, MAX_FILE_ROWS, note)
+        return written.rows, sorted(written.noted)
+
+    def rewrite(
+        self, keys: Sequence[str], rows: DataFrame, max_file_rows: int = MAX_FILE_ROWS
+    ) -> None:
+        """Make ``rows`` the content of some partitions in one step, with a file for each task."""
+        base = self._rewrites.current()
+        appends = self.read_with_files(keys).select(write_of(F.col(FILE_COLUMN))).distinct()
+        retired = {*self._retired(base), *(name for (name,) in appends.collect())}
+        folder, column = self._rewrites.new_folder(base), self.spec.partition_column
+        path = f"{self._rewrites.location}/{folder}"
+        bound = self._with_partition_column(self.spec.conform(rows))
+        written = write_as_dealt(bound, path, column, max_file_rows)
+        files.write_note(self.spark, f"{path}/_retired.json", {"appends": sorted(retired)})
+        kept = [earlier for earlier in base.folders if _key_of(earlier) not in keys]
+        added = [f"{folder}/{column}={key}" for key in written.partition_keys]
+        self._rewrites.publish(base, [*kept, *added], retired=folder)
 
     def register(self, database: str) -> None:
         """Make the table and its current partitions available to Spark SQL in ``database``."""
+        if self._rewrites.current().number:
+            raise ValueError(f"the catalog cannot follow the rewritten partitions of {self.location}")
         schema = database.replace("`", "``")
         name = f"`{schema}`.`{self.spec.name}`"
         column = self.spec.partition_column
@@ -99,20 +165,38 @@ class Table:
             self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)
 
-    def _write(self, rows: DataFrame, max_file_rows: int) -> Written:
-        bound = self.spec.conform(rows)
-        if self.spec.partitioning:
-            bound = bound.withColumn(self.spec.partition_column, self.spec.partitioning.key())
-        return write_batched(bound, self.location, self.spec.partition_column, max_file_rows)
+    @property
+    def _rewrites(self) -> Snapshots:
+        return Snapshots(self.spark, f"{self.location}/_rewritten")
+
+    def _retired(self, state: Snapshot) -> list[str]:
+        if not state.number:
+            return []
+        note = f"{self._rewrites.location}/{state.companions['retired']}/_retired.json"
+        return files.read_note(self.spark, note)["appends"]
+
+    def _with_partition_column(self, rows: DataFrame) -> DataFrame:
+        rule = self.spec.partitioning
+        return rows.withColumn(self.spec.partition_column, rule.key()) if rule else rows
+
+    def _write(self, rows: DataFrame, max_file_rows: int, note: Column | None = None) -> Written:
+        bound = self._with_partition_column(self.spec.conform(rows))
+        return write_batched(bound, self.location, self.spec.partition_column, max_file_rows, note)
 
     def _stored_keys(self) -> set[str]:
         entries = (name.partition("=") for name in files.list_names(self.spark, self.location))
         return {key for column, _, key in entries if column == self.spec.partition_column}
 
-    def _read_partitions(self, keys: Iterable[str], file_prefix: str = "") -> DataFrame:
+    def _folders(self, keys: Iterable[str]) -> list[str]:
         column = self.spec.partition_column
-        folders = [f"{self.location}/{column}={key}" for key in keys] if column else [self.location]
-        return read_folders(self.spark, folders, self.spec.schema, file_prefix)
+        return [f"{self.location}/{column}={key}" for key in keys] if column else [self.location]
+
+    def _read_partitions(self, keys: Iterable[str]) -> DataFrame:
+        return self.read_with_files(keys).drop(FILE_COLUMN, ROW_COLUMN)
+
+
+def _key_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 @dataclass(frozen=True)
@@ -130,6 +214,12 @@ class Warehouse:
         """Whether the table has been created."""
         return files.exists(self.spark, f"{self.path(name)}/{_DECLARATION}")
 
+    def names(self) -> list[str]:
+        """The tables that have been created."""
+        if not files.exists(self.spark, self.location):
+            return []
+        return list(filter(self.has, files.list_names(self.spark, self.location)))
+
     def open(self, name: str) -> Table:
         """An existing table, with the declaration that it was created with."""
         declaration = files.read_note(self.spark, f"{self.path(name)}/{_DECLARATION}")

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from macrotide import files, scratch
 from macrotide.sinks.audit import audit_load
-from macrotide.sinks.csv import append_csv, stage_as_csv
+from macrotide.sinks.csv import append_csv, read_csv, stage_as_csv
 from macrotide.sinks.partitioning import RangePartitioning, TimePartitioning
 from macrotide.sinks.snapshots import SnapshotTable
 from macrotide.sinks.specs import SchemaMismatch, TableSpec
@@ -70,6 +70,11 @@ def test_files_are_capped_and_never_empty(warehouse, events):
     assert [pq.read_metadata(path).num_rows for path in data_files(table.location)] == [10, 10]
 
 
+def test_an_empty_append_to_an_unpartitioned_table_writes_no_file(warehouse, events):
+    table = warehouse.ensure(TableSpec("events", EVENTS))
+    assert table.append(events()) == 0 and not data_files(table.location)
+
+
 def test_columns_bind_by_name_and_misfits_are_refused(spark, warehouse):
     table = warehouse.ensure(TableSpec("events", EVENTS))
     for schema, row in (("code string", ("1",)), ("code long, extra long", (1, 2))):
@@ -149,6 +154,13 @@ def test_csv_binds_by_position_and_fails_on_a_bad_row(warehouse, tmp_path):
     assert rows_of(table.read()) == [(1, 2), (3, None)]
 
 
+def test_a_large_csv_file_is_read_by_several_tasks(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    (tmp_path / "large.csv").write_text("a\n" + "12345\n" * 1000)
+    rows = read_csv(spark, str(tmp_path), schema_of(a="long"))
+    assert rows.rdd.getNumPartitions() > 1 and rows.count() == 1000
+
+
 def highest_codes(rows):
     return rows.groupBy("moment").agg(F.max("code").alias("code"))
 
@@ -184,6 +196,26 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, tmp_path, events, mon
     assert rows_of(table.read()) == [(MARCH, 1), (APRIL, 2)]
 
 
+def test_the_newest_of_many_notes_is_found_in_a_few_looks(spark, tmp_path, monkeypatch):
+    looks, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *it: looks.append(it) or exists(*it))
+    for first, last in ((1, 1), (1, 2), (1, 3), (1, 2048), (1, 3000), (70, 75)):
+        notes = tmp_path / f"{first}-{last}" / "_snapshots"
+        notes.mkdir(parents=True)
+        for number in range(first, last + 1):
+            (notes / f"{number:010d}.json").write_text('{"folders": [], "batch_id": null}')
+        looks.clear()
+        assert SnapshotTable(spark, str(notes.parent), EVENTS).current().number == last
+        assert len(looks) <= 25
+
+
+def test_appends_are_gathered_now_and_then(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), schema_of(id="long"))
+    for number in range(18):
+        table.append_and_tidy(spark.range(number, number + 1, numPartitions=1), number)
+    assert len(table.paths()) == 3 and rows_of(table.read()) == [(n,) for n in range(18)]
+
+
 def test_a_note_is_never_overwritten(spark, tmp_path):
     path = str(tmp_path / "note.json")
     files.write_note(spark, path, {"writer": "é"})
