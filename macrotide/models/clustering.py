@@ -4,7 +4,6 @@ MLlib's k-means starts from random centres. Starting from equal-count groups alo
 feature makes reruns agree, and guarantees clusters at least as tight as those simple groups.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -13,8 +12,6 @@ from pyspark.sql import functions as F
 from macrotide.operators.ordering import OrderedGroups
 from macrotide.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # Below this squared distance a point differs from a centre only by the rounding of a mean.
 _SAME_POINT = 1e-24
 
@@ -27,12 +24,13 @@ def k_means(
     identifier: str,
     count: int,
     tolerance: float = 0.005,
-    max_passes: int = 200,
+    max_passes: int = 1000,
 ) -> DataFrame:
     """Add ``cluster``, from 0. No cluster is empty unless there are too few distinct points.
 
     Each pass is one aggregation that returns ``count`` rows. The passes end when at most a share
-    ``tolerance`` of the points lie nearer to another cluster's mean than to their own.
+    ``tolerance`` of the points lie nearer to another cluster's mean than to their own. If that
+    takes more than ``max_passes``, it is an error.
     """
     points = materialize(points)
     total = points.count()
@@ -46,11 +44,9 @@ def k_means(
         means = [group.mean for group in summary]
         next_cluster, summary = _assign(points, features, means, count, previous=cluster)
         if sum(group.moved for group in summary) <= tolerance * total:
-            break
+            return points.withColumn("cluster", cluster)
         cluster = next_cluster
-    else:
-        log.warning("k-means has not settled after %d passes", max_passes)
-    return points.withColumn("cluster", cluster)
+    raise RuntimeError(f"k-means has not settled after {max_passes} passes")
 
 
 def _equal_groups(index: Column, total: int, count: int) -> Column:

@@ -7,12 +7,14 @@ joins and two aggregations. All vectors stay in tables, and a few sums per step
 """
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from macrotide import settings
 from macrotide.operators.joins import LookupJoin
-from macrotide.scratch import materialize
+from macrotide.scratch import Slot, materialize
 
 
 class _UnitSystem:
@@ -39,13 +41,19 @@ class _UnitSystem:
                 (1 + F.sum(n * (1 - n / F.col("group_n")))).alias("diagonal"),
             )
         )
-        self._by_unit = LookupJoin.choose(self._cells, self.units, [unit])
+        # Laid out by unit once, the cells stay where they are and only the vectors move. A unit has
+        # one cell per group at most, and lost cells are read again from their table.
+        tasks = settings.shuffle_partitions(rows.sparkSession)
+        self._cells = self._cells.drop("total").repartition(tasks, unit).persist()
+
+    def close(self) -> None:
+        self._cells.unpersist()
 
     def multiply(self, units: DataFrame, vector: str, result: str) -> DataFrame:
         """Add the column ``result``: the system's matrix times the column ``vector``."""
         n = F.col("n")
         group_means = (
-            self._by_unit.apply(self._cells, units.select(self._unit, vector), "inner")
+            self._cells.join(units.select(self._unit, vector).hint("shuffle_hash"), self._unit)
             .groupBy(*self._group)
             .agg((F.sum(n * F.col(vector)) / F.sum(n)).alias("group_mean"))
         )
@@ -71,16 +79,21 @@ def ridge_effects(
     Uses the form of Chronopoulos and Gear (1989), which needs one Spark write per step. Steps end
     when no unit, refitted on its own, would move by more than ``tolerance``.
     """
-    system = _UnitSystem(rows, value, unit, group)
+    with closing(_UnitSystem(rows, value, unit, group)) as system:
+        return _solve(system, tolerance, max_steps).select(unit, "n", "effect")
+
+
+def _solve(system: _UnitSystem, tolerance: float, max_steps: int) -> DataFrame:
+    slot = Slot()
     residual, nudge = F.col("residual"), F.col("nudge")
     zeros = dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0))
     state = system.units.withColumnRenamed("target", "residual").withColumns(zeros)
     last_energy = last_length = None
     for _ in range(max_steps):
         nudged = state.withColumn("nudge", residual / F.col("diagonal"))
-        state, sums = _store(system.multiply(nudged, "nudge", "nudge_image"))
+        state, sums = _store(system.multiply(nudged, "nudge", "nudge_image"), slot)
         if not sums["energy"]:
-            return state.select(unit, "n", "effect")
+            return state
 
         # Only the weak penalty resists a shift of all effects together, and that would take many
         # steps to settle. The effects sum to zero anyway, so stiffening that shift changes nothing.
@@ -102,12 +115,12 @@ def ridge_effects(
             }
         )
         if sums["largest_nudge"] <= tolerance:
-            return state.select(unit, "n", "effect")
+            return state
         last_energy, last_length = sums["energy"], length
     raise RuntimeError(f"the effects have not converged after {max_steps} steps")
 
 
-def _store(state: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+def _store(state: DataFrame, slot: Slot) -> tuple[DataFrame, dict[str, float]]:
     """Write the solver's vectors out, and take the sums that steer it during the same write."""
     nudge = F.col("nudge")
     sums = Observation()
@@ -119,4 +132,4 @@ def _store(state: DataFrame) -> tuple[DataFrame, dict[str, float]]:
         F.max(F.abs(nudge)).alias("largest_nudge"),
         F.try_divide(F.avg("diagonal"), F.count("*")).alias("stiffness"),
     )
-    return materialize(observed), sums.get
+    return slot.replace(observed), sums.get

@@ -14,10 +14,13 @@ from macrotide.functions.text import parse_date, parse_integer, parse_number
 _PARSERS = {"date": parse_date, "integer": parse_integer, "number": parse_number}
 
 
-def _is_refused(name: str, kind: str) -> Column:
+def _is_missing(name: str, kind: str) -> Column:
     text = F.col(name)
-    missing = text.isNull() | (text == "NaN") if kind == "number" else text.isNull()
-    return ~missing & _PARSERS[kind](text).isNull()
+    return text.isNull() | (text == "NaN") if kind == "number" else text.isNull()
+
+
+def _is_refused(name: str, kind: str) -> Column:
+    return ~_is_missing(name, kind) & _PARSERS[kind](F.col(name)).isNull()
 
 
 def is_typable(kinds: Mapping[str, str]) -> Column:
@@ -50,7 +53,7 @@ def cast_columns(rows: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
     def cast(name: str, kind: str) -> Column:
         complaint = F.format_string("%s is no %s: '%s'", F.lit(name), F.lit(kind), name)
         typed = _PARSERS[kind](F.col(name))
-        return F.when(_is_refused(name, kind), F.raise_error(complaint)).otherwise(typed)
+        return F.coalesce(typed, F.when(~_is_missing(name, kind), F.raise_error(complaint)))
 
     return rows.withColumns({name: cast(name, kind) for name, kind in kinds.items()})
 

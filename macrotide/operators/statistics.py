@@ -61,9 +61,13 @@ def describe(
     interpolate. Here the quartiles are read off the running count of :func:`count_values`, which
     spills to disk and can be sliced. The columns in ``also_sum`` are added up in the same pass.
     """
-    value, copies, n = F.col(column), F.col("copies"), F.col("n")
     sums = [F.sum(name).alias(name) for name in also_sum]
-    counts = count_values(rows, column, by, *sums, sized_on=sized_on)
+    return describe_counts(count_values(rows, column, by, *sums, sized_on=sized_on), column, *sums)
+
+
+def describe_counts(counts: OrderedGroups, column: str, *sums: Column) -> DataFrame:
+    """:func:`describe` from each group's distinct values in order, with their ``copies``."""
+    value, copies, n = F.col(column), F.col("copies"), F.col("n")
     ranked = rank_values(counts, _sum=F.sum(value * copies))
     mean = F.try_divide(F.col("_sum"), n)
     squares = F.sum(copies * (value - mean) * (value - mean))

@@ -42,11 +42,11 @@ def strictly_typed(records: DataFrame) -> DataFrame:
     return cast_columns(records.where(is_typable(FIELD_KINDS)), FIELD_KINDS)
 
 
-def coverage_gaps(records: DataFrame, min_weekdays: int = 3) -> DataFrame:
-    """Stretches inside a history with at least ``min_weekdays`` weekdays in a row and no record.
+def coverage_gaps(records: DataFrame) -> DataFrame:
+    """Every stretch inside a history that has ``weekdays`` but no record.
 
-    A refresh only asks for days from the resume date on, so it never fills these by itself.
-    Shorter stretches are usually holidays.
+    A refresh only asks for days from the resume date on, so it never fills these by itself. A
+    single day may be a holiday or a failed request.
     """
 
     def weekdays_before(day: Column) -> Column:
@@ -60,7 +60,7 @@ def coverage_gaps(records: DataFrame, min_weekdays: int = 3) -> DataFrame:
     return (
         days.withColumns({"first_day": F.date_add(day_before, 1), "last_day": F.date_sub("day", 1)})
         .withColumn("weekdays", missed.cast("int"))
-        .where(F.col("weekdays") >= min_weekdays)
+        .where(F.col("weekdays") > 0)
         .drop("day")
     )
 

@@ -1,6 +1,6 @@
 """Calm, stressed and recovering periods of each market."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macrotide.functions.numbers import rounded
@@ -12,28 +12,45 @@ from macrotide.sources.datasets import read_dataset
 _LEAST_TYPICAL_DEPARTURE = 0.01
 
 
-def daily_stress(quoted: DataFrame, memory_days: int = 30, smoothing_days: int = 3) -> DataFrame:
-    """How unusual each market's yields are on each trading day.
+def daily_stress(
+    quoted: DataFrame, memory_days: int = 30, recent_days: int = 7, smoothing_days: int = 3
+) -> DataFrame:
+    """How unusual each market's yields are on each trading day; 1 is an ordinary day.
 
-    A quote's departure is its distance from the mean of its series over the past ``memory_days``.
-    ``stress`` is the market's mean departure, smoothed over a few trading days, as a multiple of
-    its median over the whole history; 1 is an ordinary day. ``shift`` is the signed departure.
+    Two things count. A broad move is the market's mean distance from its yields of the past
+    ``memory_days``. A lone move is the farthest that one series has left its yields of the past
+    ``recent_days`` while the others have not, as a multiple of what is typical for that series.
+    ``stress`` is the greater of the two, each smoothed over a few trading days and divided by its
+    median. ``shift`` is the signed broad move.
     """
-    day = F.unix_date("trading_date")
-    past = Window.partitionBy(*SERIES).orderBy(day).rangeBetween(-memory_days, -1)
-    shift = F.col("tra_yie_close") - F.avg("tra_yie_close").over(past)
+    series, market = Window.partitionBy(*SERIES), Window.partitionBy("market_id")
+
+    def move_within(days: int) -> Column:
+        past = series.orderBy(F.unix_date("trading_date")).rangeBetween(-days, -1)
+        return F.col("tra_yie_close") - F.avg("tra_yie_close").over(past)
+
+    def typical(name: str, among: WindowSpec, least: float) -> Column:
+        return F.greatest(F.median(name).over(among), F.lit(least))
+
+    common = F.median("recent").over(Window.partitionBy("market_id", "trading_date"))
     days = (
-        quoted.withColumn("shift", shift)
+        quoted.withColumns({"shift": move_within(memory_days), "recent": move_within(recent_days)})
+        .withColumn("own", F.abs(F.col("recent") - common))
+        .withColumn("lone", F.col("own") / typical("own", series, _LEAST_TYPICAL_DEPARTURE))
         .groupBy("market_id", "trading_date")
-        .agg(F.avg(F.abs("shift")).alias("departure"), F.avg("shift").alias("shift"))
+        .agg(
+            F.avg("shift").alias("shift"),
+            F.avg(F.abs("shift")).alias("broad"),
+            F.max("lone").alias("lone"),
+        )
     )
     # From here on a market has one row per day.
-    market = Window.partitionBy("market_id")
-    recent = market.orderBy("trading_date").rowsBetween(1 - smoothing_days, 0)
-    typical = F.greatest(F.median("departure").over(market), F.lit(_LEAST_TYPICAL_DEPARTURE))
-    return days.withColumn("departure", F.avg("departure").over(recent)).select(
-        "market_id", "trading_date", "shift", rounded(F.col("departure") / typical).alias("stress")
+    lately = market.orderBy("trading_date").rowsBetween(1 - smoothing_days, 0)
+    stress = F.greatest(
+        F.avg("broad").over(lately) / typical("broad", market, _LEAST_TYPICAL_DEPARTURE),
+        F.avg("lone").over(lately) / typical("lone", market, 1.0),
     )
+    return days.select("market_id", "trading_date", "shift", rounded(stress).alias("stress"))
 
 
 def regimes(

@@ -31,6 +31,11 @@ def resume_points(records: DataFrame, responses: DataFrame) -> DataFrame:
     any of its histories has no dated record, it starts over from before the first trading day.
     """
     stored = records.select("market_id", "dataset", parse_date(F.col("trading_date")).alias("day"))
+    return resume_from_days(stored, responses)
+
+
+def resume_from_days(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """:func:`resume_points` from rows that give at least the last ``day`` of each history."""
     known = stored.unionByName(responses.select("market_id"), allowMissingColumns=True)
     undated = [
         F.when(F.count(F.when(F.col("dataset") == name, F.col("day"))) == 0, name)

@@ -1,6 +1,7 @@
 """The bond analyses stated in plain DuckDB SQL, over views named like the raw tables."""
 
 from macrotide.functions.sql import day, integer, number, stripped
+from macrotide.plans.labour.sql import AREA, INDICATORS
 from macrotide.sources.datasets import BOND_DATASETS, BOND_FIELDS, BOND_MEASURES, TRADE_MEASURES
 
 TRADE_COLUMNS = ", ".join(TRADE_MEASURES)
@@ -188,7 +189,7 @@ WITH {TYPED}, stretches AS (
 SELECT *, len([
            d FOR d IN generate_series(first_day, last_day, INTERVAL 1 DAY) IF isodow(d) <= 5
        ])::INT AS weekdays
-FROM stretches WHERE weekdays >= 3
+FROM stretches WHERE weekdays > 0
 """
 
 _CONTENT = BOND_FIELDS[2:]
@@ -404,7 +405,7 @@ WITH {QUOTES}, securities AS (FROM quotes WHERE dataset = 'government_securities
            / pow(1 + tra_yie_close / 100, months / 12) AS present_value
     FROM (
         SELECT *, unnest(generate_series(remaining_months, 0, -12)) AS months FROM timed
-        WHERE coupon >= 0 AND tra_yie_close > 0 AND remaining_months <= 1200
+        WHERE coupon >= 0 AND tra_yie_close > -100
     )
 )
 SELECT market_id, tenure, trading_date, coupon, tra_yie_close, remaining_months,
@@ -413,3 +414,46 @@ SELECT market_id, tenure, trading_date, coupon, tra_yie_close, remaining_months,
            AS modified_duration
 FROM timed LEFT JOIN payments USING (seq) GROUP BY 1, 2, 3, 4, 5, 6
 """
+
+HOLDING_RETURNS = f"""
+WITH {TYPED}, quotes AS (
+    SELECT *, tra_yie_close / 100 AS y,
+           pow(1 + y, -tenure_years / CASE tenure[-1] WHEN 'M' THEN 12 ELSE 1 END) AS v
+    FROM typed
+    WHERE regexp_full_match(tenure, '[0-9]{{1,4}}[YM]') AND trading_date IS NOT NULL
+      AND tra_yie_close <> 0 AND tra_yie_close > -100
+    QUALIFY seq = max(seq) OVER (PARTITION BY market_id, dataset, tenure, trading_date)
+), factors AS (
+    SELECT market_id, dataset, tenure, trading_date,
+           coalesce(lag(y) OVER series * (trading_date - lag(trading_date) OVER series) / 365
+                    + lag(y) OVER series / y * (1 - v) + v, 1) AS factor
+    FROM quotes WINDOW {_SERIES}
+), grown AS (SELECT *, product(factor) OVER series AS growth FROM factors WINDOW {_SERIES})
+SELECT *, growth / max(growth) OVER series AS peak_share FROM grown WINDOW {_SERIES}
+"""
+
+REBOUND = f"""
+WITH {QUOTES}, bases AS (
+    SELECT market_id, dataset, tenure, avg(tra_yie_close) AS base_close
+    FROM quotes WHERE year(trading_date) = 2019 GROUP BY ALL
+), means AS (
+    SELECT market_id, dataset, tenure, date_trunc('quarter', trading_date)::DATE AS quarter,
+           avg(tra_yie_close) AS mean_close
+    FROM quotes GROUP BY ALL
+)
+SELECT *, round(mean_close - base_close, 9) AS gap,
+       bool_and(gap > 0) OVER (PARTITION BY market_id, dataset, quarter) AS all_above
+FROM means LEFT JOIN bases USING (market_id, dataset, tenure)
+"""
+
+LEAD_TIMES = f"""
+WITH {INDICATORS}, firings AS (
+    SELECT area_id, date FROM indicators WINDOW {AREA}
+    QUALIFY indicator >= 0.5 AND NOT coalesce(lag(indicator) OVER area >= 0.5, false)
+), pairs AS (
+    SELECT DISTINCT market_id, dataset, start_date, area_id, end_date
+    FROM ({INVERSIONS}) JOIN market_areas USING (market_id) WHERE area_id IS NOT NULL
+)
+SELECT pairs.*, date AS signal_date, (date - start_date)::INT AS lead_days
+FROM pairs ASOF LEFT JOIN firings ON pairs.area_id = firings.area_id AND start_date <= date
+"""

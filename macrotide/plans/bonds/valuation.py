@@ -11,26 +11,29 @@ from macrotide.sources.datasets import SECURITIES, read_dataset
 
 _FACE_VALUE = 100
 
-# No bond runs longer than a century; a later maturity is a slip in the year.
-_LONGEST_MONTHS = 1200
+# Where the yield times the years is below this, the closed form loses its digits to cancellation.
+_NEARLY_NO_DISCOUNT = 1e-5
 
 
 def valuations(records: DataFrame) -> DataFrame:
     """The ``clean_price`` per 100 of face value and the ``modified_duration`` of each quote.
 
     As in the maturity features, a bond pays once a year in its maturity month, and time is counted
-    in whole months. Quotes without a coupon, a positive yield or a plausible maturity ahead have
+    in whole months. Quotes without a coupon, a yield above -100 % or a maturity ahead have
     nulls. The sums over payments are geometric series, so each quote takes a few operations.
     """
     priced = with_maturity_features(priced_records(slice_equal(records, dataset=SECURITIES)))
     coupon, months, rate = F.col("coupon"), F.col("remaining_months"), F.col("tra_yie_close") / 100
-    valuable = (coupon >= 0) & (rate > 0) & months.between(0, _LONGEST_MONTHS)
+    valuable = (coupon >= 0) & (rate > -1) & (months >= 0)
 
     # Values as of the next payment, which is ``wait`` years away and followed by ``later`` more.
     wait, later = months % 12 / 12, F.col("remaining_annual_payments") - 1
     discount, annuity = F.col("discount"), F.col("annuity")
     value = coupon * (1 + annuity) + _FACE_VALUE * discount
-    timed_coupons = coupon * F.try_divide((1 + rate) * annuity - later * discount, rate)
+    timed_coupons = coupon * F.when(
+        F.abs(rate * later) < _NEARLY_NO_DISCOUNT,
+        later * (later + 1) / 2 * (1 - rate * (2 * later + 1) / 3),
+    ).otherwise(F.try_divide((1 + rate) * annuity - later * discount, rate))
     mean_time = wait + F.try_divide(timed_coupons + later * _FACE_VALUE * discount, value)
 
     figures = {
@@ -41,7 +44,7 @@ def valuations(records: DataFrame) -> DataFrame:
     return (
         dedup_last(priced, QUOTE_KEY)
         .withColumn("discount", F.exp(log_discount))
-        .withColumn("annuity", F.try_divide(-F.expm1(log_discount), rate))
+        .withColumn("annuity", F.coalesce(F.try_divide(-F.expm1(log_discount), rate), later))
         .select(
             "market_id",
             "tenure",

@@ -100,6 +100,11 @@ def episodes(labour: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     )
 
 
+def firings(labour: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The ``area_id`` and ``date`` of each row at which the signal switches on."""
+    return episodes(labour, threshold).select("area_id", F.col("start_date").alias("date"))
+
+
 def textbook_rule(labour: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The short average of unemployment against its own low over the twelve rows before."""
 

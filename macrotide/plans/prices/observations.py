@@ -64,9 +64,8 @@ def monthly_means(feed: DataFrame) -> DataFrame:
     return series_observations(feed).aggregate(F.avg("price").alias("mean_price"), per=["month"])
 
 
-def monthly_medians(feed: DataFrame) -> DataFrame:
-    """Each item's exact ``median_price`` per month, and the ``observations`` behind it."""
-    return describe(observations(feed), "price", ["item_code", "month"], sized_on=feed).select(
+def _medians(seen: DataFrame, sized_on: DataFrame) -> DataFrame:
+    return describe(seen, "price", ["item_code", "month"], sized_on).select(
         "item_code",
         "month",
         F.col("n").alias("observations"),
@@ -74,6 +73,17 @@ def monthly_medians(feed: DataFrame) -> DataFrame:
     )
 
 
+def monthly_medians(feed: DataFrame) -> DataFrame:
+    """Each item's exact ``median_price`` per month, and the ``observations`` behind it."""
+    return _medians(observations(feed), feed)
+
+
+def stored_monthly_medians(stored: DataFrame) -> DataFrame:
+    """:func:`monthly_medians` of a stored price table, in which every usable row counts."""
+    usable = keyed_prices(stored).where(is_positive(F.col("price")))
+    return _medians(usable.withColumn("month", month_of(F.col("date"))), stored)
+
+
 def one_row_per_code(lookup: DataFrame, code: str, *attributes: str) -> DataFrame:
     """A lookup that cannot multiply rows: a repeated code takes each attribute's least value."""
     listed = lookup.where(F.col(code).isNotNull())

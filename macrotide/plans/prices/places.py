@@ -1,35 +1,35 @@
 """Prices by district, state and country."""
 
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from macrotide.functions.numbers import rounded
+from macrotide.functions.dates import month_of
+from macrotide.functions.numbers import is_positive, rounded
 from macrotide.operators.dedup import top_rows
 from macrotide.operators.joins import join_lookup
-from macrotide.operators.statistics import describe
-from macrotide.plans.prices.observations import monthly_means, one_row_per_code, series_observations
+from macrotide.operators.ordering import OrderedGroups
+from macrotide.operators.statistics import describe, describe_counts
+from macrotide.plans.prices.observations import (
+    keyed_prices,
+    monthly_means,
+    one_row_per_code,
+    series_observations,
+)
 from macrotide.sources.datasets import read_dataset
 
 _PLACE = ("state", "district")
 _LEVELS = {"district": _PLACE, "state": ("state",), "country": ()}
+_BASKET = ("item_code", "month")
+_GROUP = ("level", *_BASKET, *_PLACE)
 
 
 def _count_first_visits(seen: DataFrame, series: WindowSpec) -> DataFrame:
+    """A shop lies in one place per level, so its first visits count distinct shops on all."""
     new_month = ~F.col("month").eqNullSafe(F.lag("month").over(series))
     return seen.withColumn("premises", new_month.cast("long"))
 
 
-def rollup_by_place(feed: DataFrame, premises: DataFrame) -> DataFrame:
-    """Monthly statistics per item for each district, each state and the whole country.
-
-    Shops with an unknown state or district form a place of their own, so that counts add up from
-    one level to the next.
-    """
-    # A shop lies in one place per level. Counting its first visit of the month therefore counts
-    # distinct shops on every level, in the same pass as the medians.
-    seen = series_observations(feed).with_neighbours(_count_first_visits, before=1).rows()
-
-    places = one_row_per_code(premises, "premise_code", *_PLACE)
+def _on_every_level(located: DataFrame) -> DataFrame:
     levels = [
         F.struct(
             F.lit(level).alias("level"),
@@ -37,12 +37,39 @@ def rollup_by_place(feed: DataFrame, premises: DataFrame) -> DataFrame:
         )
         for level, kept in _LEVELS.items()
     ]
-    on_every_level = join_lookup(seen, places, ["premise_code"], sized_on=feed).select(
-        "item_code", "month", "price", "premises", F.inline(F.array(*levels))
-    )
-    group = ["level", "item_code", "month", *_PLACE]
-    return describe(on_every_level, "price", group, sized_on=feed, also_sum=["premises"]).select(
-        *group,
+    return located.select(*_BASKET, "price", "premises", F.inline(F.array(*levels)))
+
+
+def rollup_by_place(feed: DataFrame, premises: DataFrame) -> DataFrame:
+    """Monthly statistics per item for each district, each state and the whole country.
+
+    Shops with an unknown state or district form a place of their own, so that counts add up from
+    one level to the next. Every step works within one item and month, so those of ordinary size are
+    shuffled once for all steps and levels. Larger ones are spread over many tasks at each step.
+    """
+    places = one_row_per_code(premises, "premise_code", *_PLACE)
+
+    def located(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, places, ["premise_code"], sized_on=feed)
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        visits = Window.partitionBy(*_BASKET, "premise_code").orderBy("date", "seq")
+        repeat = F.col("date").eqNullSafe(F.lag("date").over(visits))
+        marked = located(rows).repartition(*_BASKET).withColumn("repeat", repeat)
+        seen = marked.where(~F.col("repeat") & is_positive(F.col("price")))
+        shops = F.sum("premises").alias("premises")
+        prices = _on_every_level(_count_first_visits(seen, visits)).groupBy(*_GROUP, "price")
+        counts = prices.agg(F.count("*").alias("copies"), shops)
+        return describe_counts(OrderedGroups.bounded(counts, _GROUP, ["price"]), "price", shops)
+
+    def spread_out(rows: DataFrame) -> DataFrame:
+        seen = series_observations(rows).with_neighbours(_count_first_visits, before=1).rows()
+        return describe(_on_every_level(located(seen)), "price", _GROUP, also_sum=["premises"])
+
+    monthly = keyed_prices(feed).withColumn("month", month_of(F.col("date")))
+    baskets = OrderedGroups.measured(monthly, _BASKET, []).transform(in_one_task, spread_out)
+    return baskets.rows().select(
+        *_GROUP,
         F.col("n").alias("observations"),
         "premises",
         *[F.col(name).alias(f"{name}_price") for name in ("mean", "median", "min", "max")],

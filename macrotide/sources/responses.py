@@ -27,6 +27,8 @@ FIRST_TRADING_DAY = date(2006, 9, 29)
 # The status given to a request that nothing came back for.
 NO_ANSWER_STATUS = 400
 
+EXTRA_FIELDS = ArrayType(schema_of(field="string", value="string"))
+
 _RECORDS = ArrayType(MapType(StringType(), StringType()))
 _BODY = schema_of(data=MapType(StringType(), _RECORDS), meta=schema_of(last_updated="string"))
 
@@ -83,3 +85,12 @@ def declared_fields(records: DataFrame) -> DataFrame:
     """Replace ``record`` by a text column per declared field; absent fields are null."""
     fields = {name: F.try_element_at("record", F.lit(name)) for name in BOND_FIELDS}
     return records.withColumns(fields).drop("record")
+
+
+def extra_fields() -> Column:
+    """The undeclared, non-null fields of ``record`` in order of name; null if there are none.
+
+    Unlike a map, such a list can be compared and grouped by.
+    """
+    extra = F.map_filter("record", lambda name, text: ~name.isin(*BOND_FIELDS) & text.isNotNull())
+    return F.when(F.size(extra) > 0, F.sort_array(F.map_entries(extra)).cast(EXTRA_FIELDS))

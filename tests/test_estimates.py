@@ -220,6 +220,22 @@ def test_a_planted_shock_is_stressed_and_then_recovers(spark):
     assert periods[1].start_date == shock and periods[1].mean_shift > 0
 
 
+def test_a_shock_in_one_series_of_ten_is_stressed(spark):
+    random, start = np.random.default_rng(0), date(2020, 1, 1).toordinal()
+    closes = 3 + random.normal(0, 0.03, (300, 1)).cumsum(axis=0) + random.normal(0, 0.01, (300, 10))
+    closes[120, 4] -= 0.4
+    quoted = spark.createDataFrame(
+        [
+            (1, "bonds", f"{years}Y", date.fromordinal(start + day), float(close))
+            for (day, years), close in np.ndenumerate(closes)
+        ],
+        "market_id long, dataset string, tenure string, trading_date date, tra_yie_close double",
+    )
+    periods = to_pandas(regimes.regimes(regimes.daily_stress(quoted)))
+    assert date.fromordinal(start + 120) in set(periods.start_date[periods.regime == "stressed"])
+    assert periods.days[periods.regime == "calm"].sum() > 240
+
+
 def test_unemployment_trend_equals_the_dense_solution(spark, data_dir):
     smoothed = trends.unemployment_trend(spark, data_dir)
     rates = f"WITH {labour_sql.MONTHLY_RATES} FROM rates"

@@ -97,6 +97,12 @@ def test_k_means_uses_as_many_clusters_as_distinct_points_allow(spark, points, c
     assert {cluster for _, cluster in found} <= {0, 1, 2, 3}
 
 
+def test_k_means_refuses_to_return_unsettled_clusters(spark):
+    table = spark.range(40).withColumn("x", F.pow(1.5, "id"))
+    with pytest.raises(RuntimeError, match="not settled"):
+        k_means(table, ["x"], "id", 4, max_passes=1)
+
+
 def test_components_leave_out_constant_and_short_groups(spark):
     rows = [("line", float(n), 2.0 * n) for n in range(3)] + [("flat", 0.1, 0.7)] * 7
     table = spark.createDataFrame([*rows, ("short", 1.0, 2.0)], "name string, a double, b double")
