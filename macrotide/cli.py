@@ -9,11 +9,13 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from macrotide.jobs import loads, prices
-from macrotide.jobs.bond_export import export_histories
-from macrotide.jobs.bond_refresh import BondHistory
+from macrotide.jobs.bond_export import export_histories, restore_histories
+from macrotide.jobs.bond_refresh import BondHistory, refresh_envelopes
 from macrotide.jobs.bond_study import run_bond_study
+from macrotide.jobs.compaction import compact_table
 from macrotide.jobs.initial_load import InitialFiles, load_warehouse
 from macrotide.jobs.marks import MarkStore
+from macrotide.jobs.price_study import run_price_study, stored_datasets
 from macrotide.jobs.setup import create_tables
 from macrotide.operators.marks import local_day
 from macrotide.plans.labour.recession import signal_from_file
@@ -22,8 +24,7 @@ from macrotide.session import build_session
 from macrotide.sinks.csv import append_csv
 from macrotide.sinks.snapshots import Snapshots
 from macrotide.sinks.tables import Table, Warehouse
-from macrotide.sources.datasets import SCHEMAS, read_parquet
-from macrotide.sources.landing import find_months, read_deliveries
+from macrotide.sources.datasets import PRICE_KEY, read_parquet
 from macrotide.sources.specs import read_specs
 from macrotide.streaming.bond_quotes import start_bond_quotes
 from macrotide.streaming.files import Pace
@@ -51,11 +52,13 @@ _ARGUMENTS = {
     "--database": {"help": "a database of the Spark catalog"},
     "--day": {"type": date.fromisoformat, "help": "yyyy-mm-dd"},
     "--every": {"help": "keep running and look for files this often, such as '5 minutes'"},
+    "--extra-fields": {"action": "store_true", "help": "also keep fields that are not declared"},
     "--funds": {"help": "the folder or Parquet bundle of fund envelopes"},
     "--history": {"help": "where the bond histories are stored"},
     "--items": {"help": "the product lookup file"},
     "--landing": {"help": "the folder in which Parquet files land"},
     "--marks": {"help": "where the load marks are stored"},
+    "--multiline": {"action": "store_true", "help": "allow line breaks; one task reads each file"},
     "--now": {"type": datetime.fromisoformat, "help": "an ISO instant with offset; default: now"},
     "--output": {"help": "where the result is written"},
     "--premises": {"help": "the shop lookup file"},
@@ -95,12 +98,22 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
-@_command("report", "report", "--data", optional=["--output", "--today"])
+def _stored_tables(spark: SparkSession, options: Namespace) -> dict[str, DataFrame]:
+    tables = stored_datasets(Warehouse(spark, options.warehouse)) if options.warehouse else {}
+    if options.history:
+        history = BondHistory(spark, options.history)
+        tables |= {"bond_records": history.records(), "bond_sources": history.sources()}
+    return tables
+
+
+@_command(
+    "report", "report", optional=["--data", "--warehouse", "--history", "--output", "--today"]
+)
 def _report(spark: SparkSession, options: Namespace) -> None:
-    """Write a report to a new Parquet folder, or show its first rows."""
+    """Write a report on a data folder, or on what is stored, to Parquet; or show its first rows."""
     report = REPORTS[options.report]
     dated = {"today": _today(options)} if "today" in inspect.signature(report).parameters else {}
-    _deliver(report(spark, options.data, **dated), options.output)
+    _deliver(report(spark, options.data or _stored_tables(spark, options), **dated), options.output)
 
 
 @_command("recession-signal", "path", optional=["--output"])
@@ -112,9 +125,10 @@ def _recession_signal(spark: SparkSession, options: Namespace) -> None:
 @_command("create-tables", "--specs", "--warehouse")
 def _create_tables(spark: SparkSession, options: Namespace) -> int:
     """Create the declared tables that are missing; exit with 1 if any declaration failed."""
-    statuses = create_tables(read_specs(spark, options.specs), Warehouse(spark, options.warehouse))
-    for table in sorted(statuses):
-        print(f"{table.table_name}: {table.status}")
+    outcome = create_tables(read_specs(spark, options.specs), Warehouse(spark, options.warehouse))
+    statuses = outcome.orderBy("table_name").collect()
+    for table in statuses:
+        print(": ".join(filter(None, [table.table_name, table.status, table.problem])))
     return int(any(table.status == "failed" for table in statuses))
 
 
@@ -134,11 +148,11 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     print(_LOADS[options.kind](Warehouse(spark, options.warehouse), options.path))
 
 
-@_command("append-csv", "path", "--table", "--warehouse")
+@_command("append-csv", "path", "--table", "--warehouse", optional=["--multiline"])
 def _append_csv(spark: SparkSession, options: Namespace) -> None:
     """Append CSV files with one header row to a table, binding columns by position."""
     table = Warehouse(spark, options.warehouse).open(options.table)
-    print(f"{append_csv(table, options.path)} rows loaded")
+    print(f"{append_csv(table, options.path, options.multiline)} rows loaded")
 
 
 @_command("register", "--table", "--warehouse", "--database")
@@ -164,10 +178,23 @@ def _ingest_prices(spark: SparkSession, options: Namespace) -> None:
 @_command("recover-late-prices", "--landing", "--warehouse", optional=["--today"])
 def _recover_late_prices(spark: SparkSession, options: Namespace) -> None:
     """Merge the rows of the monthly files that came too late for the incremental load."""
-    names = find_months(spark, options.landing, None, _today(options)).landed
-    feed = read_deliveries(spark, options.landing, names, SCHEMAS["price_feed"])
-    _, late = prices.split_by_lateness(feed)
-    print(f"{prices.merge_late_prices(_price_table(spark, options), late).count()} rows recovered")
+    added = prices.catch_up_prices(options.landing, _price_table(spark, options), _today(options))
+    print(f"{added} rows recovered")
+
+
+@_command("compact-prices", "--warehouse", optional=["--output"])
+def _compact_prices(spark: SparkSession, options: Namespace) -> None:
+    """Merge each month's small price files, drop copied rows, and account for every row."""
+    _deliver(compact_table(_price_table(spark, options), PRICE_KEY), options.output)
+
+
+@_command(
+    "price-study", "--annual-prices", "--landing", "--warehouse", "--output", optional=["--today"]
+)
+def _price_study(spark: SparkSession, options: Namespace) -> None:
+    """Load the landed annual and monthly prices, and publish item inflation from the table."""
+    warehouse, today = Warehouse(spark, options.warehouse), _today(options)
+    print(run_price_study(options.annual_prices, options.landing, warehouse, options.output, today))
 
 
 @_command("import-bonds", "--records", "--sources", "--history")
@@ -179,11 +206,26 @@ def _import_bonds(spark: SparkSession, options: Namespace) -> None:
     )
 
 
-@_command("refresh-bonds", "--responses", "--history", optional=["--today"])
+@_command("restore-bonds", "--bonds", "--history")
+def _restore_bonds(spark: SparkSession, options: Namespace) -> None:
+    """Start the stored bond histories from JSON envelopes, such as an export."""
+    BondHistory(spark, options.history).start_from(*restore_histories(spark, options.bonds))
+
+
+@_command("refresh-bonds", "--responses", "--history", optional=["--today", "--extra-fields"])
 def _refresh_bonds(spark: SparkSession, options: Namespace) -> None:
     """Fold landed responses into the stored bond histories."""
     responses = read_parquet(spark, options.responses, "bond_responses")
-    done = BondHistory(spark, options.history).refresh(responses, _today(options))
+    history = BondHistory(spark, options.history)
+    done = history.refresh(responses, _today(options), options.extra_fields)
+    print(f"{done.records_added} records added")
+
+
+@_command("refresh-envelopes", "--bonds", "--responses", optional=["--output", "--today"])
+def _refresh_envelopes(spark: SparkSession, options: Namespace) -> None:
+    """Fold landed responses into bond histories that are kept as JSON envelopes."""
+    responses = read_parquet(spark, options.responses, "bond_responses")
+    done = refresh_envelopes(options.bonds, responses, _today(options), options.output)
     print(f"{done.records_added} records added")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrotide.plans.bonds.records import HISTORY
+from macrotide.scratch import materialize
 from macrotide.sinks.envelopes import MAX_ENVELOPE_BYTES, write_envelopes
 from macrotide.sinks.snapshots import Snapshots
 from macrotide.sources.datasets import BOND_FIELDS, BOND_RECORD
@@ -17,12 +18,7 @@ def export_histories(
     return write_envelopes(records, sources, location, HISTORY, BOND_FIELDS, max_bytes=max_bytes)
 
 
-def read_history_envelopes(spark: SparkSession, location: str) -> DataFrame:
-    """The text records of the current export at ``location``, or of a plain folder of envelopes.
-
-    An envelope that does not name its dataset is taken to hold the whole history that its file
-    is named for.
-    """
+def _read_envelopes(spark: SparkSession, location: str) -> DataFrame:
     [folder] = Snapshots(spark, location).paths() or [location]
     envelopes = parse_envelopes(
         read_documents(spark, folder),
@@ -33,12 +29,50 @@ def read_history_envelopes(spark: SparkSession, location: str) -> DataFrame:
     )
     # Unlike one fund among many, a lost envelope would leave a silent hole in a history.
     complaint = F.raise_error(F.format_string("%s is no JSON envelope", "file_name"))
-    records = envelope_records(
-        envelopes.withColumn("data", F.when(F.col("readable"), F.col("data")).otherwise(complaint)),
+    return envelopes.select(
+        F.when(F.col("readable"), F.col("data")).otherwise(complaint).alias("data"),
         "meta.market_id",
         F.coalesce("meta.dataset", F.regexp_replace("file_name", r"\.json\z", "")).alias("dataset"),
         F.coalesce("meta.first_position", F.lit(1)).alias("first_position"),
-        F.coalesce(F.array_size("meta.data_sources"), F.lit(0)).alias("source_count"),
+        F.coalesce("meta.data_sources", F.array()).alias("data_sources"),
     )
+
+
+def _placed_records(envelopes: DataFrame) -> DataFrame:
+    source_count = F.size("data_sources").alias("source_count")
+    records = envelope_records(envelopes, *HISTORY, "first_position", source_count)
     position = (F.col("first_position") + F.col("record_no") - 1).alias("position")
     return records.select(*HISTORY, position, *BOND_FIELDS, "source_count")
+
+
+def _provenance(envelopes: DataFrame) -> DataFrame:
+    sources = materialize(envelopes.select("dataset", "data_sources").distinct())
+    if disputed := sources.groupBy("dataset").count().where(F.col("count") > 1).first():
+        raise ValueError(f"the envelopes of {disputed.dataset} disagree about its sources")
+    return sources
+
+
+def read_history_envelopes(spark: SparkSession, location: str) -> DataFrame:
+    """The text records of the current export at ``location``, or of a plain folder of envelopes.
+
+    An envelope that does not name its dataset is taken to hold the whole history that its file
+    is named for.
+    """
+    return _placed_records(_read_envelopes(spark, location))
+
+
+def read_with_provenance(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`read_history_envelopes`, and the ``data_sources`` that each ``dataset`` carries."""
+    envelopes = materialize(_read_envelopes(spark, location))
+    return _placed_records(envelopes), _provenance(envelopes)
+
+
+def restore_histories(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """Envelope files as the raw tables ``bond_records`` and ``bond_sources``.
+
+    ``seq`` keeps the order within each history. Envelopes that name no market are of market 0.
+    """
+    placed, sources = read_with_provenance(spark, location)
+    in_order = placed.fillna({"market_id": 0}).orderBy("position", *HISTORY)
+    seq = F.monotonically_increasing_id().alias("seq")
+    return materialize(in_order.select(seq, *HISTORY, *BOND_FIELDS)), sources

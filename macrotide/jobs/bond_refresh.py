@@ -4,31 +4,40 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from macrotide import scratch
+from macrotide.functions.dates import day_literal
 from macrotide.functions.text import parse_date
+from macrotide.jobs.bond_export import export_histories, restore_histories
 from macrotide.operators.dedup import distinct_rows, top_rows
 from macrotide.operators.joins import join_lookup, join_nulls_equal
 from macrotide.plans.bonds.quality import stamped_sources
 from macrotide.plans.bonds.records import HISTORY
-from macrotide.plans.bonds.service import resume_points
+from macrotide.plans.bonds.service import resume_from_days
 from macrotide.scratch import materialize
 from macrotide.sinks.partitioning import TimePartitioning
 from macrotide.sinks.snapshots import SnapshotTable
-from macrotide.sources.datasets import BOND_FIELDS, SCHEMAS
+from macrotide.sources.datasets import BOND_FIELDS, SCHEMAS, schema_of
 from macrotide.sources.responses import (
+    EXTRA_FIELDS,
     declared_fields,
     decode_responses,
     drop_empty_responses,
     explode_datasets,
+    extra_fields,
     response_day,
 )
 
 log = logging.getLogger(__name__)
 
-_RECORD = (*HISTORY, *BOND_FIELDS)
+_RECORD = (*HISTORY, *BOND_FIELDS, "extra_fields")
+_STORED = StructType(list(SCHEMAS["bond_records"])).add("extra_fields", EXTRA_FIELDS).add("day", "date")
+
+# The last ``day`` and ``seq`` of each history, so that a refresh need not search the records.
+_ENDS = schema_of(market_id="long", dataset="string", day="date", seq="long")
 
 
 @dataclass(frozen=True)
@@ -43,65 +52,114 @@ def _with_day(records: DataFrame) -> DataFrame:
     return records.withColumn("day", parse_date(F.col("trading_date")))
 
 
+def _no_extra_fields() -> Column:
+    return F.lit(None).cast(EXTRA_FIELDS)
+
+
+def _ends_of(records: DataFrame) -> DataFrame:
+    return records.groupBy(*HISTORY).agg(F.max("day").alias("day"), F.max("seq").alias("seq"))
+
+
+def _responses_due(responses: DataFrame, resume: DataFrame, today: date) -> DataFrame:
+    """The responses from each market's resume date on, with constant bounds for the scan."""
+    gaps = F.size("empty_datasets")
+    starting_over = F.when(gaps > 0, F.col("market_id"))
+    gap_count, earliest, first, last = resume.agg(
+        F.sum(gaps),
+        F.min(F.when(gaps == 0, F.col("resume_date"))),
+        F.min(starting_over),
+        F.max(starting_over),
+    ).first()
+    in_reach = F.col("request_date") >= day_literal(earliest)
+    if gap_count:
+        log.warning("%d histories are empty or missing; their markets start over", gap_count)
+        in_reach |= F.col("market_id").between(first, last)
+    dates = resume.drop("empty_datasets")
+    dated = join_lookup(responses.where(in_reach), dates, ["market_id"], "inner")
+    return dated.where(F.col("request_date").between(F.col("resume_date"), today))
+
+
 class BondHistory:
     """All markets' distinct text records, partitioned by year, and each dataset's provenance.
 
-    Records compare as exact text, so a revised or respelled quote stays beside the old one.
+    Records compare as exact text, so a revised or respelled quote stays beside the old one. Records
+    and provenance always change together, in one step.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        schema = StructType(list(SCHEMAS["bond_records"])).add("day", "date")
-        by_year = TimePartitioning("day", "YEAR")
-        self._records = SnapshotTable(spark, f"{location}/records", schema, by_year)
-        self._sources = SnapshotTable(spark, f"{location}/sources", SCHEMAS["bond_sources"])
+        self._table = SnapshotTable(spark, location, _STORED, TimePartitioning("day", "YEAR"))
 
     def records(self) -> DataFrame:
         """The records, laid out like the raw table ``bond_records``."""
-        return self._records.read().drop("day")
+        return self._table.read().select(*SCHEMAS["bond_records"].names)
+
+    def records_with_extra_fields(self) -> DataFrame:
+        """The records with their undeclared ``field`` and ``value`` pairs as ``extra_fields``."""
+        return self._table.read().drop("day")
 
     def sources(self) -> DataFrame:
         """The provenance that every market's history of a dataset carries."""
-        return self._sources.read()
+        return self._table.read_companion("sources", SCHEMAS["bond_sources"])
 
     def start_from(self, records: DataFrame, sources: DataFrame) -> None:
         """Take over existing histories, keeping the first of any records that are repeated."""
-        self._records.replace(_with_day(distinct_rows(records)))
-        self._sources.replace(sources)
+        distinct = _with_day(distinct_rows(records)).withColumn("extra_fields", _no_extra_fields())
+        self._table.replace(distinct, sources=sources, ends=_ends_of(_with_day(records)))
 
-    def refresh(self, responses: DataFrame, today: date) -> RefreshReport:
+    def refresh(
+        self, responses: DataFrame, today: date, keep_extra_fields: bool = False
+    ) -> RefreshReport:
         """Add the new records in the responses from each market's resume date through today.
 
         Stored records are never rewritten, and only the years that the responses touch are
-        searched for repeats. A stop leaves a readable history, and a rerun adds nothing.
+        searched for repeats. A stop leaves the previous history, and a rerun adds nothing. With
+        ``keep_extra_fields``, undeclared fields are stored too and tell records apart.
         """
-        resume = materialize(resume_points(self.records(), responses))
-        gaps = resume.select("market_id", F.explode("empty_datasets").alias("dataset"))
-        if gap_count := gaps.count():
-            log.warning("%d histories are empty or missing; their markets start over", gap_count)
-
-        dated = join_lookup(responses, resume.drop("empty_datasets"), ["market_id"], "inner")
-        due = dated.where(F.col("request_date").between(F.col("resume_date"), today))
-        decoded = decode_responses(due)
-        trading_days = drop_empty_responses(decoded).withColumn("about", response_day())
-        sent = declared_fields(explode_datasets(trading_days))
-
-        added = self._append_new(_with_day(sent))
-        self._sources.replace(stamped_sources(self.sources(), today))
+        ends = self._table.read_companion("ends", _ENDS)
+        resume = materialize(resume_from_days(ends.drop("seq"), responses))
+        decoded = decode_responses(_responses_due(responses, resume, today))
+        sent = explode_datasets(drop_empty_responses(decoded).withColumn("about", response_day()))
+        extras = extra_fields() if keep_extra_fields else _no_extra_fields()
+        records = _with_day(declared_fields(sent.withColumn("extra_fields", extras)))
+
+        last_seq = ends.agg(F.max("seq")).first()[0] or 0
+        with scratch.scope():
+            new = self._unknown(records, last_seq, _RECORD if keep_extra_fields else _RECORD[:-1])
+            added = self._table.append(
+                new,
+                sources=stamped_sources(self.sources(), today),
+                ends=_ends_of(ends.union(new.select(*_ENDS.names))),
+            )
         log.info("%d bond records added", added)
+        gaps = resume.select("market_id", F.explode("empty_datasets").alias("dataset"))
         return RefreshReport(added, gaps)
 
     def compact(self) -> None:
         """Rewrite the records as one folder per year; every refresh adds small ones."""
-        self._records.replace(self._records.read())
+        self._table.replace(self._table.read())
 
-    def _append_new(self, sent: DataFrame) -> int:
-        """Append unknown records, so that a later update of a quote gets a higher ``seq``."""
+    def _unknown(self, sent: DataFrame, last_seq: int, compared: tuple[str, ...]) -> DataFrame:
+        """The records not stored yet, numbered so that a later update gets a higher ``seq``."""
         arrival = ["about", "last_updated", "response_id", "record_no"]
         order = [F.asc_nulls_last(name) for name in (*arrival, "dataset")]
-        offered = materialize(top_rows(sent.select(*_RECORD, "day", *arrival), _RECORD, order))
-        known = self._records.read_partitions_of(offered).select(*_RECORD)
-        unknown = join_nulls_equal(offered, known, _RECORD, "left_anti")
-
-        last_seq = self.records().agg(F.max("seq")).first()[0] or 0
+        offered = materialize(top_rows(sent.select(*_RECORD, "day", *arrival), compared, order))
+        known = self._table.read_partitions_of(offered).select(*compared)
+        unknown = join_nulls_equal(offered, known, compared, "left_anti")
         seq = F.monotonically_increasing_id() + last_seq + 1
-        return self._records.append(unknown.orderBy(*order).withColumn("seq", seq))
+        return materialize(unknown.orderBy(*order).withColumn("seq", seq))
+
+
+def refresh_envelopes(
+    envelopes: str, responses: DataFrame, today: date, location: str | None = None
+) -> RefreshReport:
+    """Refresh histories that are kept as a folder of envelope files, or as an export of them.
+
+    The result is published at ``location``, by default in place of its source, where the next run
+    can start from it. Each file carries its provenance, and all become current in one step.
+    """
+    spark = responses.sparkSession
+    history = BondHistory(spark, scratch.new_folder(spark, "history"))
+    history.start_from(*restore_histories(spark, envelopes))
+    report = history.refresh(responses, today)
+    export_histories(history.records(), history.sources(), location or envelopes)
+    return report

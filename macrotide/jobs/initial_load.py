@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -63,7 +63,7 @@ def _fitting(declared: TableSpec) -> TableSpec:
     return declared
 
 
-def _run_once(
+def run_once(
     warehouse: Warehouse, step: str, load: Callable[..., LoadReport | list[LoadReport]], path: str
 ) -> list[LoadReport]:
     """Run a load unless its note says that it finished; complete it if it had only started."""
@@ -97,13 +97,7 @@ def load_warehouse(
         ("premises", loads.load_premises, inputs.premises),
         ("prices", loads.load_annual_prices, inputs.annual_prices),
     )
-    reports = [report for step in steps for report in _run_once(warehouse, *step)]
-    return [
-        TableAccount(
-            report.table_name,
-            rows_read=report.rows_loaded + report.rows_left_out,
-            rows_loaded=warehouse.open(report.table_name).read().count(),
-            rows_left_out=report.rows_left_out,
-        )
-        for report in reports
-    ]
+    reports = [report for step in steps for report in run_once(warehouse, *step)]
+    # A report refuses figures that do not add up, now with the rows that the table really holds.
+    final = [replace(it, rows_loaded=warehouse.open(it.table_name).read().count()) for it in reports]
+    return [TableAccount(*[getattr(it, name) for name in TableAccount._fields]) for it in final]

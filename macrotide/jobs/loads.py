@@ -62,16 +62,22 @@ PRICE_HISTORY = TableSpec(
 
 @dataclass(frozen=True)
 class LoadReport:
-    """Rows written, rows rejected or dropped, and files that could not be read at all."""
+    """Rows offered, written and rejected or dropped, and files that could not be read at all."""
 
     table_name: str
+    rows_read: int
     rows_loaded: int
     rows_left_out: int = 0
     files_unreadable: int = 0
 
+    def __post_init__(self) -> None:
+        if self.rows_read != self.rows_loaded + self.rows_left_out:
+            raise RuntimeError(f"rows are unaccounted for: {self}")
 
-def _report(table: Table, rows_loaded: int, **counts: int) -> LoadReport:
-    report = LoadReport(table.spec.name, rows_loaded, **counts)
+
+def _report(table: Table, rows_read: int, rows_loaded: int, **counts: int) -> LoadReport:
+    """``rows_read`` is counted at the source, apart from the others, so that a loss shows."""
+    report = LoadReport(table.spec.name, rows_read, rows_loaded, **counts)
     log.info("%s", report)
     return report
 
@@ -93,13 +99,15 @@ def _set_aside(warehouse: Warehouse, table: Table, rows: DataFrame, skip_stored:
 def load_funds(warehouse: Warehouse, path: str, skip_stored: bool = False) -> LoadReport:
     """Load every record of the funds' envelope files; unreadable files are set aside by name."""
     table = warehouse.ensure(FUND_DIVIDENDS)
-    envelopes = parse_envelopes(read_documents(warehouse.spark, path), datasets.DIVIDEND_RECORD)
+    documents = read_documents(warehouse.spark, path)
+    envelopes = materialize(parse_envelopes(documents, datasets.DIVIDEND_RECORD))
     fund = F.regexp_replace("file_name", r"\.json\z", "").alias("fund")
     records = envelope_records(envelopes, fund).drop("record_no")
     staged = stage_as_csv(records.withColumn("year", year_to_date(F.col("year"))), table)
     unreadable = envelopes.where(~F.col("readable")).select("file_name")
     return _report(
         table,
+        envelopes.agg(F.sum(F.array_size("data"))).first()[0] or 0,
         _append(table, staged, skip_stored),
         files_unreadable=_set_aside(warehouse, table, unreadable, skip_stored),
     )
@@ -140,7 +148,7 @@ def load_bonds(warehouse: Warehouse, path: str, skip_stored: bool = False) -> li
         typed = typed_records(records.where(valid)).withColumns(derived).select(*spec.schema.names)
         loaded = _append(table, stage_as_csv(typed, table), skip_stored)
         rejected = _set_aside(warehouse, table, records.where(~valid), skip_stored)
-        return _report(table, loaded, rows_left_out=rejected)
+        return _report(table, records.count(), loaded, rows_left_out=rejected)
 
     return map_together(warehouse.spark, load, BOND_TABLES)
 
@@ -149,7 +157,8 @@ def load_items(warehouse: Warehouse, path: str, skip_stored: bool = False) -> Lo
     """Load the product lookup unchanged. A file that does not fit the table is refused."""
     table = warehouse.ensure(ITEM_CATALOG)
     # The file's own schema is read so that the table can check it against its declaration.
-    return _report(table, _append(table, warehouse.spark.read.parquet(path), skip_stored))
+    items = warehouse.spark.read.parquet(path)
+    return _report(table, items.count(), _append(table, items, skip_stored))
 
 
 def load_premises(warehouse: Warehouse, path: str, skip_stored: bool = False) -> LoadReport:
@@ -157,20 +166,26 @@ def load_premises(warehouse: Warehouse, path: str, skip_stored: bool = False) ->
     table = warehouse.ensure(PREMISE_CATALOG)
     premises = warehouse.spark.read.parquet(path)
     loaded = _append(table, clean_lookup(premises, "premise_code"), skip_stored)
-    return _report(table, loaded, rows_left_out=premises.count() - loaded)
+    offered, coded = premises.count(), premises.dropna(subset=["premise_code"]).count()
+    return _report(table, offered, loaded, rows_left_out=offered - coded)
 
 
 def load_annual_prices(
-    warehouse: Warehouse, landing: str, skip_stored: bool = False, prefix: str = ANNUAL_PRICE_PREFIX
+    warehouse: Warehouse,
+    landing: str,
+    skip_stored: bool = False,
+    prefix: str = ANNUAL_PRICE_PREFIX,
+    keep_undated: bool = True,
 ) -> LoadReport:
     """Backfill the price table from the annual files, without deduplicating or touching the mark.
 
-    Rows whose date is given but is no real day are set aside.
+    Rows whose date is given but is no real day are set aside, and without ``keep_undated`` so are
+    rows without a date.
     """
     table = warehouse.ensure(PRICE_HISTORY)
     rows = read_prefixed(warehouse.spark, landing, prefix, SCHEMAS["price_archive"])
     day = parse_date(F.col("date"))
-    valid = F.col("date").isNull() | day.isNotNull()
+    valid = (F.col("date").isNull() & keep_undated) | day.isNotNull()
     accepted = rows.where(valid).select(
         midnight(day).alias("date"),
         "premise_code",
@@ -179,6 +194,7 @@ def load_annual_prices(
     )
     return _report(
         table,
+        rows.count(),
         _append(table, accepted, skip_stored),
         rows_left_out=_set_aside(warehouse, table, rows.where(~valid), skip_stored),
     )

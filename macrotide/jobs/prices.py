@@ -5,30 +5,28 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.functions.dates import midnight, whole_seconds
+from macrotide import files, scratch
+from macrotide.functions.dates import format_period, midnight, whole_seconds
 from macrotide.functions.numbers import nan_to_null
 from macrotide.jobs.marks import MarkStore
-from macrotide.operators.dedup import dedup_first, top_rows
+from macrotide.operators.dedup import dedup_first
 from macrotide.operators.joins import join_lookup, join_nulls_equal
 from macrotide.operators.marks import local_day
 from macrotide.operators.rows import after_watermark
-from macrotide.plans.prices.observations import SERIES, keyed_prices, usable_prices
+from macrotide.plans.prices.observations import keyed_prices
 from macrotide.plans.prices.quality import file_marks
 from macrotide.scratch import materialize
-from macrotide.sinks.partitioning import HashPartitioning
 from macrotide.sinks.snapshots import SnapshotTable
 from macrotide.sinks.tables import Table
-from macrotide.sources.datasets import PRICE_KEY, SCHEMAS, schema_of
+from macrotide.sources.datasets import PRICE_KEY, SCHEMAS, local_table, schema_of
 from macrotide.sources.landing import find_months, read_deliveries
 
 log = logging.getLogger(__name__)
 
-_LATEST_PRICES = schema_of(
-    premise_code="long", item_code="long", seq="long", date="timestamp_ntz", price="double"
-)
+_DELIVERIES = schema_of(name="string", version="string")
 
 
 @dataclass(frozen=True)
@@ -81,17 +79,45 @@ def ingest_prices(
     landed = read_deliveries(table.spark, landing, due.landed, SCHEMAS["price_feed"])
     fresh = unstored_prices(landed, table, mark)
     labelled = fresh.withColumns({column: F.lit(value) for column, value in (labels or {}).items()})
-    loaded, written = table.append_and_read_back(labelled)
-    days = sorted(day for (day,) in written.select(F.col("date").cast("date")).distinct().collect())
+    # A stopped run may have stored rows beyond the mark, and those count towards the new one.
+    stored_until = table.read_since("date", mark).agg(F.max("date").cast("date")).first()[0]
+    loaded, noted = table.append_noting(labelled, format_period(F.col("date"), "DAY"))
+    days = [date.fromisoformat(day) for day in noted]
 
-    # The table decides the mark, so that a rerun also accounts for the rows of a stopped run.
-    latest = table.read_since("date", mark).agg(F.max("date").cast("date")).first()[0] or mark
+    latest = max(filter(None, [*days, stored_until]), default=mark)
     if latest != mark:
         marks.set(name, latest)
     log.info("%s: %d rows of %d days loaded, mark %s", name, loaded, len(days), latest)
     return IngestReport(latest, loaded, days, due.missing_months)
 
 
+def catch_up_prices(landing: str, table: Table, today: date, keep_undated: bool = False) -> int:
+    """Add the first row of each whole-second key that the table lacks, however late; how many.
+
+    Only the monthly files through ``today`` that are new or changed since the last call are read,
+    and only the months that they touch are searched. The files are noted after their rows are
+    stored, so a rerun after a stop adds just what is missing.
+    """
+    spark = table.spark
+    ledger = SnapshotTable(spark, f"{table.location}/_deliveries", _DELIVERIES)
+    done = dict(ledger.read().collect())
+    landed = find_months(spark, landing, None, today).landed
+    versions = {name: files.version_of(spark, f"{landing}/{name}") for name in landed}
+    due = [name for name in landed if versions[name] != done.get(name)]
+    if not due:
+        return 0
+
+    rows = read_deliveries(spark, landing, due, SCHEMAS["price_feed"])
+    wanted = rows if keep_undated else rows.dropna(subset=["date"])
+    offered = _first_prices(wanted.withColumn("date", whole_seconds(F.col("date"))))
+    with scratch.scope():
+        offered = materialize(offered.select(*PRICE_KEY, "price"))
+        added = table.append(table.without_stored_keys(offered, list(PRICE_KEY)))
+    ledger.replace(local_table(spark, list((done | versions).items()), _DELIVERIES))
+    log.info("%s: %d rows added from %d files", table.spec.name, added, len(due))
+    return added
+
+
 def split_by_lateness(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first on-time and the first late row of each key, the late ones with ``days_late``.
 
@@ -110,24 +136,9 @@ def split_by_lateness(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def merge_late_prices(table: Table, late: DataFrame) -> DataFrame:
     """Insert the late rows, one per key, that the table lacks, and return them.
 
-    No stored file is rewritten, and only months with late rows are read.
+    No stored file is rewritten, and only months with late rows are read. Keys are compared exactly;
+    for a table whose dates are cut to whole seconds, use :func:`catch_up_prices`.
     """
     inserted = materialize(table.without_stored_keys(materialize(late), list(PRICE_KEY)))
     log.info("%d late prices recovered", table.append(inserted.select(*PRICE_KEY, "price")))
     return inserted
-
-
-def latest_price_table(spark: SparkSession, location: str, buckets: int = 8) -> SnapshotTable:
-    """The table of current prices. ``buckets`` must stay the same for the life of the table."""
-    return SnapshotTable(spark, location, _LATEST_PRICES, HashPartitioning("premise_code", buckets))
-
-
-def _newest(rows: DataFrame) -> DataFrame:
-    return top_rows(rows, SERIES, [F.desc("date"), "seq"]).drop("place")
-
-
-def merge_latest_prices(
-    table: SnapshotTable, batch: DataFrame, batch_id: int | None = None
-) -> None:
-    """Keep each shop's newest usable price per item; late rows and replays change nothing."""
-    table.merge(usable_prices(batch), _newest, batch_id)

@@ -2,55 +2,84 @@
 
 import logging
 from collections.abc import Callable
-from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.sinks.specs import TableSpec
+from macrotide.functions.dates import GRAINS
+from macrotide.functions.text import parse_integer
+from macrotide.sinks.specs import FIELD_TYPES, NAME_PATTERN, TableSpec
 from macrotide.sinks.tables import Warehouse
+from macrotide.sources.datasets import local_table, schema_of
 
 log = logging.getLogger(__name__)
 
 _SPEC_SUFFIX = "_schema.json"
 
 
-class TableStatus(NamedTuple):
-    """The outcome for one declared table: ``successful``, ``exists`` or ``failed``."""
+def _problem() -> Column:
+    """What is wrong with a row of ``table_specs``; null if nothing is."""
 
-    table_name: str
-    status: str
-    column_count: int | None = None
-    partitioned_by: str | None = None
+    def is_name(text: Column) -> Column:
+        return text.rlike(rf"\A{NAME_PATTERN}\z")
+
+    names, width = F.col("column_specs.name"), F.col("partition_range")
+    partition_column = F.filter("column_specs", lambda it: it["name"] == F.col("partition_field"))
+    kind, rule = F.get(partition_column, 0)["field_type"], F.col("partition_type")
+    requirements = {
+        "a name of a-z, 0-9 and underscores": is_name(F.col("table_name")),
+        "columns": F.size(names) > 0,
+        "column names of a-z, 0-9 and underscores": F.forall(names, is_name),
+        "distinct column names": F.size(F.array_distinct(names)) == F.size(names),
+        "known field types": F.forall("column_specs.field_type", lambda it: it.isin(*FIELD_TYPES)),
+        "a partition field and range that fit the partition type": (
+            F.when(rule == "TIME", kind.isin("DATE", "TIMESTAMP") & width.isin(*GRAINS))
+            .when(rule == "INTEGER", (kind == "INTEGER") & (parse_integer(width) > 0))
+            .otherwise(True)
+        ),
+    }
+    unmet = [F.when(~met.eqNullSafe(True), need) for need, met in requirements.items()]
+    return F.concat(F.lit("it needs "), F.coalesce(*unmet))
+
+
+def check_specs(specs: DataFrame) -> DataFrame:
+    """The rows of ``specs`` that declare a table, with its ``table_name`` and any ``problem``."""
+    name = F.col("file_name")
+    declarations = specs.where(name.endswith(_SPEC_SUFFIX) & ~name.contains("template"))
+    named = declarations.withColumn("table_name", F.left(name, F.length(name) - len(_SPEC_SUFFIX)))
+    return named.withColumn("problem", _problem())
 
 
 def create_tables(
     specs: DataFrame,
     warehouse: Warehouse,
     amend: Callable[[TableSpec], TableSpec] = lambda spec: spec,
-) -> list[TableStatus]:
+) -> DataFrame:
     """Create each table that ``specs`` declares and the warehouse lacks.
 
-    Existing tables and their rows stay untouched, and a failing spec does not stop the others.
-    ``amend`` may put another declaration in place of a valid one.
+    Returns ``table_name``, ``status`` (``successful``, ``exists`` or ``failed``), ``column_count``,
+    ``partitioned_by`` and the ``problem`` of a failed one. Existing tables and their rows stay
+    untouched, and a failure does not stop the others. ``amend`` may put another declaration in
+    place of a valid one.
     """
-    name = F.col("file_name")
-    declarations = specs.where(name.endswith(_SPEC_SUFFIX) & ~name.contains("template"))
-    statuses = []
-    for row in declarations.toLocalIterator():
-        table_name = row.file_name.removesuffix(_SPEC_SUFFIX)
+    spark, outcome = warehouse.spark, schema_of(table_name="string", refusal="string")
+    checked = check_specs(specs).withColumn("existed", F.col("table_name").isin(warehouse.names()))
+    refusals = []
+    for row in checked.where(F.col("problem").isNull() & ~F.col("existed")).toLocalIterator():
         try:
-            spec = amend(TableSpec.from_declaration(table_name, row.asDict(recursive=True)))
-            statuses.append(_create(spec, warehouse))
+            warehouse.ensure(amend(TableSpec.from_declaration(row.table_name, row.asDict(True))))
         except (ValueError, OSError, Py4JJavaError) as problem:
-            log.warning("table %s was not created: %s", table_name, problem)
-            statuses.append(TableStatus(table_name, "failed"))
-    return statuses
-
+            log.warning("table %s was not created: %s", row.table_name, problem)
+            refusals.append((row.table_name, str(problem)))
 
-def _create(spec: TableSpec, warehouse: Warehouse) -> TableStatus:
-    status = "exists" if warehouse.has(spec.name) else "successful"
-    warehouse.ensure(spec)
-    field = spec.partitioning.field if spec.partitioning else None
-    return TableStatus(spec.name, status, len(spec.schema), field)
+    problem = F.coalesce("problem", "refusal")
+    is_sound, is_partitioned = problem.isNull(), F.col("partition_type").isin("TIME", "INTEGER")
+    status = F.when(~is_sound, "failed").when(F.col("existed"), "exists").otherwise("successful")
+    return checked.join(local_table(spark, refusals, outcome), "table_name", "left").select(
+        "table_name",
+        status.alias("status"),
+        F.when(is_sound, F.size("column_specs")).alias("column_count"),
+        F.when(is_sound & is_partitioned, F.col("partition_field")).alias("partitioned_by"),
+        problem.alias("problem"),
+    )

@@ -59,6 +59,22 @@ SELECT market_id, dataset, {_FIELDS} FROM sent_records JOIN resume USING (market
 WHERE request_date BETWEEN resume_date AND DATE '2025-06-20'
 """
 
+HISTORY_WITH_EXTRA_FIELDS = f"""
+WITH {RESUME_DATES}, {SENT_RECORDS}, extras AS (
+    SELECT response_id, dataset, record_no, list([field, value] ORDER BY field) AS pairs
+    FROM fields WHERE field NOT IN {BOND_FIELDS} AND value IS NOT NULL GROUP BY ALL
+), stored AS (
+    SELECT market_id, dataset, {_FIELDS}, NULL::VARCHAR[][] AS pairs FROM bond_records
+    UNION
+    SELECT market_id, dataset, {_FIELDS}, pairs
+    FROM sent_records JOIN resume USING (market_id)
+    LEFT JOIN extras USING (response_id, dataset, record_no)
+    WHERE request_date BETWEEN resume_date AND DATE '2025-06-20'
+)
+SELECT market_id, dataset, {_FIELDS}, pair[1] AS field, pair[2] AS value
+FROM (SELECT *, unnest(coalesce(pairs, [NULL])) AS pair FROM stored)
+"""
+
 ISSUES_WITH_FEATURES = f"""
 WITH {TRADES}
 SELECT seq, market_id, trading_date, tenure, {TRADE_COLUMNS}, tenure_years,

@@ -22,13 +22,7 @@ from macrotide.settings import REPORTING_DAY
 from macrotide.sinks.partitioning import RangePartitioning, TimePartitioning
 from macrotide.sinks.specs import TableSpec
 from macrotide.sinks.tables import Table, Warehouse
-from macrotide.sources.datasets import (
-    TRADE_MEASURES,
-    dataset_path,
-    local_table,
-    read_dataset,
-    schema_of,
-)
+from macrotide.sources.datasets import SCHEMAS, TRADE_MEASURES, dataset_path, local_table, read_dataset
 from macrotide.sources.responses import read_responses
 
 
@@ -46,15 +40,10 @@ def _store(name: str, rows: DataFrame, rule: TimePartitioning | RangePartitionin
 def create_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each declared table's status after a first run of the setup, and after a second."""
     specs, warehouse = read_dataset(spark, data_dir, "table_specs"), scratch_warehouse(spark)
-    statuses = [(run, *status) for run in (1, 2) for status in create_tables(specs, warehouse)]
-    schema = schema_of(
-        run="integer",
-        table_name="string",
-        status="string",
-        column_count="integer",
-        partitioned_by="string",
+    first, second = (
+        create_tables(specs, warehouse).select(F.lit(run).alias("run"), "*") for run in (1, 2)
     )
-    return local_table(spark, statuses, schema)
+    return first.union(second).drop("problem")
 
 
 def load_fund_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +79,18 @@ def refresh_bond_history(
     return history.records().drop("seq")
 
 
+def evolve_bond_history(
+    spark: SparkSession, data_dir: str, today: date = REPORTING_DAY
+) -> DataFrame:
+    """The refreshed bond histories with a row for each undeclared field that the service sent."""
+    history = BondHistory(spark, scratch.new_folder(spark, "history"))
+    no_sources = local_table(spark, [], SCHEMAS["bond_sources"])
+    history.start_from(read_dataset(spark, data_dir, "bond_records"), no_sources)
+    history.refresh(read_responses(spark, data_dir), today, keep_extra_fields=True)
+    fields = history.records_with_extra_fields().select("*", F.inline_outer("extra_fields"))
+    return fields.drop("seq", "extra_fields")
+
+
 def analyse_bond_yields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the bond study, and return its cleaned investment issues with their maturity features."""
     records = read_dataset(spark, data_dir, "bond_records")

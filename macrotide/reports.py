@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from macrotide.jobs import marks, trials
-from macrotide.plans.bonds import curves, movements, regimes, service, study, valuation
+from macrotide.plans.bonds import curves, movements, outlook, regimes, service, study, valuation
 from macrotide.plans.bonds import quality as bond_quality
 from macrotide.plans.funds import returns
 from macrotide.plans.labour import onset, recession, states, trends
@@ -80,6 +80,9 @@ _ALL = (
     movements.yield_series_bands,
     regimes.detect_yield_regimes,
     valuation.bond_clean_prices,
+    outlook.bond_holding_returns,
+    outlook.yield_rebound,
+    outlook.inversion_lead_times,
     recession.recession_signal,
     recession.labour_rolling_means,
     recession.first_recession_crossing,
@@ -100,6 +103,7 @@ _ALL = (
     trials.load_item_lookup,
     trials.load_premise_lookup,
     trials.refresh_bond_history,
+    trials.evolve_bond_history,
     trials.analyse_bond_yields,
     trials.export_bond_envelopes,
     trials.advance_load_marks,

@@ -1,13 +1,18 @@
 """Watching a landing folder."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from macrotide import files, scratch
 from macrotide.sources.datasets import SCHEMAS
-from macrotide.sources.landing import seq_by_position
+from macrotide.sources.landing import read_dated, seq_by_position
+
+# The columns of Spark's ``binaryFile`` source.
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -24,23 +29,45 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", pace.max_files) if pace.max_files else reader
+
+
+def _arrival_order() -> Column:
+    name = F.col("_metadata.file_name")
+    day = F.regexp_substr(name, F.lit("[0-9]{4}-[0-9]{2}(-[0-9]{2})?")).try_cast("date")
+    complaint = F.raise_error(F.format_string("%s has neither seq nor a date in its name", name))
+    return F.coalesce("seq", seq_by_position(F.unix_date(day)), complaint)
+
+
 def watch(spark: SparkSession, landing: str, dataset: str, pace: Pace) -> DataFrame:
     """Stream the Parquet files in a folder and its subfolders, with a raw table's schema.
 
     Files that lack the table's ``seq`` are ordered by the ``yyyy-MM`` or ``yyyy-MM-dd`` in their
     names. A file with neither fails the stream, since nothing says which of its rows came first.
     """
-    reader = spark.readStream.schema(SCHEMAS[dataset]).option("recursiveFileLookup", True)
-    if pace.max_files:
-        reader = reader.option("maxFilesPerTrigger", pace.max_files)
-    rows = reader.parquet(landing)
-    if "seq" not in rows.columns:
-        return rows
+    rows = _reader(spark, pace).schema(SCHEMAS[dataset]).parquet(landing)
+    return rows.withColumn("seq", _arrival_order()) if "seq" in rows.columns else rows
 
-    name = F.col("_metadata.file_name")
-    day = F.regexp_substr(name, F.lit("[0-9]{4}-[0-9]{2}(-[0-9]{2})?")).try_cast("date")
-    complaint = F.raise_error(F.format_string("%s has neither seq nor a date in its name", name))
-    return rows.withColumn("seq", F.coalesce("seq", seq_by_position(F.unix_date(day)), complaint))
+
+def for_each_price_batch(
+    spark: SparkSession, landing: str, pace: Pace, apply: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Like :func:`watch` and ``foreachBatch`` for price files, however each stores its dates.
+
+    A stream has one schema for all files, so only the files' names are streamed. Scratch tables
+    last as long as their batch.
+    """
+
+    def read_and_apply(arrivals: DataFrame, batch_id: int) -> None:
+        paths = [files.literal_path(arrival.path) for arrival in arrivals.collect()]
+        with scratch.scope():
+            feed = read_dated(spark, paths, SCHEMAS["price_feed"], {"seq": _arrival_order()})
+            apply(feed, batch_id)
+
+    listing = _reader(spark, pace).format("binaryFile").schema(_FILE_LISTING).load(landing)
+    return listing.select("path").writeStream.foreachBatch(read_and_apply)
 
 
 def start(writer: DataStreamWriter, location: str, pace: Pace) -> StreamingQuery:

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from macrotide import scratch
 from macrotide.functions.numbers import percent_change, rounded
-from macrotide.jobs.prices import latest_price_table, merge_latest_prices
+from macrotide.jobs.latest_prices import LatestPrices
 from macrotide.operators.ordering import OrderedGroups
 from macrotide.plans.prices.observations import SERIES, usable_prices
 from macrotide.sinks.snapshots import SnapshotTable
 from macrotide.sources.datasets import schema_of
-from macrotide.streaming.files import CATCH_UP, Pace, start, watch
+from macrotide.streaming.files import CATCH_UP, Pace, for_each_price_batch, start
 
 _ALERTS = schema_of(
     seq="long",
@@ -71,18 +70,18 @@ def start_price_alerts(
 ) -> StreamingQuery:
     """Store an alert for each price jump, exactly once. Files must land in ``seq`` order."""
     alerts = _alert_table(spark, location)
-    last_prices = latest_price_table(spark, f"{location}/last_prices")
+    last_prices = LatestPrices(spark, f"{location}/last_prices")
 
     def check_batch(batch: DataFrame, batch_id: int) -> None:
         # Alerts go first: after a stop in between, they need the last prices as they were.
         if not alerts.includes_batch(batch_id):
-            with scratch.scope():
-                alerts.append(price_jumps(batch, last_prices.read(), min_change_pct), batch_id)
+            jumps = price_jumps(batch, last_prices.of_series_in(batch), min_change_pct)
+            alerts.append_and_tidy(jumps, batch_id)
         if not last_prices.includes_batch(batch_id):
-            merge_latest_prices(last_prices, batch, batch_id)
+            last_prices.merge(batch, batch_id)
 
-    feed = watch(spark, landing, "price_feed", pace)
-    return start(feed.writeStream.foreachBatch(check_batch), location, pace)
+    writer = for_each_price_batch(spark, landing, pace, check_batch)
+    return start(writer, location, pace)
 
 
 def read_price_alerts(spark: SparkSession, location: str) -> DataFrame:

@@ -10,7 +10,7 @@ from macrotide.jobs.prices import unstored_prices
 from macrotide.sinks.snapshots import SnapshotTable
 from macrotide.sinks.tables import Table
 from macrotide.sources.datasets import schema_of
-from macrotide.streaming.files import CATCH_UP, Pace, start, watch
+from macrotide.streaming.files import CATCH_UP, Pace, for_each_price_batch, start
 
 
 def start_price_ingest(
@@ -35,5 +35,5 @@ def start_price_ingest(
         stored = table.read_since("date", latest)
         watermark.replace(stored.agg(F.max("date").alias("date")), batch_id)
 
-    feed = watch(table.spark, landing, "price_feed", pace)
-    return start(feed.writeStream.foreachBatch(append_batch), table.location, pace)
+    writer = for_each_price_batch(table.spark, landing, pace, append_batch)
+    return start(writer, table.location, pace)

@@ -14,7 +14,7 @@ from macrotide.plans.prices.observations import one_row_per_code
 from macrotide.sinks.partitioning import TimePartitioning
 from macrotide.sinks.snapshots import SnapshotTable
 from macrotide.sources.datasets import schema_of
-from macrotide.streaming.files import CATCH_UP, Pace, start, watch
+from macrotide.streaming.files import CATCH_UP, Pace, for_each_price_batch, start
 
 _KEY = ("week_start", "state", "item_code")
 _SUMS = schema_of(
@@ -66,8 +66,8 @@ def start_weekly_prices(
         )
         table.merge(single_sums, _add_up, batch_id)
 
-    feed = watch(spark, landing, "price_feed", pace)
-    return start(feed.writeStream.foreachBatch(merge_batch), location, pace)
+    writer = for_each_price_batch(spark, landing, pace, merge_batch)
+    return start(writer, location, pace)
 
 
 def read_weekly_prices(spark: SparkSession, location: str) -> DataFrame:

@@ -61,6 +61,9 @@ STATEMENTS = {
     "rolling_yield_volatility": bond_sql.VOLATILITY,
     "monthly_yield_bars": bond_sql.MONTHLY_BARS,
     "bond_clean_prices": bond_sql.VALUATIONS,
+    "bond_holding_returns": bond_sql.HOLDING_RETURNS,
+    "yield_rebound": bond_sql.REBOUND,
+    "inversion_lead_times": bond_sql.LEAD_TIMES,
     "recession_signal": labour_sql.SIGNAL,
     "labour_rolling_means": labour_sql.MOVING_AVERAGES,
     "first_recession_crossing": labour_sql.CROSSINGS,
@@ -77,6 +80,7 @@ STATEMENTS = {
     "load_item_lookup": job_sql.ITEM_CATALOG,
     "load_premise_lookup": job_sql.PREMISE_CATALOG,
     "refresh_bond_history": job_sql.REFRESHED_HISTORY,
+    "evolve_bond_history": job_sql.HISTORY_WITH_EXTRA_FIELDS,
     "analyse_bond_yields": job_sql.ISSUES_WITH_FEATURES,
     "export_bond_envelopes": job_sql.EXPORTED_HISTORIES,
     "advance_load_marks": job_sql.ADVANCED_MARKS,
@@ -97,22 +101,32 @@ SIZE_DEPENDENT = [
     "describe_item_prices",
     "enrich_prices",
     "export_bond_envelopes",
+    "first_recession_crossing",
     "fund_compound_growth",
+    "inversion_lead_times",
+    "item_price_inflation",
     "labour_rolling_means",
     "link_duplicate_premises",
+    "merged_premise_prices",
     "month_end_price_panel",
     "monthly_price_rollup",
     "order_bond_responses",
     "price_change_frequency",
     "price_feed_quality",
     "price_histogram",
+    "price_momentum_signal",
     "price_outliers",
     "price_spells",
     "quarterly_bond_volume",
     "recession_episodes",
     "recession_signal",
+    "reconcile_archive_with_feed",
+    "recover_late_prices",
+    "refresh_bond_history",
     "sort_clean_quotes",
+    "state_monthly_overview",
     "tenures_first_seen",
+    "yield_rebound",
 ]
 
 CASES = [

@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from macrotide import files
-from macrotide.jobs.bond_export import export_histories, read_history_envelopes
-from macrotide.jobs.bond_refresh import BondHistory
+from macrotide.jobs.bond_export import export_histories, read_history_envelopes, restore_histories
+from macrotide.jobs.bond_refresh import BondHistory, refresh_envelopes
 from macrotide.jobs.bond_study import run_bond_study
 from macrotide.jobs.sql import EXPORTED_HISTORIES
 from macrotide.plans.bonds import sql
+from macrotide.sinks import snapshots
 from macrotide.sources.datasets import BILLS, BOND_DATASETS, SECURITIES, read_dataset
 from tests.comparison import assert_matches_sql, data_files, rows_of
 from tests.inputs import quote, response, table_of
@@ -82,6 +83,52 @@ def test_a_stop_while_saving_leaves_the_previous_history(history, responses, mon
     assert rows_of(history.records()) == before
 
 
+@pytest.mark.parametrize("writes", [0, 1])
+def test_records_and_provenance_are_saved_together(history, responses, monkeypatch, writes):
+    before = rows_of(history.records()), rows_of(history.sources())
+    remaining = [snapshots.write_as_dealt] * writes
+    monkeypatch.setattr(snapshots, "write_as_dealt", lambda *it: remaining.pop()(*it))
+    with pytest.raises(IndexError):
+        history.refresh(responses, TODAY)
+    assert (rows_of(history.records()), rows_of(history.sources())) == before
+
+
+def test_a_refresh_opens_no_year_before_its_responses(history, responses, tmp_path):
+    complete_market = responses.where("market_id = 1")
+    history.refresh(complete_market, TODAY)
+    for path in data_files(tmp_path):
+        if path.parent.name == "day_year=2023":
+            # Made-up damage: the refresh would fail if it opened this file.
+            path.write_bytes(b"not parquet")
+    assert history.refresh(complete_market, TODAY).records_added == 0
+
+
+def test_extra_fields_are_kept_and_survive_later_refreshes(spark, history):
+    known = quote("2023-12-29", "3.5")
+    sent = [known | {"b": "1", "A": ""}, known | {"A ": "", "b": "1"}, known | {"gone": None}]
+    answers = table_of(spark, "bond_responses", [response(1, "2024-01-02", **{SECURITIES: sent})])
+    added = [history.refresh(answers, TODAY, keep).records_added for keep in (True, True, False)]
+    extras = history.records_with_extra_fields().dropna(subset=["extra_fields"])
+    assert added == [1, 0, 0] and rows_of(extras, "extra_fields") == [([("A", ""), ("b", "1")],)]
+
+
+def test_envelope_files_are_refreshed_and_start_the_next_run(spark, tmp_path):
+    held = [quote("2024-01-02", "2"), quote("2024-01-01", "1"), quote("2024-01-02", "2")]
+    for name, records in ((SECURITIES, held), (BILLS, [])):
+        envelope = {"data": records, "meta": {"data_sources": [{"name": name}, {"notes": "old"}]}}
+        (tmp_path / f"{name}.json").write_text(json.dumps(envelope))
+    answer = response(1, "2024-01-03", market=0, **{SECURITIES: [quote("2024-01-03", "3"), held[0]]})
+    answers = table_of(spark, "bond_responses", [answer])
+    added = [refresh_envelopes(str(tmp_path), answers, TODAY).records_added for _ in range(2)]
+    records, sources = restore_histories(spark, str(tmp_path))
+    assert added == [1, 0]
+    assert [close for _, close in rows_of(records, "seq", "tra_yie_close")] == ["2", "1", "3"]
+    stamp = ("2025-06-20", "Data from 2006-09-29 to 2025-06-20")
+    assert rows_of(sources) == [
+        (name, [(name, None, *stamp), (None, None, None, "old")]) for name in (SECURITIES, BILLS)
+    ]
+
+
 def test_an_export_is_bounded_and_replaces_the_last_one(spark, odd_dir, tmp_path):
     records = read_dataset(spark, odd_dir, "bond_records")
     sources = read_dataset(spark, odd_dir, "bond_sources")

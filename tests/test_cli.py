@@ -50,6 +50,10 @@ def test_prices_are_ingested_and_late_ones_recovered(run, tmp_path):
     ingested = run("ingest-prices", **places, marks=marks, now="2024-02-10T00:00+08:00")
     assert ingested == "2 rows of 2 days loaded; mark 2024-02-01\n"
     assert run("recover-late-prices", **places, today="2024-02-10") == "1 rows recovered\n"
+    assert "2024-01" in run("compact-prices", warehouse=places["warehouse"])
+    assert "|100.0" in run("report", "item_price_inflation", warehouse=places["warehouse"])
+    study = run("price-study", **places, annual_prices=places["landing"], output=tmp_path / "study")
+    assert "rows_loaded=0" in study
     assert len(run("superseded", marks).splitlines()) == 1
 
     run("stream-price-alerts", landing=places["landing"], output=tmp_path / "alerts")
@@ -67,6 +71,10 @@ def test_bonds_go_from_import_to_typed_tables(run, sample_dir, tmp_path):
     run("export-bonds", history=history, output=tmp_path / "export")
     run("load", "bonds", tmp_path / "export", warehouse=tmp_path / "warehouse")
     assert data_files(tmp_path / "warehouse/government_securities/trading_date_year=2024")
+    assert "records added" in run("refresh-envelopes", bonds=tmp_path / "export", responses=responses)
+    history = tmp_path / "restored"
+    run("restore-bonds", bonds=tmp_path / "export", history=history)
+    assert "3Y" in run("report", "tenures_first_seen", history=history)
     study = run("bond-study", history=history, output=tmp_path / "study").strip()
     assert data_files(f"{study}/quarterly_volume")
 

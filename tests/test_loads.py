@@ -49,7 +49,7 @@ def declared(spark, **specs):
 
 def test_unreadable_fund_files_are_reported(warehouse, inputs):
     report = loads.load_funds(warehouse, inputs.funds)
-    assert report == LoadReport("fund_dividends", 2, files_unreadable=1)
+    assert report == LoadReport("fund_dividends", 2, 2, files_unreadable=1)
     stored = rows_of(warehouse.open("fund_dividends").read())
     assert stored == [("steady", date(2020, 1, 1), 4.5, None)] * 2
     assert rows_of(warehouse.open("fund_dividends_rejected").read()) == [("cut.json",)]
@@ -57,7 +57,7 @@ def test_unreadable_fund_files_are_reported(warehouse, inputs):
 
 def test_rejected_bond_records_are_kept_with_their_reason(warehouse, inputs):
     reports = loads.load_bonds(warehouse, inputs.bonds)
-    assert reports == [LoadReport(ISSUES, 3, 1), LoadReport(SECURITIES, 2, 2)]
+    assert reports == [LoadReport(ISSUES, 4, 3, 1), LoadReport(SECURITIES, 4, 2, 2)]
     securities = warehouse.open(SECURITIES).scan()
     assert rows_of(securities, "trading_date_year", "tenure", "maturity_date", "tra_yie_close") == [
         (None, None, None, None),
@@ -69,7 +69,7 @@ def test_rejected_bond_records_are_kept_with_their_reason(warehouse, inputs):
 
 def test_a_backfill_keeps_repeats_and_sets_bad_dates_aside(warehouse, inputs):
     report = loads.load_annual_prices(warehouse, inputs.annual_prices)
-    assert report == LoadReport("price_history", 3, 2)
+    assert report == LoadReport("price_history", 5, 3, 2)
     stored = rows_of(warehouse.open("price_history").read(), "date", "price")
     assert stored == [(None, None), *[(datetime(2020, 1, 31), None)] * 2]
     assert rows_of(warehouse.open("price_history_rejected").read(), "date") == [("",), ("1/2/20",)]
@@ -86,7 +86,10 @@ def test_a_lookup_that_does_not_fit_is_refused_before_writing(warehouse, tmp_pat
 def test_the_setup_leaves_existing_tables_and_rows_alone(spark, warehouse, inputs):
     loads.load_items(warehouse, inputs.items)
     specs = declared(spark, broken={}, item_catalog=loads.FUND_DIVIDENDS.to_declaration())
-    assert [table.status for table in create_tables(specs, warehouse)] == ["failed", "exists"]
+    assert rows_of(create_tables(specs, warehouse), "table_name", "status", "problem") == [
+        ("broken", "failed", "it needs columns"),
+        ("item_catalog", "exists", None),
+    ]
     items = warehouse.open("item_catalog").read()
     assert rows_of(items, "item_code", "unit") == [(None, None), (1, "")]
 
@@ -119,3 +122,11 @@ def test_the_initial_load_resumes_and_repeats_nothing(spark, warehouse, inputs,
     written = data_files(warehouse.location)
     assert load_warehouse(specs, inputs, warehouse) == accounts
     assert data_files(warehouse.location) == written
+
+
+def test_a_row_lost_in_staging_fails_the_load(warehouse, inputs, monkeypatch):
+    stage = loads.stage_as_csv
+    monkeypatch.setattr(loads, "stage_as_csv", lambda *it: stage(*it).limit(1))
+    for load, path in ((loads.load_funds, inputs.funds), (loads.load_bonds, inputs.bonds)):
+        with pytest.raises(RuntimeError, match="unaccounted for"):
+            load(warehouse, path)

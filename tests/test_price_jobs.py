@@ -3,13 +3,21 @@
 import math
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from macrotide.jobs import prices
-from macrotide.jobs.loads import PRICE_HISTORY
+from macrotide.jobs.compaction import compact_table
+from macrotide.jobs.latest_prices import LatestPrices
+from macrotide.jobs.loads import PRICE_HISTORY, load_annual_prices
 from macrotide.jobs.marks import MarkStore
+from macrotide.jobs.price_study import read_inflation, run_price_study, stored_datasets
+from macrotide.plans.prices.inflation import item_price_inflation
+from macrotide.sinks.partitioning import NULL_KEY
+from macrotide.sinks.snapshots import Snapshots
+from macrotide.sources.datasets import PRICE_KEY
 from tests.comparison import data_files, rows_of
-from tests.inputs import land, price, table_of
+from tests.inputs import land, land_in_every_date_type, price, table_of
 
 NOW = datetime(2024, 5, 20, tzinfo=UTC)
 MARK = date(2024, 3, 10)
@@ -130,7 +138,95 @@ def test_latest_prices_do_not_depend_on_the_order_of_batches(spark, tmp_path, or
             price(5, "2024-01-03", 0.0, shop=2),
         ],
     }
-    latest = prices.latest_price_table(spark, str(tmp_path))
+    latest = LatestPrices(spark, str(tmp_path))
     for name in order:
-        prices.merge_latest_prices(latest, table_of(spark, "price_feed", batches[name]))
+        latest.merge(table_of(spark, "price_feed", batches[name]))
     assert rows_of(latest.read(), "premise_code", "price") == [(1, 1.0), (2, 4.0)]
+
+
+def test_a_batch_writes_only_the_prices_that_it_changes(spark, tmp_path):
+    latest = LatestPrices(spark, str(tmp_path))
+    first = [price(shop, "2024-01-01", 1.0, shop) for shop in range(500)]
+    latest.merge(table_of(spark, "price_feed", first))
+    before = data_files(tmp_path)
+    latest.merge(table_of(spark, "price_feed", [*first[:39], price(900, "2024-01-02", 2.0)]))
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(tmp_path) - before) == 1
+    assert latest.read().count() == 500
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_files_of_different_date_types_all_load(spark, warehouse, table, tmp_path, step):
+    expected = land_in_every_date_type(tmp_path / "months", "prices_2024-0{}.parquet", step)
+    prices.ingest_prices(f"{tmp_path}/months", table, MarkStore(spark, f"{tmp_path}/marks"), NOW)
+    assert rows_of(table.read(), "date", "price") == expected
+    land_in_every_date_type(tmp_path / "years", "prices_annual_{}.parquet", step)
+    load_annual_prices(warehouse, f"{tmp_path}/years")
+    assert rows_of(table.read(), "date", "price") == sorted(expected * 2)
+
+
+def test_recovery_after_ingest_repeats_no_key_and_rereads_no_file(landing, table, marks, monkeypatch):
+    prices.ingest_prices(str(landing), table, marks, NOW)
+    assert prices.catch_up_prices(str(landing), table, NOW.date()) == 1
+    assert rows_of(table.read()) == [(datetime(2024, 3, 10), 1, 1, 1.0), *LOADED]
+
+    opened, read = [], prices.read_deliveries
+    monkeypatch.setattr(prices, "read_deliveries", lambda *it: opened.extend(it[2]) or read(*it))
+    assert prices.catch_up_prices(str(landing), table, NOW.date()) == 0
+    land(landing / "prices_2024-05.parquet", "price_feed", [price(None, "2024-01-01", 7.0)])
+    assert prices.catch_up_prices(str(landing), table, NOW.date()) == 1
+    assert opened == ["prices_2024-05.parquet"]
+
+
+def test_inflation_is_published_from_the_stored_table(spark, warehouse, tmp_path):
+    annual = [price(1, None, amount) | {"date": "2023-02-10"} for amount in (1.0, 4.0)]
+    land(tmp_path / "years/prices_annual_2023.parquet", "price_archive", annual)
+    land_in_every_date_type(tmp_path / "months", "prices_2024-0{}.parquet")
+    places = (f"{tmp_path}/years", f"{tmp_path}/months", warehouse, f"{tmp_path}/inflation")
+    runs = [run_price_study(*places, date(2024, month, 28)) for month in (1, 3, 3)]
+    assert [(run.rows_backfilled, run.rows_loaded) for run in runs] == [(2, 1), (2, 2), (2, 0)]
+    assert rows_of(read_inflation(spark, places[-1])) == [
+        (1, date(2023, 2, 1), 2, 2.5, None, None),
+        (1, date(2024, 1, 1), 1, 1.0, None, None),
+        (1, date(2024, 2, 1), 1, 2.0, 100.0, -20.0),
+        (1, date(2024, 3, 1), 1, 3.0, 50.0, None),
+    ]
+    from_warehouse = item_price_inflation(spark, stored_datasets(warehouse))
+    assert rows_of(from_warehouse, "mom_pct") == [(None,), (None,), (50.0,), (100.0,)]
+
+
+def append_prices(table, *rows):
+    stored = [(month and datetime(2024, month, 1), 1, item, amount) for month, item, amount in rows]
+    table.append(table.spark.createDataFrame(stored, PRICE_HISTORY.schema))
+
+
+def test_compaction_drops_copies_and_leaves_tidy_months_alone(table, monkeypatch):
+    append_prices(table, (1, 1, 1.0), (2, 1, 2.0), (2, 1, None), (None, 1, 3.0))
+    append_prices(table, (2, 1, 2.0), (2, 1, None), (None, 2, 3.0))
+    january = [path for path in table.read().inputFiles() if "2024-01" in path]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Snapshots, "publish", lambda *_, **__: 1 / 0)
+        compact_table(table, PRICE_KEY)
+    assert table.read().count() == 7
+
+    assert rows_of(compact_table(table, PRICE_KEY)) == [
+        ("2024-01", 1, 1, 0, 1, 1),
+        ("2024-02", 4, 2, 1, 2, 1),
+        (NULL_KEY, 2, 2, 0, 2, 1),
+    ]
+    assert [path for path in table.read().inputFiles() if "2024-01" in path] == january
+    written = data_files(table.location)
+    assert rows_of(compact_table(table, PRICE_KEY), "files_before") == [(1,)] * 3
+    assert data_files(table.location) == written
+
+    append_prices(table, (2, 1, 2.0), (2, 5, 5.0))
+    assert table.read_between(date(2024, 2, 1), date(2024, 2, 9)).count() == 4
+    compact_table(table, PRICE_KEY)
+    assert rows_of(table.read(), "price") == [(None,), (1.0,), (2.0,), (3.0,), (3.0,), (5.0,)]
+
+
+def test_a_large_month_is_compacted_into_capped_files(table):
+    for _ in range(2):
+        append_prices(table, *[(1, item, 1.0) for item in range(1000)])
+    [(_, rows_before, rows_after, _, _, files)] = rows_of(compact_table(table, PRICE_KEY, 400))
+    sizes = [pq.read_metadata(path).num_rows for path in data_files(f"{table.location}/_rewritten")]
+    assert (rows_before, rows_after, files) == (2000, 1000, 3) and max(sizes) <= 400

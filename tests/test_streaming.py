@@ -21,7 +21,7 @@ from macrotide.streaming.price_alerts import price_jumps, read_price_alerts, sta
 from macrotide.streaming.price_ingest import start_price_ingest
 from macrotide.streaming.weekly_prices import read_weekly_prices, start_weekly_prices
 from tests.comparison import rows_of
-from tests.inputs import land, price, quote, response, table_of
+from tests.inputs import land, land_in_every_date_type, price, quote, response, table_of
 
 
 @pytest.fixture
@@ -103,6 +103,13 @@ def test_files_without_seq_are_ordered_by_their_names_or_refused(warehouse, land
         start_price_ingest(landing, table).awaitTermination()
 
 
+def test_a_stream_reads_files_of_different_date_types(warehouse, landing):
+    table = warehouse.ensure(PRICE_HISTORY)
+    expected = land_in_every_date_type(Path(landing), "prices [2024-0{}].parquet")
+    start_price_ingest(landing, table).awaitTermination()
+    assert rows_of(table.read(), "date", "price") == expected
+
+
 def test_late_rows_update_their_week_and_a_replay_does_not(
     spark, landing, location, deliver, run_with_a_stop
 ):
