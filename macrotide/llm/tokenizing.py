@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from macrotide.llm.batches import (
     binary_array,
@@ -24,7 +25,7 @@ from macrotide.llm.batches import (
 
 _CHUNK_BYTES = 4 << 20
 _CACHED_WORDS = 1_500_000
-_TEXTS_PER_CALL = 1024
+_TEXTS_PER_CALL, _WORDS_PER_TEXT = 64, 64
 _SPACE, _DELETE = 0x20, 0x7F
 
 
@@ -36,10 +37,13 @@ def default_tokenizer() -> str:
 
 
 def _splits_at_spaces(definition: dict) -> bool:
-    """Whether no token of this tokenizer can reach from a word across the following space."""
-    splitter = definition["pre_tokenizer"] or {}
+    """Whether tokens spell out a text byte for byte, and none runs on from a word to a space."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
         and definition["normalizer"] is None
@@ -62,6 +66,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_spaces(json.loads(definition))
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -89,11 +96,20 @@ class Encoder:
         unknown = np.flatnonzero(slots < 0)
         slots[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = coded.dictionary.take(unknown)
-        ids = pa.concat_arrays([self._ids, self._tokenize(new_words)])
+        ids = pa.concat_arrays([self._ids, self._tokenize_words(new_words)])
         if len(self._words) < _CACHED_WORDS:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return ids.take(slots).take(coded.indices)
 
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        """Each text costs the tokenizer as much as a word, so it gets the words strung together."""
+        data, offsets = flat_bytes(words)
+        joinable = np.isin(offsets, self._word_starts(data))
+        joinable[::_WORDS_PER_TEXT] = False
+        ids = self._tokenize(binary_array(data, offsets[~joinable]).view(pa.string())).flatten()
+        firsts = np.searchsorted(offsets_of(self._token_bytes[ids.to_numpy()]), offsets)
+        return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
+
     def _tokenize(self, texts: pa.Array) -> pa.Array:
         parts = [self._ids[:0]]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
