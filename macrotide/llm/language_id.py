@@ -91,7 +91,8 @@ class _GramTable:
     def times(self, segments: pa.Array) -> np.ndarray:
         """The normalised n-gram presence matrix of the segments times this one, block by block."""
         starts = range(0, len(segments), _BLOCK_SEGMENTS)
-        return np.vstack([self._block_product(segments.slice(at, _BLOCK_SEGMENTS)) for at in starts])
+        blocks = (segments.slice(start, _BLOCK_SEGMENTS) for start in starts)
+        return np.vstack(list(map(self._block_product, blocks)))
 
     def _block_product(self, texts: pa.Array) -> np.ndarray:
         text, grams = _spectrum(texts)

@@ -119,7 +119,8 @@ def _compare_in_tiles(
     )
     n_active, n_passive, draw = F.col("n_active"), F.col("n_passive"), F.xxhash64("node")
     among_first = F.col("active") | (n_passive == 0)
-    block = F.when(among_first, F.pmod(draw, n_active)).otherwise(n_active + F.pmod(draw, n_passive))
+    later_block = n_active + F.pmod(draw, n_passive)
+    block = F.when(among_first, F.pmod(draw, n_active)).otherwise(later_block)
     last_partner = n_active + F.when(among_first, n_passive).otherwise(0) - 1
     tiles = (
         sized.where(n_active > 0)
@@ -163,8 +164,9 @@ def near_duplicate_groups(
     nodes = materialize(_nodes(sketches))
     members = materialize(_bucket_members(nodes, resemblance))
     texts = materialize(_with_texts(nodes, members, documents))
-    first = materialize(_compare_in_tiles(_around_leaders(members), texts, resemblance, block_bytes))
-    rest = _compare_in_tiles(_outside_main_groups(members, first), texts, resemblance, block_bytes)
+    comparison = (texts, resemblance, block_bytes)
+    first = materialize(_compare_in_tiles(_around_leaders(members), *comparison))
+    rest = _compare_in_tiles(_outside_main_groups(members, first), *comparison)
     components = _component_ids(nodes, first.union(rest))
     component_id = F.coalesce("component_id", "doc_id")
     return join_lookup(sketches, components, ["digest"]).select(

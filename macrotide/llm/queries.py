@@ -76,7 +76,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and of which."""
-    documents = read_documents(spark, data_dir)
+    documents = read_table(spark, data_dir, "documents")
     return find_contamination(documents, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
@@ -95,7 +95,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes, and where the four base names stand."""
     base = F.filter("spans", lambda span: span["phrase"].isin(*BASE_PHRASES))
-    return scan_licenses(read_documents(spark, data_dir)).select(
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
         F.size(base).cast("long").alias("n_base"),

@@ -29,14 +29,18 @@ def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+def _capitals() -> np.ndarray:
+    """Whether a word begins with a capital letter, by its first two bytes."""
+    table = np.zeros((256, 256), bool)
+    for letter in filter(str.isupper, map(chr, range(0x800))):
+        table[tuple(letter.encode())] = True
+    return table
+
+
 _IS_SPACE = _byte_set(b" \t\n\v\f\r")
 _IS_STOP = _byte_set(b".!?")
 _IS_CLOSER = _byte_set(b"\"')]")
-
-# Whether a word whose first two bytes are these begins with a capital letter.
-_IS_CAPITAL = np.zeros((256, 256), bool)
-for _letter in filter(str.isupper, map(chr, range(0x800))):
-    _IS_CAPITAL[tuple(_letter.encode())] = True
+_IS_CAPITAL = _capitals()
 
 
 @dataclass(frozen=True)
@@ -84,7 +88,8 @@ class SpanRules:
 
     def _opens_sentence(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         opens = np.zeros(len(starts) + 1, bool)
-        opens[1:] = _IS_STOP[data[ends - 1]] | (_IS_CLOSER[data[ends - 1]] & _IS_STOP[data[ends - 2]])
+        last, before_last = data[ends - 1], data[ends - 2]
+        opens[1:] = _IS_STOP[last] | (_IS_CLOSER[last] & _IS_STOP[before_last])
         opens[np.searchsorted(starts, np.flatnonzero(data == ord("\n")))] = True
         if self.capital_opens:
             capital = _IS_CAPITAL[data[starts], data[starts + 1]]
@@ -147,7 +152,9 @@ def find_repeated_spans(documents: DataFrame, rules: SpanRules = SpanRules()) ->
     holders = fresh.groupBy(*_SPAN_KEY).agg(F.min(order).alias("first"), F.max(order).alias("last"))
     shared = materialize(holders.where(F.col("first") < F.col("last")).drop("last"))
     later = join_lookup(fresh, shared, _SPAN_KEY, "inner").where(order > F.col("first"))
-    return merge_spans(later.drop("first").unionByName(spans.where("again")), DOCUMENT_KEY)
+    repeats = later.drop("first").unionByName(spans.where("again"))
+    # However often a row is repeated, its document brings each span once.
+    return merge_spans(repeats.select(*DOCUMENT_KEY, "start", "end").distinct(), DOCUMENT_KEY)
 
 
 def _cut_out(text: Column, spans: Column) -> Column:
@@ -175,4 +182,5 @@ def remove_repeated_spans(documents: DataFrame, rules: SpanRules = SpanRules())
     joined = join_lookup(keyed_rows(documents), cuts, DOCUMENT_KEY, nulls_equal=True)
     text, spans = F.col("document.text"), F.col("spans")
     rewritten = F.when(spans.isNull(), text).otherwise(_cut_out(text, spans))
-    return joined.select(F.col("document").withField("text", rewritten).alias("new")).select("new.*")
+    document = F.col("document").withField("text", rewritten)
+    return joined.select(document.alias("document")).select("document.*")

@@ -67,7 +67,7 @@ def test_no_link_is_lost_in_a_large_loose_group_cut_into_tiles(spark):
             words[random.randrange(len(words))] = word
         family.append(words)
     # Exactly 80 of 100 shingles, one fewer, and a long text that differs only at its very end.
-    edge, other, long = invented_words(300, 101), invented_words(301, 101), invented_words(302, 200_000)
+    edge, other, long = map(invented_words, (300, 301, 302), (101, 101, 200_000))
     family += [edge, edge[:81], other, other[:80], long, long[:-5], long[:150_000]]
     texts += map(" ".join, family)
     groups = near_duplicate_groups(documents_of(spark, texts), Resemblance(2), block_bytes=50_000)
@@ -82,5 +82,5 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     documents = documents_of(spark, texts, ids)
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    expected = [(None, third), (3, first), (5, second), (6, None), (7, ""), (8, "a b c"), (10, "a b")]
-    assert rows_of(kept, "doc_id", "text") == expected
+    expected = [(None, third), (3, first), (5, second), (6, None), (7, ""), (8, "a b c")]
+    assert rows_of(kept, "doc_id", "text") == [*expected, (10, "a b")]

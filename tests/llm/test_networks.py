@@ -20,8 +20,8 @@ def assert_gradients(loss, values, gradients):
     random = np.random.default_rng(1)
     for name, gradient in gradients.items():
         step = 1e-6 * random.normal(size=gradient.shape)
-        rise = loss(values | {name: values[name] + step}) - loss(values | {name: values[name] - step})
-        assert rise / 2 == pytest.approx((gradient * step).sum(), rel=1e-4), name
+        above, below = (loss(values | {name: values[name] + move}) for move in (step, -step))
+        assert (above - below) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4), name
 
 
 def step_by_step(weights, document):

@@ -14,7 +14,7 @@ from tests.llm.corpus import CLASHING, documents_of, invented_words, texts_in
 
 def prose(seed, sentences):
     words = invented_words(seed, 10 * sentences)
-    return " ".join(" ".join(words[at : at + 10]).capitalize() + "." for at in range(0, len(words), 10))
+    return " ".join(" ".join(words[at::sentences]).capitalize() + "." for at in range(sentences))
 
 
 @pytest.fixture
@@ -40,8 +40,8 @@ def test_every_stage_takes_effect(spark, larger_sample_dir, tmp_path, planted):
     for name in ("labels", "benchmark"):
         read_table(spark, larger_sample_dir, name).write.parquet(str(tmp_path / f"{name}.parquet"))
 
-    ids = {}
-    for doc_id, _, piece in rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "piece", "ids"):
+    ids, packed = {}, corpus_pipeline.run(spark, str(tmp_path))
+    for doc_id, _, piece in rows_of(packed, "doc_id", "piece", "ids"):
         ids.setdefault(doc_id, []).extend(np.frombuffer(piece, "<u4").tolist())
     tokenizer = Tokenizer.from_file(default_tokenizer())
     left = {key: tokenizer.decode(ids[key][:-1]) if key in ids else None for key in planted}
