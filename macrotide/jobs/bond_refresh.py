@@ -34,7 +34,7 @@ from macrotide.sources.responses import (
 log = logging.getLogger(__name__)
 
 _RECORD = (*HISTORY, *BOND_FIELDS, "extra_fields")
-_STORED = StructType(list(SCHEMAS["bond_records"])).add("extra_fields", EXTRA_FIELDS).add("day", "date")
+_STORED = StructType([*SCHEMAS["bond_records"], *schema_of(extra_fields=EXTRA_FIELDS, day="date")])
 
 # The last ``day`` and ``seq`` of each history, so that a refresh need not search the records.
 _ENDS = schema_of(market_id="long", dataset="string", day="date", seq="long")

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -85,6 +85,14 @@ def run_once(
     return reports
 
 
+def _account(warehouse: Warehouse, report: LoadReport) -> TableAccount:
+    stored = warehouse.open(report.table_name).read().count()
+    # Later loads may have added rows since, but none may be missing.
+    if stored < report.rows_loaded:
+        raise RuntimeError(f"{report.table_name} holds {stored} of {report.rows_loaded} rows")
+    return TableAccount(report.table_name, report.rows_read, stored, report.rows_left_out)
+
+
 def load_warehouse(
     specs: DataFrame, inputs: InitialFiles, warehouse: Warehouse
 ) -> list[TableAccount]:
@@ -98,6 +106,4 @@ def load_warehouse(
         ("prices", loads.load_annual_prices, inputs.annual_prices),
     )
     reports = [report for step in steps for report in run_once(warehouse, *step)]
-    # A report refuses figures that do not add up, now with the rows that the table really holds.
-    final = [replace(it, rows_loaded=warehouse.open(it.table_name).read().count()) for it in reports]
-    return [TableAccount(*[getattr(it, name) for name in TableAccount._fields]) for it in final]
+    return [_account(warehouse, report) for report in reports]

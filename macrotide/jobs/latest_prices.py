@@ -20,7 +20,7 @@ def _newest(rows: DataFrame, *tie_breakers: str) -> DataFrame:
 
 
 class LatestPrices:
-    """A log to which a batch adds only the prices that it changes; outdated ones are tidied away."""
+    """A log to which a batch adds only the prices that it changes; old ones are tidied away."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._log = SnapshotTable(spark, location, _PRICES)

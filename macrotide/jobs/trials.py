@@ -22,7 +22,13 @@ from macrotide.settings import REPORTING_DAY
 from macrotide.sinks.partitioning import RangePartitioning, TimePartitioning
 from macrotide.sinks.specs import TableSpec
 from macrotide.sinks.tables import Table, Warehouse
-from macrotide.sources.datasets import SCHEMAS, TRADE_MEASURES, dataset_path, local_table, read_dataset
+from macrotide.sources.datasets import (
+    SCHEMAS,
+    TRADE_MEASURES,
+    dataset_path,
+    local_table,
+    read_dataset,
+)
 from macrotide.sources.responses import read_responses
 
 

@@ -52,7 +52,7 @@ class Snapshots:
         if not number:
             return Snapshot()
         note = files.read_note(self.spark, self._note_path(number))
-        return Snapshot(number, tuple(note["folders"]), note["batch_id"], note.get("companions", {}))
+        return Snapshot(number, tuple(note.pop("folders")), **note)
 
     def paths(self) -> list[str]:
         """The full paths of the current folders."""
@@ -102,7 +102,7 @@ class Snapshots:
         return f"{self.location}/_snapshots/{number:010d}.json"
 
     def _newest_number(self) -> int:
-        """Notes are numbered without gaps, so doubling and halving finds the last in a few looks."""
+        """Notes are numbered without gaps, so doubling and halving soon finds the last."""
 
         def is_absent(number: int) -> bool:
             return not files.exists(self.spark, self._note_path(number))
@@ -115,7 +115,8 @@ class Snapshots:
         # Either nothing has been published, or only recent notes are retained.
         notes = f"{self.location}/_snapshots"
         names = files.list_names(self.spark, notes) if files.exists(self.spark, notes) else []
-        return max((int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)), default=0)
+        numbered = filter(None, (re.fullmatch(r"([0-9]+)\.json", name) for name in names))
+        return max((int(name[1]) for name in numbered), default=0)
 
 
 @dataclass(frozen=True)

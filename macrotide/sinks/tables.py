@@ -1,7 +1,7 @@
 """Append-only tables: a Parquet folder with its declaration stored beside the data.
 
 No stored file is ever changed or removed. A partition that is rewritten gets a new folder under
-``_rewritten``, and one note both makes that folder current and retires the appends that it replaces.
+``_rewritten``, and one note makes that folder current and retires the appends that it replaces.
 """
 
 from collections.abc import Iterable, Sequence
@@ -151,7 +151,7 @@ class Table:
     def register(self, database: str) -> None:
         """Make the table and its current partitions available to Spark SQL in ``database``."""
         if self._rewrites.current().number:
-            raise ValueError(f"the catalog cannot follow the rewritten partitions of {self.location}")
+            raise ValueError(f"the catalog cannot follow the rewrites of {self.spec.name}")
         schema = database.replace("`", "``")
         name = f"`{schema}`.`{self.spec.name}`"
         column = self.spec.partition_column

@@ -117,8 +117,8 @@ def test_envelope_files_are_refreshed_and_start_the_next_run(spark, tmp_path):
     for name, records in ((SECURITIES, held), (BILLS, [])):
         envelope = {"data": records, "meta": {"data_sources": [{"name": name}, {"notes": "old"}]}}
         (tmp_path / f"{name}.json").write_text(json.dumps(envelope))
-    answer = response(1, "2024-01-03", market=0, **{SECURITIES: [quote("2024-01-03", "3"), held[0]]})
-    answers = table_of(spark, "bond_responses", [answer])
+    sent = {SECURITIES: [quote("2024-01-03", "3"), held[0]]}
+    answers = table_of(spark, "bond_responses", [response(1, "2024-01-03", market=0, **sent)])
     added = [refresh_envelopes(str(tmp_path), answers, TODAY).records_added for _ in range(2)]
     records, sources = restore_histories(spark, str(tmp_path))
     assert added == [1, 0]

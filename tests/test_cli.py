@@ -71,7 +71,7 @@ def test_bonds_go_from_import_to_typed_tables(run, sample_dir, tmp_path):
     run("export-bonds", history=history, output=tmp_path / "export")
     run("load", "bonds", tmp_path / "export", warehouse=tmp_path / "warehouse")
     assert data_files(tmp_path / "warehouse/government_securities/trading_date_year=2024")
-    assert "records added" in run("refresh-envelopes", bonds=tmp_path / "export", responses=responses)
+    assert "added" in run("refresh-envelopes", bonds=tmp_path / "export", responses=responses)
     history = tmp_path / "restored"
     run("restore-bonds", bonds=tmp_path / "export", history=history)
     assert "3Y" in run("report", "tenures_first_seen", history=history)

@@ -164,7 +164,7 @@ def test_files_of_different_date_types_all_load(spark, warehouse, table, tmp_pat
     assert rows_of(table.read(), "date", "price") == sorted(expected * 2)
 
 
-def test_recovery_after_ingest_repeats_no_key_and_rereads_no_file(landing, table, marks, monkeypatch):
+def test_recovery_repeats_no_key_and_rereads_no_file(landing, table, marks, monkeypatch):
     prices.ingest_prices(str(landing), table, marks, NOW)
     assert prices.catch_up_prices(str(landing), table, NOW.date()) == 1
     assert rows_of(table.read()) == [(datetime(2024, 3, 10), 1, 1, 1.0), *LOADED]

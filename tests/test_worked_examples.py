@@ -148,7 +148,8 @@ def test_quarterly_volume_is_ordered_by_the_number_in_the_tenure(report):
 
 def test_one_missing_weekday_is_a_gap_and_a_weekend_is_not(report):
     records = history(*[quote(f"2024-01-{day:02d}", "3") for day in (3, 5, 8, 16)])
-    assert report("bond_history_gaps", "first_day", "last_day", "weekdays", bond_records=records) == [
+    columns = ("first_day", "last_day", "weekdays")
+    assert report("bond_history_gaps", *columns, bond_records=records) == [
         (date(2024, 1, 4), date(2024, 1, 4), 1),
         (date(2024, 1, 9), date(2024, 1, 15), 5),
     ]
