@@ -4,22 +4,27 @@ The method is from Norouzi et al., "Fast Search in Hamming Space with Multi-Inde
 Codes are cut into ``m`` segments, each indexed by its value. Looking up segment ``s`` with ``r``
 bits flipped is step ``m * r + s``, and a code at distance ``d`` turns up by step ``d`` at the
 latest. A query is therefore done once its steps have reached its k-th smallest verified distance.
+
+Spark deals the codes into shards and the queries into blocks. A task indexes one shard and answers
+one block, so lookups never cross the network, and Spark merges the shards' answers.
 """
 
 import math
-from dataclasses import dataclass
-from itertools import count, pairwise
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrotide import settings
+from macrotide.llm.batches import flat_bytes, offsets_of, ranges, sorted_distinct
 from macrotide.operators.dedup import top_rows
-from macrotide.operators.joins import LookupJoin, join_lookup
-from macrotide.operators.sizing import fits_broadcast, hot_keys
-from macrotide.scratch import Slot, materialize
+from macrotide.operators.joins import join_lookup
+from macrotide.scratch import materialize
 
-_MIN_SEGMENT_BITS, _MAX_SEGMENT_BITS = 4, 32
+_MIN_SEGMENT_BITS, _MAX_SEGMENT_BITS = 4, 20
+_LOOKUPS_AT_ONCE = 1 << 18
 
 
 def sign_code(vector: str | Column) -> Column:
@@ -34,111 +39,126 @@ def sign_code(vector: str | Column) -> Column:
     return F.when(F.size(vector) > 0, F.unhex(F.array_join(F.transform(indices, byte_at), "")))
 
 
-@dataclass(frozen=True)
-class _Layout:
-    """How codes of ``bits`` bits are cut into ``count`` segments of nearly equal width."""
-
-    bits: int
-    count: int
-
-    @classmethod
-    def for_table(cls, codes: DataFrame) -> "_Layout":
-        """Segments about as wide as the logarithm of the table's size, so buckets hold few rows."""
-        rows, longest = codes.agg(F.count("*"), F.max(F.length("code"))).first()
-        bits = 8 * (longest or 1)
-        count = round(bits / max(_MIN_SEGMENT_BITS, math.log2(rows + 1)))
-        return cls(bits, max(count, math.ceil(bits / _MAX_SEGMENT_BITS)))
-
-    @property
-    def bounds(self) -> list[tuple[int, int]]:
-        return list(pairwise(self.bits * part // self.count for part in range(self.count + 1)))
-
-    def segments(self, code: str) -> Column:
-        digits = F.rpad(F.hex(code), self.bits // 4, "0")
-        values = []
-        for start, end in self.bounds:
-            around = F.substring(digits, start // 4 + 1, math.ceil(end / 4) - start // 4)
-            number = F.shiftright(F.conv(around, 16, 10).cast("long"), -end % 4)
-            values.append(number.bitwiseAND((1 << (end - start)) - 1))
-        return F.array(*values)
-
-    def bucket(self) -> Column:
-        return (F.col("value") * self.count + F.col("segment")).alias("bucket")
-
-    def probes(self, pending: DataFrame, radius: int) -> DataFrame:
-        """The buckets that differ from a segment of a query in exactly ``radius`` bits."""
-        width = F.lit([end - start for start, end in self.bounds])[F.col("segment")]
-        probes = (
-            pending.select("*", F.posexplode("query").alias("segment", "value"))
-            .withColumns({"step": self.count * radius + F.col("segment"), "below": width})
-            .where((F.col("step") <= F.col("bound")) & (F.col("below") >= radius))
+class _MultiIndex:
+    """A table of buckets for each segment of some codes, given as rows of bytes."""
+
+    def __init__(self, codes: np.ndarray) -> None:
+        self._codes, self._bits = codes, 8 * codes.shape[1]
+        # Segments about as wide as the logarithm of the number of codes leave few in a bucket.
+        count = round(self._bits / max(_MIN_SEGMENT_BITS, math.log2(len(codes))))
+        count = max(count, math.ceil(self._bits / _MAX_SEGMENT_BITS))
+        self._bounds = list(pairwise(self._bits * part // count for part in range(count + 1)))
+        self._tables = []
+        for (start, end), values in zip(self._bounds, self._segments(codes)):
+            sizes = np.bincount(values, minlength=1 << (end - start))
+            self._tables.append((np.argsort(values), offsets_of(sizes)))
+
+    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distances and row numbers of each query's ``k`` nearest codes, ties by row."""
+        # An answer is ranked by the single number ``distance * size + row``.
+        size, asked = len(self._codes), list(self._segments(queries))
+        best = np.tile((self._bits + 1) * size + np.arange(min(k, size)), (len(queries), 1))
+        for step in range(self._bits + 1):
+            pending = np.flatnonzero(best[:, -1] // size >= step)
+            if not len(pending):
+                break
+            radius, segment = divmod(step, len(self._bounds))
+            for query, row in self._candidates(segment, radius, pending, asked[segment]):
+                flips = np.bitwise_count(queries.take(query, 0) ^ self._codes.take(row, 0))
+                ranks = flips.sum(axis=1, dtype=np.int64) * size + row
+                better = ranks < best[query, -1]
+                _admit(best, query[better], ranks[better], limit=(self._bits + 2) * size)
+        return np.divmod(best, size)
+
+    def _segments(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        for start, end in self._bounds:
+            around = codes[:, start // 8 : math.ceil(end / 8)]
+            number = around @ 256 ** np.arange(around.shape[1])[::-1]
+            yield (number >> (-end % 8)) & ((1 << (end - start)) - 1)
+
+    def _candidates(
+        self, segment: int, radius: int, pending: np.ndarray, values: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Queries and rows whose segment differs in exactly ``radius`` bits, in bounded parts."""
+        rows, starts = self._tables[segment]
+        masks = np.flatnonzero(np.bitwise_count(np.arange(len(starts) - 1)) == radius)
+        for some in np.array_split(pending, 1 + len(pending) * len(masks) // _LOOKUPS_AT_ONCE):
+            buckets = (values[some, None] ^ masks).ravel()
+            sizes = starts[buckets + 1] - starts[buckets]
+            filled = np.flatnonzero(sizes)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes[filled]) // _LOOKUPS_AT_ONCE)) + 1
+            for part in np.split(filled, cuts):
+                members = rows[ranges(starts[buckets[part]], sizes[part])]
+                yield np.repeat(some[part // len(masks)], sizes[part]), members
+
+
+def _admit(best: np.ndarray, query: np.ndarray, ranks: np.ndarray, limit: int) -> None:
+    """Merge ranks below ``limit`` into each query's sorted best ones; known ones count once."""
+    affected = sorted_distinct(query)
+    known = affected[:, None] * limit + best[affected]
+    merged = sorted_distinct(np.append(known, query * limit + ranks))
+    firsts = np.searchsorted(merged, affected * limit)
+    best[affected] = merged[firsts[:, None] + np.arange(best.shape[1])] % limit
+
+
+def _answer(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
+    """``code``, ``id`` and ``distance`` of the nearest rows of a shard for each code of a block."""
+    shard, distances, rows = shard.sort_by("id"), *np.empty((2, len(block), 0), np.int64)
+    if len(shard) and len(block):
+        codes, queries = (
+            flat_bytes(side["code"].combine_chunks())[0].reshape(len(side), -1)
+            for side in (shard, block)
         )
-        for flips_left in reversed(range(radius)):
-            places = F.explode(F.sequence(F.lit(flips_left), F.col("below") - 1))
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("below"))
-            probes = probes.withColumn("below", places)
-            probes = probes.withColumn("value", F.col("value").bitwiseXOR(bit))
-        return probes.select("query", "bound", "step", self.bucket())
-
-    def verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates within their query's bound, each only at the step that meets it first."""
-        flips = [
-            F.bit_count(F.col("query")[part].bitwiseXOR(F.col("segments")[part]))
-            for part in range(self.count)
-        ]
-        steps = [self.count * flipped + part for part, flipped in enumerate(flips)]
-        is_new = F.array_min(F.array(*steps)) == F.col("step")
-        close = candidates.where((sum(flips) <= F.col("bound")) & is_new)
-        return close.select("query", "id", sum(flips).alias("distance"))
-
-
-def _search(queries: DataFrame, index: DataFrame, layout: _Layout, k: int) -> DataFrame:
-    """The ``k`` best ``id`` with ``distance`` and ``place`` for each distinct ``query``."""
-    small_index = fits_broadcast(index)
-    join = LookupJoin(["bucket"], small_index, () if small_index else hot_keys(index, ["bucket"]))
-    tasks = settings.shuffle_partitions(index.sparkSession)
-
-    # Until k rows are found, a placeholder beyond every distance keeps a query open.
-    placeholder = F.lit(layout.bits + 1).alias("distance")
-    best = queries.select("query", F.lit(None).alias("id"), placeholder).distinct()
-    slot = Slot()
-    for radius in count():
-        bounds = best.groupBy("query").agg(F.max("distance").alias("bound"))
-        # The few bytes of a query unfold into many probes, so Spark must not merge its tasks.
-        pending = bounds.where(F.col("bound") >= layout.count * radius).repartition(tasks)
-        probes = layout.probes(pending, radius)
-        sides = (probes, index) if small_index else (index, probes)
-        found = layout.verified(join.apply(*sides, "inner"))
-        known = best.drop("place").unionByName(found)
-        best = slot.replace(top_rows(known, ["query"], ["distance", "id"], k))
-        if best.where(F.col("distance") >= layout.count * (radius + 1)).isEmpty():
-            return best.where(F.col("id").isNotNull())
-
-
-def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+        distances, rows = _MultiIndex(codes).search(queries, k)
+    return pa.table(
+        {
+            "code": block["code"].take(np.arange(len(block)).repeat(rows.shape[1])),
+            "id": shard["id"].take(rows.ravel()),
+            "distance": distances.ravel().astype(np.int32),
+        }
+    )
+
+
+def _dealt(rows: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
+    """Put each row in one part of its ``own`` side, and copy it to every part of the ``other``."""
+    placed = rows.withColumn(own, F.pmod(F.hash("code"), F.lit(parts)))
+    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
+
+
+def nearest_codes(
+    codes: DataFrame, queries: DataFrame, k: int = 10, shard_bytes: int = 8 << 20
+) -> DataFrame:
     """The ``k`` rows of ``codes`` nearest to each query in Hamming distance, ties by least id.
 
     Both tables have ``id`` and a binary ``code``. Returns ``query_id``, ``rank`` (from 1),
     ``neighbour_id`` and ``distance``; a query that is among the codes finds itself. Rows with a
     null id or code take no part, repeated rows count once, and shorter codes are padded with zero
-    bits. With fewer than ``k`` codes, each query gets them all.
+    bits. With fewer than ``k`` codes, each query gets them all. A task holds about ``shard_bytes``
+    of codes, and as many answers.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    both = codes.select("id", "code", F.lit(False).alias("is_query")).unionByName(
-        queries.select("id", "code", F.lit(True).alias("is_query"))
-    )
-    both = materialize(both.dropna().distinct())
-    layout = _Layout.for_table(both)
-    rows = both.where(~F.col("is_query")).select("id", layout.segments("code").alias("segments"))
-    asked = both.where("is_query").select(
-        F.col("id").alias("query_id"), layout.segments("code").alias("query")
-    )
+    sides = [
+        materialize(side.select(F.col("id").cast("long"), "code").dropna().distinct())
+        for side in (codes, queries)
+    ]
+    measures = (F.count("*"), F.max(F.length("code")))
+    counts, lengths = zip(*[side.agg(*measures).first() for side in sides])
+    width = max(length or 1 for length in lengths)
+    padded = F.rpad("code", width, F.lit(bytes(1)))
+    rows, asked = (side.withColumn("code", padded) for side in sides)
+    shards = 1 + counts[0] * width // shard_bytes
+    cores = codes.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1 + counts[1] * k * width // shard_bytes, cores // shards)
+
     # Of the rows that share a code, only the k with the least ids can be among anyone's k nearest.
-    entries = top_rows(rows, ["segments"], ["id"], k).select(
-        "id", "segments", F.posexplode("segments").alias("segment", "value")
+    indexed = _dealt(top_rows(rows, ["code"], ["id"], k), "shard", shards, "block", blocks)
+    distinct = _dealt(asked.select("code").distinct(), "block", blocks, "shard", shards)
+    tiles = indexed.groupBy("shard", "block").cogroup(distinct.groupBy("shard", "block"))
+    answers = tiles.applyInArrow(
+        lambda shard, block: _answer(shard, block, k), "code binary, id long, distance int"
     )
-    index = materialize(entries.select("id", "segments", layout.bucket()))
-    return join_lookup(asked, _search(asked, index, layout, k), ["query"], "inner").select(
+    best = materialize(top_rows(answers, ["code"], ["distance", "id"], k))
+    return join_lookup(asked.withColumnRenamed("id", "query_id"), best, ["code"], "inner").select(
         "query_id", F.col("place").alias("rank"), F.col("id").alias("neighbour_id"), "distance"
     )

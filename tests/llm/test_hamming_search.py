@@ -39,7 +39,7 @@ def test_ties_and_a_code_that_a_third_of_the_rows_share(spark):
     random = Random(0)
     codes = [(key, random.getrandbits(24) if key % 3 else 0xABCDEF) for key in range(150)]
     rows = [(key, code.to_bytes(3)) for key, code in codes]
-    found = nearest_codes(table_of(spark, rows), table_of(spark, rows[::7]), k=4)
+    found = nearest_codes(table_of(spark, rows), table_of(spark, rows[::7]), 4, shard_bytes=100)
     assert rows_of(found) == brute_force(codes, codes[::7], 4)
 
 
@@ -52,4 +52,5 @@ def test_odd_rows_and_fewer_codes_than_asked_for(spark):
 def test_only_positive_values_set_a_bit(spark):
     vectors = [None, [], [1.0, None, float("nan"), -1.0, 0.0, 2.0, 0.0, 0.0, 3.0]]
     table = spark.createDataFrame(list(enumerate(vectors)), "id long, vector array<float>")
-    assert rows_of(table.select("id", sign_code("vector"))) == [(0, None), (1, None), (2, b"\x84\x80")]
+    codes = table.select("id", sign_code("vector"))
+    assert rows_of(codes) == [(0, None), (1, None), (2, b"\x84\x80")]
