@@ -5,6 +5,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrotide.operators.dedup import top_rows
+from macrotide.operators.joins import join_totals
+from macrotide.scratch import materialize
+
+
+def lowest_draws(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows of each ``label`` with the lowest ``draw``, a 64-bit hash.
+
+    Hashes are spread evenly, so all but a few times ``count`` rows can go before a label's rows
+    meet in one task.
+    """
+    sized = join_totals(materialize(rows), ["label"], total=F.count("*"))
+    low = sized.where((F.col("draw") / 2.0**64 + 0.5) * F.col("total") <= 2 * count + 100)
+    return top_rows(low.drop("total"), ["label"], ["draw"], count).drop("place")
 
 
 def balanced_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
@@ -17,7 +30,7 @@ def balanced_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Ta
     labels = max(1, examples.agg(F.count_distinct("label")).first()[0])
     sizes = rows.select("label", "draw", F.octet_length("text").alias("bytes")).distinct()
     fitting = sizes.where(F.col("bytes") <= max_bytes // labels)
-    drawn = top_rows(fitting, ["label"], ["draw"], max_rows // labels).withColumn(
+    drawn = lowest_draws(fitting, max_rows // labels).withColumn(
         "so_far", F.sum("bytes").over(Window.partitionBy("label").orderBy("draw"))
     )
     chosen = drawn.where(F.col("so_far") <= max_bytes // labels).select("label", "draw")
