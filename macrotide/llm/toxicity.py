@@ -1,7 +1,7 @@
 """Scoring whole texts for toxicity from all their overlapping windows.
 
 Labels are given for documents, not windows. Training therefore alternates between picking the most
-suspect window of each document and learning from those, together with other windows of clean
+suspect windows of each document and learning from those, together with other windows of clean
 documents, all of which must be clean. A text is as toxic as its worst window, corrected for how
 many and what share of its windows are toxic as far as the labels call for that.
 """
@@ -16,46 +16,51 @@ from pyspark.sql import functions as F
 
 from macrotide.llm.batches import chunks, offsets_of, owners, run_sums, sorted_distinct
 from macrotide.llm.gru import Adam, Weights
-from macrotide.llm.samples import balanced_sample
+from macrotide.llm.samples import balanced_sample, lowest_draws
 from macrotide.llm.tables import keyed_texts, without
+from macrotide.llm.toxicity_evidence import feature_evidence
 from macrotide.llm.toxicity_network import (
-    TABLE_BITS,
     Judgement,
     Shape,
+    Spellings,
     Windows,
     initial_weights,
     probability,
     window_logits,
 )
-from macrotide.operators.dedup import top_rows
 from macrotide.scratch import materialize
 
 THRESHOLD = 0.7
 
 _CHUNK_BYTES = 2 << 20
-_PASSES, _STEPS_PER_PASS, _WINDOWS_PER_KIND = 2, 100, 32
-_RATE, _TABLE_RATE = 0.004, 0.02
+_PASSES, _STEPS_PER_PASS = 2, 100
+_WINDOWS_PER_KIND, _ECHOES = 32, 4
+_RATE, _TABLE_RATE = 0.01, 0.02
 
 # The assumed chance that a clean text is labelled toxic. Such texts then teach the network little.
 _FALSE_LABELS = 0.05
 
+# Most embeddings never move farther from zero than this, and are left out of the model.
+_NEGLIGIBLE = 1e-5
+
 # How strongly the pooling of windows is drawn towards taking the worst one alone.
 _POOLING_PRIOR = 0.1
 
-# A feature starts with evidence if its log likelihood ratio and its log odds ratio exceed these.
-_SIGNIFICANT, _STRONG = 8.0, 1.5
+# Where the first dimension of a clearly toxic word's embedding starts.
+_FULL_EVIDENCE = 6.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained network."""
+    """A trained network, and the hashes of the features that it has embeddings for."""
 
     shape: Shape
+    features: np.ndarray
     weights: Weights
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability that it is toxic."""
-        summaries = _summaries(self.weights, Windows(texts, self.shape))
+        summaries = _summaries(self.weights, Windows(texts, self.shape, self.features))
         return probability(summaries @ self.weights["pooling"])
 
 
@@ -85,38 +90,14 @@ def _fit_pooling(summaries: np.ndarray, toxic: np.ndarray, prior: np.ndarray) ->
     return pooling
 
 
-def _evidence(windows: Windows, toxic: np.ndarray) -> np.ndarray:
-    """For each table row, how clearly its feature favours toxic texts; zero for almost all.
-
-    Embeddings that start from this let the network learn from a few dozen toxic documents.
-    """
-    spellings, n_words = windows.spellings, len(windows.spellings.word_rows)
-    uses = sorted_distinct(owners(windows.lengths) * n_words + windows.running_words)
-    text, word = np.divmod(uses, n_words)
-    rows = np.concatenate([spellings.word_rows, spellings.gram_rows])
-    word_of_row = np.concatenate([np.arange(n_words), owners(spellings.gram_counts)])
-
-    def uses_in(texts: np.ndarray) -> np.ndarray:
-        per_word = np.bincount(word[texts[text]], minlength=n_words)
-        return np.bincount(rows, per_word[word_of_row], 1 << TABLE_BITS)
-
-    bad, good = uses_in(toxic), uses_in(~toxic)
-    expected = (bad.sum() + 1) / (bad.sum() + good.sum() + 2)
-    share = (bad + expected) / (bad + good + 1)
-    for_toxic, for_clean = np.log(share / expected), np.log((1 - share) / (1 - expected))
-    significant = bad * for_toxic + good * for_clean > _SIGNIFICANT
-    return significant * np.clip(for_toxic - for_clean - _STRONG, 0, _STRONG) / _STRONG
-
-
 def _learn_from(
-    weights: Weights, optimiser: Adam, windows: Windows, chosen: np.ndarray, toxic: np.ndarray
+    weights: Weights, optimiser: Adam, spellings: Spellings, words: np.ndarray, toxic: np.ndarray
 ) -> None:
-    """One gradient step on the cross-entropy of some windows."""
-    distinct, words = np.unique(windows.words[:, chosen], return_inverse=True)
-    spellings = windows.spellings.take(distinct)
+    """One gradient step on the cross-entropy of some windows of ``words``."""
+    distinct, words = np.unique(words, return_inverse=True)
+    spellings = spellings.take(distinct)
     judgement = Judgement(weights, spellings.embed(weights["table"]), words)
-    errors = _errors(judgement.logits, toxic[windows.text[chosen]])
-    gradients, of_vectors = judgement.gradients(errors / len(chosen))
+    gradients, of_vectors = judgement.gradients(_errors(judgement.logits, toxic) / len(toxic))
     optimiser.step(gradients, _RATE)
     # Plain descent moves rare features little, where Adam would learn single documents by heart.
     of_words, of_grams = np.split(_TABLE_RATE * of_vectors, 2, axis=1)
@@ -124,25 +105,40 @@ def _learn_from(
     np.subtract.at(weights["table"], spellings.gram_rows, of_grams[owners(spellings.gram_counts)])
 
 
-def _fit(texts: pa.Array, toxic: np.ndarray, shape: Shape) -> Weights:
-    random = np.random.default_rng(0)
-    weights = initial_weights(shape, random)
+def _suspects(suspicion: np.ndarray, windows: Windows, among: np.ndarray) -> np.ndarray:
+    """The odds of drawing one of some texts, and then a window half as suspect as its worst."""
+    worst = np.maximum.reduceat(suspicion, offsets_of(windows.counts)[:-1])
+    is_suspect = (2 * suspicion >= worst[windows.text]).astype(np.float64)
+    return is_suspect * (among / run_sums(is_suspect, windows.counts))[windows.text]
+
+
+def _fit(texts: pa.Array, toxic: np.ndarray, shape: Shape) -> ToxicityModel:
+    random, windows = np.random.default_rng(0), Windows(texts, shape)
+    weights = initial_weights(shape, len(windows.features), random)
     if toxic.all() or not toxic.any():
-        return weights
-    windows, optimiser = Windows(texts, shape), Adam(weights)
-    weights["table"][:, 0] = _evidence(windows, toxic)
-    suspicion = windows.spellings.embed(weights["table"]).sum(axis=1)[windows.words].max(axis=0)
-    clean_windows = np.flatnonzero(~toxic[windows.text])
+        return ToxicityModel(shape, windows.features, weights)
+    weights["table"][:, 0] = _FULL_EVIDENCE * feature_evidence(windows, toxic)
+    evidence = windows.spellings.embed(weights["table"]).sum(axis=1)
+    suspicion, is_clean = evidence[windows.words].max(axis=0), ~toxic[windows.text]
+    # A harmless word stays harmless however often it is repeated, even if it looks a little rude.
+    clean_words = sorted_distinct(windows.words[:, is_clean].ravel())
+    lookalike = 1e-6 + evidence[clean_words] * (evidence[clean_words] < _FULL_EVIDENCE / 4)
+
+    optimiser, size = Adam(weights), (_STEPS_PER_PASS, _WINDOWS_PER_KIND)
     for done in range(_PASSES):
         if done:
-            suspicion = window_logits(weights, windows)
-        worst = np.lexsort((-suspicion, windows.text))[offsets_of(windows.counts)[:-1]]
-        for _ in range(_STEPS_PER_PASS):
-            kinds = (worst[toxic], worst[~toxic], clean_windows)
-            chosen = np.concatenate([random.choice(kind, _WINDOWS_PER_KIND) for kind in kinds])
-            _learn_from(weights, optimiser, windows, chosen, toxic)
+            suspicion = probability(window_logits(weights, windows))
+        kinds = [*(_suspects(suspicion, windows, among) for among in (toxic, ~toxic)), is_clean]
+        draws = np.hstack([random.choice(len(kind), size, p=kind / kind.sum()) for kind in kinds])
+        echoes = random.choice(clean_words, (len(draws), _ECHOES), p=lookalike / lookalike.sum())
+        for chosen, echoed in zip(draws, echoes):
+            words = np.hstack([windows.words[:, chosen], np.tile(echoed, (shape.window, 1))])
+            is_toxic = np.arange(words.shape[1]) < _WINDOWS_PER_KIND
+            _learn_from(weights, optimiser, windows.spellings, words, is_toxic)
     weights["pooling"] = _fit_pooling(_summaries(weights, windows), toxic, weights["pooling"])
-    return weights
+    moved = np.flatnonzero(np.abs(weights["table"]).max(axis=1) > _NEGLIGIBLE)
+    weights["table"] = weights["table"][np.append(moved, -1)]
+    return ToxicityModel(shape, windows.features[moved], weights)
 
 
 def train_toxicity(
@@ -160,11 +156,10 @@ def train_toxicity(
     """
     given = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
     usable = given.dropna().join(documents.select("doc_id"), "doc_id", "semi")
-    drawn = top_rows(usable, ["label"], [F.xxhash64("doc_id")], max_documents // 2)
+    drawn = lowest_draws(usable.withColumn("draw", F.xxhash64("doc_id")), max_documents // 2)
     labelled = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = balanced_sample(materialize(labelled), max_documents, max_bytes)
-    texts, toxic = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    return ToxicityModel(shape, _fit(texts, toxic, shape))
+    return _fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), shape)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -1,7 +1,8 @@
 """A bidirectional gated recurrent network with attention pooling that judges windows of words.
 
 A word enters as its own embedding beside the sum of the embeddings of its character n-grams, so
-inflected and misspelt forms resemble the known ones. Both kinds are hashed into one table.
+inflected and misspelt forms resemble the known ones. Both kinds of feature are known by a 32-bit
+hash and share one table, whose last row stays zero and stands for all features never seen.
 """
 
 from dataclasses import dataclass
@@ -18,11 +19,11 @@ from macrotide.llm.batches import (
     owners,
     ranges,
     run_sums,
+    sorted_distinct,
     split_words,
 )
 from macrotide.llm.gru import GruRun, Weights, random_weights
 
-TABLE_BITS = 20
 _GRAM_SIZES = (4, 5, 6, 8)
 _WINDOWS_AT_ONCE = 256
 _DIRECTIONS = (slice(None), slice(None, None, -1))
@@ -47,11 +48,13 @@ class Spellings:
     gram_counts: np.ndarray
 
     @classmethod
-    def of(cls, words: pa.Array) -> "Spellings":
-        """The rows that these words hash to."""
-        word, rows = character_grams(words, _GRAM_SIZES, TABLE_BITS)
-        word_rows = (hash_strings(words) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-        return cls(word_rows, rows, np.bincount(word, minlength=len(words)))
+    def of(cls, words: pa.Array, features: np.ndarray | None) -> tuple["Spellings", np.ndarray]:
+        """The words spelled in the given features, or in all of their own; and the features."""
+        word, grams = character_grams(words, _GRAM_SIZES, 32)
+        hashes = np.concatenate([hash_strings(words).astype(np.uint32), grams])
+        features = sorted_distinct(hashes) if features is None else features
+        rows = pc.index_in(hashes, pa.array(features)).fill_null(len(features)).to_numpy()
+        return cls(*np.split(rows, [len(words)]), np.bincount(word, minlength=len(words))), features
 
     def take(self, words: np.ndarray) -> "Spellings":
         """The spellings of some of the words."""
@@ -72,11 +75,12 @@ class Windows:
     one; the last ends with the text, and the empty word fills up the window of a shorter text.
     """
 
-    def __init__(self, texts: pa.Array, shape: Shape) -> None:
+    def __init__(self, texts: pa.Array, shape: Shape, features: np.ndarray | None = None) -> None:
         words, self.lengths = split_words(letters_only(pc.utf8_lower(texts), keep_digits=True))
         coded = pa.concat_arrays([words, pa.array([""], words.type)]).dictionary_encode()
         numbers = coded.indices.to_numpy()
-        self.spellings, self.running_words = Spellings.of(coded.dictionary), numbers[:-1]
+        self.running_words = numbers[:-1]
+        self.spellings, self.features = Spellings.of(coded.dictionary, features)
         last_start = np.maximum(self.lengths - shape.window, 0)
         self.counts = 1 - (-last_start // shape.stride)
         self.text = owners(self.counts)
@@ -86,11 +90,11 @@ class Windows:
         self.words = numbers[np.where(inside, offsets_of(self.lengths)[self.text] + places, -1)]
 
 
-def initial_weights(shape: Shape, random: np.random.Generator) -> Weights:
+def initial_weights(shape: Shape, features: int, random: np.random.Generator) -> Weights:
     """Weights that give every window the logit zero, and a text that of its worst window."""
     inputs, units = 2 * shape.embedding, shape.units
     return {
-        "table": np.zeros((1 << TABLE_BITS, shape.embedding), np.float32),
+        "table": np.zeros((features + 1, shape.embedding), np.float32),
         "input": random_weights(random, inputs**-0.5, 2, 3, inputs, units),
         "bias": np.zeros((2, 3, 1, units), np.float32),
         "recurrent": random_weights(random, 0.5 * units**-0.5, 2, 3, units, units),

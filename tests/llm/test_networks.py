@@ -63,8 +63,8 @@ def test_language_model_gradients():
 
 def test_toxicity_network_gradients():
     random = np.random.default_rng(3)
-    weights = toxicity_network.initial_weights(Shape(embedding=2, units=3), random)
-    values = shaken(weights | {"table": np.zeros(0), "vectors": np.zeros((6, 4))})
+    weights = toxicity_network.initial_weights(Shape(embedding=2, units=3), 0, random)
+    values = shaken(weights | {"vectors": np.zeros((6, 4))})
     words, importance = random.integers(6, size=(7, 4)), random.normal(size=4)
     gradients, of_vectors = Judgement(values, values["vectors"], words).gradients(importance)
 
