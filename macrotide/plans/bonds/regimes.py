@@ -11,17 +11,22 @@ from macrotide.sources.datasets import read_dataset
 # Yields are published in steps of 0.01 points, so no smaller departure is called typical.
 _LEAST_TYPICAL_DEPARTURE = 0.01
 
+# Some series steps every few days, as when its benchmark bond is replaced. Lone moves are therefore
+# measured against this quantile rather than against their median.
+_ORDINARY_LONE_MOVES = 0.9
+
 
 def daily_stress(
-    quoted: DataFrame, memory_days: int = 30, recent_days: int = 7, smoothing_days: int = 3
+    quoted: DataFrame, memory_days: int = 30, recent_days: int = 4, smoothing_days: int = 3
 ) -> DataFrame:
     """How unusual each market's yields are on each trading day; 1 is an ordinary day.
 
     Two things count. A broad move is the market's mean distance from its yields of the past
-    ``memory_days``. A lone move is the farthest that one series has left its yields of the past
-    ``recent_days`` while the others have not, as a multiple of what is typical for that series.
+    ``memory_days``. A lone move is how far a series has left its yields of the past ``recent_days``
+    while the others have not, as a multiple of what is typical for it. The series of one tenure
+    confirm each other, so their lone moves are added up, and the market's is the largest such sum.
     ``stress`` is the greater of the two, each smoothed over a few trading days and divided by its
-    median. ``shift`` is the signed broad move.
+    ordinary level. ``shift`` is the signed broad move.
     """
     series, market = Window.partitionBy(*SERIES), Window.partitionBy("market_id")
 
@@ -29,15 +34,17 @@ def daily_stress(
         past = series.orderBy(F.unix_date("trading_date")).rangeBetween(-days, -1)
         return F.col("tra_yie_close") - F.avg("tra_yie_close").over(past)
 
-    def typical(name: str, among: WindowSpec, least: float) -> Column:
-        return F.greatest(F.median(name).over(among), F.lit(least))
+    def typical(name: str, among: WindowSpec, least: float, share: float = 0.5) -> Column:
+        return F.greatest(F.percentile(name, share).over(among), F.lit(least))
 
-    common = F.median("recent").over(Window.partitionBy("market_id", "trading_date"))
+    day = ("market_id", "trading_date")
+    common = F.median("recent").over(Window.partitionBy(*day))
     days = (
         quoted.withColumns({"shift": move_within(memory_days), "recent": move_within(recent_days)})
         .withColumn("own", F.abs(F.col("recent") - common))
         .withColumn("lone", F.col("own") / typical("own", series, _LEAST_TYPICAL_DEPARTURE))
-        .groupBy("market_id", "trading_date")
+        .withColumn("lone", F.sum("lone").over(Window.partitionBy(*day, "tenure")))
+        .groupBy(*day)
         .agg(
             F.avg("shift").alias("shift"),
             F.avg(F.abs("shift")).alias("broad"),
@@ -48,7 +55,7 @@ def daily_stress(
     lately = market.orderBy("trading_date").rowsBetween(1 - smoothing_days, 0)
     stress = F.greatest(
         F.avg("broad").over(lately) / typical("broad", market, _LEAST_TYPICAL_DEPARTURE),
-        F.avg("lone").over(lately) / typical("lone", market, 1.0),
+        F.avg("lone").over(lately) / typical("lone", market, 1.0, _ORDINARY_LONE_MOVES),
     )
     return days.select("market_id", "trading_date", "shift", rounded(stress).alias("stress"))
 

@@ -37,7 +37,6 @@ def file_quality(feed: DataFrame, items: DataFrame, premises: DataFrame) -> Data
     comparable = feed.withColumn("price", nan_to_null(price))
     copies = OrderedGroups.measured(comparable, PRICE_KEY, ["seq"])
     rows = copies.with_totals(first_seq=F.min("seq"), first_price=F.min_by(price, "seq")).rows()
-    rows = join_lookup(rows, file_marks(feed), ["source_file"], sized_on=feed)
     for lookup, code in ((items, "item_code"), (premises, "premise_code")):
         listed = lookup.select(code).distinct().withColumn(f"listed_{code}", F.lit(True))
         rows = join_lookup(rows, listed, [code], sized_on=feed)
@@ -52,13 +51,24 @@ def file_quality(feed: DataFrame, items: DataFrame, premises: DataFrame) -> Data
         "bad_prices": price.isNull() | ~is_positive(price),
         "repeats": repeat,
         "conflicts": repeat & ~price.eqNullSafe(F.col("first_price")),
-        "late_rows": F.col("date").cast("date") <= F.col("file_mark"),
-        "unknown_items": unlisted("item_code"),
-        "unknown_premises": unlisted("premise_code"),
     }
-    return rows.groupBy("source_file").agg(
-        F.count("*").alias("row_count"),
-        *[F.count_if(defect).alias(name) for name, defect in defects.items()],
+    unknown = {"unknown_items": unlisted("item_code"), "unknown_premises": unlisted("premise_code")}
+    # Counting by day lets the marks, and with them the late rows, be found without another scan.
+    days = materialize(
+        rows.groupBy("source_file", F.col("date").cast("date")).agg(
+            F.count("*").alias("row_count"),
+            *[F.count_if(defect).alias(name) for name, defect in (defects | unknown).items()],
+        )
+    )
+    late = F.when(F.col("date") <= F.col("file_mark"), F.col("row_count")).otherwise(0)
+    return (
+        join_lookup(days, file_marks(days), ["source_file"])
+        .groupBy("source_file")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("row_count", *defects)],
+            F.sum(late).alias("late_rows"),
+            *[F.sum(name).alias(name) for name in unknown],
+        )
     )
 
 

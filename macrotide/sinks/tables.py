@@ -64,7 +64,8 @@ class Table:
             return rows.withColumns({FILE_COLUMN: where.file_path, ROW_COLUMN: where.row_index})
 
         keys = self._stored_keys() if keys is None else set(keys)
-        appended, state = located(self._folders(keys)), self._rewrites.current()
+        appended = located(self._folders(keys & self._appended_keys()))
+        state = self._rewrites.current()
         if not state.number:
             return appended
         # Spark applies a filter on the path while it lists files, so retired ones are not opened.
@@ -184,6 +185,9 @@ class Table:
         return write_batched(bound, self.location, self.spec.partition_column, max_file_rows, note)
 
     def _stored_keys(self) -> set[str]:
+        return self._appended_keys() | set(map(_key_of, self._rewrites.current().folders))
+
+    def _appended_keys(self) -> set[str]:
         entries = (name.partition("=") for name in files.list_names(self.spark, self.location))
         return {key for column, _, key in entries if column == self.spec.partition_column}
 

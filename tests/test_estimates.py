@@ -220,9 +220,17 @@ def test_a_planted_shock_is_stressed_and_then_recovers(spark):
     assert periods[1].start_date == shock and periods[1].mean_shift > 0
 
 
+def test_the_three_year_dip_of_the_sample_is_found_and_most_days_are_calm(spark, larger_sample_dir):
+    periods = to_pandas(regimes.detect_yield_regimes(spark, larger_sample_dir))
+    dip = periods[(periods.start_date <= date(2013, 5, 9)) & (periods.end_date >= date(2013, 5, 9))]
+    assert set(dip.regime) == {"stressed"}
+    assert periods.days[periods.regime == "calm"].sum() > 0.7 * periods.days.sum()
+
+
 def test_a_shock_in_one_series_of_ten_is_stressed(spark):
     random, start = np.random.default_rng(0), date(2020, 1, 1).toordinal()
-    closes = 3 + random.normal(0, 0.03, (300, 1)).cumsum(axis=0) + random.normal(0, 0.01, (300, 10))
+    # All series swing together, by far more than the shock moves their mean.
+    closes = 3 + 0.2 * np.sin(np.arange(300) / 9)[:, None] + random.normal(0, 0.01, (300, 10))
     closes[120, 4] -= 0.4
     quoted = spark.createDataFrame(
         [
@@ -232,8 +240,8 @@ def test_a_shock_in_one_series_of_ten_is_stressed(spark):
         "market_id long, dataset string, tenure string, trading_date date, tra_yie_close double",
     )
     periods = to_pandas(regimes.regimes(regimes.daily_stress(quoted)))
-    assert date.fromordinal(start + 120) in set(periods.start_date[periods.regime == "stressed"])
-    assert periods.days[periods.regime == "calm"].sum() > 240
+    assert list(periods.start_date[periods.regime == "stressed"]) == [date.fromordinal(start + 120)]
+    assert periods.days[periods.regime == "calm"].sum() > 270
 
 
 def test_unemployment_trend_equals_the_dense_solution(spark, data_dir):
