@@ -44,6 +44,13 @@ _FURNITURE_WORDS = frozenset(
 # Words in class names, ids and roles that mark the article itself.
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
+# Headings with which a section of reader comments or of further reading begins.
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*(?:(?:reader )?comments?|responses|leave a (?:comment|reply)|kommentare|commentaires"
+    r"|comentarios|related (?:articles|posts|stories)|advertisement)[\W\d]*",
+    re.IGNORECASE,
+)
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -56,11 +63,16 @@ class Element:
     """A block-level element, which holds the page's blocks from ``first`` to before ``end``."""
 
     tag: str
-    words: frozenset[str]
+    names: str
     unseen: bool
     first: int
     end: int = 0
 
+    @property
+    def words(self) -> set[str]:
+        """The words in its class names, id and role."""
+        return {word.lower() for word in _NAME_WORD.findall(self.names)}
+
 
 @dataclass(slots=True)
 class Block:
@@ -86,7 +98,7 @@ class _Splitter(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self.elements: list[Element] = []
-        self._open = [Element("body", frozenset(), unseen=False, first=0)]
+        self._open = [Element("body", "", unseen=False, first=0)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
@@ -131,8 +143,7 @@ class _Splitter(HTMLParser):
             self._end_block()
         unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        words = frozenset(word.lower() for word in _NAME_WORD.findall(names))
-        self._open.append(Element(tag, words, unseen, len(self.blocks)))
+        self._open.append(Element(tag, names.strip(), unseen, len(self.blocks)))
         self._open_tags[tag] += 1
 
     def _close_innermost(self) -> str:
@@ -179,7 +190,16 @@ class Page:
             [element for element in large if self._has_title(element)],
             sorted(named, key=self._text_in, reverse=True),
         )
-        return next((range(found[0].first, found[0].end) for found in choices if found), None)
+        return next((self._with_sequels(found[0]) for found in choices if found), None)
+
+    def _with_sequels(self, opening: Element) -> range:
+        """An article may go on in further sections, or in further elements of the same class."""
+        end = opening.end
+        if opening.tag == "section" or (opening.tag == "div" and opening.names):
+            for element in self._elements:
+                if (element.first, element.tag, element.names) == (end, opening.tag, opening.names):
+                    end = element.end
+        return range(opening.first, end)
 
     def _measure(self) -> None:
         self._text_before, self._titles_before = [0], [0]
@@ -200,6 +220,9 @@ class Page:
             if element.first >= marked_from:
                 continue
             cues = (element.words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
+            opening = self.blocks[element.first]
+            if opening.tag in _HEADINGS - {"h1"} and _FURNITURE_HEADING.fullmatch(opening.text):
+                cues.add(opening.text)
             # A form or a "with-sidebar" layout may be wrapped around the whole article.
             wraps = self._has_title(element) and 2 * self._text_in(element) > self._text_before[-1]
             if cues and not wraps:

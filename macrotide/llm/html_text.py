@@ -6,6 +6,7 @@ Boilerplate and Duplicate Content from Web Corpora", 2011). Where the markup sho
 the article, the rules run inside it, and its two ends count as good neighbours.
 """
 
+import re
 from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass
 from enum import Enum
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.llm.batches import chunks
+from macrotide.llm.batches import chunks, map_batches
 from macrotide.llm.html_blocks import Block, Page
 
 # The commonest function words of English, German, French and Spanish.
@@ -29,6 +30,9 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# Words of legal and consent notices.
+_NOTICE = re.compile(r"©|\bcookies\b|all rights reserved|privacy policy", re.IGNORECASE)
+
 _CHUNK_BYTES = 4 << 20
 
 
@@ -57,7 +61,8 @@ class BlockRules:
         links = block.link_chars / len(block.text)
         if block.is_furniture or (links > self.only_links and not block.is_heading):
             return Label.BAD
-        if links > self.many_links or block.text.startswith("©"):
+        is_notice = len(block.text) < self.long_length and _NOTICE.search(block.text)
+        if links > self.many_links or is_notice:
             return doubtful
         if block.is_heading:
             return Label.LIKELY

@@ -27,8 +27,10 @@ STORY_TEXT = f"Rice\n{PROSE}\nShort.\n{PROSE}\nThe end."
         f"<article>{STORY}<div class=ad>{PROSE}</div><form>Your name</form><p hidden>x</article>",
         f"<title>T</title><script>a = '</p><p>x'</script><!-- <p>y --><article>{STORY}{LINKS}",
         f"<article><header><h1>Rice</h1><p>By us</header>{STORY.partition('</h1>')[2]}</article>",
+        f"<div>{STORY}<div><h3>2 Comments</h3><p>{REMARK}</div></div>",
+        f"<section>{STORY.replace('<p>Short.', '</section><section><p>Short.')}</section><p>Bye",
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_the_article_is_told_from_its_surroundings(page):
     assert main_text(page) == STORY_TEXT
