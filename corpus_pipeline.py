@@ -4,18 +4,22 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 the benchmark. All but the last return the columns of their input.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrotide.llm.decontamination import drop_contaminated
 from macrotide.llm.near_duplicates import drop_near_duplicates
-from macrotide.llm.packing import pack_pieces
+from macrotide.llm.packing import assemble_sequences, pack_pieces
 from macrotide.llm.queries import toxicity_model
 from macrotide.llm.sentence_dedup import remove_repeated_spans
 from macrotide.llm.tables import read_documents, read_table
 from macrotide.llm.tokenizing import token_pieces
 from macrotide.llm.toxicity import drop_toxic
 from macrotide.scratch import Slot, scope
+from macrotide.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scope():
             docs = slot.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run all stages on a data folder and write the training sequences as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    assemble_sequences(run(build_session("corpus"), options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
