@@ -40,9 +40,13 @@ def test_every_stage_takes_effect(spark, larger_sample_dir, tmp_path, planted):
     for name in ("labels", "benchmark"):
         read_table(spark, larger_sample_dir, name).write.parquet(str(tmp_path / f"{name}.parquet"))
 
-    ids, packed = {}, corpus_pipeline.run(spark, str(tmp_path))
-    for doc_id, _, piece in rows_of(packed, "doc_id", "piece", "ids"):
-        ids.setdefault(doc_id, []).extend(np.frombuffer(piece, "<u4").tolist())
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    pieces, ids = {}, {}
+    for sequence in spark.read.parquet(str(tmp_path / "sequences")).collect():
+        parts = np.split(np.frombuffer(sequence.ids, "<u4"), [it.offset for it in sequence.pieces])
+        pieces |= {(it.doc_id, it.piece): part for it, part in zip(sequence.pieces, parts[1:])}
+    for doc_id, piece in sorted(pieces):
+        ids.setdefault(doc_id, []).extend(pieces[doc_id, piece].tolist())
     tokenizer = Tokenizer.from_file(default_tokenizer())
     left = {key: tokenizer.decode(ids[key][:-1]) if key in ids else None for key in planted}
     assert left == {key: after for key, (_, after) in planted.items()}
