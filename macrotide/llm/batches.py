@@ -1,11 +1,15 @@
 """Array helpers for tasks that work on a whole Arrow batch of texts at once."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 # 2**64 divided by the golden ratio: the increment of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -14,6 +18,16 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
+def map_batches(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with batches of a few megabytes, unless the session names their size.
+
+    By default a batch holds 10,000 texts, and both the JVM and the worker keep several copies.
+    """
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+    return rows.mapInArrow(work, schema)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -77,6 +91,8 @@ def chunks(
         _, starts = np.unique(offsets_of(sizes)[:-1] // max_bytes, return_index=True)
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
+            # Arrow would keep what a slice has needed, where NumPy cannot reuse it.
+            pa.default_memory_pool().release_unused()
 
 
 def hash_strings(values: pa.Array) -> np.ndarray:

@@ -121,5 +121,5 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
             yield chunk.set_column(2, "text", pa.array(texts, chunk["text"].type))
 
     sources = pages.select("page_id", "url", F.col("html").alias("text"))
-    extracted = sources.mapInArrow(extract, sources.schema)
+    extracted = map_batches(sources, extract, sources.schema)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -24,6 +24,7 @@ from macrotide.llm.batches import (
     chunks,
     flat_bytes,
     letters_only,
+    map_batches,
     owners,
     ranges,
     run_sums,
@@ -180,4 +181,4 @@ def identify_languages(documents: DataFrame, classifier: LanguageClassifier) ->
             yield pa.record_batch({"doc_id": chunk["doc_id"], "lang_pred": names, "score": scores})
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return map_batches(texts, predict, "doc_id long, lang_pred string, score double")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macrotide.llm.batches import binary_array, chunks
+from macrotide.llm.batches import binary_array, chunks, map_batches
 from macrotide.llm.shingles import MOST_TEXTS, Resemblance
 from macrotide.llm.tables import DOCUMENT_KEY, keyed_texts, once_each, without
 from macrotide.operators.components import connected_components
@@ -38,7 +38,7 @@ def _sketches(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
         {"digest": F.unhex(F.sha2("text", 256)), "bytes": F.octet_length("text")}
     )
     added = {"n_shingles": F.lit(0).cast("long"), "registers": F.lit(b"")}
-    sketched = texts.mapInArrow(sketch, texts.drop("text").withColumns(added).schema)
+    sketched = map_batches(texts, sketch, texts.drop("text").withColumns(added).schema)
     return sketched.withColumn("row", F.monotonically_increasing_id())
 
 

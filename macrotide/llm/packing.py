@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macrotide.llm.batches import map_batches
+
 _SHARD_SHIFT = 32
 
 
@@ -87,7 +89,7 @@ def pack_pieces(
 
     zero = F.lit(0).cast("long")
     placed = payload.withColumns({"sequence_id": zero, "offset": zero})
-    return in_order.mapInArrow(place, placed.schema)
+    return map_batches(in_order, place, placed.schema)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.llm.batches import chunks, flat_bytes, offsets_of, sorted_distinct
+from macrotide.llm.batches import chunks, flat_bytes, map_batches, offsets_of, sorted_distinct
 from macrotide.llm.spans import merge_spans
 from macrotide.llm.tables import DOCUMENT_KEY, keyed_rows, keyed_texts
 from macrotide.operators.joins import join_lookup
@@ -136,7 +136,7 @@ def _spans(documents: DataFrame, rules: SpanRules) -> DataFrame:
 
     longs = ", ".join(f"{name} long" for name in (*DOCUMENT_KEY, *_SPAN_KEY, "start", "end"))
     texts = keyed_texts(documents).withColumn("doc_id", F.col("doc_id").cast("long"))
-    return texts.mapInArrow(hash_spans, f"{longs}, again boolean")
+    return map_batches(texts, hash_spans, f"{longs}, again boolean")
 
 
 def find_repeated_spans(documents: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:

@@ -17,13 +17,14 @@ from macrotide.llm.batches import (
     binary_array,
     chunks,
     flat_bytes,
+    map_batches,
     offsets_of,
     owners,
     ranges,
     sorted_distinct,
 )
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 3 << 20
 _CACHED_WORDS = 1_500_000
 _TEXTS_PER_CALL, _WORDS_PER_TEXT = 64, 64
 _SPACE, _DELETE = 0x20, 0x7F
@@ -61,16 +62,17 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._by_word = _splits_at_spaces(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_spaces(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._id_lists = pa.list_(pa.uint16() if len(self._token_bytes) <= 2**16 else pa.uint32())
+        # The words that each chunk was the first to bring, with their ids.
+        self._remembered: list[tuple[pa.Array, pa.Array]] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's offset in them."""
@@ -89,17 +91,20 @@ class Encoder:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         coded = words.dictionary_encode()
+        known = pa.chunked_array([some for some, _ in self._remembered], pa.string())
         # The chunk's vocabulary is the smaller side, so it is the one to build a hash table of.
-        met = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
-        slots = np.full(len(coded.dictionary), -1)
-        slots[met[met >= 0]] = np.flatnonzero(met >= 0)
-        unknown = np.flatnonzero(slots < 0)
-        slots[unknown] = len(self._words) + np.arange(len(unknown))
+        met = pc.index_in(known, coded.dictionary).fill_null(-1).to_numpy()
+        ends = np.cumsum([len(some) for some, _ in self._remembered], dtype=np.int64)
+        wanted = zip(self._remembered, np.split(met >= 0, ends))
+        ids = [some.filter(is_met) for (_, some), is_met in wanted]
+
+        unknown = np.delete(np.arange(len(coded.dictionary)), met[met >= 0])
         new_words = coded.dictionary.take(unknown)
-        ids = pa.concat_arrays([self._ids, self._tokenize_words(new_words)])
-        if len(self._words) < _CACHED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(slots).take(coded.indices)
+        ids.append(self._tokenize_words(new_words))
+        if len(known) < _CACHED_WORDS and len(new_words):
+            self._remembered.append((new_words, ids[-1]))
+        slots = np.argsort(np.concatenate([met[met >= 0], unknown]))
+        return pa.concat_arrays(ids).take(slots).take(coded.indices)
 
     def _tokenize_words(self, words: pa.Array) -> pa.Array:
         """Each text costs the tokenizer as much as a word, so it gets the words strung together."""
@@ -111,11 +116,11 @@ class Encoder:
         return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
 
     def _tokenize(self, texts: pa.Array) -> pa.Array:
-        parts = [self._ids[:0]]
+        parts = [pa.array([], self._id_lists)]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+            parts.append(pa.array([encoding.ids for encoding in encodings], self._id_lists))
         return pa.concat_arrays(parts)
 
 
@@ -130,7 +135,7 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
             "piece": piece.astype(np.int32),
             "start": start,
             "length": end - start,
-            "ids": binary_array(ids.astype("<u4", copy=False), offsets_of(end - start)),
+            "ids": binary_array(ids, offsets_of(end - start)),
         }
     )
 
@@ -154,9 +159,9 @@ def token_pieces(
             shared.value["encoder"] = Encoder(shared.value["definition"])
         for chunk in chunks(batches, "text", _CHUNK_BYTES):
             ids, offsets = shared.value["encoder"].encode(chunk["text"])
-            ended = np.insert(ids, offsets[1:], end_id)
+            ended = np.insert(ids.astype("<u4"), offsets[1:], end_id)
             yield _cut(chunk["doc_id"], ended, np.diff(offsets) + 1, capacity)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        tokenize, "doc_id long, piece int, start long, length long, ids binary"
-    )
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    columns = "doc_id long, piece int, start long, length long, ids binary"
+    return map_batches(texts, tokenize, columns)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.llm.batches import chunks, offsets_of, owners, run_sums, sorted_distinct
+from macrotide.llm.batches import chunks, map_batches, offsets_of, owners, run_sums, sorted_distinct
 from macrotide.llm.gru import Adam, Weights
 from macrotide.llm.samples import balanced_sample, lowest_draws
 from macrotide.llm.tables import keyed_texts, without
@@ -174,7 +174,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             yield chunk.drop_columns("text").append_column("score", scores)
 
     texts = keyed_texts(documents)
-    return texts.mapInArrow(score, texts.drop("text").withColumn("score", F.lit(0.0)).schema)
+    return map_batches(texts, score, texts.drop("text").withColumn("score", F.lit(0.0)).schema)
 
 
 def drop_toxic(
