@@ -7,7 +7,7 @@ from macrotide.concurrency import map_together
 from macrotide.plans.bonds import study
 from macrotide.plans.bonds.records import trades, with_maturity_features
 from macrotide.scratch import materialize
-from macrotide.sinks.parquet import write_batched
+from macrotide.sinks.parquet import write_as_dealt
 from macrotide.sinks.snapshots import Snapshots
 from macrotide.sources.datasets import ISSUES, SECURITIES
 
@@ -35,6 +35,6 @@ def run_bond_study(records: DataFrame, output: str) -> str:
     spark, tables = records.sparkSession, study_tables(records)
 
     def write_all(folder: str) -> None:
-        map_together(spark, lambda name: write_batched(tables[name], f"{folder}/{name}"), tables)
+        map_together(spark, lambda name: write_as_dealt(tables[name], f"{folder}/{name}"), tables)
 
     return Snapshots(spark, output).replace_with(write_all)
