@@ -14,11 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.llm.batches import chunks, flat_bytes
+from macrotide.llm.batches import chunks, flat_bytes, map_batches
 from macrotide.llm.gru import Weights
 from macrotide.llm.lm_network import Learner, initial_weights, log_likelihoods
 from macrotide.llm.lm_vocabulary import CHUNK_BYTES, ENCODED_COLUMNS, Vocabulary, count_tokens
-from macrotide.operators.joins import join_lookup
 from macrotide.scratch import materialize
 
 
@@ -46,7 +45,7 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             carried = {name: chunk[name] for name in ("doc_id", "held_out")}
             yield pa.record_batch(carried | vocabulary.encode(chunk["text"]))
 
-    encoded = texts.mapInArrow(encode, f"doc_id long, held_out boolean, {ENCODED_COLUMNS}")
+    encoded = map_batches(texts, encode, f"doc_id long, held_out boolean, {ENCODED_COLUMNS}")
     return encoded.withColumn("row", F.monotonically_increasing_id())
 
 
@@ -63,7 +62,7 @@ def _train(rows: DataFrame, tokens: int, start: Weights, end: int, size: ModelSi
             yield pa.record_batch({"seen": [learner.seen], "weights": [flat]})
 
     shuffled = rows.repartition(shards, "draw").sortWithinPartitions("draw")
-    copies = shuffled.mapInArrow(learn, "seen long, weights array<float>")
+    copies = map_batches(shuffled, learn, "seen long, weights array<float>")
     cells = copies.select("seen", F.posexplode("weights").alias("place", "value"))
     mean = F.sum(F.col("value").cast("double") * F.col("seen")) / F.sum("seen")
     means = cells.groupBy("place").agg(mean.alias("value")).toArrow().sort_by("place")
@@ -93,12 +92,13 @@ def _run_network(encoded: DataFrame, weights: Weights) -> DataFrame:
             yield chunk.drop_columns("symbols").append_column("log_symbols", scores)
 
     scored = encoded.drop("symbols").withColumn("log_symbols", F.lit(0.0))
-    return encoded.mapInArrow(score, scored.schema)
+    return map_batches(encoded, score, scored.schema)
 
 
 def _unlisted_counts(encoded: DataFrame, counts: DataFrame) -> DataFrame:
+    """The counts grow with the corpus, so they are shuffled. Frequent tokens never get here."""
     tokens = encoded.select("row", F.explode("unlisted").alias("token"))
-    counted = join_lookup(tokens, counts.select("token", "count"), ["token"], "inner")
+    counted = tokens.join(counts.drop("group").hint("merge"), "token")
     return counted.groupBy("row").agg(
         F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more_counts")
     )
