@@ -18,6 +18,7 @@ from macrotide.llm.batches import (
     binary_array,
     chunks,
     hash_strings,
+    map_batches,
     offsets_of,
     run_sums,
     split_words,
@@ -31,7 +32,8 @@ ENCODED_COLUMNS = (
     "unlisted array<string>"
 )
 
-CHUNK_BYTES = 6 << 20
+# Counting and the recurrence both gain from many texts at once.
+CHUNK_BYTES = 12 << 20
 _BEGINNING_BYTES = 3
 _LONGEST_LISTED_BYTES = 64
 
@@ -51,10 +53,20 @@ def count_tokens(documents: DataFrame, groups: int) -> DataFrame:
             columns = [tokens, _groups_of(tokens, groups), np.append(counts, len(chunk))]
             yield pa.record_batch(columns, names=["token", "group", "count"])
 
-    partial = documents.select("text").mapInArrow(count, "token string, group long, count long")
+    partial = map_batches(documents.select("text"), count, "token string, group long, count long")
     return partial.groupBy("token", "group").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """The end and then the commonest tokens. Tasks send only those that can be among them."""
+    # A corpus of n tokens has fewer than sqrt(2 n) different counts.
+    spectrum = counts.groupBy("count").agg(F.count("*").alias("tokens")).orderBy(F.desc("count"))
+    highest = spectrum.limit(limit).toArrow()
+    enough = highest["count"].to_numpy()[np.cumsum(highest["tokens"].to_numpy()) >= limit]
+    common = counts.where((F.col("count") >= int(enough.max(initial=0))) | (F.col("token") == END))
+    return common.orderBy(F.col("token") != END, F.desc("count"), "token").limit(limit).toArrow()
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """What tasks know of the counts: the ``listed`` most frequent tokens, and the symbols.
@@ -73,8 +85,7 @@ class Vocabulary:
     def from_counts(cls, counts: DataFrame, own: int, most_listed: int) -> "Vocabulary":
         """Bring back at most ``most_listed`` short tokens and one total for each group."""
         short = counts.where(F.octet_length("token") <= _LONGEST_LISTED_BYTES)
-        first = short.orderBy(F.col("token") != END, F.desc("count"), "token")
-        listed = first.limit(max(most_listed, own)).toArrow()
+        listed = _most_frequent(short, max(most_listed, own))
         frequencies, groups = listed["count"].to_numpy(), listed["group"].to_numpy()
         masses = np.ones(2 * own)
         for group, mass in counts.groupBy("group").agg(F.sum(F.col("count") + 1)).collect():
