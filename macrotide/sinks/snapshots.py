@@ -10,6 +10,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macrotide import files
-from macrotide.sinks.parquet import read_folders, write_as_dealt, write_batched
+from macrotide.concurrency import map_together
+from macrotide.sinks.parquet import Written, read_folders, write_as_dealt, write_batched
 from macrotide.sinks.partitioning import Partitioning, keys_of
 
 _CHANGE = re.compile(r"v([0-9]+)-[0-9a-f]+")
@@ -207,16 +209,20 @@ class SnapshotTable(Snapshots):
         companions: Mapping[str, DataFrame] | None = None,
     ) -> int:
         folder = self.new_folder(base)
-        path = f"{self.location}/{folder}"
-        rows = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
+        beside = {name: self.new_folder(base) for name in companions or ()}
+        writes = [partial(self._write, rows, f"{self.location}/{folder}")]
+        for name, own in beside.items():
+            writes.append(partial(write_as_dealt, companions[name], f"{self.location}/{own}"))
+        written, *_ = map_together(self.spark, lambda write: write(), writes)
         if rule := self.partitioning:
-            written = write_batched(rows.withColumn(rule.name, rule.key()), path, rule.name)
             added = [f"{folder}/{rule.name}={key}" for key in written.partition_keys]
         else:
-            written = write_as_dealt(rows, path)
             added = [folder] if written.rows else []
-        beside = {name: self.new_folder(base) for name in companions or ()}
-        for name, own_folder in beside.items():
-            write_as_dealt(companions[name], f"{self.location}/{own_folder}")
         self.publish(base, [*kept, *added], batch_id, **beside)
         return written.rows
+
+    def _write(self, rows: DataFrame, path: str) -> Written:
+        rows = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
+        if rule := self.partitioning:
+            return write_batched(rows.withColumn(rule.name, rule.key()), path, rule.name)
+        return write_as_dealt(rows, path)
