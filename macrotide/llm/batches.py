@@ -1,7 +1,8 @@
 """Array helpers for tasks that work on a whole Arrow batch of texts at once."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
 
 # 2**64 divided by the golden ratio: the increment of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -19,7 +20,7 @@ _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 def map_batches(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` with batches of a few megabytes, unless the session names their size.
+    """``mapInArrow`` with batches of a megabyte, unless the session names their size.
 
     By default a batch holds 10,000 texts, and both the JVM and the worker keep several copies.
     """
@@ -82,17 +83,28 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int, row_bytes: int = 512
 ) -> Iterator[pa.RecordBatch]:
-    """Slices that hold at most ``max_bytes`` of ``column`` plus one value; no value is ever cut.
+    """The rows in order, in chunks of ``max_bytes`` of ``column``, give or take one value.
 
-    Each row counts as ``row_bytes`` more than its value, which bounds the rows of a slice too.
+    No value is ever cut. Each row counts as ``row_bytes`` more than its value, which bounds the
+    rows of a chunk too.
     """
-    for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + row_bytes
-        _, starts = np.unique(offsets_of(sizes)[:-1] // max_bytes, return_index=True)
-        for start, end in pairwise([*starts, batch.num_rows]):
-            yield batch.slice(start, end - start)
-            # Arrow would keep what a slice has needed, where NumPy cannot reuse it.
-            pa.default_memory_pool().release_unused()
+
+    def numbered_slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        done = 0
+        for batch in batches:
+            sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + row_bytes
+            offsets = done + offsets_of(sizes)
+            numbers, starts = np.unique(offsets[:-1] // max_bytes, return_index=True)
+            for number, (start, end) in zip(numbers, pairwise([*starts, batch.num_rows])):
+                yield number, batch.slice(start, end - start)
+            done = offsets[-1]
+
+    for _, slices in groupby(numbered_slices(), key=itemgetter(0)):
+        yield pa.concat_batches([part for _, part in slices])
+        # Arrow would keep what a chunk has needed, where NumPy cannot reuse it.
+        pa.default_memory_pool().release_unused()
+    # The worker outlives its task, and should not sit on NumPy's memory while the JVM works.
+    pa.system_memory_pool().release_unused()
 
 
 def hash_strings(values: pa.Array) -> np.ndarray:

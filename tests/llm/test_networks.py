@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from macrotide.llm import lm_network, toxicity_network
-from macrotide.llm.batches import character_grams, hash_strings
+from macrotide.llm.batches import character_grams, chunks, hash_strings
 from macrotide.llm.toxicity_network import Judgement, Shape, Windows
 
 END = 3
@@ -92,3 +92,10 @@ def test_character_grams_stay_within_their_value():
     assert np.bincount(value).tolist() == [5 + 3, 1, 3 + 1]
     # " a", "ab" and "b " are in both.
     assert len(set(grams[value == 0]) & set(grams[value == 2])) == 3
+
+
+def test_chunks_gather_small_batches_and_cut_no_value():
+    texts = ["aa", None, "bb", "c" * 20, "", "dd", "ee"]
+    batches = pa.table({"text": texts}).to_batches(2)
+    found = [chunk["text"].to_pylist() for chunk in chunks(batches, "text", 8, row_bytes=1)]
+    assert found == [texts[:4], texts[4:6], texts[6:]]
