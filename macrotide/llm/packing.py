@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.llm.batches import map_batches
+from macrotide.operators.joins import join_lookup
+from macrotide.scratch import materialize
 
 _SHARD_SHIFT = 32
 
@@ -53,43 +55,44 @@ class OpenSequences:
         return int(gaps[np.argmin(gained - lost)])
 
 
-def pack_pieces(
-    pieces: DataFrame, n_documents: int, capacity: int = 2048, shard_documents: int = 32_768
-) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that have ``doc_id``, ``piece`` and ``length``.
-
-    The pieces of ``n_documents`` documents are dealt by hash into shards of ``shard_documents``.
-    Each shard streams through the rule longest piece first, ties by ``doc_id`` and ``piece``, so a
-    task holds only counts and the result does not depend on partitioning. Every row is placed,
-    repeated ones too, and a sequence has no gaps. Other columns are passed on; an earlier placement
-    is replaced.
-    """
-    payload = pieces.drop("sequence_id", "offset")
-    shards = max(1, -(-n_documents // shard_documents))
+def _placements(lengths: DataFrame, capacity: int, shard_pieces: int) -> DataFrame:
+    """``sequence_id`` and ``offset`` for each ``row``."""
+    # A full piece is a sequence by itself, and so takes no part in the size of a shard.
+    shards = 1 + lengths.where(F.col("length") < capacity).count() // shard_pieces
     shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards))
-    dealt = payload.select(shard.alias("shard"), F.struct("*").alias("item"))
     # Spare partitions keep two shards from landing in one task.
-    in_order = dealt.repartition(4 * shards, "shard").sortWithinPartitions(
-        "shard", F.desc("item.length"), "item.doc_id", "item.piece"
-    )
+    dealt = lengths.withColumn("shard", shard).repartition(4 * shards, "shard")
+    in_order = dealt.sortWithinPartitions("shard", F.desc("length"), "doc_id", "piece")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, sequences = None, None
         for batch in batches:
-            items = pa.RecordBatch.from_struct_array(batch["item"])
             numbers = batch["shard"].to_numpy()
             places = np.empty((2, len(numbers)), np.int64)
-            for row, length in enumerate(items["length"].fill_null(0).to_pylist()):
+            for row, length in enumerate(batch["length"].fill_null(0).to_pylist()):
                 if numbers[row] != current:
                     current, sequences = numbers[row], OpenSequences(capacity)
                 places[:, row] = sequences.place(length)
-            sequence_ids = pa.array((numbers << _SHARD_SHIFT) + places[0])
-            offsets = pa.array(places[1])
-            yield items.append_column("sequence_id", sequence_ids).append_column("offset", offsets)
+            ids = (numbers << _SHARD_SHIFT) + places[0]
+            yield pa.record_batch({"row": batch["row"], "sequence_id": ids, "offset": places[1]})
+
+    return map_batches(in_order, place, "row long, sequence_id long, offset long")
 
-    zero = F.lit(0).cast("long")
-    placed = payload.withColumns({"sequence_id": zero, "offset": zero})
-    return map_batches(in_order, place, placed.schema)
+
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 32_768) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces that have ``doc_id``, ``piece`` and ``length``.
+
+    The pieces are written once, and only their lengths are dealt by hash into shards of about
+    ``shard_pieces``. Each shard streams through the rule longest piece first, ties by ``doc_id``
+    and ``piece``, so the result does not depend on partitioning. Every row is placed, repeated ones
+    too, and a sequence has no gaps. Other columns are passed on; an earlier placement is replaced.
+    """
+    item = F.struct("*").alias("item")
+    payload = pieces.drop("sequence_id", "offset")
+    stored = materialize(payload.select(item, F.monotonically_increasing_id().alias("row")))
+    lengths = stored.select("row", "item.doc_id", "item.piece", "item.length")
+    places = materialize(_placements(lengths, capacity, shard_pieces))
+    return join_lookup(stored, places, ["row"], "inner").select("item.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

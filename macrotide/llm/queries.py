@@ -26,9 +26,8 @@ def _comma_joined(values: Column) -> Column:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
-    documents = read_documents(spark, data_dir)
-    pieces = token_pieces(documents).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces.drop("ids"), documents.count())
+    pieces = token_pieces(read_documents(spark, data_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least(lengths):
 def test_sequences_unpack_to_the_documents(spark, ids_of):
     texts = [*ODD_TEXTS, " a" * 15, " a" * 16, " a" * 31, " ".join(invented_words(1, 3000))]
     pieces = token_pieces(documents_of(spark, texts), capacity=16)
-    packed = pack_pieces(pieces, len(texts), capacity=16, shard_documents=5)
+    packed = pack_pieces(pieces, capacity=16, shard_pieces=5)
     restored = defaultdict(dict)
     for sequence in assemble_sequences(packed).collect():
         ids = np.frombuffer(sequence.ids, "<u4")
@@ -93,13 +93,13 @@ def test_sequences_unpack_to_the_documents(spark, ids_of):
     for doc_id, text in enumerate(texts):
         in_order = [token for _, part in sorted(restored[doc_id].items()) for token in part]
         assert in_order == [*ids_of(text), 0]
-    again = pack_pieces(packed.repartition(5), len(texts), capacity=16, shard_documents=5)
+    again = pack_pieces(packed.repartition(5), capacity=16, shard_pieces=5)
     assert rows_of(again) == rows_of(packed)
 
 
 def test_null_and_repeated_ids_are_all_placed(spark):
     pieces = token_pieces(documents_of(spark, ["a", "a", None, "b"], [1, 1, None, None]))
-    assert rows_of(pack_pieces(pieces, 4), "sequence_id", "offset", "doc_id", "length") == [
+    assert rows_of(pack_pieces(pieces), "sequence_id", "offset", "doc_id", "length") == [
         (0, 0, None, 2),
         (0, 2, 1, 2),
         (0, 4, 1, 2),
