@@ -48,7 +48,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and give every piece with its ids a place in a sequence of 2,048 tokens."""
-    return pack_pieces(token_pieces(docs), docs.count())
+    return pack_pieces(token_pieces(docs))
 
 
 STAGES = [
