@@ -44,6 +44,9 @@ def feature_evidence(windows: Windows, toxic: np.ndarray) -> np.ndarray:
 
     bad = per_feature(toxic[text])
     strength, claims = _association(bad, per_feature(~toxic[text]))
+    # Only the few features with a claim matter from here on.
+    claiming = (claims > 0)[rows]
+    rows, word_of_row = rows[claiming], word_of_row[claiming]
     share_of_word = claims[rows] / np.bincount(word_of_row, claims[rows]).clip(min=1)[word_of_row]
     of_use = _greatest(claims[rows], word_of_row, n_words)[word] * toxic[text]
     blame = (2 * of_use / _greatest(of_use, text, len(toxic)).clip(min=1)[text]).clip(max=1)

@@ -25,7 +25,7 @@ from macrotide.llm.batches import (
 from macrotide.llm.gru import GruRun, Weights, random_weights
 
 _GRAM_SIZES = (4, 5, 6, 8)
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_AT_ONCE, _WORDS_AT_ONCE = 256, 8192
 _DIRECTIONS = (slice(None), slice(None, None, -1))
 
 
@@ -52,8 +52,11 @@ class Spellings:
         """The words spelled in the given features, or in all of their own; and the features."""
         word, grams = character_grams(words, _GRAM_SIZES, 32)
         hashes = np.concatenate([hash_strings(words).astype(np.uint32), grams])
-        features = sorted_distinct(hashes) if features is None else features
-        rows = pc.index_in(hashes, pa.array(features)).fill_null(len(features)).to_numpy()
+        if features is None:
+            features = sorted_distinct(hashes)
+            rows = np.searchsorted(features, hashes).astype(np.int32)
+        else:
+            rows = pc.index_in(hashes, pa.array(features)).fill_null(len(features)).to_numpy()
         return cls(*np.split(rows, [len(words)]), np.bincount(word, minlength=len(words))), features
 
     def take(self, words: np.ndarray) -> "Spellings":
@@ -64,8 +67,11 @@ class Spellings:
 
     def embed(self, table: np.ndarray) -> np.ndarray:
         """One input vector per word."""
-        characters = run_sums(table.take(self.gram_rows, axis=0), self.gram_counts)
-        return np.hstack([table.take(self.word_rows, axis=0), characters])
+        cuts = np.arange(_WORDS_AT_ONCE, len(self.word_rows), _WORDS_AT_ONCE)
+        rows = np.split(self.gram_rows, offsets_of(self.gram_counts)[cuts])
+        parts = zip(rows, np.split(self.gram_counts, cuts))
+        characters = [run_sums(table.take(some, axis=0), counts) for some, counts in parts]
+        return np.hstack([table.take(self.word_rows, axis=0), np.vstack(characters)])
 
 
 class Windows:
