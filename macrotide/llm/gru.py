@@ -25,7 +25,7 @@ class GruRun:
 
     ``inputs`` (3 x steps x units) are already projected for the update gate, the reset gate and the
     candidate, and ``recurrent`` (3 x units x units) does the same for the state. ``widths`` counts
-    the sequences at each time. Where ``keep`` (steps x 1) is zero, the state is cleared first.
+    the sequences at each time. Where ``keep`` (steps x units) is zero, the state is cleared first.
     """
 
     def __init__(
@@ -59,15 +59,16 @@ class GruRun:
             total = of_outputs[now].copy()
             total[: len(from_later)] += from_later
             through_candidate = total * gates[0]
-            step = of_inputs[:, now]
-            np.multiply(through_candidate, 1 - candidate * candidate, out=step[2])
-            np.multiply(total, candidate - state, out=step[0])
-            np.multiply(step[2], recalled, out=step[1])
-            step[:2] *= np.ceil(gates * (1 - gates)) * _GATE_SLOPE
-            of_projected = step.copy()
-            of_projected[2] *= gates[1]
+            of_candidate = through_candidate * (1 - candidate * candidate)
+            of_projected = np.empty((3, *total.shape), total.dtype)
+            np.multiply(total, candidate - state, out=of_projected[0])
+            np.multiply(of_candidate, recalled, out=of_projected[1])
+            np.multiply(of_candidate, gates[1], out=of_projected[2])
+            of_projected[:2] *= np.ceil(gates - gates * gates) * _GATE_SLOPE
+            of_inputs[:2, now], of_inputs[2, now] = of_projected[:2], of_candidate
             of_recurrent += state.T @ of_projected
-            from_later = total - through_candidate + (of_projected @ transposed).sum(axis=0)
+            update, reset, proposal = of_projected @ transposed
+            from_later = total - through_candidate + update + reset + proposal
             if self._keep is not None:
                 from_later *= self._keep[now]
         return of_inputs, of_recurrent

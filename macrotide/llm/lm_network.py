@@ -6,6 +6,7 @@ the class and then the member, which takes two small softmaxes instead of one ov
 """
 
 import math
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +18,7 @@ _SYMBOLS_AT_ONCE = 4096
 _LARGEST_LOGIT = 60.0
 _MOST_STREAMS, _FEWEST_STEPS = 256, 200
 _RATE = 0.02
+_WORKING_BYTES = 16 << 20
 
 
 def initial_weights(frequencies: np.ndarray, units: int) -> Weights:
@@ -37,26 +39,40 @@ def initial_weights(frequencies: np.ndarray, units: int) -> Weights:
     }
 
 
+def _rough_exp(values: np.ndarray) -> np.ndarray:
+    """``exp`` within 3 %, by writing into the exponent bits of a float (Schraudolph, 1999).
+
+    It is seven times faster and good enough for gradients. Scores use the exact function.
+    """
+    bits = values * np.float32(2**23 / math.log(2))
+    bits += np.float32(2**23 * (127 - 0.043))
+    return bits.astype(np.int32).view(np.float32)
+
+
 class _Softmax:
-    """The natural ``log_likelihoods`` of one chosen column in each row of logits."""
+    """A distribution for each row of logits, and the column that was chosen from each."""
 
-    def __init__(self, logits: np.ndarray, chosen: np.ndarray) -> None:
+    def __init__(self, logits: np.ndarray, chosen: np.ndarray, exp: Callable) -> None:
         self._cells = np.arange(len(chosen)) * logits.shape[1] + chosen
-        picked = logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits).take(self._cells)
-        self._odds = np.exp(logits, out=logits)
+        self._odds = exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits))
         self._totals = self._odds @ np.ones(logits.shape[1], logits.dtype)
-        self.log_likelihoods = picked - np.log(self._totals)
+
+    def log_likelihoods(self) -> np.ndarray:
+        return np.log(self._odds.take(self._cells)) - np.log(self._totals)
 
     def errors(self) -> np.ndarray:
-        errors = self._odds * (1 / self._totals)[:, None]
-        errors.reshape(-1)[self._cells] -= 1
-        return errors
+        """The gradient of the negative log-likelihoods, in place of the distributions."""
+        self._odds *= (1 / self._totals)[:, None]
+        self._odds.reshape(-1)[self._cells] -= 1
+        return self._odds
 
 
 class Prediction:
-    """The natural ``log_likelihoods`` of target symbols, given the states before them."""
+    """What some states say about the target symbols that follow them."""
 
-    def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> None:
+    def __init__(
+        self, weights: Weights, states: np.ndarray, targets: np.ndarray, exp: Callable = np.exp
+    ) -> None:
         side = len(weights["class_bias"])
         self._weights, self._order = weights, np.argsort(targets, kind="stable")
         self._states = states.take(self._order, axis=0)
@@ -67,11 +83,15 @@ class Prediction:
         for number, rows in self._rows.items():
             product = self._states[rows] @ weights["member"][number]
             np.add(product, weights["member_bias"][number], out=logits[rows])
-        self._member = _Softmax(logits, members)
-        self._class = _Softmax(self._states @ weights["class"] + weights["class_bias"], classes)
-        self.log_likelihoods = np.empty(len(targets))
-        self.log_likelihoods[self._order] = self._class.log_likelihoods
-        self.log_likelihoods[self._order] += self._member.log_likelihoods
+        self._member = _Softmax(logits, members, exp)
+        logits = self._states @ weights["class"]
+        self._class = _Softmax(np.add(logits, weights["class_bias"], out=logits), classes, exp)
+
+    def log_likelihoods(self) -> np.ndarray:
+        """The natural log-likelihood of each target."""
+        found = np.empty(len(self._order))
+        found[self._order] = self._class.log_likelihoods() + self._member.log_likelihoods()
+        return found
 
     def gradients(self) -> tuple[Weights, np.ndarray]:
         """The gradients of the summed negative log-likelihood: output weights, and states."""
@@ -90,22 +110,29 @@ class Prediction:
 
 
 def window_gradients(
-    weights: Weights, previous: np.ndarray, targets: np.ndarray, state: np.ndarray, end: int
+    weights: Weights,
+    previous: np.ndarray,
+    targets: np.ndarray,
+    state: np.ndarray,
+    end: int,
+    exp: Callable = np.exp,
 ) -> tuple[Weights, np.ndarray]:
     """The mean loss's gradients over packed steps of ``len(state)`` streams, and the next state.
 
     The state is cleared after every ``end`` symbol, so that documents do not see each other.
     """
     full, rest = divmod(len(targets), len(state))
-    keep = (previous != end).astype(state.dtype)[:, None]
+    keep = np.ones((len(targets), state.shape[1]), state.dtype)
+    keep[previous == end] = 0
     inputs = weights["input"].take(previous, axis=1)
     widths = [len(state)] * full + [rest] * (rest > 0)
     run = GruRun(inputs, weights["recurrent"], widths, state, keep)
-    found, of_states = Prediction(weights, run.outputs, targets).gradients()
+    found, of_states = Prediction(weights, run.outputs, targets, exp).gradients()
     of_inputs, found["recurrent"] = run.gradients(of_states)
     units = state.shape[1]
     cells = (previous.astype(np.int64)[:, None] * units + np.arange(units)).ravel()
-    found["input"] = np.zeros_like(weights["input"])
+    # ``add.at`` is fast only if both sides have the very same dtype object; unpickled ones differ.
+    found["input"] = np.zeros(weights["input"].shape, of_inputs.dtype)
     for table, gradient in zip(found["input"], of_inputs):
         np.add.at(table.reshape(-1), cells, gradient.ravel())
     return {name: gradient / len(targets) for name, gradient in found.items()}, run.state
@@ -127,6 +154,8 @@ class Learner:
 
     def learn(self, symbols: np.ndarray) -> None:
         """Learn from every symbol of some whole documents in a row."""
+        # Once a block this large has been freed, glibc keeps each window's memory for the next.
+        np.empty(_WORKING_BYTES, np.uint8)
         streams = min(self._streams, len(symbols))
         lengths = (len(symbols) + np.arange(streams)[::-1]) // streams
         starts, before = offsets_of(lengths)[:-1], np.roll(symbols, 1)
@@ -135,7 +164,7 @@ class Learner:
             steps = np.arange(first, first + self._window)[:, None]
             places = (starts + steps)[steps < lengths]
             gradients, state = window_gradients(
-                self.weights, before[places], symbols[places], state, self._end
+                self.weights, before[places], symbols[places], state, self._end, _rough_exp
             )
             remaining = max(0.05, 1 - self.seen / self._expected)
             self._optimiser.step(gradients, _RATE * (streams / _MOST_STREAMS) ** 0.5 * remaining)
@@ -159,7 +188,7 @@ def log_likelihoods(weights: Weights, symbols: np.ndarray, lengths: np.ndarray)
         places = starts[document] + np.repeat(steps, widths)
         inputs = weights["input"].take(symbols[places - 1], axis=1)
         run = GruRun(inputs, weights["recurrent"], widths.tolist(), state)
-        likelihoods = Prediction(weights, run.outputs, symbols[places]).log_likelihoods
+        likelihoods = Prediction(weights, run.outputs, symbols[places]).log_likelihoods()
         totals[order[: widths[0]]] += np.bincount(document, likelihoods)
         state, done = run.state, done + len(steps)
     return totals
