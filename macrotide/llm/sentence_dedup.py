@@ -2,28 +2,56 @@
 
 Every run of consecutive sentences that is long enough to be no coincidence is hashed to 128 bits.
 The hashes are joined across the whole corpus, and the sentences of every occurrence but the first
-are cut out. Only hashes and offsets are shuffled to find them.
+are cut out.
+
+A passage may also begin and end inside sentences, so every repeated window of ``passage_words``
+words is cut out too. To spare a row per word, each window has an anchor, the least hash of its word
+n-grams, and neighbouring windows with one anchor are hashed together as a stretch. Equal windows
+have equal anchors. So either their stretches are equal and are cut like any span, or the anchor has
+unequal stretches, and only then are its windows hashed one by one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.llm.batches import chunks, flat_bytes, map_batches, offsets_of, sorted_distinct
+from macrotide.llm.batches import (
+    GOLDEN,
+    binary_array,
+    chunks,
+    flat_bytes,
+    hash_strings,
+    map_batches,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    sorted_distinct,
+)
 from macrotide.llm.spans import merge_spans
 from macrotide.llm.tables import DOCUMENT_KEY, keyed_rows, keyed_texts
 from macrotide.operators.joins import join_lookup
 from macrotide.scratch import materialize
 
 _CHUNK_BYTES = 2 << 20
+# Windows may come to a row per word, so fewer texts are taken at a time.
+_WINDOW_CHUNK_BYTES = 512 << 10
 _SPAN_KEY = ("high_hash", "low_hash")
+_PLACE = (*DOCUMENT_KEY, "start", "end")
+_SPAN_SCHEMA = ", ".join(
+    [*(f"{name} long" for name in (*DOCUMENT_KEY, *_SPAN_KEY, "start", "end")), "again boolean"]
+)
 _LAST_ID = 2**63 - 1
 
+# The number of the text that each span is in, and the spans' columns.
+_Hashed = tuple[np.ndarray, dict[str, np.ndarray]]
+
 
 def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
@@ -43,6 +71,37 @@ _IS_CLOSER = _byte_set(b"\"')]")
 _IS_CAPITAL = _capitals()
 
 
+class _Words:
+    """The words of some texts, numbered through all of them."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        data, offsets = flat_bytes(texts)
+        # A line break before and after each text keeps words and sentences within it.
+        self.data = np.insert(data, offsets, ord("\n"))
+        self.offsets = offsets + np.arange(len(offsets)) + 1
+        is_space = _IS_SPACE[self.data]
+        edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+        self.starts, self.ends = edges[::2], edges[1::2]
+        self.text = owners(np.diff(np.searchsorted(self.starts, self.offsets)))
+        self.letters = self.data[~is_space]
+        self.letters_before = offsets_of(self.ends - self.starts)
+
+    def hash_runs(self, first: np.ndarray, beyond: np.ndarray) -> _Hashed:
+        """The hash and byte range, white space after it too, of runs of words in text order."""
+        letters, text = self.letters.tobytes(), self.text[first]
+        extents = zip(self.letters_before[first].tolist(), self.letters_before[beyond].tolist())
+        digests = b"".join([xxhash.xxh3_128_digest(letters[start:end]) for start, end in extents])
+        hashes = np.frombuffer(digests, np.int64).reshape(-1, 2)
+        begins = np.append(self.starts, len(self.data))
+        return text, {
+            "high_hash": hashes[:, 0],
+            "low_hash": hashes[:, 1],
+            "start": begins[first] - self.offsets[text],
+            "end": np.minimum(begins[beyond], self.offsets[text + 1] - 1) - self.offsets[text],
+            "again": _seen_earlier(text, hashes),
+        }
+
+
 @dataclass(frozen=True)
 class SpanRules:
     """What a sentence and a span are. White space is ignored when spans are compared.
@@ -51,40 +110,47 @@ class SpanRules:
     or bracket may follow. Pasted text often lacks the stop before it, so with ``capital_opens`` a
     capitalised word after an uncapitalised one begins a sentence too. A span is a shortest run of
     at least ``sentences`` sentences and ``min_words`` words; fewer sentences do if they hold
-    ``enough_words``.
+    ``enough_words``. Any ``passage_words`` words in a row are a span too, wherever sentences end.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
     capital_opens: bool = True
-
-    def hash_spans(self, texts: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """The text that each span is in, and its hash and byte range, white space after it too."""
-        data, offsets = flat_bytes(texts)
-        # A line break before and after each text keeps words and sentences within it.
-        data, offsets = np.insert(data, offsets, ord("\n")), offsets + np.arange(len(offsets)) + 1
-        is_space = _IS_SPACE[data]
-        edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
-        starts, ends = edges[::2], edges[1::2]
-
-        first_words = np.flatnonzero(self._opens_sentence(data, starts, ends))
-        text = np.searchsorted(offsets, starts[first_words], "right") - 1
-        words_before = np.append(first_words, len(starts))
-        first, beyond = self._runs(words_before, text)
-
-        letters, letters_before = data[~is_space].tobytes(), offsets_of(ends - starts)[words_before]
-        extents = zip(letters_before[first].tolist(), letters_before[beyond].tolist())
-        digests = b"".join([xxhash.xxh3_128_digest(letters[start:end]) for start, end in extents])
-        hashes, text = np.frombuffer(digests, np.int64).reshape(-1, 2), text[first]
-        begins = np.append(starts, len(data))[words_before]
-        return text, {
-            "high_hash": hashes[:, 0],
-            "low_hash": hashes[:, 1],
-            "start": begins[first] - offsets[text],
-            "end": np.minimum(begins[beyond], offsets[text + 1] - 1) - offsets[text],
-            "again": _seen_earlier(text, hashes),
-        }
+    passage_words: int = 50
+
+    def hash_sentences(self, words: _Words) -> _Hashed:
+        """The spans that consist of whole sentences."""
+        first_words = np.flatnonzero(self._opens_sentence(words.data, words.starts, words.ends))
+        words_before = np.append(first_words, len(words.starts))
+        first, beyond = self._runs(words_before, words.text[first_words])
+        return words.hash_runs(words_before[first], words_before[beyond])
+
+    def hash_stretches(self, words: _Words) -> _Hashed:
+        """The runs of windows whose ``anchor`` is one and the same n-gram of their text."""
+        width, gram_words = self.passage_words, max(1, self.passage_words // 3)
+        hashes = hash_strings(binary_array(words.letters, words.letters_before))
+        grams = _sliding(hashes, gram_words, lambda left, right: mix(left * GOLDEN + right))
+        anchors = _sliding(grams, width - gram_words + 1, np.minimum)
+        windows = np.flatnonzero(words.text[: len(anchors)] == words.text[width - 1 :])
+        anchors = anchors[windows]
+
+        # A stretch also ends where its anchor slides out, though an equal n-gram may take over.
+        slides_out = grams[windows] == anchors
+        opens = np.ones(len(windows), bool)
+        opens[1:] = (np.diff(words.text[windows]) > 0) | (np.diff(anchors) != 0) | slides_out[:-1]
+        text, columns = words.hash_runs(windows[opens], windows[np.roll(opens, -1)] + width)
+        return text, columns | {"anchor": anchors[opens].view(np.int64)}
+
+    def hash_windows(self, words: _Words, within: pa.Array) -> _Hashed:
+        """Every window that lies ``within`` one of its text's ordered, disjoint byte ranges."""
+        spans, origins = within.flatten(), words.offsets[pc.list_parent_indices(within).to_numpy()]
+        first, beyond = (
+            np.searchsorted(words.starts, origins + spans.field(edge).to_numpy())
+            for edge in ("start", "end")
+        )
+        windows = ranges(first, beyond - first - self.passage_words + 1)
+        return words.hash_runs(windows, windows + self.passage_words)
 
     def _opens_sentence(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         opens = np.zeros(len(starts) + 1, bool)
@@ -119,6 +185,15 @@ class SpanRules:
         return np.divmod(sorted_distinct(first[whole] * limit + beyond[whole]), limit)
 
 
+def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
+    """One value for every ``width`` values in a row, combined from halves that may overlap."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
 def _seen_earlier(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each span has already stood in its own text."""
     order = np.argsort(hashes[:, 0], kind="stable")
@@ -128,15 +203,49 @@ def _seen_earlier(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return again
 
 
-def _spans(documents: DataFrame, rules: SpanRules) -> DataFrame:
+def _span_batch(chunk: pa.RecordBatch, hashed: _Hashed) -> pa.RecordBatch:
+    text, columns = hashed
+    return pa.record_batch({name: chunk[name].take(text) for name in DOCUMENT_KEY} | columns)
+
+
+def _spans(texts: DataFrame, rules: SpanRules) -> DataFrame:
+    """All runs of sentences, whose ``anchor`` is null, and all stretches."""
+
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", _CHUNK_BYTES):
-            text, columns = rules.hash_spans(chunk["text"])
-            yield pa.record_batch({name: chunk[name].take(text) for name in DOCUMENT_KEY} | columns)
+            words = _Words(chunk["text"])
+            sentences = _span_batch(chunk, rules.hash_sentences(words))
+            yield sentences.append_column("anchor", pa.nulls(len(sentences), pa.int64()))
+            yield _span_batch(chunk, rules.hash_stretches(words))
+
+    return map_batches(texts, hash_spans, f"{_SPAN_SCHEMA}, anchor long")
+
+
+def _undecided_windows(texts: DataFrame, spans: DataFrame, rules: SpanRules) -> DataFrame:
+    """The windows of all stretches that share their anchor with an unequal stretch."""
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "text", _WINDOW_CHUNK_BYTES):
+            yield _span_batch(chunk, rules.hash_windows(_Words(chunk["text"]), chunk["spans"]))
+
+    stretches = spans.where(F.col("anchor").isNotNull())
+    high, low = (F.min(name) < F.max(name) for name in _SPAN_KEY)
+    anchors = stretches.groupBy("anchor").agg((high | low).alias("unequal"))
+    unequal = materialize(anchors.where("unequal").select("anchor"))
+    places = join_lookup(stretches, unequal, ["anchor"], "semi").select(*_PLACE).distinct()
+    undecided = materialize(merge_spans(places, DOCUMENT_KEY).drop("covered"))
+    holders = join_lookup(texts, undecided, DOCUMENT_KEY, "inner", nulls_equal=True)
+    return map_batches(holders, hash_windows, _SPAN_SCHEMA)
 
-    longs = ", ".join(f"{name} long" for name in (*DOCUMENT_KEY, *_SPAN_KEY, "start", "end"))
-    texts = keyed_texts(documents).withColumn("doc_id", F.col("doc_id").cast("long"))
-    return map_batches(texts, hash_spans, f"{longs}, again boolean")
+
+def _repeats(spans: DataFrame) -> DataFrame:
+    """The places of all occurrences of each span but the first."""
+    order = F.coalesce("doc_id", F.lit(_LAST_ID))
+    fresh = spans.where(~F.col("again"))
+    holders = fresh.groupBy(*_SPAN_KEY).agg(F.min(order).alias("first"), F.max(order).alias("last"))
+    shared = materialize(holders.where(F.col("first") < F.col("last")).drop("last"))
+    later = join_lookup(fresh, shared, _SPAN_KEY, "inner").where(order > F.col("first"))
+    return later.drop("first").unionByName(spans.where("again")).select(*_PLACE)
 
 
 def find_repeated_spans(documents: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
@@ -146,15 +255,11 @@ def find_repeated_spans(documents: DataFrame, rules: SpanRules = SpanRules()) ->
     that share an id are equally early. Returns ``doc_id``, ``text_hash``, ``spans`` and the number
     of bytes ``covered`` for the documents that have such ranges.
     """
-    spans = materialize(_spans(documents, rules))
-    order = F.coalesce("doc_id", F.lit(_LAST_ID))
-    fresh = spans.where(~F.col("again"))
-    holders = fresh.groupBy(*_SPAN_KEY).agg(F.min(order).alias("first"), F.max(order).alias("last"))
-    shared = materialize(holders.where(F.col("first") < F.col("last")).drop("last"))
-    later = join_lookup(fresh, shared, _SPAN_KEY, "inner").where(order > F.col("first"))
-    repeats = later.drop("first").unionByName(spans.where("again"))
+    texts = keyed_texts(documents).withColumn("doc_id", F.col("doc_id").cast("long"))
+    spans = materialize(_spans(texts, rules))
+    windows = materialize(_undecided_windows(texts, spans, rules))
     # However often a row is repeated, its document brings each span once.
-    return merge_spans(repeats.select(*DOCUMENT_KEY, "start", "end").distinct(), DOCUMENT_KEY)
+    return merge_spans(_repeats(spans).union(_repeats(windows)).distinct(), DOCUMENT_KEY)
 
 
 def _cut_out(text: Column, spans: Column) -> Column:

@@ -59,6 +59,37 @@ def test_equals_a_search_of_all_runs(spark, request, large):
     assert texts != expected == texts_after(spark, texts, min_words=12, enough_words=20)
 
 
+def test_a_passage_that_begins_and_ends_inside_sentences_goes_whole(spark):
+    before, after = [], []
+    for words in (9, 18, 28, 40, 200):
+        source = " ".join(sentence(1000 * words + number, words) for number in range(9))
+        passage = " ".join(source.split()[5:56])
+        opening, ending = sentence(words)[:-1], sentence(words + 1).lower()
+        before += [source, f"{opening} {passage} {ending}"]
+        after += [source, f"{opening} {ending}"]
+    assert texts_after(spark, before) == after
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_equals_a_search_of_all_windows(spark, request, large):
+    if large:
+        request.getfixturevalue("everything_is_large")
+    random, pool = Random(0), [*invented_words(0, 900), *["é", "b", "c"] * 30, *["a"] * 70]
+    seen, texts, expected = set(), [], []
+    for number in range(80):
+        words = [f"text{number}"]
+        for start in random.choices(range(len(pool)), k=random.randint(0, 4)):
+            words += pool[start : start + random.choice([10, 49, 50, 51, 80, 300])]
+        removed = set()
+        for first in range(len(words) - 49):
+            window = tuple(words[first : first + 50])
+            removed.update(range(first, first + 50) if window in seen else ())
+            seen.add(window)
+        texts.append(" ".join(words))
+        expected.append(" ".join(word for at, word in enumerate(words) if at not in removed))
+    assert texts != expected == texts_after(spark, texts)
+
+
 def test_odd_texts_and_other_columns_are_left_alone(spark):
     long_text = " ".join(map(sentence, range(100, 40_000)))
     documents = documents_of(spark, [*ODD_TEXTS, long_text])
