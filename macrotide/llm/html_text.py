@@ -2,8 +2,9 @@
 
 The first pass judges each block by its length, its stop words and its links. The second lets the
 blocks that this cannot decide follow their nearest decided neighbours (Pomikálek, "Removing
-Boilerplate and Duplicate Content from Web Corpora", 2011). Where the markup shows which element is
-the article, the rules run inside it, and its two ends count as good neighbours.
+Boilerplate and Duplicate Content from Web Corpora", 2011). Both passes see the whole page. Where
+the markup shows which element is the article, that is a prior: its blocks get the benefit of the
+doubt and have its two ends as good neighbours, while the others must pass on their own merits.
 """
 
 import re
@@ -84,27 +85,56 @@ def _last_decided(labels: Iterable[Label], edge: Label) -> list[bool]:
     return [label is Label.GOOD for label in accumulate(labels, step, initial=edge)][1:]
 
 
-def _good_blocks(blocks: list[Block], rules: BlockRules, in_article: bool) -> Iterator[Block]:
-    labels = [rules.label(block, in_article) for block in blocks]
-    if in_article or Label.GOOD not in labels:
+def _good_sides(labels: list[Label], edge: Label) -> list[tuple[bool, bool]]:
+    """For each block, whether the nearest decided blocks before and after it are good."""
+    return list(zip(_last_decided(labels, edge), reversed(_last_decided(reversed(labels), edge))))
+
+
+def _first_pass(blocks: list[Block], rules: BlockRules, article: range) -> list[Label]:
+    labels = [rules.label(block, place in article) for place, block in enumerate(blocks)]
+    if not article:
+        if Label.GOOD in labels:
+            return labels
         # A page without one long paragraph still has its best blocks.
-        best = Label.LIKELY if in_article or Label.LIKELY in labels else Label.SHORT
-        labels = [Label.GOOD if label is best else label for label in labels]
-    edge = Label.GOOD if in_article or Label.BAD not in labels else Label.BAD
-    sides = zip(_last_decided(labels, edge), reversed(_last_decided(reversed(labels), edge)))
-    for block, label, (good_before, good_after) in zip(blocks, labels, sides):
-        needs_both = label is Label.SHORT and not in_article
-        if (good_before and good_after) if needs_both else (good_before or good_after):
+        best = Label.LIKELY if Label.LIKELY in labels else Label.SHORT
+        return [Label.GOOD if label is best else label for label in labels]
+
+    fair = [place for place, label in enumerate(labels) if label in (Label.GOOD, Label.LIKELY)]
+    paragraphs = [place for place in fair if not blocks[place].is_heading]
+    outside = [place for place in paragraphs if place not in article]
+    if len(outside) == 1 and len(paragraphs) > 2:
+        # The only paragraph beside an article that has several is a remark rather than its body.
+        labels[outside[0]] = Label.SHORT
+    for place in filter(article.__contains__, fair):
+        labels[place] = Label.GOOD
+    return labels
+
+
+def _good_blocks(blocks: list[Block], rules: BlockRules, article: range) -> Iterator[Block]:
+    labels = _first_pass(blocks, rules, article)
+    sides = _good_sides(labels, Label.BAD if article or Label.BAD in labels else Label.GOOD)
+    # Within the article, an advert or a share bar does not part a block from its neighbours.
+    own = [place for place in article if not blocks[place].is_furniture]
+    own_sides = dict(zip(own, _good_sides([labels[place] for place in own], Label.GOOD)))
+    for place, (block, label) in enumerate(zip(blocks, labels)):
+        good_before, good_after = sides[place]
+        if place in own_sides:
+            is_good = any(own_sides[place])
+        elif label is Label.SHORT:
+            is_good = good_before and good_after
+        elif article and block.is_heading:
+            is_good = good_after
+        else:
+            is_good = good_before or good_after
+        if is_good:
             yield block
 
 
 def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page, one per line."""
     page = Page(html or "")
-    blocks, article = page.blocks, page.article()
-    if article is not None:
-        blocks = [block for block in blocks[article.start : article.stop] if not block.is_furniture]
-    return "\n".join(block.text for block in _good_blocks(blocks, rules, article is not None))
+    good = _good_blocks(page.blocks, rules, page.article() or range(0))
+    return "\n".join(block.text for block in good)
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:

@@ -36,6 +36,21 @@ def test_the_article_is_told_from_its_surroundings(page):
     assert main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=intro>{lead}</div><div class=text>{body}</div>",
+        "<div class=intro>{lead}</div><div class=share>Send</div><div class=text>{body}</div>",
+        "<article>{lead}</article><article>{body}</article>",
+    ],
+    ids=range(3),
+)
+def test_good_blocks_outside_the_article_element_stay(layout):
+    lead, body = f"<h1>Rice</h1><p>{PROSE}", f"<h2>Why</h2><p>{PROSE}<p>Short.<p>{PROSE}"
+    page = f"{LINKS}{layout.format(lead=lead, body=body)}<h3>More</h3>{LINKS}<p>Bye"
+    assert main_text(page) == "\n".join(["Rice", PROSE, "Why", PROSE, "Short.", PROSE])
+
+
 def test_without_markup_short_blocks_follow_their_neighbours():
     likely = "It is a paragraph of middling length and it has a few of the usual words."
     keywords = "rice price market spring autumn harvest " * 4
