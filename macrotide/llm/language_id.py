@@ -43,7 +43,7 @@ _SEGMENT_BYTES = 256
 # An n-gram's hash and the number of its segment within a block fit in 32 bits together.
 _GRAM_BITS, _BLOCK_SEGMENTS = 24, 256
 
-# Excerpts of these lengths are learnt from every text of the sample. Short ones are the hard ones.
+# Short texts are the hard ones, so excerpts of these lengths are learnt beside all the segments.
 _EXCERPT_CHARACTERS = (15, 40, 120, 250)
 
 # Turns the regression's outputs, which aim at -1 and 1, into the shares of a segment's vote.
@@ -128,6 +128,19 @@ class LanguageClassifier:
         return names.take(best), pa.array(share)
 
 
+def _training_rows(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """Every segment with a letter and some short excerpts, and the text that each comes from."""
+    segments, letters, counts = _segments(pa.array(texts))
+    rows, sources = [segments.filter(letters > 0)], [owners(counts)[letters > 0]]
+    random = np.random.default_rng(0)
+    for size in _EXCERPT_CHARACTERS:
+        starts = random.integers([max(1, len(text) - size) for text in texts])
+        excerpts = [text[start : start + size] for text, start in zip(texts, starts)]
+        rows.append(_normalised(pa.array(excerpts)).view(pa.binary()))
+        sources.append(np.arange(len(texts)))
+    return pa.concat_arrays(rows), np.concatenate(sources)
+
+
 def _fit(texts: list[str], numbers: np.ndarray, landmarks: int, ridge: float) -> _GramTable:
     languages = numbers.max() + 1
     each = max(1, landmarks // languages)
@@ -135,14 +148,15 @@ def _fit(texts: list[str], numbers: np.ndarray, landmarks: int, ridge: float) ->
     marks = _normalised(pa.array([texts[index] for index in chosen]))
     table = _GramTable.of_landmarks(marks)
 
-    random, examples = np.random.default_rng(0), []
-    for size in _EXCERPT_CHARACTERS:
-        starts = random.integers([max(1, len(text) - size) for text in texts])
-        examples += [text[start : start + size] for text, start in zip(texts, starts)]
-    kernel = table.times(_normalised(pa.array(examples)))
-    targets = np.tile(2 * np.eye(languages)[numbers] - 1, (len(_EXCERPT_CHARACTERS), 1))
-    normal = kernel.T @ kernel + ridge * table.times(marks) + 1e-6 * np.eye(len(chosen))
-    coefficients = np.linalg.solve(normal, kernel.T @ targets)
+    rows, sources = _training_rows(texts)
+    targets = 2 * np.eye(languages)[numbers] - 1
+    normal = ridge * table.times(marks) + 1e-6 * np.eye(len(chosen))
+    moments = np.zeros((len(chosen), languages))
+    for start in range(0, len(rows), _BLOCK_SEGMENTS):
+        kernel = table.times(rows.slice(start, _BLOCK_SEGMENTS))
+        normal += kernel.T @ kernel
+        moments += kernel.T @ targets[sources[start : start + _BLOCK_SEGMENTS]]
+    coefficients = np.linalg.solve(normal, moments)
     return _GramTable(table.grams, table.rows @ coefficients.astype(np.float32))
 
 
@@ -155,8 +169,9 @@ def train_language_classifier(
 ) -> LanguageClassifier:
     """Learn ``lang`` from ``text`` on a sample of at most ``max_documents`` and ``max_bytes``.
 
-    Every language gets an equal share of the sample and of the ``landmarks``. Rows with a null
-    language or without a letter are ignored; if none is left, every text is undetermined.
+    Every language gets an equal share of the sample and of the ``landmarks``, and each sampled text
+    is learnt from end to end. Rows with a null language or without a letter are ignored; if none is
+    left, every text is undetermined.
     """
     with_letters = F.when(F.col("text").rlike(_LETTER), F.col("text"))
     examples = documents.select(F.col("lang").alias("label"), with_letters.alias("text"))

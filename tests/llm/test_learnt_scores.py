@@ -63,6 +63,16 @@ def test_one_label_alone_teaches_nothing(spark):
     assert set(scores_of(score_toxicity(documents, model))) == {0.5}
 
 
+def test_a_language_is_learnt_from_every_part_of_its_texts(spark):
+    # Two languages, made up for the test, whose words stand only after a long table of figures.
+    figures = "12.5 " * 4000
+    words = {"aa": "kala mika lomi " * 15, "bb": "zurt brez trub " * 15}
+    rows = [(lang, f"{figures}{page} {text}") for lang, text in words.items() for page in range(3)]
+    classifier = train_language_classifier(spark.createDataFrame(rows, "lang string, text string"))
+    names, shares = classifier.predict(pa.array(list(words.values())))
+    assert names.to_pylist() == list(words) and min(shares.to_pylist()) > 0.9
+
+
 def test_held_out_toxicity(spark, larger_sample_dir):
     scores = queries.toxicity_scores(spark, larger_sample_dir).where("held_out")
     rows = to_pandas(scores.join(read_table(spark, larger_sample_dir, "labels"), "doc_id"))
