@@ -3,10 +3,13 @@
 import logging
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macrotide.operators.dedup import reduce_by_key
+from macrotide.operators.sizing import tasks_for
 from macrotide.scratch import materialize
 from macrotide.sinks.parquet import MAX_FILE_ROWS
 from macrotide.sinks.partitioning import folder_key
@@ -18,20 +21,35 @@ log = logging.getLogger(__name__)
 _FILL = 0.9
 
 
-def _inventory(table: Table, key: Sequence[str], keys: Sequence[str] | None = None) -> DataFrame:
-    """Each ``partition``'s stored ``rows``, ``distinct_rows``, ``conflicts`` and ``files``."""
-    partition = folder_key(table.spec.partitioning.key()).alias("partition")
+def _inventory(
+    table: Table, key: Sequence[str], compared: Sequence[str], keys: Sequence[str] | None = None
+) -> DataFrame:
+    """Each ``partition``'s stored ``rows``, ``files``, ``repeated_keys`` and ``distinct_rows``.
+
+    Rows are told apart by ``key`` and the ``compared`` columns, and ``conflicts`` counts the keys
+    that have different rows.
+    """
+    rule = table.spec.partitioning
+    partition = folder_key(rule.key()).alias("partition")
     stored = table.read_with_files(keys)
-    versions = stored.groupBy(*table.spec.schema.names).agg(F.count("*").alias("all copies"))
-    per_key = versions.groupBy(partition, *key).agg(
-        F.sum("all copies").alias("all copies"), F.count("*").alias("all versions")
-    )
+    columns = list(dict.fromkeys([*key, rule.field, *compared]))
+
+    def count_versions(rows: DataFrame) -> DataFrame:
+        versions = rows.groupBy(*columns).agg(F.count("*").alias("all copies"))
+        return versions.groupBy(partition, *key).agg(
+            F.sum("all copies").alias("all copies"), F.count("*").alias("all versions")
+        )
+
+    per_key = reduce_by_key(stored.select(*columns), key, count_versions)
     counts = per_key.groupBy("partition").agg(
         F.sum("all copies").alias("rows"),
+        F.count_if(F.col("all copies") > 1).alias("repeated_keys"),
         F.sum("all versions").alias("distinct_rows"),
         F.count_if(F.col("all versions") > 1).alias("conflicts"),
     )
-    in_use = stored.groupBy(partition).agg(F.count_distinct(FILE_COLUMN).alias("files"))
+    # A file lies in one partition, so any of its rows tells which.
+    files = stored.groupBy(FILE_COLUMN).agg(F.first(rule.field).alias(rule.field))
+    in_use = files.groupBy(partition).agg(F.count("*").alias("files"))
     return materialize(counts.join(in_use, "partition"))
 
 
@@ -39,6 +57,24 @@ def _files_for(rows: int, max_file_rows: int) -> int:
     return 1 if rows <= max_file_rows else math.ceil(rows / (_FILL * max_file_rows))
 
 
+def _distinct_by_file(table: Table, files_due: dict[str, int], row_count: int) -> DataFrame:
+    """The distinct rows of some partitions, with those of each file to be written in one task.
+
+    Copies are bound for the same file, so one shuffle both finds them and forms the files.
+    """
+    columns, counts = table.spec.schema.names, list(files_due.values())
+
+    def of_partition(numbers: list[int]) -> Column:
+        by_partition = F.map_from_arrays(F.lit(list(files_due)), F.lit(numbers))
+        return by_partition[folder_key(table.spec.partitioning.key())]
+
+    *firsts, total = accumulate(counts, initial=0)
+    file_no = of_partition(firsts) + F.pmod(F.xxhash64(*columns), of_partition(counts))
+    rows = table.read_with_files(files_due).select(*columns, file_no.cast("int").alias("new file"))
+    tasks = min(total, tasks_for(table.spark, row_count))
+    return rows.repartitionById(tasks, F.col("new file")).distinct().drop("new file")
+
+
 def compact_table(
     table: Table, key: Sequence[str], max_file_rows: int = MAX_FILE_ROWS
 ) -> DataFrame:
@@ -51,25 +87,26 @@ def compact_table(
     rule, columns = table.spec.partitioning, table.spec.schema.names
     if rule is None:
         raise ValueError(f"table {table.spec.name} is not partitioned")
-    before = after = _inventory(table, key)
-    files_due = {}
+    before = _inventory(table, key, columns)
+    files_due, rows_due = {}, 0
     for partition in before.collect():
         needed = _files_for(partition.distinct_rows, max_file_rows)
         if partition.distinct_rows < partition.rows or needed < partition.files:
             files_due[partition.partition] = needed
+            rows_due += partition.rows
 
+    after = before
     if untidy := list(files_due):
-        shares = F.map_from_arrays(F.lit(untidy), F.lit(list(files_due.values())))
-        file_no = F.pmod(F.xxhash64(*columns), shares[folder_key(rule.key())])
-        distinct = table.read_with_files(untidy).select(*columns).distinct()
-        table.rewrite(untidy, distinct.repartition(rule.key(), file_no), max_file_rows)
-        after = before.where(~F.col("partition").isin(untidy)).union(_inventory(table, key, untidy))
+        table.rewrite(untidy, _distinct_by_file(table, files_due, rows_due), max_file_rows)
+        # With the copies gone, a repeated key is a conflict, so the other columns need no shuffle.
+        rewritten = _inventory(table, key, (), untidy)
+        after = before.where(~F.col("partition").isin(untidy)).union(rewritten)
     log.info("%s: %d partitions rewritten", table.spec.name, len(untidy))
     return before.alias("before").join(after.alias("after"), "partition").select(
         "partition",
         F.col("before.rows").alias("rows_before"),
         F.col("after.rows").alias("rows_after"),
-        "after.conflicts",
+        F.col("after.repeated_keys").alias("conflicts"),
         F.col("before.files").alias("files_before"),
         F.col("after.files").alias("files_after"),
     )

@@ -1,14 +1,42 @@
 """Choosing among rows that share a key.
 
-Every function reduces a key's rows in the task that read them, before the shuffle, so a key with
-millions of copies costs no more than any other. Null keys equal one another.
+A key's rows are reduced in the task that read them, before the shuffle, so a key with millions of
+copies costs no more than any other. Where most keys occur once, :func:`reduce_by_key` keeps that
+step to the keys that need it. Null keys equal one another.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from macrotide import settings
+from macrotide.operators.sizing import MOST_HOT_KEYS, hot_keys, key_hash, tasks_for
+
+
+def reduce_by_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    step: Callable[[DataFrame], DataFrame],
+    sized_on: DataFrame | None = None,
+) -> DataFrame:
+    """``step(rows)`` in tasks of bounded size, for a step that groups by ``keys`` or more columns.
+
+    Grouping mostly unique keys before the shuffle saves nothing, and holds a whole file split in
+    memory. So only keys with very many rows go that way; the others are shuffled first, and once.
+    If ``rows`` are costly, name the table that they derive from as ``sized_on``.
+    """
+    spark, measured = rows.sparkSession, rows if sized_on is None else sized_on
+    row_count = measured.count()
+    hot = hot_keys(measured, keys) if row_count > settings.max_group_rows(spark) else []
+    if len(hot) == MOST_HOT_KEYS:
+        return step(rows)
+    tasks = tasks_for(spark, row_count)
+    if not hot:
+        return step(rows.repartition(tasks, *keys))
+    is_hot = key_hash(keys).isin(hot)
+    return step(rows.where(~is_hot).repartition(tasks, *keys)).union(step(rows.where(is_hot)))
+
 
 def _pick(
     rows: DataFrame, keys: Sequence[str], order: str, *extra: Column, lowest: bool

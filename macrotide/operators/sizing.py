@@ -3,9 +3,10 @@
 Each function runs at most one small Spark job and brings back a bounded answer.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -18,6 +19,11 @@ _PROBE_HITS = 1000
 # Any key outside the largest thousand holds less than a thousandth of the rows.
 MOST_HOT_KEYS = 1000
 
+# By default Spark writes a shuffle for up to this many tasks without sorting, and so without
+# spilling. Tasks may grow by a fixed factor before that is given up.
+_UNSORTED_SHUFFLE_TASKS = 200
+_TASK_GROWTH = 16
+
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
 
@@ -47,6 +53,16 @@ def has_many_values(rows: DataFrame, column: str) -> bool:
     return distinct > settings.max_group_rows(rows.sparkSession)
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks to share rows among, so that all cores work and each share is bounded.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that the rows take.
+    """
+    shares = row_count / settings.task_rows(spark)
+    tasks = max(min(shares, _UNSORTED_SHUFFLE_TASKS), shares / _TASK_GROWTH)
+    return max(math.ceil(tasks), spark.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share the rows of a plain scan among all cores if it has fewer splits than there are cores.
 

@@ -12,6 +12,7 @@ REPORTING_DAY = date(2025, 6, 20)
 
 MAX_GROUP_ROWS = "spark.macrotide.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.macrotide.maxBroadcastBytes"
+TASK_ROWS = "spark.macrotide.taskRows"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -24,6 +25,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The number of rows that a task should get from a shuffle that is sized by its input."""
+    return int(spark.conf.get(TASK_ROWS, "250000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,5 +1,7 @@
 """Comparing a Spark result with what DuckDB computes from the same files."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -76,3 +78,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def data_files(location: str) -> set[Path]:
     """The Parquet files under a folder, to tell which ones a job has added."""
     return set(Path(location).rglob("*.parquet"))
+
+
+def plan_text(result: DataFrame) -> str:
+    """The physical plan, with the last step first."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()

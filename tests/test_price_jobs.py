@@ -1,12 +1,13 @@
 """The incremental price jobs: reruns, stops and late data."""
 
 import math
+import re
 from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from macrotide.jobs import prices
+from macrotide.jobs import compaction, prices
 from macrotide.jobs.compaction import compact_table
 from macrotide.jobs.latest_prices import LatestPrices
 from macrotide.jobs.loads import PRICE_HISTORY, load_annual_prices
@@ -15,8 +16,9 @@ from macrotide.jobs.price_study import read_inflation, run_price_study, stored_d
 from macrotide.plans.prices.inflation import item_price_inflation
 from macrotide.sinks.partitioning import NULL_KEY
 from macrotide.sinks.snapshots import Snapshots
+from macrotide.sinks.tables import Table
 from macrotide.sources.datasets import PRICE_KEY
-from tests.comparison import data_files, rows_of
+from tests.comparison import data_files, plan_text, rows_of
 from tests.inputs import land, land_in_every_date_type, price, table_of
 
 NOW = datetime(2024, 5, 20, tzinfo=UTC)
@@ -230,3 +232,16 @@ def test_a_large_month_is_compacted_into_capped_files(table):
     [(_, rows_before, rows_after, _, _, files)] = rows_of(compact_table(table, PRICE_KEY, 400))
     sizes = [pq.read_metadata(path).num_rows for path in data_files(f"{table.location}/_rewritten")]
     assert (rows_before, rows_after, files) == (2000, 1000, 3) and max(sizes) <= 400
+
+
+def test_each_pass_of_a_compaction_shuffles_the_rows_once(table, monkeypatch):
+    for _ in range(2):
+        append_prices(table, (1, 1, 1.0), (1, 1, 2.0), (2, 1, 0.0), (2, 1, -0.0))
+    passes, store, rewrite = [], compaction.materialize, Table.rewrite
+    monkeypatch.setattr(compaction, "materialize", lambda it: passes.append(it) or store(it))
+    monkeypatch.setattr(Table, "rewrite", lambda *it: passes.append(it[2]) or rewrite(*it))
+    months = compact_table(table, PRICE_KEY)
+    assert rows_of(months) == [("2024-01", 4, 2, 1, 2, 1), ("2024-02", 4, 1, 0, 2, 1)]
+    before, rewritten, after = map(plan_text, passes)
+    assert rewritten.count("Exchange ") == 1
+    assert [len(re.findall("Exchange .*item_code", plan)) for plan in (before, after)] == [1, 1]
