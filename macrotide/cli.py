@@ -61,6 +61,7 @@ _ARGUMENTS = {
     "--multiline": {"action": "store_true", "help": "allow line breaks; one task reads each file"},
     "--now": {"type": datetime.fromisoformat, "help": "an ISO instant with offset; default: now"},
     "--output": {"help": "where the result is written"},
+    "--plain": {"action": "store_true", "help": "save envelopes as *.json, not as *.json.gz"},
     "--premises": {"help": "the shop lookup file"},
     "--records": {"help": "bond records as Parquet"},
     "--responses": {"help": "the landed bond responses"},
@@ -221,11 +222,15 @@ def _refresh_bonds(spark: SparkSession, options: Namespace) -> None:
     print(f"{done.records_added} records added")
 
 
-@_command("refresh-envelopes", "--bonds", "--responses", optional=["--output", "--today"])
+@_command(
+    "refresh-envelopes", "--bonds", "--responses", optional=["--output", "--today", "--plain"]
+)
 def _refresh_envelopes(spark: SparkSession, options: Namespace) -> None:
     """Fold landed responses into bond histories that are kept as JSON envelopes."""
     responses = read_parquet(spark, options.responses, "bond_responses")
-    done = refresh_envelopes(options.bonds, responses, _today(options), options.output)
+    done = refresh_envelopes(
+        options.bonds, responses, _today(options), options.output, compress=not options.plain
+    )
     print(f"{done.records_added} records added")
 
 

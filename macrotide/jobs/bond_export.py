@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrotide.operators.joins import join_lookup
+from macrotide.operators.ordering import OrderedGroups
 from macrotide.plans.bonds.records import HISTORY
 from macrotide.scratch import materialize
 from macrotide.sinks.envelopes import MAX_ENVELOPE_BYTES, write_envelopes
@@ -10,18 +12,28 @@ from macrotide.sinks.snapshots import Snapshots
 from macrotide.sources.datasets import BOND_FIELDS, BOND_RECORD
 from macrotide.sources.envelopes import envelope_records, parse_envelopes, read_documents
 
+_ENVELOPE_ORDER = (*HISTORY, "envelope")
+
 
 def export_histories(
-    records: DataFrame, sources: DataFrame, location: str, max_bytes: int = MAX_ENVELOPE_BYTES
+    records: DataFrame,
+    sources: DataFrame,
+    location: str,
+    max_bytes: int = MAX_ENVELOPE_BYTES,
+    compress: bool = False,
 ) -> str:
     """Publish every history with its provenance in place of the last export; return its folder."""
-    return write_envelopes(records, sources, location, HISTORY, BOND_FIELDS, max_bytes=max_bytes)
+    return write_envelopes(
+        records, sources, location, HISTORY, BOND_FIELDS, max_bytes=max_bytes, compress=compress
+    )
 
 
 def _read_envelopes(spark: SparkSession, location: str) -> DataFrame:
     [folder] = Snapshots(spark, location).paths() or [location]
+    documents = read_documents(spark, folder, "*.{json,json.gz}")
     envelopes = parse_envelopes(
-        read_documents(spark, folder),
+        # Spark may write a part without rows, and skips it by itself only if it is uncompressed.
+        documents.where(F.col("body") != ""),
         BOND_RECORD,
         market_id="long",
         dataset="string",
@@ -29,20 +41,21 @@ def _read_envelopes(spark: SparkSession, location: str) -> DataFrame:
     )
     # Unlike one fund among many, a lost envelope would leave a silent hole in a history.
     complaint = F.raise_error(F.format_string("%s is no JSON envelope", "file_name"))
+    named_for = F.regexp_replace("file_name", r"\.json(\.gz)?\z", "")
     return envelopes.select(
         F.when(F.col("readable"), F.col("data")).otherwise(complaint).alias("data"),
         "meta.market_id",
-        F.coalesce("meta.dataset", F.regexp_replace("file_name", r"\.json\z", "")).alias("dataset"),
+        F.coalesce("meta.dataset", named_for).alias("dataset"),
         F.coalesce("meta.first_position", F.lit(1)).alias("first_position"),
         F.coalesce("meta.data_sources", F.array()).alias("data_sources"),
     )
 
 
-def _placed_records(envelopes: DataFrame) -> DataFrame:
+def _placed_records(envelopes: DataFrame, *keep: str) -> DataFrame:
     source_count = F.size("data_sources").alias("source_count")
-    records = envelope_records(envelopes, *HISTORY, "first_position", source_count)
+    records = envelope_records(envelopes, *HISTORY, "first_position", source_count, *keep)
     position = (F.col("first_position") + F.col("record_no") - 1).alias("position")
-    return records.select(*HISTORY, position, *BOND_FIELDS, "source_count")
+    return records.select(*HISTORY, position, *BOND_FIELDS, "source_count", *keep)
 
 
 def _provenance(envelopes: DataFrame) -> DataFrame:
@@ -72,7 +85,12 @@ def restore_histories(spark: SparkSession, location: str) -> tuple[DataFrame, Da
 
     ``seq`` keeps the order within each history. Envelopes that name no market are of market 0.
     """
-    placed, sources = read_with_provenance(spark, location)
-    in_order = placed.fillna({"market_id": 0}).orderBy("position", *HISTORY)
-    seq = F.monotonically_increasing_id().alias("seq")
-    return materialize(in_order.select(seq, *HISTORY, *BOND_FIELDS)), sources
+    parsed = _read_envelopes(spark, location).fillna({"market_id": 0})
+    envelopes = materialize(parsed.withColumn("envelope", F.monotonically_increasing_id()))
+    sources = _provenance(envelopes)
+    # A position and the number of its envelope order the records, which thus need no sorting.
+    listed = OrderedGroups.measured(envelopes.select(*HISTORY, "envelope"), [], _ENVELOPE_ORDER)
+    numbers = materialize(listed.number("envelope_no").rows().drop(*HISTORY))
+    placed = _placed_records(join_lookup(envelopes, numbers, ["envelope"]), "envelope_no")
+    seq = (F.col("position") - 1) * numbers.count() + F.col("envelope_no") - 1
+    return placed.select(seq.alias("seq"), *HISTORY, *BOND_FIELDS), sources

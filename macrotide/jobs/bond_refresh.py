@@ -12,7 +12,7 @@ from macrotide import scratch
 from macrotide.functions.dates import day_literal
 from macrotide.functions.text import parse_date
 from macrotide.jobs.bond_export import export_histories, restore_histories
-from macrotide.operators.dedup import distinct_rows, top_rows
+from macrotide.operators.dedup import distinct_rows, reduce_by_key, top_rows
 from macrotide.operators.joins import join_lookup, join_nulls_equal
 from macrotide.plans.bonds.quality import stamped_sources
 from macrotide.plans.bonds.records import HISTORY
@@ -103,7 +103,8 @@ class BondHistory:
 
     def start_from(self, records: DataFrame, sources: DataFrame) -> None:
         """Take over existing histories, keeping the first of any records that are repeated."""
-        distinct = _with_day(distinct_rows(records)).withColumn("extra_fields", _no_extra_fields())
+        firsts = reduce_by_key(records, [*HISTORY, *BOND_FIELDS], distinct_rows)
+        distinct = _with_day(firsts).withColumn("extra_fields", _no_extra_fields())
         self._table.replace(distinct, sources=sources, ends=_ends_of(_with_day(records)))
 
     def refresh(
@@ -150,16 +151,21 @@ class BondHistory:
 
 
 def refresh_envelopes(
-    envelopes: str, responses: DataFrame, today: date, location: str | None = None
+    envelopes: str,
+    responses: DataFrame,
+    today: date,
+    location: str | None = None,
+    compress: bool = True,
 ) -> RefreshReport:
     """Refresh histories that are kept as a folder of envelope files, or as an export of them.
 
     The result is published at ``location``, by default in place of its source, where the next run
     can start from it. Each file carries its provenance, and all become current in one step.
+    Every run saves the whole histories, so the files are ``*.json.gz`` unless ``compress`` is off.
     """
     spark = responses.sparkSession
     history = BondHistory(spark, scratch.new_folder(spark, "history"))
     history.start_from(*restore_histories(spark, envelopes))
     report = history.refresh(responses, today)
-    export_histories(history.records(), history.sources(), location or envelopes)
+    export_histories(history.records(), history.sources(), location or envelopes, compress=compress)
     return report

@@ -11,6 +11,9 @@ from macrotide.sinks.snapshots import Snapshots
 
 MAX_ENVELOPE_BYTES = 2 * 1024 * 1024
 
+# Every record repeats the field names, so even the fastest level removes most of the bytes.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def write_envelopes(
     rows: DataFrame,
@@ -20,13 +23,15 @@ def write_envelopes(
     fields: Sequence[str],
     order: str = "seq",
     max_bytes: int = MAX_ENVELOPE_BYTES,
+    compress: bool = False,
 ) -> str:
     """Publish each ``keys`` group as envelope files in place of any earlier export.
 
     An envelope has to be parsed whole, so a group is cut into consecutive envelopes whose records
     take about ``max_bytes``. Each file's ``meta`` holds the keys, the ``data_sources`` that
     ``provenance`` lists for them, and the ``first_position`` of its records within the group.
-    Provenance without any rows gets an empty envelope. Returns the folder that holds the files.
+    Provenance without any rows gets an empty envelope. With ``compress`` the files are
+    ``*.json.gz``. Returns the folder that holds the files.
     """
     record = F.struct(*fields)
     # A field takes its name and value, four quotes, a colon and a comma.
@@ -49,4 +54,6 @@ def write_envelopes(
         F.struct(*keys, "first_position", sources).alias("meta"),
     )
     writer = envelopes.write.option("maxRecordsPerFile", 1).option("ignoreNullFields", False)
+    if compress:
+        writer = writer.options(**_GZIP)
     return Snapshots(rows.sparkSession, location).replace_with(writer.json)

@@ -11,15 +11,15 @@ from macrotide.operators.sizing import spread
 from macrotide.sources.datasets import DATA_SOURCES, read_parquet, schema_of
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
     """The ``file_name`` and whole multi-line ``body`` of each JSON file at ``path``.
 
-    ``path`` is a folder of ``*.json`` files, or a ``.parquet`` bundle with those two columns,
-    which is the cheaper way to keep very many small files.
+    ``path`` is a folder of files named like ``pattern``, or a ``.parquet`` bundle with those two
+    columns, which is the cheaper way to keep very many small files.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spread(read_parquet(spark, path, "fund_files"), "file_name")
-    texts = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
+    texts = spark.read.text(path, wholetext=True, pathGlobFilter=pattern)
     # Spark reports the name as part of a URI, in which a plus sign is not a space.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return texts.select(name.alias("file_name"), F.col("value").alias("body"))

@@ -1,5 +1,6 @@
 """Refreshing, exporting and studying the bond histories."""
 
+import gzip
 import json
 from datetime import date
 from pathlib import Path
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from macrotide import files
+from macrotide.jobs import bond_export
 from macrotide.jobs.bond_export import export_histories, read_history_envelopes, restore_histories
 from macrotide.jobs.bond_refresh import BondHistory, refresh_envelopes
 from macrotide.jobs.bond_study import run_bond_study
@@ -16,7 +18,7 @@ from macrotide.jobs.sql import EXPORTED_HISTORIES
 from macrotide.plans.bonds import sql
 from macrotide.sinks import snapshots
 from macrotide.sources.datasets import BILLS, BOND_DATASETS, SECURITIES, read_dataset
-from tests.comparison import assert_matches_sql, data_files, rows_of
+from tests.comparison import assert_matches_sql, data_files, plan_text, rows_of
 from tests.inputs import quote, response, table_of
 
 TODAY = date(2025, 6, 20)
@@ -164,3 +166,28 @@ def test_the_study_writes_every_table(spark, odd_dir, tmp_path):
         stored = pa.concat_tables(map(pq.read_table, sorted(data_files(f"{folder}/{name}"))))
         order = [(column, "ascending") for column in ("trading_date", "tenure_years", "seq")]
         assert stored.num_rows and stored["seq"] == stored.sort_by(order)["seq"]
+
+
+def test_compressed_envelopes_are_restored_and_saved(spark, tmp_path):
+    text = json.dumps({"data": [quote("2024-01-02", str(close)) for close in range(300)]})
+    (tmp_path / f"{BILLS}.json.gz").write_bytes(gzip.compress(text.encode()))
+    (tmp_path / "part-00000.json.gz").write_bytes(gzip.compress(b""))
+    refresh_envelopes(str(tmp_path), table_of(spark, "bond_responses", []), TODAY)
+    [folder] = snapshots.Snapshots(spark, str(tmp_path)).paths()
+    stored = [path.read_bytes() for path in Path(folder).glob("part-*")]
+    [saved] = map(json.loads, filter(None, map(gzip.decompress, stored)))
+    assert [record["tra_yie_close"] for record in saved["data"]] == list(map(str, range(300)))
+    assert saved["meta"]["dataset"] == BILLS and sum(map(len, stored)) < len(text) / 5
+
+
+def test_restoring_orders_records_without_shuffling_them(spark, tmp_path, monkeypatch):
+    for name, market, first, closes in (("a", 2, 1, "24"), ("b", 1, 3, "56"), ("c", 1, 1, "13")):
+        meta = {"market_id": market, "dataset": BILLS, "first_position": first}
+        data = [quote("2024-01-02", close) for close in closes]
+        (tmp_path / f"{name}.json").write_text(json.dumps({"data": data, "meta": meta}))
+    staged, store = [], bond_export.materialize
+    monkeypatch.setattr(bond_export, "materialize", lambda it: staged.append(it) or store(it))
+    records, _ = restore_histories(spark, str(tmp_path))
+    plans = [plan_text(rows) for rows in (*staged, records) if "tenure" in rows.columns]
+    assert not any(" Exchange " in plan for plan in plans)
+    assert "".join(dict(rows_of(records, "seq", "tra_yie_close")).values()) == "123456"
