@@ -8,7 +8,7 @@ from macrotide.functions.numbers import rounded
 from macrotide.models.bootstrap import bootstrap_mean
 from macrotide.operators.rows import slice_equal
 from macrotide.operators.series import trailing_extremes
-from macrotide.plans.bonds.records import QUOTE_KEY, SERIES, priced_records, quotes
+from macrotide.plans.bonds.records import QUOTE_KEY, SERIES, priced_records, quotes, series_quotes
 from macrotide.sources.datasets import ISSUES, read_dataset
 
 
@@ -84,12 +84,12 @@ def mean_yield_bands(records: DataFrame) -> DataFrame:
 
 def yield_shock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sudden yield move, with the week before it and the week after."""
-    return shocks(quotes(read_dataset(spark, data_dir, "bond_records")))
+    return shocks(series_quotes(read_dataset(spark, data_dir, "bond_records")))
 
 
 def rolling_yield_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each yield series' recent volatility and its one-year high and low."""
-    return volatility(quotes(read_dataset(spark, data_dir, "bond_records")))
+    return volatility(series_quotes(read_dataset(spark, data_dir, "bond_records")))
 
 
 def monthly_yield_bars(spark: SparkSession, data_dir: str) -> DataFrame:

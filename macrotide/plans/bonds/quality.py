@@ -13,7 +13,7 @@ from macrotide.operators.ordering import OrderedGroups
 from macrotide.operators.rows import cast_columns, is_typable, refused_values
 from macrotide.operators.statistics import distinct_values
 from macrotide.plans.bonds.movements import with_previous_quote
-from macrotide.plans.bonds.records import HISTORY, QUOTE_KEY, quotes
+from macrotide.plans.bonds.records import HISTORY, QUOTE_KEY, series_quotes
 from macrotide.settings import REPORTING_DAY
 from macrotide.sources.datasets import BOND_FIELDS, BOND_MEASURES, read_dataset
 from macrotide.sources.envelopes import explode_sources
@@ -144,7 +144,7 @@ def bond_quote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's reported daily yield change, checked against the closing yields."""
-    return checked_changes(quotes(read_dataset(spark, data_dir, "bond_records")))
+    return checked_changes(series_quotes(read_dataset(spark, data_dir, "bond_records")))
 
 
 def tenures_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from macrotide.functions import maturity
 from macrotide.functions.text import parse_date, parse_month, parse_number, parse_year
 from macrotide.operators.dedup import dedup_last
+from macrotide.operators.sizing import tasks_for
 from macrotide.sources.datasets import BOND_MEASURES
 
 # A market keeps one history per dataset, and a history holds one series of quotes per tenure.
@@ -66,3 +67,8 @@ def quotes(records: DataFrame) -> DataFrame:
     A series has at most one quote per day, so windows over one series are bounded by the calendar.
     """
     return dedup_last(priced_records(records).select(*QUOTE_KEY, "seq", *BOND_MEASURES), QUOTE_KEY)
+
+
+def series_quotes(records: DataFrame) -> DataFrame:
+    """:func:`quotes` for windows over a series: more records make more tasks, not larger ones."""
+    return quotes(records).repartition(tasks_for(records.sparkSession, records.count()), *SERIES)

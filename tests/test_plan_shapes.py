@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from macrotide import settings
 from macrotide.reports import REPORTS
+from tests.comparison import plan_text
+from tests.inputs import quote, table_of
 
 
 @pytest.fixture
@@ -62,3 +65,15 @@ def test_lookups_are_broadcast_only_while_they_are_small(plan_of, request):
     assert plan_of("enrich_prices").count("BroadcastHashJoin") == 2
     request.getfixturevalue("everything_is_large")
     assert "Broadcast" not in plan_of("enrich_prices")
+
+
+@pytest.mark.parametrize(
+    "name", ["rolling_yield_volatility", "yield_shock_windows", "verify_daily_change"]
+)
+def test_windows_over_series_get_more_tasks_for_more_quotes(spark, configure, name):
+    configure(settings.TASK_ROWS, 2)
+    held = {"dataset": "investment_issues", **quote("2024-01-02", "3.5")}
+    for count in (300, 400):
+        records = [{"seq": number, "market_id": number, **held} for number in range(count)]
+        report = REPORTS[name](spark, {"bond_records": table_of(spark, "bond_records", records)})
+        assert re.search(rf"Exchange .* tenure#\d+, {count // 2}\)", plan_text(report))
