@@ -22,7 +22,7 @@ from macrotide.sinks.parquet import (
     write_batched,
     write_of,
 )
-from macrotide.sinks.partitioning import NULL_KEY, keys_of
+from macrotide.sinks.partitioning import NULL_KEY, folder_key, keys_of
 from macrotide.sinks.snapshots import Snapshot, Snapshots
 from macrotide.sinks.specs import TableSpec
 
@@ -99,15 +99,19 @@ class Table:
         return self.read().where(F.col(column) >= day)
 
     def without_stored_keys(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose key the table lacks, checking only their own partitions."""
+        """Those of ``rows`` whose key the table lacks, checking only their own partitions.
+
+        Rows of a partition that is not stored yet, usually most of a load, pass without a join.
+        """
         rule = self.spec.partitioning
-        if rule and rule.field in keys:
-            stored = self._read_partitions(self._stored_keys() & keys_of(rows, rule))
-        else:
-            stored = self.read()
-        # The table is by far the larger side, so it is first narrowed to the offered keys.
-        found = join_lookup(stored, rows.select(*keys), keys, "left_semi", nulls_equal=True)
-        return join_nulls_equal(rows, found.select(*keys).distinct(), keys, "left_anti")
+        if not rule or rule.field not in keys:
+            return _without_keys_of(rows, self.read(), keys)
+        shared = sorted(self._stored_keys() & keys_of(rows, rule))
+        if not shared:
+            return rows
+        may_be_stored = folder_key(rule.key()).isin(shared)
+        checked = _without_keys_of(rows.where(may_be_stored), self._read_partitions(shared), keys)
+        return rows.where(~may_be_stored).unionByName(checked)
 
     def append(self, rows: DataFrame, max_file_rows: int = MAX_FILE_ROWS) -> int:
         """Append rows, binding columns by name, and return how many were written.
@@ -199,6 +203,12 @@ class Table:
         return self.read_with_files(keys).drop(FILE_COLUMN, ROW_COLUMN)
 
 
+def _without_keys_of(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # The table is by far the larger side, so it is first narrowed to the offered keys.
+    found = join_lookup(stored, rows.select(*keys), keys, "left_semi", nulls_equal=True)
+    return join_nulls_equal(rows, found.select(*keys).distinct(), keys, "left_anti")
+
+
 def _key_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from macrotide import files, scratch
+from macrotide.sinks import tables
 from macrotide.sinks.audit import audit_load
 from macrotide.sinks.csv import append_csv, read_csv, stage_as_csv
 from macrotide.sinks.partitioning import RangePartitioning, TimePartitioning
@@ -243,3 +244,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+def test_only_rows_of_stored_partitions_are_joined_to_the_table(warehouse, events, monkeypatch):
+    table = warehouse.ensure(TableSpec("events", EVENTS, BY_MONTH))
+    table.append(events((MARCH, 1), (None, 1)))
+    joined, join = [], tables.join_nulls_equal
+    monkeypatch.setattr(tables, "join_nulls_equal", lambda *it: joined.append(it[0]) or join(*it))
+    offered = events((MARCH, 1), (MARCH, 2), (None, 1), (None, 2), (APRIL, 1))
+    new = table.without_stored_keys(offered, ["moment", "code"])
+    assert rows_of(new) == [(None, 2), (MARCH, 2), (APRIL, 1)]
+    assert rows_of(joined[0]) == [(None, 1), (None, 2), (MARCH, 1), (MARCH, 2)]
