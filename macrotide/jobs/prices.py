@@ -12,11 +12,11 @@ from macrotide import files, scratch
 from macrotide.functions.dates import format_period, midnight, whole_seconds
 from macrotide.functions.numbers import nan_to_null
 from macrotide.jobs.marks import MarkStore
-from macrotide.operators.dedup import dedup_first
+from macrotide.operators.dedup import dedup_first, reduce_by_key
 from macrotide.operators.joins import join_lookup, join_nulls_equal
 from macrotide.operators.marks import local_day
 from macrotide.operators.rows import after_watermark
-from macrotide.plans.prices.observations import keyed_prices
+from macrotide.plans.prices.observations import SERIES, keyed_prices
 from macrotide.plans.prices.quality import file_marks
 from macrotide.scratch import materialize
 from macrotide.sinks.snapshots import SnapshotTable
@@ -39,8 +39,10 @@ class IngestReport:
     missing_months: list[str] = field(default_factory=list)
 
 
-def _first_prices(rows: DataFrame) -> DataFrame:
-    return dedup_first(rows, PRICE_KEY).withColumn("price", nan_to_null(F.col("price")))
+def _first_prices(rows: DataFrame, sized_on: DataFrame | None = None) -> DataFrame:
+    # Series are sized without reading a date, which may have to be parsed from text.
+    firsts = reduce_by_key(rows, SERIES, lambda part: dedup_first(part, PRICE_KEY), sized_on)
+    return firsts.withColumn("price", nan_to_null(F.col("price")))
 
 
 def unstored_prices(landed: DataFrame, table: Table, mark: date | datetime | None) -> DataFrame:
@@ -127,9 +129,10 @@ def split_by_lateness(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked = join_lookup(keyed, file_marks(keyed), ["source_file"])
     is_late = F.coalesce(F.col("date") <= midnight(F.col("file_mark")), F.lit(False))
     days_late = F.datediff("file_mark", F.col("date").cast("date")).alias("days_late")
+    on_time, late = (_first_prices(marked.where(it), keyed) for it in (~is_late, is_late))
     return (
-        _first_prices(marked.where(~is_late)).select(*PRICE_KEY, "price"),
-        _first_prices(marked.where(is_late)).select(*PRICE_KEY, "price", "source_file", days_late),
+        on_time.select(*PRICE_KEY, "price"),
+        late.select(*PRICE_KEY, "price", "source_file", days_late),
     )
 
 

@@ -1,6 +1,7 @@
 """The streaming jobs across deliveries, restarts and replayed batches."""
 
 import os
+import re
 from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
@@ -12,15 +13,16 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
-from macrotide import files
+from macrotide import files, settings
 from macrotide.jobs.loads import PRICE_HISTORY
+from macrotide.jobs.prices import unstored_prices
 from macrotide.streaming import recession_alerts
 from macrotide.streaming.bond_quotes import read_bond_quotes, start_bond_quotes
 from macrotide.streaming.files import Pace
 from macrotide.streaming.price_alerts import price_jumps, read_price_alerts, start_price_alerts
 from macrotide.streaming.price_ingest import start_price_ingest
 from macrotide.streaming.weekly_prices import read_weekly_prices, start_weekly_prices
-from tests.comparison import rows_of
+from tests.comparison import plan_text, rows_of
 from tests.inputs import land, land_in_every_date_type, price, quote, response, table_of
 
 
@@ -202,3 +204,13 @@ def test_thinning_chunk_by_chunk_accepts_the_same_rows_as_one_pass(days, random)
     chunks = [figures[start : start + 4] for start in range(0, len(days), 4)]
     thinned = recession_alerts._thin(chunks)
     assert list(recession_alerts._advancing(thinned, last_day=3)["seq"]) == expected
+
+
+def test_a_batch_is_shared_out_by_its_size_before_it_is_grouped(spark, warehouse, configure):
+    configure(settings.TASK_ROWS, 2)
+    landed = [price(seq, "2024-01-01", float(seq), shop=seq % 299) for seq in range(300)]
+    table = warehouse.ensure(PRICE_HISTORY)
+    fresh = unstored_prices(table_of(spark, "price_feed", landed), table, None)
+    _, below_the_shuffle = re.split(r"Exchange .* item_code#\d+L, 150\)", plan_text(fresh))
+    assert "Aggregate" not in below_the_shuffle
+    assert rows_of(fresh, "price") == [(float(seq),) for seq in range(299)]
